@@ -32,19 +32,21 @@ TARGET_LAYOUTS = {
     "payments": UNPARTITIONED,
 }
 
+_MEASURES = r"""{
+    'is_text': typeof(any_value(COLUMNS('.*'))) = 'VARCHAR',
+    'n_rows': count(*),
+    'n_values': count(COLUMNS('.*')),
+    'n_distinct': count(DISTINCT COLUMNS('.*')),
+    'n_empty': count(if(COLUMNS('.*')::VARCHAR = '', 1, NULL)),
+    'n_padded': count(if(regexp_matches(COLUMNS('.*')::VARCHAR, '^ | $'), 1, NULL)),
+    'max_bytes': max(strlen(COLUMNS('.*')::VARCHAR))
+} AS "\0" """
 COLUMN_MEASURES_SQL = sql.union_all(
     f"""
-    SELECT '{table}' AS table_name, column_name, count(*) AS n_rows,
-        count(*) - count(cell.text) AS n_null, count(DISTINCT cell.text) AS n_distinct,
-        if(cell.is_text, count(*) FILTER (cell.text = ''), NULL) AS n_empty,
-        if(cell.is_text, count(*) FILTER (cell.text <> trim(cell.text, ' ')), NULL) AS n_padded,
-        if(cell.is_text, max(strlen(cell.text)), NULL) AS max_bytes
-    FROM (
-        SELECT {{'text': COLUMNS('.*')::VARCHAR, 'is_text': typeof(COLUMNS('.*')) = 'VARCHAR'}}
-            AS "\\0"
-        FROM {table}
-    ) UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
-    GROUP BY column_name, cell.is_text
+    SELECT '{table}' AS table_name, column_name, m.n_rows, m.n_rows - m.n_values AS n_null,
+        m.n_distinct, if(m.is_text, m.n_empty, NULL) AS n_empty,
+        if(m.is_text, m.n_padded, NULL) AS n_padded, if(m.is_text, m.max_bytes, NULL) AS max_bytes
+    FROM (SELECT {_MEASURES} FROM {table}) UNPIVOT (m FOR column_name IN (COLUMNS(*)))
     """
     for table in PROFILED_TABLES
 )

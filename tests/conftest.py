@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.hostile_tables import hostile_rows, write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,3 +35,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session", params=["given", "hostile", "broken_offsets", "empty"])
+def tables(request, spark, data_root, tmp_path_factory) -> Path:
+    """A folder with all of the operator's tables, in each of four conditions."""
+    if request.param == "given":
+        return data_root / "sf0.01"
+    seed = {"hostile": 0, "broken_offsets": 1}.get(request.param)
+    rows = {} if seed is None else hostile_rows(seed)
+    return write_tables(tmp_path_factory.mktemp(request.param), rows)

@@ -47,7 +47,7 @@ def ask_duckdb(statement: str, data_dir: Path) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(rows: DataFrame, statement: str, data_dir: Path, open_columns=()) -> None:
