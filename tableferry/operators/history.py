@@ -1,19 +1,22 @@
 """Row versions with validity intervals, from a change log."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import QuantileDiscretizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column, columns
-from tableferry.operators.skew import first_rows
+from tableferry.operators.skew import first_rows, lookup_join
 from tableferry.operators.snapshots import ChangeLog
+from tableferry.storage import materialize, scratch_folder
 
-# Cut points only steer the work, never the result. This many fit a broadcast of about 1 MB.
-_MOST_CUTS = 2**17 - 1
-# A key drawn this often has a history worth cutting; fewer draws may be chance.
-_FEWEST_DRAWS = 3
+# A sample finds the long histories. It steers only the division of work, never the result, and
+# is sized so that a history of one span is drawn about this often.
+_DRAWS_PER_SPAN = 10
+# Bounds the list of cuts that every task carries. Beyond it, spans grow instead.
+_MOST_SPANS = 10_000
 
 
-def version_history(changes: DataFrame, log: ChangeLog, span_rows: int = 10_000) -> DataFrame:
+def version_history(changes: DataFrame, log: ChangeLog, span_rows: int = 20_000) -> DataFrame:
     """Return every version that was ever visible, with `valid_from` and `valid_to`.
 
     Of one write, only the last statement was visible. A version ends when the next visible
@@ -23,24 +26,14 @@ def version_history(changes: DataFrame, log: ChangeLog, span_rows: int = 10_000)
     `span_rows` changes, so no task has to hold all of it.
     """
     keys, write = list(log.keys), column(log.write)
-    whole = {"_span": F.lit(0), "_borrowed": F.lit(False)}
-    cuts = _cut_points(changes, log, span_rows)
-    if cuts is None:
-        spans = changes.withColumns(whole)
-    else:
-        short = changes.join(F.broadcast(cuts), keys, "anti").withColumns(whole)
-        spans = short.unionByName(_cut_into_spans(changes, log, cuts))
-
-    in_order = Window.partitionBy(*columns(keys), "_span").orderBy(
-        write, column(log.statement).desc()
-    )
-    visible = spans.withColumn("_previous", F.lag(write).over(in_order)).where(
-        ~write.eqNullSafe(F.col("_previous"))
-    )
     values = [name for name in changes.columns if name not in keys + log.bookkeeping]
+    in_span = Window.partitionBy(*columns(keys), "_span").orderBy(*_visible_first(log))
     return (
-        visible.withColumn("valid_to", F.lead(column(log.committed_at)).over(in_order))
-        .where(~F.col("_borrowed") & ~log.is_delete())
+        _in_spans(changes, log, span_rows)
+        .withColumn("_previous_write", F.lag(write).over(in_span))
+        .where(~write.eqNullSafe(F.col("_previous_write")))
+        .withColumn("valid_to", F.lead(column(log.committed_at)).over(in_span))
+        .where(~log.is_delete())
         .select(
             *columns(keys),
             write,
@@ -51,45 +44,51 @@ def version_history(changes: DataFrame, log: ChangeLog, span_rows: int = 10_000)
     )
 
 
-def _cut_points(changes: DataFrame, log: ChangeLog, span_rows: int) -> DataFrame | None:
-    """Return the keys with long histories, each with `_cuts`, a sorted sample of its own writes."""
-    fraction = min(1 / span_rows, _MOST_CUTS / 2 / max(changes.count(), 1))
-    cuts = (
-        changes.select(columns([*log.keys, log.write]))
-        .sample(fraction, seed=0)
-        .limit(_MOST_CUTS)
-        .groupBy(columns(log.keys))
-        .agg(F.sort_array(F.collect_set(column(log.write))).alias("_cuts"), F.count("*").alias("_n"))
-        .where(F.col("_n") >= _FEWEST_DRAWS)
-        .drop("_n")
+def _visible_first(log: ChangeLog) -> list[Column]:
+    """Order changes by write, with the visible statement ahead of the others of its write."""
+    return [column(log.write), column(log.statement).desc()]
+
+
+def _in_spans(changes: DataFrame, log: ChangeLog, span_rows: int) -> DataFrame:
+    """Add `_span`, so that each key and span can be turned into intervals on its own."""
+    keys = list(log.keys)
+    long_keys = (
+        changes.select(columns(keys))
+        .sample(min(1.0, _DRAWS_PER_SPAN / span_rows), seed=0)
+        .groupBy(columns(keys))
+        .agg(F.count("*").alias("_draws"))
+        .where(F.col("_draws") >= _DRAWS_PER_SPAN)
     )
-    # Fetched once, so that every join and every retried task sees the same sample.
-    found = cuts.collect()
-    return changes.sparkSession.createDataFrame(found, cuts.schema) if found else None
+    (n_draws,) = long_keys.agg(F.sum("_draws")).first()
+    n_spans = min((n_draws or 0) // _DRAWS_PER_SPAN, _MOST_SPANS)
+    if n_spans < 2:
+        return changes.withColumn("_span", F.lit(0))
+    # Written down, so that both joins and every retried task see the same sample.
+    long_keys = materialize(long_keys, scratch_folder(changes.sparkSession, "long_histories"))
+    short = lookup_join(changes, long_keys, keys, "anti").withColumn("_span", F.lit(0))
+    return short.unionByName(_cut(lookup_join(changes, long_keys, keys, "semi"), log, n_spans))
 
 
-def _cut_into_spans(changes: DataFrame, log: ChangeLog, cuts: DataFrame) -> DataFrame:
-    """Return the visible changes of the long histories, each with its `_span`.
+def _cut(changes: DataFrame, log: ChangeLog, n_spans: int) -> DataFrame:
+    """Return the visible changes, cut into spans at quantiles of their writes.
 
-    The change at a cut opens a span. The span before it gets a `_borrowed` copy, from which its
-    own last version learns when it ended.
+    A span is closed by a delete that commits with the first change of the key's next span. Like
+    any delete, it ends the version before it and gives no row itself.
     """
-    keys, write = list(log.keys), column(log.write)
-    long_histories = changes.join(F.broadcast(cuts), keys, "semi")
-    visible = first_rows(
-        long_histories, [*keys, log.write], [column(log.statement).desc()], 1, "_rank"
+    keys = list(log.keys)
+    placed = changes.withColumn("_place", column(log.write).cast("double"))
+    quantiles = QuantileDiscretizer(
+        numBuckets=n_spans, relativeError=0.25 / n_spans, inputCol="_place", outputCol="_span"
     )
-    spans = visible.join(F.broadcast(cuts), keys).withColumn("_span", F.lit(0))
-    # A binary search for the number of cuts up to the write, unrolled to stay in generated code.
-    for bit in reversed(range(_MOST_CUTS.bit_length())):
-        further = F.col("_span") + (1 << bit)
-        spans = spans.withColumn(
-            "_span", F.when(F.get("_cuts", further - 1) <= write, further).otherwise(F.col("_span"))
-        )
-    at_cut = F.get("_cuts", F.col("_span") - 1) == write
-    copies = F.when(at_cut, F.lit([False, True])).otherwise(F.lit([False]))
-    return (
-        spans.select(*columns(changes.columns), "_span", copies.alias("_borrowed"))
-        .withColumn("_borrowed", F.explode("_borrowed"))
-        .withColumn("_span", F.col("_span") - F.col("_borrowed").cast("int"))
+    spans = quantiles.fit(placed).transform(placed).drop("_place")
+
+    def first_per(name: str) -> DataFrame:
+        return first_rows(spans, [*keys, name], _visible_first(log), 1, "_rank").drop("_rank")
+
+    span_before = F.lag("_span").over(Window.partitionBy(columns(keys)).orderBy("_span"))
+    closers = first_per("_span").select(
+        *columns([*log.identity, log.committed_at]),
+        F.lit(log.delete_code).alias(log.operation),
+        span_before.alias("_span"),
     )
+    return first_per(log.write).unionByName(closers, allowMissingColumns=True)

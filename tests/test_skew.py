@@ -4,16 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.operators.skew import first_rows, lookup_join, with_position
-from tests.helpers import final_plan, records, settings_of
-
-# Shrinks Spark's idea of "large", so that a few thousand rows behave like terabytes.
-EVERYTHING_IS_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.shuffle.partitions": 64,
-}
+from tests.helpers import EVERYTHING_IS_LARGE, final_plan, records, settings_of
 
 
 @pytest.fixture

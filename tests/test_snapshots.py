@@ -1,14 +1,16 @@
 """Snapshots and histories of a change log, against a replay in plain Python."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableferry.operators.history import version_history
 from tableferry.operators.snapshots import ChangeLog, current_rows, net_changes
-from tests.helpers import bag, final_plan, utc
+from tests.helpers import EVERYTHING_IS_LARGE, bag, final_plan, settings_of, utc
 
 LOG = ChangeLog(keys=("shop", "item"))
 SCHEMA = "shop string, item int, write_id long, stmt_id int, op string, committed_at timestamp, v int"
@@ -74,4 +76,21 @@ def test_history_is_the_same_however_it_is_cut(spark, changes, span_rows):
         expected += [(*r[:3], r[5], end, r[6]) for r, end in zip(versions, ends) if r[4] != "D"]
     history = version_history(spark.createDataFrame(changes, SCHEMA), LOG, span_rows)
     assert bag(history) == bag(expected)
-    assert ("_cuts" in final_plan(history)) == (span_rows < 10**9)
+    assert ("bucketizer" in final_plan(history).lower()) == (span_rows < 10**9)
+
+
+def test_a_key_with_a_third_of_the_stored_changes_is_shared_among_tasks(spark, tmp_path):
+    is_hot = F.col("id") % 3 == 0
+    spark.range(60_000).select(
+        F.lit("any").alias("shop"),
+        F.when(is_hot, 0).otherwise(F.col("id")).alias("item"),
+        F.col("id").alias("write_id"),
+        F.lit(0).alias("stmt_id"),
+        F.lit("U").alias("op"),
+        F.timestamp_seconds("id").alias("committed_at"),
+    ).write.parquet(str(tmp_path / "changes"))
+    with settings_of(spark, EVERYTHING_IS_LARGE):
+        history = version_history(spark.read.parquet(str(tmp_path / "changes")), LOG, 500)
+        rows = history.select("item", F.unix_seconds("valid_to"), F.spark_partition_id()).collect()
+    assert max(Counter(task for _, _, task in rows).values()) < 6_000
+    assert Counter(end for item, end, _ in rows if item == 0) == Counter([*range(3, 60_000, 3), None])

@@ -11,8 +11,7 @@ from tableferry.plans.publishing import publish_by_period, publish_with_quaranti
 from tableferry.sinks.layout import Layout
 from tableferry.sinks.manifest import partition_manifest
 from tableferry.sinks.target import Dataset, Receipt, Target
-from tests.helpers import bag, final_plan, records, settings_of, utc
-from tests.test_skew import EVERYTHING_IS_LARGE
+from tests.helpers import EVERYTHING_IS_LARGE, bag, final_plan, records, settings_of, utc
 
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
 BY_DAY = Layout("day", "DAY", ("n",))
