@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tableferry.errors import SettingsError, TableferryError, describe_error
+from tableferry.errors import SettingsError, TableferryError, TargetsDiffer, describe_error
 from tableferry.operators.inventory import WAREHOUSE
-from tableferry.plans.migration import MIGRATIONS
+from tableferry.plans.migration import MIGRATIONS, Migration
+from tableferry.plans.verification import differing_tables
 from tableferry.session import start_session
 from tableferry.settings import Settings
 
@@ -22,22 +23,6 @@ EXIT_USAGE = 2
 logger = logging.getLogger(__name__)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tableferry", description=__doc__)
-    parser.add_argument("mode", type=str.lower, help="'schema' for all tables; else one table")
-    parser.add_argument("source_kind", type=str.upper, choices=sorted(MIGRATIONS))
-    parser.add_argument("schema", help="the source schema")
-    parser.add_argument("dataset", help="the target dataset")
-    parser.add_argument("table", help="the table to migrate; ignored in schema mode")
-    parser.add_argument(
-        "--settings",
-        default=os.environ.get(SETTINGS_VARIABLE, "tableferry.toml"),
-        help=f"the settings file (default: ${SETTINGS_VARIABLE}, else tableferry.toml)",
-    )
-    parser.add_argument("--run-id", help="names the run; give it again to continue after a stop")
-    return parser
-
-
 def run(
     argv: Sequence[str] | None = None,
     settings: Settings | None = None,
@@ -53,15 +38,16 @@ def run(
         return stop.code
     try:
         settings = settings or Settings.from_file(arguments.settings)
-        spark = spark or start_session("tableferry", hive=arguments.source_kind == WAREHOUSE)
+        needs_catalog = arguments.source_kind == WAREHOUSE or settings.catalog_views
+        spark = spark or start_session("tableferry", hive=needs_catalog)
         migration = MIGRATIONS[arguments.source_kind](
             spark, settings, arguments.schema, arguments.dataset, arguments.run_id
         )
-        logger.info("run id %s", migration.run_id)
-        if arguments.mode == "schema":
-            migration.migrate_schema()
+        table = None if arguments.mode == "schema" else arguments.table
+        if arguments.verify:
+            _verify(migration, table)
         else:
-            migration.migrate_table(arguments.table)
+            _migrate(migration, table)
     except Exception as error:
         logger.error(describe_error(error), exc_info=not isinstance(error, TableferryError))
         return EXIT_USAGE if isinstance(error, SettingsError) else EXIT_FAILED
@@ -72,3 +58,41 @@ def main() -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tableferry").setLevel(logging.INFO)
     raise SystemExit(run())
+
+
+def _migrate(migration: Migration, table: str | None) -> None:
+    logger.info("run id %s", migration.run_id)
+    if table is None:
+        migration.migrate_schema()
+    else:
+        migration.migrate_table(table)
+
+
+def _verify(migration: Migration, table: str | None) -> None:
+    tables = migration.source.tables() if table is None else [table]
+    if differing := differing_tables(migration, tables):
+        raise TargetsDiffer(", ".join(differing))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tableferry", description=__doc__)
+    parser.add_argument("mode", type=str.lower, help="'schema' for all tables; else one table")
+    parser.add_argument(
+        "source_kind",
+        type=str.upper,
+        choices=sorted(MIGRATIONS),
+        help="the warehouse, or the relational database of the settings",
+    )
+    parser.add_argument("schema", help="the source schema")
+    parser.add_argument("dataset", help="the target dataset")
+    parser.add_argument("table", help="the table to migrate; ignored in schema mode")
+    parser.add_argument(
+        "--settings",
+        default=os.environ.get(SETTINGS_VARIABLE, "tableferry.toml"),
+        help=f"the settings file (default: ${SETTINGS_VARIABLE}, else tableferry.toml)",
+    )
+    parser.add_argument("--run-id", help="names the run; give it again to continue after a stop")
+    parser.add_argument(
+        "--verify", action="store_true", help="compare targets with sources instead of migrating"
+    )
+    return parser

@@ -20,7 +20,11 @@ class UnusableOffset(TableRefused):
 
 
 class LoadRefused(TableferryError):
-    """A load does not fit its target. Readers still see the previous version."""
+    """A load does not fit its target. Readers of a Parquet target still see its last version."""
+
+
+class WrongRowCount(LoadRefused):
+    """A load holds more or fewer rows than its source was counted to have."""
 
 
 class ConcurrentWrite(LoadRefused):
@@ -40,6 +44,10 @@ class MigrationFailed(TableferryError):
         super().__init__(f"run {run_id} failed for: {', '.join(self.tables)}")
 
 
+class TargetsDiffer(TableferryError):
+    """A verification found targets that do not hold what their sources would give now."""
+
+
 def describe_error(error: BaseException) -> str:
     """Return an error's type and message as one line, without the stack trace of a Java cause."""
     cause = getattr(error, "java_exception", None)

@@ -1,4 +1,4 @@
-"""Row checksums that any SQL system with MD5 can reproduce."""
+"""Row checksums: portable ones that any SQL system can reproduce, and fast ones for Spark alone."""
 
 from collections.abc import Iterable
 
@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from tableferry.functions.columns import column
 from tableferry.functions.decimals import plain_text
 
-_HEX_DIGITS_PER_WORD = 15
+_SUMMED_HEX_DIGITS = 15
+_NESTED = (T.StructType, T.ArrayType, T.MapType)
 _JSON_TO_THE_MICROSECOND = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -46,7 +47,19 @@ def row_digest(fields: Iterable[T.StructField]) -> Column:
     return F.md5(F.concat(*pieces))
 
 
-def digest_sum(digest: Column, word: int = 0) -> Column:
-    """Aggregate the first or second 60 bits of each digest into an exact, order-free sum."""
-    digits = F.substring(digest, word * _HEX_DIGITS_PER_WORD + 1, _HEX_DIGITS_PER_WORD)
+def digest_sum(digest: Column) -> Column:
+    """Aggregate the first 60 bits of each digest into an exact sum that ignores row order."""
+    digits = F.substring(digest, 1, _SUMMED_HEX_DIGITS)
     return F.sum(F.conv(digits, 16, 10).cast("long").cast("decimal(28,0)"))
+
+
+def row_hashes(fields: Iterable[T.StructField]) -> list[Column]:
+    """Return two 64-bit hashes of the row. Several times faster than its digest, but Spark's own.
+
+    Spark's hash skips nulls, so each value is marked as set or not, and nested ones count by text.
+    """
+    parts = []
+    for field in fields:
+        value = value_text(field) if isinstance(field.dataType, _NESTED) else column(field.name)
+        parts += [column(field.name).isNull(), value]
+    return [F.xxhash64(F.lit(seed), *parts) for seed in (0, 1)]

@@ -12,6 +12,17 @@ _DATE_WITH_OPTIONAL_TIME = (
 )
 
 
+def check_granularity(granularity: str) -> None:
+    if granularity not in GRANULARITIES:
+        raise ValueError(f"granularity must be one of {GRANULARITIES}, not {granularity!r}")
+
+
+def utc_text(instant: Column) -> Column:
+    """Return a timestamp as `yyyy-MM-dd HH:mm:ss` in UTC, without fractions of a second."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
+
+
 def utc_date(instant: Column) -> Column:
     """Return the UTC date on which a timestamp falls."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
@@ -29,8 +40,7 @@ def first_day(day: Column, granularity: str) -> Column:
 
 def period_start(instant: Column, granularity: str) -> Column:
     """Return the first instant of the UTC hour, day, month or year that contains a timestamp."""
-    if granularity not in GRANULARITIES:
-        raise ValueError(f"granularity must be one of {GRANULARITIES}, not {granularity!r}")
+    check_granularity(granularity)
     if granularity == "HOUR":
         seconds = F.unix_seconds(instant)
         return F.timestamp_seconds(seconds - F.pmod(seconds, _SECONDS_PER_HOUR))

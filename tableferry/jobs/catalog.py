@@ -32,7 +32,8 @@ DESCRIBED_LAYOUTS_SQL = r"""
                 OVER (PARTITION BY table_id) AS opened
         FROM table_descriptions
     ), sections AS (
-        SELECT *, bool_or(opened AND name = '') OVER (PARTITION BY table_id ORDER BY line_no) AS closed
+        SELECT *,
+            bool_or(opened AND name = '') OVER (PARTITION BY table_id ORDER BY line_no) AS closed
         FROM lines
     )
     SELECT table_id,
@@ -63,7 +64,8 @@ TYPE_FAMILIES_SQL = r"""
     )
     SELECT
         CASE WHEN places > 9 OR digits - places > 29 THEN 'wide_decimal'
-            ELSE coalesce(nullif(regexp_extract(text, '^[a-z]*'), ''), 'unknown') END AS type_family,
+            ELSE coalesce(nullif(regexp_extract(text, '^[a-z]*'), ''), 'unknown')
+        END AS type_family,
         count(*) AS n_columns, count(DISTINCT table_id) AS n_tables
     FROM typed GROUP BY type_family
 """

@@ -18,7 +18,9 @@ from tableferry.jobs.workspace import new_target
 from tableferry.operators.keys import convert_key
 from tableferry.operators.offsets import find_offsets, kept_by_migration
 from tableferry.plans.replica import Replica
-from tableferry.plans.upkeep import backfill, catch_up, refresh_partitions, upsert_newer
+from tableferry.plans.upkeep import backfill, catch_up, compact, refresh_partitions, upsert_newer
+from tableferry.sinks.manifest import compare_loads
+from tableferry.sinks.target import Target
 
 REPLICA_START = datetime(2024, 3, 1, tzinfo=UTC)
 BACKFILL_FIRST, BACKFILL_LAST = date(2023, 10, 1), date(2023, 12, 31)
@@ -29,15 +31,36 @@ INVOICES_BY_LOAD_PHASE_SQL = f"""
 """
 
 
-def catch_up_after_offset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the invoices up to their offset, then append the rest, so that each arrives once."""
+def _caught_up_invoices(spark: SparkSession, data_dir: str) -> Target:
     invoices, control = read_tables(spark, data_dir, "invoices", "ctl_offsets")
     in_bulk = kept_by_migration(invoices, find_offsets(control, ["invoices"]).get("invoices"))
     bulk = convert_key(invoices.where(in_bulk), "month_key")
     target = new_target(spark, "invoices")
     target.overwrite(bulk.withColumn("load_phase", F.lit("bulk")), INVOICES_BY_MONTH)
     catch_up(target, invoices.withColumn("load_phase", F.lit("catch_up")), in_bulk)
-    return target.read()
+    return target
+
+
+def catch_up_after_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the invoices up to their offset, then append the rest, so that each arrives once."""
+    return _caught_up_invoices(spark, data_dir).read()
+
+
+LOADS_PER_MONTH_SQL = f"""
+    SELECT month_key, count(*) AS rows_before, count(*) AS rows_after,
+        count(DISTINCT load_phase) AS loads_before, 1::BIGINT AS loads_after
+    FROM ({INVOICES_BY_LOAD_PHASE_SQL}) GROUP BY month_key
+"""
+
+
+def compact_appended_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the clustering of the months that a catch-up has spread over two loads.
+
+    Returns each month's rows and loads before and after, as the files show them.
+    """
+    target = _caught_up_invoices(spark, data_dir)
+    before = target.current()
+    return compare_loads(target, before, compact(target))
 
 
 _USAGE_AT_START = sql.usage_versions(f"committed_at < TIMESTAMPTZ '{REPLICA_START}'")

@@ -13,6 +13,7 @@ from tableferry.jobs.workspace import attached_warehouse, control_table, new_set
 from tableferry.operators.frames import empty_frame
 from tableferry.operators.keys import convert_key
 from tableferry.plans.migration import WarehouseMigration
+from tableferry.plans.verification import compare_tables
 from tableferry.settings import TableOptions
 from tableferry.sinks.layout import UNPARTITIONED, Layout
 from tableferry.sources.control import ControlTable
@@ -27,7 +28,9 @@ def _published_sql(rows: str, key: str, kept: str = "true") -> str:
     return f"SELECT * FROM {sql.dated(accepted, key)}"
 
 
-def _outcome_sql(table: str, rows: str, key: str | None, kept: str, usable: str, offset: str) -> str:
+def _outcome_sql(
+    table: str, rows: str, key: str | None, kept: str, usable: str, offset: str
+) -> str:
     granularity = sql.granularity(rows, key) if key else "NULL::VARCHAR"
     is_bad = f"{key} IS NOT NULL AND {sql.key_date(key)} IS NULL" if key else "false"
     return f"""
@@ -174,8 +177,33 @@ def migrate_warehouse_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     The earlier invoices fail for their two partition columns, and the payments for a key that is
     no date. Neither holds up another table.
     """
-    control = control_table(data_dir)
-    with _migration(spark, data_dir, WAREHOUSE_LAYOUTS, control=control) as migration:
+    settings = {"control": control_table(data_dir), "tables_at_once": len(WAREHOUSE_LAYOUTS)}
+    with _migration(spark, data_dir, WAREHOUSE_LAYOUTS, **settings) as migration:
         with suppress(MigrationFailed):
             migration.migrate_schema()
     return migration.log.read(migration.run_id).select(LOG_COLUMNS)
+
+
+VERIFIED_TABLES_SQL = sql.union_all(
+    f"""
+    SELECT table_name, n_rows AS source_rows, n_rows AS target_rows, true AS is_equal
+    FROM ({outcome}) WHERE status = 'success'
+    """
+    for outcome in [
+        _cut_outcome_sql("invoices", "month_key", "id"),
+        _cut_outcome_sql("permits", "issue_year", None),
+        _cut_outcome_sql("accounts", None, "date"),
+    ]
+)
+
+
+def verify_migrated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate invoices, permits and accounts, then compare every value with the source by checksum.
+
+    A row count alone would not notice a damaged value. A table that failed has nothing to compare.
+    """
+    layouts = {name: WAREHOUSE_LAYOUTS[name] for name in ("invoices", "permits", "accounts")}
+    with _migration(spark, data_dir, layouts, control=control_table(data_dir)) as migration:
+        with suppress(MigrationFailed):
+            migration.migrate_schema()
+        return compare_tables(migration, migration.dataset.tables())

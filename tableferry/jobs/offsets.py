@@ -85,7 +85,8 @@ ORPHANED_ACCOUNTS_SQL = sql.union_all(
     f"""
     SELECT '{table}' AS table_name, account_id, count(*) AS n_rows,
         if(account_id IN (SELECT account_id FROM accounts), 'cut_off', 'unknown') AS reason
-    FROM {table} ANTI JOIN (FROM accounts WHERE {sql.is_kept("accounts", "date")}) USING (account_id)
+    FROM {table}
+    ANTI JOIN (FROM accounts WHERE {sql.is_kept("accounts", "date")}) USING (account_id)
     WHERE account_id IS NOT NULL AND {sql.is_kept(table, kind)}
     GROUP BY account_id
     """
@@ -112,7 +113,8 @@ _MARKS = sql.union_all(
 )
 ADVANCED_CONTROL_SQL = f"""
     WITH advances AS (
-        SELECT mapping_name, new_id, strftime({sql.utc("new_date")}, '%Y-%m-%d %H:%M:%S') AS new_text
+        SELECT mapping_name, new_id,
+            strftime({sql.utc("new_date")}, '%Y-%m-%d %H:%M:%S') AS new_text
         FROM {sql.MAPPINGS} JOIN ({_MARKS}) ON {sql.MAPS_TABLE}
         QUALIFY count(*) OVER (PARTITION BY table_name) = 1 AND if(
             offset_kind = 'id',

@@ -11,7 +11,7 @@ from tableferry.jobs.tables import (
     read_table,
     read_tables,
 )
-from tableferry.jobs.workspace import new_target
+from tableferry.jobs.workspace import new_target, temporary_schema
 from tableferry.operators.keys import convert_key
 from tableferry.operators.reconcile import decimal_totals
 from tableferry.plans.publishing import publish_by_period, publish_with_quarantine
@@ -19,15 +19,17 @@ from tableferry.plans.upkeep import append_new_ids
 from tableferry.sinks.evolution import report_evolution
 from tableferry.sinks.manifest import partition_manifest
 from tableferry.sinks.stage import Stage
-from tableferry.sinks.target import Target, Version
-from tableferry.storage import scratch_root
+from tableferry.sinks.target import Dataset, Target
+from tableferry.sinks.versions import Version
+from tableferry.storage import scratch_folder, scratch_root
 
 REQUIRED_BEFORE = ["invoice_id", "invoice_status"]
 REQUIRED_NOW = ["invoice_id"]
 
 BAD_KEY_USAGE_SQL = f"""
     SELECT *,
-        if(regexp_full_match(day_key, '([0-9][0-9]){{2,4}}'), 'no_such_date', 'bad_format') AS reason
+        if(regexp_full_match(day_key, '([0-9][0-9]){{2,4}}'), 'no_such_date', 'bad_format')
+            AS reason
     FROM {sql.CURRENT_USAGE} WHERE day_key IS NOT NULL AND {sql.key_date("day_key")} IS NULL
 """
 
@@ -60,7 +62,8 @@ def publish_clustered_partitions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 PAYMENTS_BY_MONTH_SQL = f"""
-    SELECT *, timezone('UTC', date_trunc('month', {sql.utc("paid_at")})::TIMESTAMP) AS partition_start
+    SELECT *,
+        timezone('UTC', date_trunc('month', {sql.utc("paid_at")})::TIMESTAMP) AS partition_start
     FROM payments
 """
 
@@ -155,3 +158,24 @@ def wide_decimal_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_target(spark, "invoices")
     target.overwrite(read_table(spark, data_dir, "invoices"))
     return decimal_totals(target.read(), "currency_code", "base_amount")
+
+
+MONTHLY_AMOUNTS_SQL = f"""
+    SELECT month_key, count(*) AS n_rows, sum(amount)::DECIMAL(28,2) AS total_amount
+    FROM {sql.DATED_INVOICES} GROUP BY month_key
+"""
+
+
+def query_target_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the invoices behind a catalog view, and total them in plain SQL as an analyst would.
+
+    Readers of `<dataset>.<table>` need neither this package nor the path of the current version.
+    """
+    invoices, _ = dated_invoices(spark, data_dir)
+    with temporary_schema(spark, "dataset") as name:
+        dataset = Dataset(spark, scratch_folder(spark, "dataset").path, view_schema=name)
+        dataset.table("invoices").overwrite(invoices, INVOICES_BY_MONTH)
+        return spark.sql(
+            "SELECT month_key, count(*) AS n_rows, sum(amount) AS total_amount"
+            f" FROM {name}.invoices GROUP BY month_key"
+        )

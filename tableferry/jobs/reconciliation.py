@@ -76,7 +76,8 @@ COLUMN_DIFFERENCES_SQL = sql.union_all(
 
 def reconcile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the differences per column of paired rows, to tell conversion faults from lost rows."""
-    return compare_columns(*read_tables(spark, data_dir, "invoices", "invoices_prior"), "invoice_id")
+    source, copy = read_tables(spark, data_dir, "invoices", "invoices_prior")
+    return compare_columns(source, copy, "invoice_id")
 
 
 _ROW_TEXT = " || ".join(

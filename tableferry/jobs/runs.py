@@ -43,6 +43,23 @@ def pending_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+STATES_PER_SCHEMA_SQL = f"""
+    SELECT schema_id, schema_name, count(*) FILTER (word = 'success') AS n_done,
+        count(*) FILTER (word = 'Failed') AS n_failed,
+        count(*) FILTER (word = 'running') AS n_stopped, count(*) - count(word) AS n_never_run,
+        sum(if(word = 'success' AND stat_bytes > 0, stat_bytes, 0))::DECIMAL(38,0) AS done_bytes,
+        (sum(if(stat_bytes > 0, stat_bytes, 0)) - done_bytes)::DECIMAL(38,0) AS open_bytes
+    FROM {sql.LISTED_TABLES} LEFT JOIN {sql.LATEST_EVENTS} USING (schema_id, table_name)
+    GROUP BY schema_id, schema_name
+"""
+
+
+def schema_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each schema has come, in tables and in bytes, to tell when it can cut over."""
+    objects, schemas, lines = read_tables(spark, data_dir, "sys_tables", "sys_schemas", "run_lines")
+    return progress.progress_by_schema(listed_tables(objects, schemas), lines)
+
+
 FAILURES_BY_CAUSE_SQL = f"""
     SELECT
         regexp_replace(

@@ -48,7 +48,8 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, instant: datetime = CUTOV
 _DIFFERS = " OR ".join(f"a.{name} IS DISTINCT FROM b.{name}" for name in COMPARED_COLUMNS)
 NET_USAGE_CHANGES_SQL = f"""
     SELECT usage_id,
-        CASE WHEN a.write_id IS NULL THEN 'I' WHEN b.write_id IS NULL THEN 'D' ELSE 'U' END AS net_op,
+        CASE WHEN a.write_id IS NULL THEN 'I' WHEN b.write_id IS NULL THEN 'D'
+            ELSE 'U' END AS net_op,
         a.write_id AS old_write_id, b.write_id AS new_write_id,
         a.day_key AS old_day_key, b.day_key AS new_day_key
     FROM {_AT_CUTOVER} a FULL JOIN {_MONTH_LATER} b USING (usage_id)
@@ -64,11 +65,13 @@ def net_changes_between_snapshots(
 ) -> DataFrame:
     """Return the fewest inserts, updates and deletes that lead from one snapshot to a later one."""
     changes = read_table(spark, data_dir, "usage_changes")
-    reported = ["write_id", "day_key"]
     return net_changes(changes, USAGE_LOG, earlier, later, COMPARED_COLUMNS).select(
         "usage_id",
         "net_op",
-        *(F.col(side)[name].alias(f"{side}_{name}") for name in reported for side in ("old", "new")),
+        F.col("old.write_id").alias("old_write_id"),
+        F.col("new.write_id").alias("new_write_id"),
+        F.col("old.day_key").alias("old_day_key"),
+        F.col("new.day_key").alias("new_day_key"),
     )
 
 

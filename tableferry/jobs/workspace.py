@@ -29,6 +29,18 @@ def control_table(data_dir: str) -> ControlTable:
     return ControlTable(table_path(data_dir, "ctl_offsets"), format="parquet")
 
 
+@contextmanager
+def temporary_schema(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Yield the name of a new catalog schema, and drop it on the way out."""
+    schema = f"{purpose}_{uuid.uuid4().hex}"
+    home = scratch_folder(spark, "catalog").uri()
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION :home", {"home": home})
+    try:
+        yield schema
+    finally:
+        spark.sql(f"DROP SCHEMA {schema} CASCADE")
+
+
 @contextmanager
 def attached_warehouse(
     spark: SparkSession, data_dir: str, layouts: Mapping[str, SourceLayout]
@@ -37,10 +49,7 @@ def attached_warehouse(
 
     The tables are external: no row is copied, and detaching them leaves their files alone.
     """
-    schema = f"warehouse_{uuid.uuid4().hex}"
-    home = scratch_folder(spark, "catalog").uri()
-    spark.sql(f"CREATE SCHEMA {schema} LOCATION :home", {"home": home})
-    try:
+    with temporary_schema(spark, "warehouse") as schema:
         for name, layout in layouts.items():
             files = Folder(spark, table_path(data_dir, name)).uri()
             spark.sql(
@@ -49,5 +58,3 @@ def attached_warehouse(
                 {"files": files, "layout": layout.to_property()},
             )
         yield schema
-    finally:
-        spark.sql(f"DROP SCHEMA {schema} CASCADE")

@@ -1,6 +1,6 @@
 """Learn from earlier runs how long a table of a given size takes to copy."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.operators.progress import TABLE, parse_events, seconds_between
@@ -8,9 +8,9 @@ from tableferry.operators.skew import lookup_join
 
 
 def timed_attempts(lines: DataFrame) -> DataFrame:
-    """Return the `seconds` of each attempt that started once and succeeded once, some time later."""
+    """Return the `seconds` of each attempt that started once and later succeeded once."""
 
-    def only_time_of(state: str):
+    def only_time_of(state: str) -> Column:
         """Equal lowest and highest line numbers mean one event, however many copies it has."""
         line_no = F.when(F.col("state") == state, F.col("line_no"))
         logged_at = F.when(F.col("state") == state, F.col("logged_at"))

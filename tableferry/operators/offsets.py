@@ -51,8 +51,7 @@ def offsets_by_name(control: DataFrame, job_type: str = FULL_LOAD) -> DataFrame:
     # With one match, each maximum is simply that row's value.
     fields = ("offset_kind", "offset_value", "offset_number")
     return (
-        _mappings(control, job_type)
-        .withColumn("name", F.explode(_name_endings()))
+        _with_name_endings(_mappings(control, job_type))
         .groupBy("name")
         .agg(
             F.count("*").alias("n_matches"),
@@ -73,7 +72,10 @@ def find_offsets(
 ) -> dict[str, Offset]:
     """Return the offset of each named table that has exactly one control row."""
     names = {table: table.lower() for table in tables}
-    matches = offsets_by_name(control, job_type).where(
+    # Only the rows that end in the right word are taken apart.
+    last_words = sorted({name.rpartition("_")[2] for name in names.values()})
+    likely = control.where(F.substring_index(F.lower("mapping_name"), "_", -1).isin(last_words))
+    matches = offsets_by_name(likely, job_type).where(
         F.col("name").isin(list(names.values())) & (F.col("n_matches") == 1)
     )
     found = {
@@ -161,9 +163,7 @@ def audit_mappings(control: DataFrame, tables: DataFrame, job_type: str = FULL_L
     mappings = _mappings(control, job_type)
     catalog = tables.groupBy(F.lower("table_name").alias("name")).agg(F.count("*").alias("n"))
     claims = catalog.join(offsets_by_name(control, job_type), "name")
-    endings = mappings.select("mapping_name").distinct().withColumn(
-        "name", F.explode(_name_endings())
-    )
+    endings = _with_name_endings(mappings.select("mapping_name").distinct())
     reach = (
         lookup_join(endings, claims, ["name"])
         .groupBy("mapping_name")
@@ -274,13 +274,16 @@ def _mappings(control: DataFrame, job_type: str) -> DataFrame:
     )
 
 
-def _name_endings() -> Column:
-    """Return what follows each underscore of the mapping name: every table it could end in.
+def _with_name_endings(mappings: DataFrame) -> DataFrame:
+    """Repeat each row for every table `name` it could end in: what follows each underscore.
 
     This turns "ends with" into an equality, and so a nested loop into a hash join.
     """
-    words = F.split(F.lower("mapping_name"), "_")
-    return F.transform(
-        F.sequence(F.lit(2), F.size(words)),
-        lambda start: F.array_join(F.slice(words, start, F.size(words)), "_"),
+    whole = F.col("_whole")
+    n_underscores = F.length(whole) - F.length(F.replace(whole, F.lit("_")))
+    return (
+        mappings.withColumn("_whole", F.lower("mapping_name"))
+        .withColumn("_n_words", F.explode(F.sequence(F.lit(1), n_underscores)))
+        .withColumn("name", F.expr("substring_index(_whole, '_', -_n_words)"))
+        .drop("_whole", "_n_words")
     )

@@ -26,7 +26,8 @@ def find_gaps(rows: DataFrame, key: str, granularity: str) -> DataFrame:
     )
     period, before = F.col("period"), F.col("before")
     if granularity == "DAY":
-        first, last, steps = F.date_add(before, 1), F.date_sub(period, 1), F.datediff(period, before)
+        first, last = F.date_add(before, 1), F.date_sub(period, 1)
+        steps = F.datediff(period, before)
     else:
         months = _MONTHS_IN[granularity]
         first, last = F.add_months(before, months), F.add_months(period, -months)
@@ -49,8 +50,9 @@ def compare_granularities(rows: DataFrame, timestamp: str) -> DataFrame:
     )
     # A weightless undated entry, so that all four granularities appear for an empty table too.
     blank = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None), F.lit(0))
+    hour = F.col("hour")
     options = [
-        F.struct(F.lit(name).alias("granularity"), period_start(F.col("hour"), name).alias("period"))
+        F.struct(F.lit(name).alias("granularity"), period_start(hour, name).alias("period"))
         for name in GRANULARITIES
     ]
     dated = F.col("period").isNotNull()

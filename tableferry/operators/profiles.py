@@ -41,6 +41,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     number, text = F.col("column_no"), F.col("text")
     is_text = F.lit([isinstance(field.dataType, T.StringType) for field in fields])[number]
+    is_padded = text.startswith(" ") | text.endswith(" ")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("n")).otherwise(0))
@@ -54,7 +55,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             rows_where(~F.col("is_set")).alias("n_null"),
             F.count_if("is_set").alias("n_distinct"),
             F.when(is_text, rows_where(text == "")).alias("n_empty"),
-            F.when(is_text, rows_where(text.startswith(" ") | text.endswith(" "))).alias("n_padded"),
+            F.when(is_text, rows_where(is_padded)).alias("n_padded"),
             F.max(F.octet_length(text)).cast("long").alias("max_bytes"),
         )
         .drop("column_no")

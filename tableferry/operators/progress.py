@@ -85,18 +85,39 @@ def latest_states(lines: DataFrame) -> DataFrame:
 
 
 def pending(tables: DataFrame, lines: DataFrame) -> DataFrame:
-    """Return the tables whose latest event is no success: `reason` failed, stopped or never_run."""
+    """Return the tables whose latest event is no success, as failed, stopped or never_run."""
     state = F.col("state")
-    reason = F.when(state.isNull(), "never_run").when(state == "running", "stopped").otherwise(state)
+    reason = F.when(state.isNull(), "never_run").when(state == "running", "stopped")
     return (
         lookup_join(tables, latest_states(lines), TABLE, "left")
         .where(~state.eqNullSafe("success"))
-        .withColumn("reason", reason)
+        .withColumn("reason", reason.otherwise(state))
         .fillna({"n_failures": 0})
         .drop("state")
     )
 
 
+def progress_by_schema(tables: DataFrame, lines: DataFrame) -> DataFrame:
+    """Return each schema's tables by their latest state, with its `done_bytes` and `open_bytes`.
+
+    A table of unknown size counts no bytes.
+    """
+    state, size = F.col("state"), F.greatest("stat_bytes", F.lit(0)).cast("decimal(28,0)")
+    is_done = state.eqNullSafe("success")
+    return (
+        lookup_join(tables, latest_states(lines), TABLE, "left")
+        .groupBy("schema_id", "schema_name")
+        .agg(
+            F.count_if(is_done).alias("n_done"),
+            F.count_if(state == "failed").alias("n_failed"),
+            F.count_if(state == "running").alias("n_stopped"),
+            F.count_if(state.isNull()).alias("n_never_run"),
+            F.sum(F.when(is_done, size).otherwise(0)).alias("done_bytes"),
+            F.sum(F.when(is_done, 0).otherwise(size)).alias("open_bytes"),
+        )
+    )
+
+
 def failed(objects: DataFrame, lines: DataFrame) -> DataFrame:
     """Return the objects whose latest event is a failure."""
     failures = latest_states(lines).where(F.col("state") == "failed")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column, columns
 from tableferry.functions.decimals import exact_sum, has_digits_beyond
-from tableferry.functions.fingerprints import digest_sum, row_digest
+from tableferry.functions.fingerprints import digest_sum, row_digest, row_hashes
 from tableferry.operators.frames import row_per_column, stack
 from tableferry.operators.skew import first_rows
 
@@ -89,34 +89,36 @@ def compare_columns(source: DataFrame, target: DataFrame, key: str) -> DataFrame
 
 
 def fingerprint_partitions(rows: DataFrame, partition: str, hashed: Sequence[str]) -> DataFrame:
-    """Return each partition's `n_rows` and `fingerprint`, a sum over its rows' checksums."""
+    """Return each partition's `n_rows` and `fingerprint`, a sum over its rows' MD5 checksums."""
+    digest = row_digest(rows.schema[name] for name in hashed)
     return (
-        _digests(rows, partition, hashed)
+        rows.select(column(partition), digest.alias("_digest"))
         .groupBy(column(partition))
         .agg(F.count("*").alias("n_rows"), digest_sum(F.col("_digest")).alias("fingerprint"))
     )
 
 
-def compare_partitions(source: DataFrame, target: DataFrame, partition: str) -> DataFrame:
+def compare_partitions(source: DataFrame, target: DataFrame, by: Sequence[str]) -> DataFrame:
     """Return each partition's `source_rows`, `target_rows` and whether its content `is_equal`.
 
-    Content is compared on the target's columns by 120-bit checksums, so each side is scanned
-    once and only one row per partition and task is shuffled.
+    `by` names the partition columns; without any, the whole table gives one row. Content is
+    compared on the target's columns by sums of 128-bit row hashes, so each side is scanned once
+    and only one row per partition and task is shuffled.
     """
-    in_source, digest = F.col("_in_source"), F.col("_digest")
-    digests = _both_sides(
-        _digests(source, partition, target.columns),
-        _digests(target, partition, target.columns),
-        [partition, "_digest"],
-    )
-    sides = digests.groupBy(column(partition), in_source).agg(
-        F.struct(F.count("*").alias("n"), digest_sum(digest, 0), digest_sum(digest, 1)).alias("_sum")
-    )
-    left, right = (F.first(F.when(side, F.col("_sum")), True) for side in (in_source, ~in_source))
-    return sides.groupBy(column(partition)).agg(
-        F.coalesce(left["n"], F.lit(0)).alias("source_rows"),
-        F.coalesce(right["n"], F.lit(0)).alias("target_rows"),
-        left.eqNullSafe(right).alias("is_equal"),
+    in_source, names = F.col("_in_source"), ["_first_hash", "_second_hash"]
+    hashes = dict(zip(names, row_hashes(target.schema), strict=True))
+    # The target's hashes are subtracted from the source's, so equal content leaves nothing.
+    sign = F.when(in_source, 1).otherwise(-1).cast("decimal(1,0)")
+    first, second = (F.sum(F.col(name).cast("decimal(20,0)") * sign) for name in names)
+    return (
+        _both_sides(source, target, target.columns)
+        .withColumns(hashes)
+        .groupBy(columns(by))
+        .agg(
+            F.count_if(in_source).alias("source_rows"),
+            F.count_if(~in_source).alias("target_rows"),
+            F.coalesce((first == 0) & (second == 0), F.lit(True)).alias("is_equal"),
+        )
     )
 
 
@@ -148,8 +150,3 @@ def decimal_totals(rows: DataFrame, group: str, amount: str) -> DataFrame:
 def _both_sides(source: DataFrame, target: DataFrame, names: Sequence[str]) -> DataFrame:
     sides = {True: source.select(columns(names)), False: target.select(columns(names))}
     return stack(sides, "_in_source")
-
-
-def _digests(rows: DataFrame, partition: str, hashed: Sequence[str]) -> DataFrame:
-    digest = row_digest(rows.schema[name] for name in hashed)
-    return rows.select(column(partition), digest.alias("_digest"))

@@ -1,5 +1,6 @@
 """Run independent Spark actions side by side."""
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_SCHEDULER_POOL = "spark.scheduler.pool"
+
 
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
@@ -17,12 +20,23 @@ def side_by_side(
     """Apply `action` to each item, `at_once` at a time, and return the results in order.
 
     One table rarely fills a cluster during all of its stages; several together do. The threads
-    inherit the caller's job group and scheduler pool. An error cancels the items not yet begun.
+    inherit the caller's job group. Unless the caller has chosen a scheduler pool, each takes its
+    own, so that with `spark.scheduler.mode=FAIR` small tables do not wait behind a large one. An
+    error cancels the items not yet begun.
     """
-    pool = ThreadPoolExecutor(at_once)
+    context = spark.sparkContext
+
+    def in_own_pool(item: Item) -> Result:
+        if context.getLocalProperty(_SCHEDULER_POOL) is None:
+            context.setLocalProperty(_SCHEDULER_POOL, threading.current_thread().name)
+        return action(item)
+
+    threads = ThreadPoolExecutor(at_once, thread_name_prefix="tableferry")
     try:
         # Wrapped once per item, so that no two threads share one set of job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            threads.submit(inheritable_thread_target(spark)(in_own_pool), item) for item in items
+        ]
         return [future.result() for future in futures]
     finally:
-        pool.shutdown(cancel_futures=True)
+        threads.shutdown(cancel_futures=True)

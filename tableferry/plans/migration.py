@@ -3,15 +3,18 @@
 import logging
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tableferry.errors import MigrationFailed, SettingsError, describe_error
+from tableferry.errors import MigrationFailed, SettingsError, WrongRowCount, describe_error
+from tableferry.functions.columns import quoted
 from tableferry.operators.inventory import RELATIONAL, WAREHOUSE
-from tableferry.operators.offsets import Offset, within_offset
+from tableferry.operators.keys import convert_key
+from tableferry.operators.offsets import CUTOFF_COLUMN, Offset, within_offset
 from tableferry.operators.progress import progress_line
 from tableferry.parallel import side_by_side
 from tableferry.plans.publishing import publish_by_key
@@ -72,7 +75,7 @@ class Migration(ABC):
 
     def migrate_table(self, table: str) -> Outcome:
         """Migrate one table. A failure is logged and then raised as it is."""
-        return self._attempt(table, self._find_offsets([table]))
+        return self._attempt(table, self.find_offsets([table]))
 
     def migrate_schema(self) -> SchemaReport:
         """Migrate every unfinished table, several at once, going on after failures.
@@ -80,9 +83,11 @@ class Migration(ABC):
         Raises `MigrationFailed` at the end, when all outcomes are logged, if any table failed.
         """
         listed = self.source.tables()
+        if not listed:
+            logger.warning("the schema %s lists no tables", self.source.name)
         finished = self.log.finished_tables(self.run_id)
         tables = [table for table in listed if table not in finished]
-        offsets = self._find_offsets(tables)
+        offsets = self.find_offsets(tables)
 
         def succeeds(table: str) -> bool:
             try:
@@ -100,6 +105,14 @@ class Migration(ABC):
     def target(self, table: str) -> Target | CloudTable:
         return self.dataset.table(table, self.run_id)
 
+    def find_offsets(self, tables: Sequence[str]) -> Offsets:
+        """Return the offsets at which these tables are cut off."""
+        return Offsets()
+
+    @abstractmethod
+    def expected_rows(self, table: str, offset: Offset | None) -> DataFrame:
+        """Return what the table's target would hold if it were migrated now."""
+
     def _attempt(self, table: str, offsets: Offsets) -> Outcome:
         started_at, clock = datetime.now(UTC).isoformat(), time.monotonic()
 
@@ -120,14 +133,13 @@ class Migration(ABC):
             raise
         return record(SUCCESS, **asdict(copied))
 
-    def _find_offsets(self, tables: list[str]) -> Offsets:
-        return Offsets()
-
     @abstractmethod
-    def _open_source(self, schema: str) -> WarehouseSchema | RelationalSchema: ...
+    def _open_source(self, schema: str) -> WarehouseSchema | RelationalSchema:
+        """Return the named schema of this kind of source."""
 
     @abstractmethod
-    def _copy(self, table: str, offset: Offset | None) -> Copied: ...
+    def _copy(self, table: str, offset: Offset | None) -> Copied:
+        """Overwrite the table's target, or raise and leave it as it is."""
 
 
 class WarehouseMigration(Migration):
@@ -136,33 +148,49 @@ class WarehouseMigration(Migration):
     def stage(self, table: str) -> Stage:
         return Stage(self.work / "stages", table, self.run_id)
 
-    def _open_source(self, schema: str) -> WarehouseSchema:
-        return WarehouseSchema(self.spark, schema)
-
-    def _find_offsets(self, tables: list[str]) -> Offsets:
+    def find_offsets(self, tables: Sequence[str]) -> Offsets:
         control = self.settings.control
         offsets = control.offsets(self.spark, tables) if control else Offsets()
         if offsets.warning:
             logger.warning(offsets.warning)
         return offsets
 
+    def expected_rows(self, table: str, offset: Offset | None) -> DataFrame:
+        layout = self.source.layout(table)
+        key = layout.date_key(self.settings.options_for(table).key)
+        rows = self.source.read(table, layout)
+        rows = rows.where(self._is_kept(rows, offset))
+        return convert_key(rows, key) if key else rows
+
+    def _open_source(self, schema: str) -> WarehouseSchema:
+        return WarehouseSchema(self.spark, schema)
+
     def _copy(self, table: str, offset: Offset | None) -> Copied:
         options = self.settings.options_for(table)
         # Whatever metadata alone can refuse is refused before anything is written.
         layout = self.source.layout(table)
         key = layout.date_key(options.key)
         rows = self.source.read(table, layout)
-        kept = offset and within_offset(rows, offset, self.settings.control.cutoff_column)
+        kept = self._is_kept(rows, offset)
         with self.stage(table) as stage:
             if options.staged:
                 rows = stage.write(rows)
             census = publish_by_key(rows, self.target(table), key, layout.bucket_columns, kept)
-        return Copied(n_columns=len(rows.columns), offset_value=offset and offset.text, **vars(census))
+        offset_value = offset.text if offset else None
+        return Copied(n_columns=len(rows.columns), offset_value=offset_value, **asdict(census))
+
+    def _is_kept(self, rows: DataFrame, offset: Offset | None) -> Column:
+        control = self.settings.control
+        return within_offset(rows, offset, control.cutoff_column if control else CUTOFF_COLUMN)
 
 
 class RelationalMigration(Migration):
     """Copies each table whole and unchanged: no partitions, no clustering and no cutoff."""
 
+    def expected_rows(self, table: str, offset: Offset | None) -> DataFrame:
+        options = self.settings.options_for(table)
+        return self.source.extract(table, options.ranges, options.split_column).rows
+
     def _open_source(self, schema: str) -> RelationalSchema:
         if self.settings.database is None:
             raise SettingsError("a relational source needs the database settings")
@@ -172,7 +200,11 @@ class RelationalMigration(Migration):
         options, target = self.settings.options_for(table), self.target(table)
         with self.source.frozen(table) if options.live else nullcontext(table) as steady:
             extract = self.source.extract(steady, options.ranges, options.split_column)
-            target.overwrite(extract.rows, expected_rows=extract.n_rows)
+            try:
+                target.overwrite(extract.rows, expected_rows=extract.n_rows)
+            except WrongRowCount as error:
+                advice = "a table that takes writes needs the option live = true or ranges = 1"
+                raise WrongRowCount(f"{error}; {advice}") from None
         n_rows = target.read().count() if extract.n_rows is None else extract.n_rows
         return Copied(n_rows, len(extract.rows.columns))
 
@@ -184,4 +216,7 @@ def open_dataset(spark: SparkSession, settings: Settings, name: str) -> Dataset
     """Return the named dataset at the place that the settings give for targets."""
     if settings.cloud:
         return CloudDataset(spark, settings.cloud, name)
-    return Dataset(spark, (Folder(spark, settings.target_root) / path_segment(name)).path)
+    if settings.catalog_views and not spark.catalog.databaseExists(quoted(name)):
+        raise SettingsError(f"catalog_views needs a catalog schema named {name}")
+    path = (Folder(spark, settings.target_root) / path_segment(name)).path
+    return Dataset(spark, path, name if settings.catalog_views else None)

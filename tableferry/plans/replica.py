@@ -7,10 +7,10 @@ from tableferry.functions.columns import column, columns
 from tableferry.functions.instants import period_start, utc_date, utc_midnight
 from tableferry.operators.keys import convert_key
 from tableferry.operators.snapshots import ChangeLog, newest_changes
-from tableferry.plans.upkeep import partitions_of
 from tableferry.sinks.layout import Layout
 from tableferry.sinks.stage import Stage
-from tableferry.sinks.target import TOMBSTONE, Receipt, Target, Version
+from tableferry.sinks.target import Target
+from tableferry.sinks.versions import TOMBSTONE, Receipt, Version
 from tableferry.storage import scratch_root
 
 
@@ -33,12 +33,12 @@ class Replica:
         """Apply a batch of changes with raw keys, all or nothing.
 
         Only keys and versions are read from the whole target. Whole rows are read and written for
-        the partitions that a row enters, changes in or leaves.
+        the partitions that a row enters, changes in or leaves. Stale changes write nothing.
         """
         base = self.target.current()
         if base.has_taken(receipt):
             return base
-        keys, partition = list(self.log.keys), self.layout.partition_field
+        partition = self.layout.partition_field
         incoming = (
             convert_key(newest_changes(changes, self.log), partition)
             .withColumn(TOMBSTONE, self.log.is_delete())
@@ -49,11 +49,16 @@ class Replica:
         if not base.folders:
             return self.target.append(incoming, receipt=receipt, base=base)
 
+        # Staged rows have a measured size. If they are few, Spark broadcasts them, and the target
+        # passes through the join without a shuffle.
         with Stage(scratch_root(self.target.spark), "winners") as stage:
-            winners = stage.write(self._newer_than_stored(incoming, base))
+            stored = self.target.read_stored(base)
+            winners = stage.write(self._newer_than_stored(incoming, stored))
             both_places = F.explode(F.array(column(partition), "_old_partition")).alias(partition)
-            touched = partitions_of(winners.select(both_places), partition).__contains__
-            stay = self.target.read_stored(base, touched).join(winners, keys, "anti")
+            touched = self.layout.partitions_of(winners.select(both_places))
+            if not touched:
+                return base
+            stay = self.layout.rows_in(stored, touched).join(winners, list(self.log.keys), "anti")
             rows = stay.unionByName(winners.drop("_old_partition"), allowMissingColumns=True)
             return self.target.replace_partitions(rows, touched, receipt, base)
 
@@ -64,10 +69,14 @@ class Replica:
         it is first applied; changes that come later go through `merge`.
         """
         committed_at = column(self.log.committed_at)
-        start = period_start(committed_at, "MONTH")
+        start = F.col("start")
         end = utc_midnight(F.add_months(utc_date(start), 1))
-        months = changes.select(F.unix_seconds(start), F.unix_seconds(end)).distinct().collect()
-        for first, beyond in sorted(months):
+        months = (
+            changes.select(period_start(committed_at, "MONTH").alias("start"))
+            .distinct()
+            .select(F.unix_seconds(start), F.unix_seconds(end))
+        )
+        for first, beyond in sorted(months.collect()):
             batch = changes.where(
                 (committed_at >= F.timestamp_seconds(F.lit(first)))
                 & (committed_at < F.timestamp_seconds(F.lit(beyond)))
@@ -86,22 +95,21 @@ class Replica:
             .drop("_old_version")
         )
 
-    def _newer_than_stored(self, incoming: DataFrame, base: Version) -> DataFrame:
-        """Return the incoming rows that win, each with the `_old_partition` it must leave."""
-        keys, version = list(self.log.keys), self.log.version()
-        partition, old = column(self.layout.partition_field), F.col("_old")
+    def _newer_than_stored(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+        """Return the incoming rows that win, each with the `_old_partition` it must leave.
+
+        Both sides hold a key at most once, so neither join can be skewed.
+        """
+        keys, version, before = list(self.log.keys), self.log.version(), F.col("_old_version")
+        partition = column(self.layout.partition_field)
         # The semi join lets a small batch be broadcast, so that the target is not shuffled.
-        stored = (
-            self.target.read_stored(base)
-            .join(incoming, keys, "semi")
-            .select(
-                *columns(keys),
-                F.struct(version.alias("version"), partition.alias("partition")).alias("_old"),
-            )
+        rivals = stored.join(incoming, keys, "semi").select(
+            *columns(keys), version.alias("_old_version"), partition.alias("_old_partition")
         )
+        left_behind = F.when(before.isNull(), partition).otherwise(F.col("_old_partition"))
         return (
-            incoming.join(stored, keys, "left")
-            .where(old.isNull() | (version > old["version"]))
-            .withColumn("_old_partition", F.when(old.isNull(), partition).otherwise(old["partition"]))
-            .drop("_old")
+            incoming.join(rivals, keys, "left")
+            .where(before.isNull() | (version > before))
+            .withColumn("_old_partition", left_behind)
+            .drop("_old_version")
         )

@@ -59,10 +59,12 @@ def estimate_size(
 def _draw(rows: DataFrame, share: float, change_log: ChangeLog | None) -> DataFrame:
     """Return the current rows whose `_draw`, a number between 0 and 1, lies below the share."""
     if change_log is None:
-        sample = rows.withColumn("_draw", F.rand(seed=0)).where(F.col("_draw") < share)
+        draw = F.rand(seed=0)
     else:
         # Drawn by key, so that a row comes with all of its versions or none.
         draw = F.pmod(F.xxhash64(*columns(change_log.keys)), 2**_DRAW_BITS) / 2**_DRAW_BITS
-        sample = table_rows(rows.withColumn("_draw", draw).where(F.col("_draw") < share), change_log)
+    sample = rows.withColumn("_draw", draw).where(F.col("_draw") < share)
+    if change_log:
+        sample = table_rows(sample, change_log)
     # Without this, every task of the scan would write a file of a few rows.
     return sample.hint("rebalance") if share < 1 else sample

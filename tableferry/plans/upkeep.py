@@ -3,17 +3,22 @@
 Each function publishes at most one version, and changes no row when it is run a second time.
 """
 
+from collections import Counter
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampType
 
-from tableferry.functions.columns import column, columns
+from tableferry.functions.columns import column, columns, stored_name
 from tableferry.operators.keys import convert_key
 from tableferry.operators.offsets import CUTOFF_COLUMN
 from tableferry.operators.reconcile import compare_partitions
 from tableferry.operators.skew import lookup_join
-from tableferry.sinks.target import Receipt, Target, Version
+from tableferry.sinks.layout import Partition, partition_in
+from tableferry.sinks.target import Target
+from tableferry.sinks.versions import Receipt, Version
 from tableferry.storage import materialize, scratch_folder
 
 # An overwrite forgets all receipts, so each bulk copy gets its own catch-up.
@@ -35,7 +40,7 @@ def catch_up(target: Target, source: DataFrame, in_bulk: Column) -> Version:
 def append_new_ids(
     target: Target, load: DataFrame, key: str, required: list[str] | None = None
 ) -> Version:
-    """Append the rows whose `key` the target does not hold, adding and relaxing fields as needed."""
+    """Append the rows whose `key` the target lacks, adding and relaxing fields as needed."""
     base = target.current()
     held = target.read(base).select(column(key)).distinct()
     return target.append(lookup_join(load, held, [key], "anti"), required, base=base)
@@ -51,24 +56,22 @@ def upsert_newer(
     """
     base = target.current()
     stored = target.read(base)
+    cutoff = stored_name(stored, cutoff)
     is_newer = _after_newest(stored, cutoff)
     incoming = source.select(columns(stored.columns)).where(is_newer)
     newest = incoming.groupBy(column(key)).agg(F.max(column(cutoff)).alias(cutoff))
     newest = materialize(newest, scratch_folder(target.spark, "changed_ids"))
-    replacements = lookup_join(incoming, newest, [key, cutoff], "semi").distinct()
-
+    replacements = lookup_join(incoming, newest, [key, cutoff], "semi")
     outdated = lookup_join(stored, newest, [key], "semi")
-    if base.layout.partition_field:
-        touched = partitions_of(outdated.unionByName(replacements), base.layout.partition_field)
-    else:
-        touched = set() if newest.isEmpty() else {None}
-    if touched:
-        rewritten = target.read_stored(base, touched.__contains__)
-        rows = lookup_join(rewritten, newest, [key], "anti").unionByName(replacements)
-        target.replace_partitions(rows, touched.__contains__, base=base)
+
+    published = base
+    if touched := base.layout.partitions_of(replacements.unionByName(outdated)):
+        stay = lookup_join(base.layout.rows_in(stored, touched), newest, [key], "anti")
+        rows = stay.unionByName(replacements.distinct())
+        published = target.replace_partitions(rows, touched, base=base)
 
     was_held = outdated.select(column(key), F.lit("updated").alias("row_action")).distinct()
-    return lookup_join(target.read(), was_held, [key], "left").withColumn(
+    return lookup_join(target.read(published), was_held, [key], "left").withColumn(
         "row_action", F.coalesce("row_action", F.when(is_newer, "inserted").otherwise("kept"))
     )
 
@@ -88,15 +91,15 @@ def refresh_partitions(target: Target, source: DataFrame) -> DataFrame:
         .when(F.col("is_equal"), "kept")
         .otherwise("replaced")
     )
-    plan = compare_partitions(source, stored, key).select(
+    plan = compare_partitions(source, stored, [key]).select(
         column(key),
         action.alias("refresh_action"),
         F.col("target_rows").alias("rows_before"),
         F.col("source_rows").alias("rows_after"),
     )
     plan = materialize(plan, scratch_folder(target.spark, "refresh_plan"))
-    if stale := partitions_of(plan.where(F.col("refresh_action") != "kept"), key):
-        target.replace_partitions(source.where(in_partitions(key, stale)), stale.__contains__, base=base)
+    if stale := base.layout.partitions_of(plan.where(F.col("refresh_action") != "kept")):
+        target.replace_partitions(base.layout.rows_in(source, stale), stale, base=base)
     return plan
 
 
@@ -109,24 +112,34 @@ def backfill(target: Target, source: DataFrame, first: date, last: date) -> Vers
         raise ValueError(f"the range from {first} to {last} is empty")
     base = target.current()
     key = _partition_field(base)
+    if not isinstance(base.schema[key].dataType, DateType):
+        raise ValueError(f"the target's partition field {key} is not a date")
     rows = source.where(column(key).between(first.isoformat(), last.isoformat()))
+    rows = rows.select(columns(base.schema.names))
+    return target.replace_partitions(rows, _DateRange(first, last), base=base)
 
-    def in_range(partition: str | None) -> bool:
-        return partition is not None and first <= date.fromisoformat(partition) <= last
 
-    return target.replace_partitions(rows.select(columns(base.schema.names)), in_range, base=base)
+def compact(target: Target) -> Version:
+    """Rewrite as one load each partition that appends have scattered over several.
 
+    Every append adds small files of its own and breaks the clustering. Rows, tombstones and
+    receipts stay as they are, so a stream can go on afterwards.
+    """
+    base = target.current()
+    loads = Counter(map(partition_in, base.folders))
+    scattered = {partition for partition, count in loads.items() if count > 1}
+    if not scattered:
+        return base
+    return target.replace_partitions(target.read_stored(base, scattered), scattered, base=base)
 
-def partitions_of(rows: DataFrame, key: str) -> set[str | None]:
-    """Return the partitions that hold a row, as text. The calendar bounds their number."""
-    values = rows.select(column(key)).distinct().select(column(key).cast("string"))
-    return {value for (value,) in values.collect()}
 
+@dataclass(frozen=True)
+class _DateRange:
+    first: date
+    last: date
 
-def in_partitions(key: str, partitions: set[str | None]) -> Column:
-    """Return whether a row lies in one of the partitions given as text."""
-    named = column(key).cast("string").isin(sorted(partitions - {None}))
-    return named | column(key).isNull() if None in partitions else named
+    def __contains__(self, partition: Partition) -> bool:
+        return partition is not None and self.first <= date.fromisoformat(partition) <= self.last
 
 
 def _partition_field(version: Version) -> str:
@@ -139,7 +152,7 @@ def _after_newest(stored: DataFrame, cutoff: str) -> Column:
     """Return whether a row's cutoff value lies above every stored one."""
     value = column(cutoff)
     # Timestamps travel as numbers; Python would read them in the machine's own time zone.
-    is_instant = stored.schema[cutoff].dataType.typeName() == "timestamp"
+    is_instant = isinstance(stored.schema[cutoff].dataType, TimestampType)
     (mark,) = stored.agg(F.max(F.unix_micros(value) if is_instant else value)).first()
     if mark is None:
         return value.isNotNull()

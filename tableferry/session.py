@@ -1,5 +1,7 @@
 """The Spark session that the command line starts. Library functions take any session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 # Applied only where neither spark-submit nor spark-defaults.conf has chosen a value.
@@ -12,9 +14,15 @@ SQL_DEFAULTS = {
 
 def start_session(app_name: str, hive: bool = False) -> SparkSession:
     """Return the running session, or start one, with the Hive metastore as catalog if `hive`."""
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    apply_defaults(spark, SQL_DEFAULTS)
     return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Give the session those settings that it has no value for, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

@@ -34,17 +34,23 @@ class TableOptions:
     split_column: str | None = None
     live: bool = False
 
+    def __post_init__(self):
+        if self.ranges < 1:
+            raise SettingsError("ranges must be at least 1")
+
 
 @dataclass(frozen=True)
 class Settings:
     """Locations and connections.
 
     `work_root` holds stages and run logs, and must be shared by all executors. Targets go to the
-    `cloud` warehouse if one is given, else below `target_root`.
+    `cloud` warehouse if one is given, else below `target_root`. With `catalog_views`, each Parquet
+    target is also the view `<dataset>.<table>` in Spark's catalog.
     """
 
     work_root: str
     target_root: str | None = None
+    catalog_views: bool = False
     cloud: CloudProject | None = None
     control: ControlTable | None = None
     database: Database | None = None
@@ -57,6 +63,8 @@ class Settings:
             raise SettingsError("work_root must not be empty")
         if bool(self.target_root) == bool(self.cloud):
             raise SettingsError("give either target_root or a cloud section")
+        if self.cloud and self.catalog_views:
+            raise SettingsError("catalog_views applies only to targets below target_root")
         if self.tables_at_once < 1:
             raise SettingsError("tables_at_once must be at least 1")
 

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableferry.errors import LoadRefused
+from tableferry.errors import LoadRefused, WrongRowCount
 from tableferry.sinks.evolution import refuse_nulls
 from tableferry.sinks.layout import UNPARTITIONED, Layout
+from tableferry.storage import Folder, materialize
 
 # Connector options of every load: Parquet through a bucket, wide decimals, schema evolution.
 LOAD_OPTIONS = {
@@ -22,8 +23,9 @@ LOAD_OPTIONS = {
     "enableListInference": "true",
 }
 
-# The warehouse clusters by at most this many fields. Later ones would only break ties.
-_MOST_CLUSTER_FIELDS = 4
+# The warehouse clusters by at most this many fields, and by none of these types.
+MOST_CLUSTER_FIELDS = 4
+UNCLUSTERABLE_TYPES = ("float", "double", "binary", "array", "map", "struct")
 
 
 @dataclass(frozen=True)
@@ -34,17 +36,6 @@ class CloudProject:
     temporary_bucket: str
     connector: str = "bigquery"
 
-    def load_options(self, layout: Layout) -> dict[str, str]:
-        """Return the connector options that give a table this layout natively."""
-        options = {
-            "parentProject": self.project,
-            "temporaryGcsBucket": self.temporary_bucket,
-            "partitionField": layout.partition_field,
-            "partitionType": layout.partition_field and layout.granularity,
-            "clusteredFields": ",".join(layout.cluster_fields[:_MOST_CLUSTER_FIELDS]),
-        }
-        return LOAD_OPTIONS | {name: value for name, value in options.items() if value}
-
 
 @dataclass(frozen=True)
 class CloudTable:
@@ -58,6 +49,20 @@ class CloudTable:
         reader = self.spark.read.format(self.cloud.connector)
         return reader.option("parentProject", self.cloud.project).load(self.name)
 
+    def load_options(self, layout: Layout) -> dict[str, str]:
+        """Return the connector options that give the table this layout natively.
+
+        Cluster fields beyond the warehouse's limit are left out; they would only break ties.
+        """
+        options = {
+            "parentProject": self.cloud.project,
+            "temporaryGcsBucket": self.cloud.temporary_bucket,
+            "partitionField": layout.partition_field,
+            "partitionType": layout.partition_field and layout.granularity,
+            "clusteredFields": ",".join(layout.cluster_fields[:MOST_CLUSTER_FIELDS]),
+        }
+        return LOAD_OPTIONS | {name: value for name, value in options.items() if value}
+
     def overwrite(
         self,
         rows: DataFrame,
@@ -70,11 +75,21 @@ class CloudTable:
         The warehouse partitions and clusters by itself, so the rows are not shuffled. Its load is
         atomic but cannot be held back, so a wrong count is found only once it is visible.
         """
-        refuse_nulls(rows, required)
-        writer = rows.write.format(self.cloud.connector).options(**self.cloud.load_options(layout))
+        _refuse_unfit(rows, layout, required)
+        writer = rows.write.format(self.cloud.connector).options(**self.load_options(layout))
         writer.save(self.name, mode="overwrite")
         if expected_rows is not None and (n_rows := self.read().count()) != expected_rows:
-            raise LoadRefused(f"{self.name} now holds {n_rows} rows instead of {expected_rows}")
+            raise WrongRowCount(f"{self.name} now holds {n_rows} rows instead of {expected_rows}")
+
+    def rehearse(
+        self, rows: DataFrame, layout: Layout, folder: Folder, required: Collection[str] = ()
+    ) -> DataFrame:
+        """Do Spark's part of a load without calling the warehouse, and return what it would get.
+
+        The load is checked as in `overwrite`, and its Parquet files go to the new `folder`.
+        """
+        _refuse_unfit(rows, layout, required)
+        return materialize(rows, folder)
 
 
 @dataclass(frozen=True)
@@ -88,3 +103,12 @@ class CloudDataset:
     def table(self, name: str, run_id: str | None = None) -> CloudTable:
         """Return a table. The run id plays no part, as a load job leaves nothing half done."""
         return CloudTable(self.spark, self.cloud, f"{self.name}.{name}")
+
+
+def _refuse_unfit(rows: DataFrame, layout: Layout, required: Collection[str]) -> None:
+    """Raise now for what the warehouse would refuse only after the whole upload."""
+    for name in layout.cluster_fields[:MOST_CLUSTER_FIELDS]:
+        type_name = rows.schema[name].dataType.typeName()
+        if type_name in UNCLUSTERABLE_TYPES:
+            raise LoadRefused(f"the warehouse cannot cluster by the {type_name} field {name}")
+    refuse_nulls(rows, required)

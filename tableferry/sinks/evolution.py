@@ -4,7 +4,7 @@ from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -65,7 +65,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     if present == schema.names:
         return rows
 
-    def values(field: StructField):
+    def values(field: StructField) -> Column:
         name = find_name(present, field.name)
         return column(name) if name else F.lit(None).cast(field.dataType)
 

@@ -1,12 +1,22 @@
 """How a target's rows are partitioned and clustered."""
 
+from collections.abc import Set
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from tableferry.functions.columns import column, columns
-from tableferry.functions.instants import GRANULARITIES
+from tableferry.functions.instants import check_granularity, utc_text
+
+# A partition's value as text, such as "2024-03-05". None is the partition of the rows without a
+# value, and the only partition of an unpartitioned table.
+Partition = str | None
+
+# What Spark writes in a folder name for a null partition value.
+_NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # Bounds a file even where one task writes a whole oversized partition.
 _MOST_ROWS_PER_FILE = 5_000_000
@@ -24,8 +34,8 @@ class Layout:
     cluster_fields: tuple[str, ...] = ()
 
     def __post_init__(self):
-        if self.granularity is not None and self.granularity not in GRANULARITIES:
-            raise ValueError(f"granularity must be one of {GRANULARITIES}, not {self.granularity!r}")
+        if self.granularity is not None:
+            check_granularity(self.granularity)
         object.__setattr__(self, "cluster_fields", tuple(self.cluster_fields))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
@@ -45,12 +55,38 @@ class Layout:
             )
         return rows
 
-    def write(self, rows: DataFrame, path: str, mode: str = "error") -> None:
-        """Write rows as Parquet in this layout."""
-        writer = self.arrange(rows).write.mode(mode)
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write rows as Parquet in this layout, to a folder that does not exist yet."""
+        writer = self.arrange(rows).write
         if self.partition_field:
             writer = writer.partitionBy(self.partition_field)
         writer.options(timeZone="UTC", maxRecordsPerFile=_MOST_ROWS_PER_FILE).parquet(path)
 
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """Return the partitions that hold one of the rows. The calendar bounds their number."""
+        if not self.partition_field:
+            return set() if rows.isEmpty() else {None}
+        values = rows.select(column(self.partition_field)).distinct()
+        return {text for (text,) in values.select(self._partition_text(rows)).collect()}
+
+    def rows_in(self, rows: DataFrame, partitions: Set[Partition]) -> DataFrame:
+        """Keep the rows of these partitions. A scan of a target skips all other folders."""
+        text = self._partition_text(rows)
+        chosen = text.isin(sorted(partitions - {None}))
+        return rows.where(chosen | text.isNull() if None in partitions else chosen)
+
+    def _partition_text(self, rows: DataFrame) -> Column:
+        if not self.partition_field:
+            return F.lit(None).cast("string")
+        value = column(self.partition_field)
+        is_instant = isinstance(rows.schema[self.partition_field].dataType, TimestampType)
+        return utc_text(value) if is_instant else value.cast("string")
+
 
 UNPARTITIONED = Layout()
+
+
+def partition_in(folder: str) -> Partition:
+    """Return the partition that lies in a folder `<load>` or `<load>/<field>=<value>`."""
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", _NULL_FOLDER_VALUE) else unquote(value)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column, columns
+from tableferry.operators.frames import stack
 from tableferry.sinks.target import Target
+from tableferry.sinks.versions import Version
 
 
 def partition_manifest(target: Target, amount: str) -> DataFrame:
@@ -39,3 +41,26 @@ def partition_manifest(target: Target, amount: str) -> DataFrame:
             F.count_if(previous.isNull()).alias("n_files"),
         )
     )
+
+
+def compare_loads(target: Target, before: Version, after: Version) -> DataFrame:
+    """Return each partition's rows, and the number of loads they lie in, in two versions."""
+    partition = column(after.layout.partition_field)
+    # A file's path ends in <load>/<partition>/<name>.
+    load = F.element_at(F.split("file", "/"), -3)
+
+    def rows_per_file(version: Version) -> DataFrame:
+        placed = target.read_stored(version).withColumn("file", F.col("_metadata.file_path"))
+        return placed.groupBy(partition, "file").count()
+
+    sides = {"before": rows_per_file(before), "after": rows_per_file(after)}
+    on_side = {side: F.col("side") == side for side in sides}
+    rows = [
+        F.sum(F.when(chosen, F.col("count")).otherwise(0)).alias(f"rows_{side}")
+        for side, chosen in on_side.items()
+    ]
+    loads = [
+        F.count_distinct(F.when(chosen, load)).alias(f"loads_{side}")
+        for side, chosen in on_side.items()
+    ]
+    return stack(sides, "side").groupBy(partition).agg(*rows, *loads)

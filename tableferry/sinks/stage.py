@@ -6,7 +6,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
-from tableferry.storage import Folder, RunFolder, path_segment
+from tableferry.storage import Folder, RunFolder, materialize, path_segment
 
 _LONGEST_LABEL = 80
 
@@ -22,17 +22,14 @@ class Stage:
         # The digest keeps apart the names that are too long for a folder and begin alike.
         label = f"{path_segment(table)[:_LONGEST_LABEL]}-{sha256(table.encode()).hexdigest()[:12]}"
         self.folder = RunFolder(root, label, run_id)
-        self._is_written = False
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the stage's content with these rows, and return them read back."""
-        self._is_written = True
-        rows.write.mode("overwrite").parquet(self.folder.path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(self.folder.path)
+        self.folder.remove()
+        return materialize(rows, self.folder)
 
     def __enter__(self) -> Stage:
         return self
 
     def __exit__(self, *error) -> None:
-        if self._is_written:
-            self.folder.remove()
+        self.folder.remove()

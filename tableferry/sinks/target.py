@@ -3,107 +3,56 @@
 Spark's own overwrite deletes a table before it writes the new one. Here each load is an ordinary
 Parquet write to a folder of its own, and becomes visible when a small version file names it:
 
-    <table>/data/_load=2.run-<id>/day_key=2024-03-05/part-….parquet
+    <table>/data/_load=2.run-<id>/day_key=2024-03-05/part-00000.parquet
     <table>/versions/00000002.json
 """
 
-from __future__ import annotations
-
-import json
-from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from collections.abc import Collection, Container, Mapping
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tableferry.errors import ConcurrentWrite, LoadRefused, NoSuchVersion
-from tableferry.functions.columns import column, columns
+from tableferry.errors import ConcurrentWrite, LoadRefused, NoSuchVersion, WrongRowCount
+from tableferry.functions.columns import column, columns, quoted
 from tableferry.sinks.evolution import conform, declare, evolve, refuse_nulls, required_names
-from tableferry.sinks.layout import UNPARTITIONED, Layout
+from tableferry.sinks.layout import UNPARTITIONED, Layout, Partition, partition_in
+from tableferry.sinks.versions import TOMBSTONE, Receipt, Version, VersionLog
+from tableferry.sinks.views import point_view
 from tableferry.storage import Folder, RunFolder, path_segment
 
-# A stored row with this column true only remembers a delete. Readers never see it.
-TOMBSTONE = "_deleted"
-
 _LOAD = "_load"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Chooses partitions by their value as text, such as "2024-03-05", or None for the null partition.
-PartitionFilter = Callable[[str | None], bool]
-
-
-class Receipt(NamedTuple):
-    """Identifies one of a writer's numbered batches, so that a target takes it only once."""
-
-    writer: str
-    batch: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """One complete state of a target. Number 0 is the empty state before the first load."""
-
-    number: int = 0
-    operation: str = ""
-    schema: StructType = field(default_factory=StructType)
-    layout: Layout = UNPARTITIONED
-    folders: tuple[str, ...] = ()
-    receipts: Mapping[str, int] = field(default_factory=dict)
-    facts: Mapping[str, object] = field(default_factory=dict)
-
-    def has_taken(self, receipt: Receipt | None) -> bool:
-        last = self.receipts.get(receipt.writer) if receipt else None
-        return last is not None and receipt.batch <= last
-
-    def successor(self, operation: str, receipt: Receipt | None = None, **changes) -> Version:
-        receipts = {**self.receipts, **dict([receipt] if receipt else [])}
-        next_state = {"number": self.number + 1, "receipts": receipts, "facts": {}, **changes}
-        return replace(self, operation=operation, **next_state)
-
-    def to_json(self) -> str:
-        parts = {"schema": self.schema.jsonValue(), "layout": asdict(self.layout)}
-        return json.dumps(vars(self) | parts)
-
-    @classmethod
-    def from_json(cls, text: str) -> Version:
-        stored = json.loads(text)
-        parts = {
-            "schema": StructType.fromJson(stored["schema"]),
-            "layout": Layout(**stored["layout"]),
-            "folders": tuple(stored["folders"]),
-        }
-        return cls(**(stored | parts))
 
 
 class Target:
     """A versioned Parquet table at one path.
 
     A writer that passes the same `run_id` after a crash writes over its own partial output.
-    Published files are never changed or removed, so every version stays readable.
+    Published files are never changed or removed, so every version stays readable. A catalog
+    `view`, if named, is pointed at each version that this writer publishes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, run_id: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, run_id: str | None = None, view: str | None = None
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._run_id = run_id
+        self._view = view
         self._data = self.folder / "data"
-        self._versions = self.folder / "versions"
+        self._versions = VersionLog(self.folder / "versions")
+
+    def exists(self) -> bool:
+        return 1 in self._versions
 
     def current(self) -> Version:
         """Return the version that readers see now."""
-        number = self._latest_number()
+        number = self._versions.latest_number()
         return self.version(number) if number else Version()
 
     def version(self, number: int) -> Version:
-        if not self._has_version(number):
-            raise NoSuchVersion(f"{self.folder.path} has no version {number}")
-        return Version.from_json(self._versions.read_text(_version_file(number)))
-
-    def exists(self) -> bool:
-        return self._has_version(1)
+        return self._versions.read(number)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """Return the rows of a version, by default the current one."""
@@ -111,19 +60,17 @@ class Target:
         return rows.where(~column(TOMBSTONE)).drop(TOMBSTONE) if TOMBSTONE in rows.columns else rows
 
     def read_stored(
-        self, version: Version | None = None, partitions: PartitionFilter | None = None
+        self, version: Version | None = None, partitions: Container[Partition] | None = None
     ) -> DataFrame:
         """Return the rows as stored, tombstones included, listing only the chosen partitions."""
         version = self._published(version)
-        folders = version.folders
-        if partitions:
-            folders = [folder for folder in folders if partitions(_partition_of(folder))]
+        folders = version.folders if partitions is None else version.folders_in(partitions)
         return self._scan(folders, version.schema)
 
     def history(self) -> DataFrame:
         """Return one row per version: its `number`, `operation` and the `facts` its writer gave."""
         schema = "number long, operation string, facts map<string, string>"
-        return self.spark.read.schema(schema).json(self._versions.path)
+        return self.spark.read.schema(schema).json(self._versions.folder.path)
 
     def overwrite(
         self,
@@ -138,7 +85,8 @@ class Target:
         Nothing becomes visible if the files do not hold `expected_rows` rows, or if a `required`
         field holds a null.
         """
-        blank = Version(self.current().number, schema=declare(rows.schema, required), layout=layout)
+        number = self._versions.latest_number()
+        blank = Version(number, schema=declare(rows.schema, required), layout=layout)
         return self._load(rows, blank.successor("overwrite", receipt), expected_rows)
 
     def append(
@@ -164,36 +112,35 @@ class Target:
     def replace_partitions(
         self,
         rows: DataFrame,
-        partitions: PartitionFilter,
+        partitions: Container[Partition],
         receipt: Receipt | None = None,
         base: Version | None = None,
     ) -> Version:
-        """Make `rows` the whole content of the chosen partitions, leaving all other files alone.
-
-        An unpartitioned target counts as the one partition None.
-        """
+        """Make `rows` the whole content of the chosen partitions, leaving all other files alone."""
         base = self._published(base)
         if base.has_taken(receipt):
             return base
-        kept = tuple(folder for folder in base.folders if not partitions(_partition_of(folder)))
         schema = evolve(base.schema, declare(rows.schema, required_names(base.schema)))
+        kept = base.folders_outside(partitions)
         draft = base.successor("replace_partitions", receipt, schema=schema, folders=kept)
         return self._load(rows, draft, allowed=partitions)
 
     def rollback(self, number: int | None = None) -> Version:
         """Show an earlier version again, by default the previous one. No data is read or moved."""
-        current = self.current()
-        earlier = self.version(current.number - 1 if number is None else number)
+        latest = self._versions.latest_number()
+        earlier = self.version(latest - 1 if number is None else number)
         facts = {"restored": earlier.number}
-        return self._publish(earlier.successor("rollback", number=current.number + 1, facts=facts))
+        return self._publish(earlier.successor("rollback", number=latest + 1, facts=facts))
 
     def unused_loads(self, keep_versions: int = 2) -> list[str]:
         """Return the load folders that none of the latest versions reads, for a retention job.
 
         A load that is being written right now is among them.
         """
-        versions = map(self.version, range(1, self._latest_number() + 1)[-keep_versions:])
-        used = {folder.partition("/")[0] for version in versions for folder in version.folders}
+        if keep_versions < 1:
+            raise ValueError("at least the current version must be kept")
+        numbers = range(1, self._versions.latest_number() + 1)[-keep_versions:]
+        used = {folder.partition("/")[0] for n in numbers for folder in self.version(n).folders}
         return [(self._data / name).path for name in self._data.names() if name not in used]
 
     def load_folder(self, number: int) -> RunFolder:
@@ -205,14 +152,15 @@ class Target:
         rows: DataFrame,
         draft: Version,
         expected_rows: int | None = None,
-        allowed: PartitionFilter | None = None,
+        allowed: Container[Partition] | None = None,
     ) -> Version:
         """Write rows, check the files, and publish the draft with them added."""
-        if self._has_version(draft.number):
+        if draft.number in self._versions:
             raise ConcurrentWrite(f"{self.folder.path} has moved on to version {draft.number}")
         load = self.load_folder(draft.number)
+        load.remove()
         try:
-            draft.layout.write(conform(rows, draft.schema), load.path, mode="overwrite")
+            draft.layout.write(conform(rows, draft.schema), load.path)
             written = [load.name]
             if draft.layout.partition_field:
                 written = [f"{load.name}/{name}" for name in load.names() if "=" in name]
@@ -228,23 +176,24 @@ class Target:
         folders: list[str],
         schema: StructType,
         expected_rows: int | None,
-        allowed: PartitionFilter | None,
+        allowed: Container[Partition] | None,
     ) -> None:
         """Refuse a load by its written files. Parquet footers answer most of this."""
-        if allowed and (strays := [p for p in map(_partition_of, folders) if not allowed(p)]):
-            raise LoadRefused(f"the load has rows outside the replaced partitions: {strays}")
-        if expected_rows is not None:
-            n_rows = self._scan(folders, schema).count()
-            if n_rows != expected_rows:
-                raise LoadRefused(f"{n_rows} rows were written where {expected_rows} were expected")
-        if required := required_names(schema):
-            refuse_nulls(self._scan(folders, schema), required)
+        if allowed is not None:
+            if strays := [name for name in map(partition_in, folders) if name not in allowed]:
+                raise LoadRefused(f"the load has rows outside the replaced partitions: {strays}")
+        required = required_names(schema)
+        if expected_rows is None and not required:
+            return
+        written = self._scan(folders, schema)
+        if expected_rows is not None and (n_rows := written.count()) != expected_rows:
+            raise WrongRowCount(f"{n_rows} rows were written where {expected_rows} were expected")
+        refuse_nulls(written, required)
 
     def _publish(self, version: Version) -> Version:
-        try:
-            self._versions.create_text(_version_file(version.number), version.to_json())
-        except FileExistsError as taken:
-            raise ConcurrentWrite(f"another writer has published {taken}") from None
+        self._versions.add(version)
+        if self._view:
+            point_view(self._view, self._data, version)
         return version
 
     def _published(self, version: Version | None) -> Version:
@@ -261,36 +210,21 @@ class Target:
         paths = (f"{self._data.path}/{folder}" for folder in folders)
         return reader.parquet(*paths).select(columns(schema.names))
 
-    def _has_version(self, number: int) -> bool:
-        return (self._versions / _version_file(number)).exists()
-
-    def _latest_number(self) -> int:
-        """Search rather than list: numbers have no gaps, and a stream adds one per batch."""
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        candidates = range(beyond // 2 + 1, beyond)
-        return beyond // 2 + bisect_left(candidates, True, key=lambda n: not self._has_version(n))
-
 
 class Dataset:
-    """A folder that holds one `Target` per table."""
+    """A folder that holds one `Target` per table.
+
+    With the name of an existing `view_schema`, each table is also a view in that catalog schema.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, view_schema: str | None = None):
         self.folder = Folder(spark, path)
+        self._view_schema = view_schema
 
     def table(self, name: str, run_id: str | None = None) -> Target:
-        return Target(self.folder.spark, (self.folder / path_segment(name)).path, run_id)
+        view = self._view_schema and f"{quoted(self._view_schema)}.{quoted(name)}"
+        return Target(self.folder.spark, (self.folder / path_segment(name)).path, run_id, view)
 
     def tables(self) -> list[str]:
         """Return the names of the tables that have been published."""
         return [name for name in map(unquote, self.folder.names()) if self.table(name).exists()]
-
-
-def _version_file(number: int) -> str:
-    return f"{number:08d}.json"
-
-
-def _partition_of(folder: str) -> str | None:
-    value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else unquote(value)

@@ -9,6 +9,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
+# Runs a query in the database and returns its rows.
+Ask = Callable[[str], list[tuple]]
+
 # Each pass divides a heavy cell into at most about 2^10 cells, so 64 bits take at most 7 passes.
 _BITS_PER_PASS = 10
 # A cell is fine enough once this many fit into one range.
@@ -32,12 +35,12 @@ class RangePlan:
 
 
 def plan_ranges(
-    ask: Callable[[str], list[tuple]], table: str, split: str, ranges: int, spread: str | None = None
+    ask: Ask, table: str, split: str, ranges: int, spread: str | None = None
 ) -> RangePlan:
     """Plan about `ranges` ranges of the integer column `split`; all names come quoted.
 
-    `ask` runs a query in the database. A range that is still too heavy, because one value or null
-    fills it, is divided further by the remainder of a second integer column, `spread`.
+    A range that is still too heavy, because one value or null fills it, is divided further by the
+    remainder of a second integer column, `spread`.
     """
     is_set = f"CASE WHEN {split} IS NULL THEN 0 ELSE 1 END"
     [(low, high, n_values, n_rows)] = ask(
@@ -60,9 +63,7 @@ def _count(one_or_zero: str) -> str:
     return f"SUM(CAST({one_or_zero} AS BIGINT))"
 
 
-def _refine(
-    ask: Callable[[str], list[tuple]], table: str, split: str, cells: list[Cell], most_rows: float
-) -> list[Cell]:
+def _refine(ask: Ask, table: str, split: str, cells: list[Cell], most_rows: float) -> list[Cell]:
     """Divide heavy cells until each is light or holds a single value."""
     while heavy := [cell for cell in cells if cell.n_rows > most_rows and cell.low < cell.high]:
         # Widths are falling powers of two, so a new cell never straddles two old ones.

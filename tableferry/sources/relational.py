@@ -73,8 +73,8 @@ class RelationalSchema:
         """Return the tables that the database lists for the schema; no views, no frozen copies."""
         query = self.database.catalog_query or self._dialect.catalog_query
         # Compared by Spark, as a database may ignore case and trailing spaces.
-        catalog = self._scan(f"({query}) listing", pushDownPredicate="false").toDF("schema", "table")
-        listed = catalog.where(
+        catalog = self._scan(f"({query}) listing", pushDownPredicate="false")
+        listed = catalog.toDF("schema", "table").where(
             (F.col("schema") == self.name) & ~F.col("table").startswith(_FROZEN_PREFIX)
         )
         return sorted({row.table for row in listed.collect()})

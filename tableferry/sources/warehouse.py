@@ -54,16 +54,23 @@ class WarehouseSchema:
         )
 
     def layout(self, table: str) -> SourceLayout:
-        """Return a table's layout from the catalog. What its files do not have, it may declare."""
+        """Return a table's layout from the catalog. What its files do not have, it may declare.
+
+        A Hive ACID table is refused: Spark would read its files without regard to updates, deletes
+        and aborted writes. It is migrated from an export, either of its rows or of its changes.
+        """
         description = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON")
         metadata = json.loads(description.first()[0])
-        declared = json.loads(metadata.get("table_properties", {}).get(LAYOUT_PROPERTY, "{}"))
+        properties = metadata.get("table_properties", {})
+        if properties.get("transactional", "").lower() == "true":
+            raise TableRefused(f"Spark cannot read the Hive ACID table {table}; migrate an export")
+        declared = json.loads(properties.get(LAYOUT_PROPERTY, "{}"))
         stated = declared | metadata
         log = declared.get("change_log")
         return SourceLayout(
             tuple(stated.get("partition_columns", ())),
             tuple(stated.get("bucket_columns", ())),
-            log and ChangeLog(**log | {"keys": tuple(log["keys"])}),
+            ChangeLog(**log | {"keys": tuple(log["keys"])}) if log else None,
         )
 
     def read(self, table: str, layout: SourceLayout) -> DataFrame:

@@ -5,10 +5,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.sinks.target import Receipt
+from tableferry.session import apply_defaults
+from tableferry.sinks.versions import Receipt
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STORE = "spark.sql.streaming.stateStore"
+# State off the heap, uploading only what a batch changed, and with no lookup just to count rows.
+_ROCKSDB_STATE = {
+    f"{_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def follow(
@@ -36,12 +44,10 @@ def follow(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(store_with_receipt)
     )
-    conf = stream.sparkSession.conf
-    if conf.get(_STATE_STORE, None):
-        return writer.start()
-    # A query copies the session's settings when it starts, so the choice need not outlast that.
-    conf.set(_STATE_STORE, _ROCKSDB)
+    # A query copies the session's settings when it starts, so these need not outlast that.
+    applied = apply_defaults(stream.sparkSession, _ROCKSDB_STATE)
     try:
         return writer.start()
     finally:
-        conf.unset(_STATE_STORE)
+        for name in applied:
+            stream.sparkSession.conf.unset(name)

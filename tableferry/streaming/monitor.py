@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableferry.operators.frames import empty_frame
 from tableferry.operators.progress import parse_events
-from tableferry.plans.upkeep import partitions_of
 from tableferry.sinks.layout import Layout
-from tableferry.sinks.target import Dataset, Receipt
+from tableferry.sinks.target import Dataset
+from tableferry.sinks.versions import Receipt
 from tableferry.streaming.batches import follow
 
 _SHARD = "shard"
+_BY_SHARD = Layout(_SHARD)
 
 
 class RunMonitor:
@@ -32,14 +33,14 @@ class RunMonitor:
     ) -> StreamingQuery:
         if not self._runs.exists():
             no_states = self._states(empty_frame(lines.sparkSession, lines.schema))
-            self._tables.overwrite(no_states, Layout(_SHARD))
-            self._runs.overwrite(_summarize(no_states), Layout(_SHARD))
+            self._tables.overwrite(no_states, _BY_SHARD)
+            self._runs.overwrite(_summarize(no_states), _BY_SHARD)
         return follow(lines, self.apply, checkpoint, interval)
 
     def apply(self, lines: DataFrame, receipt: Receipt | None = None) -> None:
         """Take in one batch of lines."""
         incoming = self._states(lines)
-        touched = partitions_of(incoming, _SHARD).__contains__
+        touched = _BY_SHARD.partitions_of(incoming)
         base = self._tables.current()
         states = (
             incoming.unionByName(self._tables.read_stored(base, touched))

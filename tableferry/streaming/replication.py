@@ -11,7 +11,8 @@ from tableferry.operators.keys import convert_key, take_census
 from tableferry.operators.snapshots import ChangeLog
 from tableferry.plans.replica import Replica
 from tableferry.sinks.layout import Layout
-from tableferry.sinks.target import Receipt, Target
+from tableferry.sinks.target import Target
+from tableferry.sinks.versions import Receipt
 from tableferry.streaming.batches import follow
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from tests.hostile_tables import hostile_rows, write_tables
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,6 +24,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Many short queries: these three spare them most of their compiling.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         # Far from UTC and not a whole number of hours, so that any reliance on the zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()

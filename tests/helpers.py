@@ -72,8 +72,11 @@ def assert_matches_sql(rows: DataFrame, statement: str, data_dir: Path, open_col
     surplus, missing = list(own - other)[:3], list(other - own)[:3]
     assert not surplus and not missing, f"surplus {surplus}, missing {missing}"
     if floats:
-        wanted = dict(zip(records(expected.drop_columns(floats)), records(expected.select(floats))))
-        for key, values in zip(records(actual.drop_columns(floats)), records(actual.select(floats))):
+        found, wanted = (
+            dict(zip(records(table.drop_columns(floats)), records(table.select(floats))))
+            for table in (actual, expected)
+        )
+        for key, values in found.items():
             for own, other in zip(values, wanted[key], strict=True):
                 assert own == other or isclose(own, other, rel_tol=1e-9), key
 

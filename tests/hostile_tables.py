@@ -75,7 +75,7 @@ def hostile_rows(seed: int) -> dict[str, list[tuple]]:
     identities = (range(-5, 60), range(8), range(3), ["I", "U", "U", "D", "d", ""], INSTANTS[1:-1])
     values = (ACCOUNT_IDS, TEXTS[:3], TEXTS[:2], instants, LOADS, AMOUNTS, TEXTS, instants, KEYS)
     days = [None, date(1753, 1, 1), date(2024, 2, 29), date(9999, 12, 31)]
-    invoice = (range(150), ACCOUNT_IDS, TEXTS, TEXTS, TEXTS, AMOUNTS, WIDE_DECIMALS, days, LOADS, KEYS)
+    invoice = (range(150), ACCOUNT_IDS, *[TEXTS] * 3, AMOUNTS, WIDE_DECIMALS, days, LOADS, KEYS)
     invoices = some(150, *invoice)
     earlier = [row for row in invoices + some(30, *invoice) if row[8] != LOADS[-1]]
     sites = [None, (None, None, None), ("x", 1.5, -2.0), ("X", 1.5, -2.0)]
@@ -83,12 +83,14 @@ def hostile_rows(seed: int) -> dict[str, list[tuple]]:
     years = [None, 0, 24, -2019, 1000, 2019, 2024, 20190, 202403, 20240229, 20230229]
     account = ([None, *range(34)], TEXTS, TEXTS, AMOUNTS, [None, True, False], days)
     references = [None, "gone.a", *(f"{s}.{n}" for s in ("dwh", "CRM") for n in TABLE_NAMES)]
-    dependencies = [None, [], [], *(random.choices(references, k=pick([1, 1, 3])) for _ in range(4))]
+    dependencies = [None, [], []]
+    dependencies += [random.choices(references, k=pick([1, 1, 3])) for _ in range(4)]
     kinds, sizes = ["TABLE", "TABLE", "VIEW", "TEMPORARY", "table"], [None, -1, 0, 1, 500, 10**12]
     listed = ([None, 1, 1, 2, 3, 3, 4, 9], TABLE_NAMES, kinds, INSTANTS, sizes, dependencies)
     prefixes = ["m_full_", "M_FULL_x_", "m_inc_", "m_fully_", "_full_", "full_", "m_full"]
     mappings = [None, *(prefix + name for prefix in prefixes for name in TABLE_NAMES[:14])]
-    described = once_per(2, some(300, range(40), range(1, 12), DESCRIPTION_NAMES, DESCRIPTION_TYPES))
+    line_numbers = range(1_500, 18_000, 1_500)
+    described = some(300, range(40), line_numbers, DESCRIPTION_NAMES, DESCRIPTION_TYPES)
     messages = ["", " : ", " : no a in a1 : 22\nat 3", " : : x", " : ٣ t1"]
     words = ["running", "running", "success", "success", "Failed", "failed"]
     lines = ["running", "Failed :a", *(f"{w} : {n}" for w in words for n in TABLE_NAMES[:11])]
@@ -100,7 +102,9 @@ def hostile_rows(seed: int) -> dict[str, list[tuple]]:
         "invoices_prior": with_copies(
             [(*row[:2], row[2] or "", *row[5:7], *row[8:], row[3]) for row in earlier]
         ),
-        "tickets": with_copies(some(120, range(90), ACCOUNT_IDS, TEXTS, TEXTS, instants, instants, KEYS)),
+        "tickets": with_copies(
+            some(120, range(90), ACCOUNT_IDS, TEXTS, TEXTS, instants, instants, KEYS)
+        ),
         "permits": with_copies(
             some(60, range(30), years, ACCOUNT_IDS, sites, bands, WIDE_DECIMALS, KEYS[4 : 9 + seed])
         ),
@@ -118,7 +122,7 @@ def hostile_rows(seed: int) -> dict[str, list[tuple]]:
         ],
         "sys_schemas": SOURCE_SCHEMAS,
         "sys_tables": [(number, *map(pick, listed)) for number in range(-5, 85)],
-        "table_descriptions": [(table, line * 1_500, *rest, None) for table, line, *rest in described],
+        "table_descriptions": [(*line, None) for line in once_per(2, described)],
         "run_lines": with_copies([(*row[:4], row[4] + row[5]) for row in logged]),
     }
 

@@ -79,7 +79,8 @@ def test_batches_do_not_depend_on_row_order(spark, data_root):
 @pytest.mark.parametrize("table", profiling.TARGET_LAYOUTS)
 def test_a_fifth_of_the_rows_predicts_the_size_of_all(spark, data_root, table):
     rows = read_table(spark, str(data_root / "sf0.1"), table)
-    layout, log, n = profiling.TARGET_LAYOUTS[table], WAREHOUSE_LAYOUTS[table].change_log, rows.count()
+    layout, log = profiling.TARGET_LAYOUTS[table], WAREHOUSE_LAYOUTS[table].change_log
+    n = rows.count()
     true, estimate = (estimate_size(rows, layout, log, size) for size in (n, n // 5))
     assert estimate.sample_rows == pytest.approx(true.sample_rows / 5, rel=0.1)
     assert estimate.est_rows == pytest.approx(true.est_rows, rel=0.02)

@@ -40,9 +40,10 @@ def date_of(key):
 def test_key_date_follows_the_calendar(spark):
     random = Random(0)
     years = ["0000", "0001", "1500", "1582", "1900", "2000", "2023", "2024", "9999"]
-    days = [f"{year}{month:02}{day:02}" for year in years for month in range(14) for day in range(33)]
+    months = [f"{year}{month:02}" for year in years for month in range(14)]
+    days = [f"{month}{day:02}" for month in months for day in range(33)]
     noise = ["".join(random.choices("0011229 -", k=random.randrange(10))) for _ in range(3_000)]
-    keys = KEYS + days + [key[:6] for key in days] + noise
+    keys = KEYS + days + months + noise
     assert apply(spark, key_date, keys, "string") == [date_of(key) for key in keys]
 
 
@@ -80,22 +81,26 @@ def test_exact_sum_outgrows_38_digits(spark, scale):
     random, wide = Random(scale), Context(prec=80)
     edges = [0, 1, -1, 10**19, -(10**19), 10**19 - 1, 10**38 - 1, 1 - 10**38]
     groups = [[edge] for edge in edges] + [[10**38 - 1] * 30, [1 - 10**38] * 30, [5, -5]]
-    groups += [random.choices(edges, k=3) + [random.randrange(-(10**20), 10**20)] for _ in range(60)]
+    for _ in range(60):
+        groups.append([*random.choices(edges, k=3), random.randrange(-(10**20), 10**20)])
     rows = [(no, Decimal(n).scaleb(-scale, wide)) for no, group in enumerate(groups) for n in group]
     frame = spark.createDataFrame([*rows, (-1, None)], f"g int, v decimal(38,{scale})")
-    expected = {no: f"{Decimal(sum(group)).scaleb(-scale, wide):f}" for no, group in enumerate(groups)}
-    assert dict(records(frame.groupBy("g").agg(exact_sum(F.col("v"), scale)))) == expected | {-1: None}
+    expected = [f"{Decimal(sum(group)).scaleb(-scale, wide):f}" for group in groups]
+    totals = dict(records(frame.groupBy("g").agg(exact_sum(F.col("v"), scale))))
+    assert totals == dict(enumerate(expected)) | {-1: None}
 
 
 def test_fine_digits(spark):
     cases = {"0": False, "1e-9": False, "1e-10": True, "-1e-18": True, "9" * 20 + ".9": False}
-    fine = apply(spark, lambda v: has_digits_beyond(v, 18, 9), map(Decimal, cases), "decimal(38,18)")
+    numbers = map(Decimal, cases)
+    fine = apply(spark, lambda v: has_digits_beyond(v, 18, 9), numbers, "decimal(38,18)")
     assert fine == list(cases.values())
 
 
 def test_row_digest_is_the_md5_of_length_prefixed_text(spark):
     row = (7, None, "é", Decimal("-0.5"), Decimal(0))
-    frame = spark.createDataFrame([row], "a long, b string, c string, d decimal(9,2), e decimal(20,8)")
+    schema = "a long, b string, c string, d decimal(9,2), e decimal(20,8)"
+    frame = spark.createDataFrame([row], schema)
     expected = hashlib.md5("1:7N2:é5:-0.5010:0.00000000".encode()).hexdigest()
     assert frame.select(row_digest(frame.schema)).first()[0] == expected
 

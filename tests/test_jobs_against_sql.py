@@ -4,6 +4,7 @@ import pytest
 
 from tableferry.jobs import (
     catalog,
+    cloud,
     dependencies,
     increments,
     migrations,
@@ -24,11 +25,13 @@ STATEMENTS = {
     catalog.column_type_inventory: catalog.TYPE_FAMILIES_SQL,
     catalog.migration_plan: catalog.WAREHOUSE_PLAN_SQL,
     catalog.find_leaked_stages: catalog.LEAKED_STAGES_SQL,
+    cloud.load_cloud_warehouse: cloud.LOADED_MONTHS_SQL,
     dependencies.dependency_waves: dependencies.WAVES_SQL,
     dependencies.blocked_by_failures: dependencies.NEAREST_FAILURES_SQL,
     dependencies.cutover_groups: dependencies.LINKED_GROUPS_SQL,
     dependencies.account_hierarchy_check: dependencies.ACCOUNT_CHAINS_SQL,
     increments.catch_up_after_offset: increments.INVOICES_BY_LOAD_PHASE_SQL,
+    increments.compact_appended_partitions: increments.LOADS_PER_MONTH_SQL,
     increments.merge_changes_into_target: increments.MERGED_USAGE_SQL,
     increments.upsert_newer_rows: increments.UPSERTED_INVOICES_SQL,
     increments.refresh_changed_partitions: increments.REFRESH_ACTIONS_SQL,
@@ -41,6 +44,7 @@ STATEMENTS = {
     migrations.migrate_chosen_key: migrations.PRIOR_INVOICES_BY_MONTH_SQL,
     migrations.migrate_without_control_table: migrations.UNCUT_TICKETS_OUTCOME_SQL,
     migrations.migrate_warehouse_schema: migrations.WAREHOUSE_RUN_LOG_SQL,
+    migrations.verify_migrated_tables: migrations.VERIFIED_TABLES_SQL,
     offsets.offset_lookup: offsets.TABLE_OFFSETS_SQL,
     offsets.offset_mapping_audit: offsets.MAPPING_VERDICTS_SQL,
     offsets.cutoff_impact: offsets.CUTOFF_COUNTS_SQL,
@@ -63,6 +67,7 @@ STATEMENTS = {
     publishing.append_with_added_fields: publishing.WIDENED_INVOICES_SQL,
     publishing.relax_required_fields: publishing.EVOLVED_FIELDS_SQL,
     publishing.wide_decimal_round_trip: publishing.BASE_AMOUNT_TOTALS_SQL,
+    publishing.query_target_by_name: publishing.MONTHLY_AMOUNTS_SQL,
     reconciliation.reconcile_partition_totals: reconciliation.MONTH_TOTALS_COMPARED_SQL,
     reconciliation.reconcile_rows: reconciliation.UNEVEN_ROWS_SQL,
     reconciliation.reconcile_columns: reconciliation.COLUMN_DIFFERENCES_SQL,
@@ -70,6 +75,7 @@ STATEMENTS = {
     reconciliation.spot_check_sample: reconciliation.DAILY_USAGE_SAMPLE_SQL,
     runs.run_attempts: runs.ATTEMPT_OUTCOMES_SQL,
     runs.pending_tables: runs.UNFINISHED_TABLES_SQL,
+    runs.schema_progress: runs.STATES_PER_SCHEMA_SQL,
     runs.failure_causes: runs.FAILURES_BY_CAUSE_SQL,
     runs.learn_table_duration: runs.PREDICTED_DURATIONS_SQL,
     snapshots.latest_snapshot: snapshots.LIVE_USAGE_SQL,
@@ -83,6 +89,7 @@ STATEMENTS = {
 }
 
 OPEN_COLUMNS = {
+    cloud.load_cloud_warehouse: ["load_options"],
     migrations.migrate_without_control_table: ["warning_text"],
     publishing.publish_clustered_partitions: ["n_files"],
 }

@@ -99,8 +99,9 @@ def test_the_cutoff_reaches_the_scan(spark, tmp_path):
 
 
 def test_an_unreadable_control_table_gives_a_warning(spark, tmp_path):
-    spark.range(1).write.parquet(str(tmp_path / "wrong_columns"))
-    for source in (ControlTable("absent"), ControlTable(str(tmp_path / "wrong_columns"), "parquet")):
+    wrong_columns = str(tmp_path / "wrong_columns")
+    spark.range(1).write.parquet(wrong_columns)
+    for source in (ControlTable("absent"), ControlTable(wrong_columns, "parquet")):
         offsets = source.offsets(spark, ["orders"])
         assert not offsets.by_table and offsets.warning
 

@@ -13,7 +13,9 @@ from tableferry.operators.snapshots import ChangeLog, current_rows, net_changes
 from tests.helpers import EVERYTHING_IS_LARGE, bag, final_plan, settings_of, utc
 
 LOG = ChangeLog(keys=("shop", "item"))
-SCHEMA = "shop string, item int, write_id long, stmt_id int, op string, committed_at timestamp, v int"
+SCHEMA = """
+    shop string, item int, write_id long, stmt_id int, op string, committed_at timestamp, v int
+"""
 
 
 def at(write: int) -> datetime:
@@ -26,7 +28,10 @@ def changes():
     random = Random(1)
     versions = {("hot", 0, random.randrange(900), random.randrange(2)) for _ in range(900)}
     versions |= {("cold", random.randrange(200), random.randrange(900), 0) for _ in range(500)}
-    rows = [(*v, random.choice("IUUD"), at(v[2]), random.choice([None, 1])) for v in sorted(versions)]
+    rows = [
+        (*version, random.choice("IUUD"), at(version[2]), random.choice([None, 1]))
+        for version in sorted(versions)
+    ]
     rows += random.choices(rows, k=300) + [("copied", 0, 5, 0, "I", at(5), 1)] * 700
     random.shuffle(rows)
     return rows
@@ -55,7 +60,8 @@ def test_old_versions_are_dropped_before_the_only_shuffle(spark, changes):
 
 def test_net_changes_lead_from_one_snapshot_to_the_next(spark, changes):
     state, goal = ({k: row[6] for k, row in replay(changes, n).items()} for n in (300, 600))
-    for row in net_changes(spark.createDataFrame(changes, SCHEMA), LOG, at(300), at(600), ["v"]).collect():
+    operations = net_changes(spark.createDataFrame(changes, SCHEMA), LOG, at(300), at(600), ["v"])
+    for row in operations.collect():
         key = row.shop, row.item
         assert (key in state) == (row.net_op != "I")
         if row.net_op == "D":
@@ -93,4 +99,5 @@ def test_a_key_with_a_third_of_the_stored_changes_is_shared_among_tasks(spark, t
         history = version_history(spark.read.parquet(str(tmp_path / "changes")), LOG, 500)
         rows = history.select("item", F.unix_seconds("valid_to"), F.spark_partition_id()).collect()
     assert max(Counter(task for _, _, task in rows).values()) < 6_000
-    assert Counter(end for item, end, _ in rows if item == 0) == Counter([*range(3, 60_000, 3), None])
+    ends = Counter(end for item, end, _ in rows if item == 0)
+    assert ends == Counter([*range(3, 60_000, 3), None])

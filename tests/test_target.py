@@ -10,7 +10,8 @@ from tableferry.errors import ConcurrentWrite, LoadRefused, NoSuchVersion
 from tableferry.plans.publishing import publish_by_period, publish_with_quarantine
 from tableferry.sinks.layout import Layout
 from tableferry.sinks.manifest import partition_manifest
-from tableferry.sinks.target import Dataset, Receipt, Target
+from tableferry.sinks.target import Dataset, Target
+from tableferry.sinks.versions import Receipt
 from tests.helpers import EVERYTHING_IS_LARGE, bag, final_plan, records, settings_of, utc
 
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
@@ -58,7 +59,7 @@ def test_a_target_can_be_overwritten_from_itself(target):
         lambda spark, target: target.append(frame(spark, [(None, MARCH)])),
         lambda spark, target: target.append(frame(spark, ROWS).drop("n")),
         lambda spark, target: target.append(spark.createDataFrame(ROWS, "n long, day date")),
-        lambda spark, target: target.replace_partitions(frame(spark, ROWS), {None}.__contains__),
+        lambda spark, target: target.replace_partitions(frame(spark, ROWS), {None}),
     ],
     ids=["wrong count", "null", "missing field", "changed type", "stray partition"],
 )
@@ -101,13 +102,14 @@ def test_of_two_writers_from_one_version_the_second_is_refused(spark, target):
 def test_appends_match_fields_by_name_and_widen_the_schema(spark, target):
     load = spark.createDataFrame([("x", APRIL, None)], "note string, DAY date, N int")
     version = target.append(load, required=["note"])
-    assert [(f.name, f.nullable) for f in version.schema] == [(n, True) for n in ("n", "day", "note")]
+    assert version.schema.names == ["n", "day", "note"]
+    assert all(field.nullable for field in version.schema)
     assert bag(target.read()) == bag([(*row, None) for row in ROWS] + [(None, APRIL, "x")])
 
 
 def test_each_writer_delivers_a_batch_once(spark, target):
-    for receipt in [Receipt("a", 0), Receipt("a", 0), Receipt("b", 0), Receipt("a", 1), Receipt("a", 0)]:
-        target.append(frame(spark, [(9, MARCH)]), receipt=receipt)
+    for writer, batch in [("a", 0), ("a", 0), ("b", 0), ("a", 1), ("a", 0)]:
+        target.append(frame(spark, [(9, MARCH)]), receipt=Receipt(writer, batch))
     assert target.read().where("n = 9").count() == 3
 
 
