@@ -62,6 +62,8 @@ def main() -> None:
 
 def _migrate(migration: Migration, table: str | None) -> None:
     logger.info("run id %s", migration.run_id)
+    for other in migration.unfinished_runs():
+        logger.warning("run %s holds a stage; if it was killed, continue it with --run-id", other)
     if table is None:
         migration.migrate_schema()
     else:

@@ -29,11 +29,12 @@ def exact_sum(number: Column, scale: int) -> Column:
     The upper and lower 19 digits are summed apart, which leaves each sum room for 10^19 rows.
     The result is null if there is no value.
     """
-    digits = F.lpad(F.translate(plain_text(number), "-.", ""), 2 * _HALF_DIGITS, "0")
+    text = plain_text(number)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.lpad(F.replace(F.ltrim(text, F.lit("-")), F.lit(".")), 2 * _HALF_DIGITS, "0")
 
     def half_sum(start: int) -> Column:
-        half = F.substring(digits, start, _HALF_DIGITS).cast("decimal(28,0)")
-        return F.sum(F.when(F.signum(number) < 0, -half).otherwise(half))
+        return F.sum(F.concat(sign, F.substring(digits, start, _HALF_DIGITS)).cast("decimal(28,0)"))
 
     upper, lower = half_sum(1), half_sum(_HALF_DIGITS + 1)
     negative = _carry(upper, lower)[0] < 0

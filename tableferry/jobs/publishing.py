@@ -68,10 +68,12 @@ PAYMENTS_BY_MONTH_SQL = f"""
 """
 
 
-def publish_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the payments, which have no date key, by the UTC month in which they were made."""
+def publish_by_timestamp(
+    spark: SparkSession, data_dir: str, granularity: str = "MONTH"
+) -> DataFrame:
+    """Publish the payments, which have no date key, by the UTC period in which they were made."""
     target = new_target(spark, "payments")
-    publish_by_period(read_table(spark, data_dir, "payments"), target, "paid_at", "MONTH")
+    publish_by_period(read_table(spark, data_dir, "payments"), target, "paid_at", granularity)
     return target.read()
 
 

@@ -26,7 +26,7 @@ from tableferry.sinks.target import Dataset, Target
 from tableferry.sources.control import Offsets
 from tableferry.sources.relational import RelationalSchema
 from tableferry.sources.warehouse import WarehouseSchema
-from tableferry.storage import Folder, new_run_id, path_segment
+from tableferry.storage import Folder, new_run_id, path_segment, runs_below
 
 logger = logging.getLogger(__name__)
 
@@ -70,8 +70,9 @@ class Migration(ABC):
         self.run_id = run_id or new_run_id()
         self.source = self._open_source(schema)
         self.dataset = open_dataset(spark, settings, dataset)
-        self.work = Folder(spark, settings.work_root) / path_segment(dataset) / path_segment(schema)
-        self.log = RunLog(spark, (self.work / "run_log").path)
+        work = Folder(spark, settings.work_root) / path_segment(dataset) / path_segment(schema)
+        self.stages = work / "stages"
+        self.log = RunLog(spark, (work / "run_log").path)
 
     def migrate_table(self, table: str) -> Outcome:
         """Migrate one table. A failure is logged and then raised as it is."""
@@ -105,6 +106,10 @@ class Migration(ABC):
     def target(self, table: str) -> Target | CloudTable:
         return self.dataset.table(table, self.run_id)
 
+    def unfinished_runs(self) -> list[str]:
+        """Return the other runs that hold a stage: they are still at work, or were killed."""
+        return sorted(runs_below(self.stages) - {self.run_id})
+
     def find_offsets(self, tables: Sequence[str]) -> Offsets:
         """Return the offsets at which these tables are cut off."""
         return Offsets()
@@ -146,7 +151,7 @@ class WarehouseMigration(Migration):
     """Stages each table, cuts it off at its offset, and publishes it by date and bucket columns."""
 
     def stage(self, table: str) -> Stage:
-        return Stage(self.work / "stages", table, self.run_id)
+        return Stage(self.stages, table, self.run_id)
 
     def find_offsets(self, tables: Sequence[str]) -> Offsets:
         control = self.settings.control

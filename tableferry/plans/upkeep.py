@@ -119,15 +119,15 @@ def backfill(target: Target, source: DataFrame, first: date, last: date) -> Vers
     return target.replace_partitions(rows, _DateRange(first, last), base=base)
 
 
-def compact(target: Target) -> Version:
-    """Rewrite as one load each partition that appends have scattered over several.
+def compact(target: Target, most_loads: int = 1) -> Version:
+    """Rewrite as one load each partition that appends have scattered over more than `most_loads`.
 
     Every append adds small files of its own and breaks the clustering. Rows, tombstones and
     receipts stay as they are, so a stream can go on afterwards.
     """
     base = target.current()
     loads = Counter(map(partition_in, base.folders))
-    scattered = {partition for partition, count in loads.items() if count > 1}
+    scattered = {partition for partition, count in loads.items() if count > most_loads}
     if not scattered:
         return base
     return target.replace_partitions(target.read_stored(base, scattered), scattered, base=base)

@@ -11,12 +11,14 @@ import tempfile
 import uuid
 from datetime import UTC, datetime
 from functools import cached_property
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import SettingsError
 
+_RUN_MARK = ".run-"
+
 
 def new_run_id() -> str:
     """Return a unique id that sorts by starting time."""
@@ -96,13 +98,18 @@ class RunFolder(Folder):
     """A folder that one run writes for itself below `parent`, and may remove again."""
 
     def __init__(self, parent: Folder, prefix: str, run_id: str | None = None):
-        self.name = f"{prefix}.run-{path_segment(run_id or new_run_id())}"
+        self.name = f"{prefix}{_RUN_MARK}{path_segment(run_id or new_run_id())}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
     def remove(self) -> None:
         self._files.delete(self._location, True)
 
 
+def runs_below(parent: Folder) -> set[str]:
+    """Return the ids of the runs that have a `RunFolder` there."""
+    return {unquote(name.rpartition(_RUN_MARK)[2]) for name in parent.names() if _RUN_MARK in name}
+
+
 def scratch_root(spark: SparkSession) -> Folder:
     """Return this package's corner of the shared folder named by `spark.checkpoint.dir`.
 

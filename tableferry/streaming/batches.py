@@ -1,5 +1,6 @@
 """Hand each micro-batch of a stream to a target exactly once."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ _ROCKSDB_STATE = {
     f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Keeps one starting query from taking those settings away from another.
+_STARTING = threading.Lock()
 
 
 def follow(
@@ -45,9 +48,10 @@ def follow(
         .foreachBatch(store_with_receipt)
     )
     # A query copies the session's settings when it starts, so these need not outlast that.
-    applied = apply_defaults(stream.sparkSession, _ROCKSDB_STATE)
-    try:
-        return writer.start()
-    finally:
-        for name in applied:
-            stream.sparkSession.conf.unset(name)
+    with _STARTING:
+        applied = apply_defaults(stream.sparkSession, _ROCKSDB_STATE)
+        try:
+            return writer.start()
+        finally:
+            for name in applied:
+                stream.sparkSession.conf.unset(name)

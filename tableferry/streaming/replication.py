@@ -10,6 +10,7 @@ from tableferry.operators.frames import empty_frame
 from tableferry.operators.keys import convert_key, take_census
 from tableferry.operators.snapshots import ChangeLog
 from tableferry.plans.replica import Replica
+from tableferry.plans.upkeep import compact
 from tableferry.sinks.layout import Layout
 from tableferry.sinks.target import Target
 from tableferry.sinks.versions import Receipt
@@ -30,11 +31,17 @@ def replicate(
 
 
 def append_landed(
-    rows: DataFrame, target: Target, layout: Layout, checkpoint: str, interval: str | None = None
+    rows: DataFrame,
+    target: Target,
+    layout: Layout,
+    checkpoint: str,
+    interval: str | None = None,
+    most_loads: int = 100,
 ) -> StreamingQuery:
     """Append a stream of rows with raw keys to a target, each exactly once.
 
-    Each batch's rows and bad keys are published with it, and show in the target's `history`.
+    Each batch's rows and bad keys are published with it, and show in the target's `history`. A
+    partition is compacted once more than `most_loads` batches have left their small files in it.
     """
     key = layout.partition_field
     if not target.exists():
@@ -44,6 +51,7 @@ def append_landed(
         census = take_census(batch, key, must_be_dates=False)
         facts = {"batch": receipt.batch, "n_rows": census.n_rows, "n_bad_keys": census.n_bad_keys}
         target.append(convert_key(batch, key), receipt=receipt, facts=facts)
+        compact(target, most_loads)
 
     return follow(rows, append, checkpoint, interval)
 

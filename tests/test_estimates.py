@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tableferry.jobs import catalog, profiling
 from tableferry.jobs.tables import WAREHOUSE_LAYOUTS, read_table
 from tableferry.operators.inventory import balance_batches
 from tableferry.operators.sketches import estimate_split_bounds
+from tableferry.parallel import side_by_side
 from tableferry.plans.sizing import estimate_size
 from tests.helpers import ask_duckdb, bag, records
 
@@ -81,7 +83,7 @@ def test_a_fifth_of_the_rows_predicts_the_size_of_all(spark, data_root, table):
     rows = read_table(spark, str(data_root / "sf0.1"), table)
     layout, log = profiling.TARGET_LAYOUTS[table], WAREHOUSE_LAYOUTS[table].change_log
     n = rows.count()
-    true, estimate = (estimate_size(rows, layout, log, size) for size in (n, n // 5))
+    true, estimate = side_by_side(spark, partial(estimate_size, rows, layout, log), [n, n // 5])
     assert estimate.sample_rows == pytest.approx(true.sample_rows / 5, rel=0.1)
     assert estimate.est_rows == pytest.approx(true.est_rows, rel=0.02)
     assert estimate.stage_bytes == pytest.approx(true.stage_bytes, rel=0.25)

@@ -1,5 +1,7 @@
 """Every job with an exact result must equal the SQL beside it, on ordinary and awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tableferry.jobs import (
@@ -95,7 +97,21 @@ OPEN_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """Runs the selected jobs several at a time, as each alone would leave most cores idle."""
+
+    def compare(job):
+        rows = job(spark, str(tables))
+        assert_matches_sql(rows, STATEMENTS[job], tables, OPEN_COLUMNS.get(job, ()))
+
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["job"] for test in own_tests)
+    threads = ThreadPoolExecutor(6)
+    yield {job: threads.submit(compare, job) for job in selected}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, tables, job):
-    rows = job(spark, str(tables))
-    assert_matches_sql(rows, STATEMENTS[job], tables, OPEN_COLUMNS.get(job, ()))
+def test_job_equals_its_sql(comparisons, job):
+    comparisons[job].result()

@@ -3,7 +3,6 @@
 import logging
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -77,10 +76,6 @@ def control_with(spark, folder, kind, number, day):
     return ControlTable(path, "parquet")
 
 
-def stages_of(migration):
-    return (migration.work / "stages").names()
-
-
 def test_the_listing_has_views_but_no_stages_or_temporary_views(spark, schema):
     assert WarehouseSchema(spark, schema).tables() == sorted(GOOD_TABLES + BAD_TABLES)
 
@@ -94,7 +89,7 @@ def test_layouts_come_from_the_catalog_in_their_order(spark, schema):
 
 def test_an_acid_table_is_refused_rather_than_misread(spark):
     with temporary_schema(spark, "acid") as name:
-        spark.sql(f"CREATE TABLE {name}.t (id int) USING orc TBLPROPERTIES (transactional = 'TRUE')")
+        spark.sql(f"CREATE TABLE {name}.t (n int) USING orc TBLPROPERTIES (transactional = 'TRUE')")
         with pytest.raises(TableRefused, match="ACID"):
             WarehouseSchema(spark, name).layout("t")
 
@@ -108,7 +103,7 @@ def test_a_table_arrives_with_its_key_as_a_date_however_often_it_is_run(start, s
     assert bag(target.read()) == bag(DATED_SALES)
     assert target.current().layout == Layout("Month", "MONTH", ("shop name", "id"))
     assert (outcome.n_rows, outcome.n_bad_keys, outcome.granularity) == (4, 1, "MONTH")
-    assert not stages_of(migration)
+    assert not migration.stages.names()
 
 
 def test_a_change_log_arrives_as_its_current_rows(start):
@@ -160,7 +155,7 @@ def test_a_schema_run_goes_on_after_failures_and_fails_at_the_end(spark, start,
     assert sorted(row.table_name for row in log if row.status == "success") == GOOD_TABLES
     assert sorted(row.table_name for row in log if row.error_text) == BAD_TABLES
     assert records(migration.target("by_method").read()) == [(0,)]
-    assert not stages_of(migration)
+    assert not migration.stages.names()
     assert {"running : sales", "success : sales"} <= set(caplog.messages)
     assert any(line.startswith("Failed : two_keys : ") for line in caplog.messages)
 
@@ -176,14 +171,14 @@ def test_a_killed_run_is_continued_without_redoing_or_leaving_anything(start, mo
         patch.setattr(RunFolder, "remove", lambda folder: None)
         patch.setattr(VersionLog, "add", die)
         killed.migrate_table("sales")
-    assert stages_of(killed) and not killed.target("sales").exists()
+    assert killed.stages.names() and not killed.target("sales").exists()
 
     again = start(killed.run_id)
     monkeypatch.setattr(again.source, "tables", lambda: ["plain", "recent", "sales"])
     assert again.migrate_schema() == SchemaReport(["recent", "sales"], skipped=["plain"])
     assert again.target("plain").current().number == 1
     assert bag(again.target("sales").read()) == bag(DATED_SALES)
-    assert not stages_of(again) and not again.target("sales").unused_loads()
+    assert not again.stages.names() and not again.target("sales").unused_loads()
 
 
 def test_the_log_keeps_a_failure_that_a_later_start_has_mended(start):
@@ -195,11 +190,11 @@ def test_the_log_keeps_a_failure_that_a_later_start_has_mended(start):
     assert records(first.log.latest(first.run_id).select("status")) == [("success",)]
 
 
-def test_another_run_s_stage_is_left_alone(spark, start):
-    other = start().stage("plain")
-    other.write(spark.range(1))
-    start().migrate_table("plain")
-    assert Path(other.folder.path, "_SUCCESS").exists()
+def test_the_stage_of_another_run_is_reported_and_left_alone(spark, start):
+    staged = start("night.run-1").stage("plain").write(spark.range(1))
+    migration = start()
+    migration.migrate_table("plain")
+    assert migration.unfinished_runs() == ["night.run-1"] and staged.count() == 1
 
 
 def test_targets_can_be_read_under_their_dataset_s_name(spark, start):

@@ -13,12 +13,16 @@ def hot_rows(spark):
     return spark.range(60_000, numPartitions=12).select("id", key.alias("key"))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_hot_key_is_split_even_between_aggregations(spark, hot_rows, how):
-    sizes = hot_rows.groupBy("key").count().where("count > 0")
+@pytest.mark.parametrize(
+    "how, n_rows", [("inner", 59_999), ("left", 60_000), ("semi", 59_999), ("anti", 1)]
+)
+def test_a_hot_key_is_split_even_between_aggregations(spark, hot_rows, how, n_rows):
+    # One key has no entry, since Spark drops the plan of a join that turns out empty.
+    sizes = hot_rows.groupBy("key").count().where("count > 0 AND key <> 1")
     joined = lookup_join(hot_rows, sizes, ["key"], how)
     with settings_of(spark, EVERYTHING_IS_LARGE):
         assert "skew=true" in final_plan(joined.groupBy("key").sum())
+        assert joined.count() == n_rows
 
 
 def test_lookup_keeps_column_order_and_never_matches_nulls(spark):

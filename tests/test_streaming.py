@@ -1,5 +1,6 @@
 """Streams over many small files in random order, stopped at the worst moment and started again."""
 
+from collections import Counter
 from random import Random
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tableferry.jobs import streams
 from tableferry.jobs.tables import INVOICES_BY_MONTH, SCHEMAS, USAGE_BY_DAY, USAGE_LOG
 from tableferry.plans.replica import Replica
+from tableferry.sinks.layout import partition_in
 from tableferry.sinks.target import Dataset, Target
 from tableferry.sinks.versions import VersionLog
 from tableferry.sources.files import read_arriving
@@ -105,3 +107,10 @@ def test_a_new_checkpoint_s_batches_are_not_taken_for_replays(arriving, target,
         append_landed(rows, target, INVOICES_BY_MONTH, str(checkpoint)).awaitTermination()
         sizes.append(target.read().count())
     assert sizes[1] == 2 * sizes[0]
+
+
+def test_a_stream_keeps_its_partitions_from_scattering(arriving, target, whole_tables, tmp_path):
+    rows, checkpoint = arriving("invoices"), str(tmp_path / "checkpoint")
+    append_landed(rows, target, INVOICES_BY_MONTH, checkpoint, most_loads=2).awaitTermination()
+    assert max(Counter(map(partition_in, target.current().folders)).values()) == 2
+    assert_matches_sql(target.read(), streams.LANDED_INVOICES_SQL, whole_tables)
