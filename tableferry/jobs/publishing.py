@@ -11,7 +11,7 @@ from tableferry.jobs.tables import (
     read_table,
     read_tables,
 )
-from tableferry.jobs.workspace import new_target, temporary_schema
+from tableferry.jobs.workspace import new_dataset, new_target, temporary_schema
 from tableferry.operators.keys import convert_key
 from tableferry.operators.reconcile import decimal_totals
 from tableferry.plans.publishing import publish_by_period, publish_with_quarantine
@@ -19,9 +19,9 @@ from tableferry.plans.upkeep import append_new_ids
 from tableferry.sinks.evolution import report_evolution
 from tableferry.sinks.manifest import partition_manifest
 from tableferry.sinks.stage import Stage
-from tableferry.sinks.target import Dataset, Target
+from tableferry.sinks.target import Target
 from tableferry.sinks.versions import Version
-from tableferry.storage import scratch_folder, scratch_root
+from tableferry.storage import scratch_root
 
 REQUIRED_BEFORE = ["invoice_id", "invoice_status"]
 REQUIRED_NOW = ["invoice_id"]
@@ -175,7 +175,7 @@ def query_target_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     invoices, _ = dated_invoices(spark, data_dir)
     with temporary_schema(spark, "dataset") as name:
-        dataset = Dataset(spark, scratch_folder(spark, "dataset").path, view_schema=name)
+        dataset = new_dataset(spark, name, view_schema=name)
         dataset.table("invoices").overwrite(invoices, INVOICES_BY_MONTH)
         return spark.sql(
             "SELECT month_key, count(*) AS n_rows, sum(amount) AS total_amount"

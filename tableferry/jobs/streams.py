@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.jobs import sql_parts as sql
 from tableferry.jobs.tables import INVOICES_BY_MONTH, USAGE_BY_DAY, USAGE_LOG, stream_table
-from tableferry.jobs.workspace import new_target
+from tableferry.jobs.workspace import new_dataset, new_target
 from tableferry.plans.replica import Replica
-from tableferry.sinks.target import Dataset
 from tableferry.storage import scratch_folder
 from tableferry.streaming.monitor import RunMonitor
-from tableferry.streaming.replication import append_landed, keep_change_totals, replicate
+from tableferry.streaming.replication import append_landed, replicate
+from tableferry.streaming.totals import ChangeTotals
 
 
 def _new_checkpoint(spark: SparkSession) -> str:
@@ -47,11 +47,10 @@ DAILY_CHANGE_TOTALS_SQL = f"""
 
 def stream_change_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily control totals of the usage changes, for checking a running replication."""
-    totals = new_target(spark, "change_totals")
+    follower = ChangeTotals(new_dataset(spark, "change_totals"), USAGE_LOG, "charge")
     changes = stream_table(spark, data_dir, "usage_changes")
-    query = keep_change_totals(changes, USAGE_LOG, "charge", totals, _new_checkpoint(spark))
-    query.awaitTermination()
-    return totals.read()
+    follower.start(changes, _new_checkpoint(spark)).awaitTermination()
+    return follower.totals()
 
 
 RUN_STATUS_SQL = f"""
@@ -70,7 +69,7 @@ RUN_STATUS_SQL = f"""
 
 def stream_run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the progress lines as they arrive and keep each run's status current."""
-    monitor = RunMonitor(Dataset(spark, scratch_folder(spark, "monitor").path))
+    monitor = RunMonitor(new_dataset(spark, "monitor"))
     lines = stream_table(spark, data_dir, "run_lines")
     monitor.start(lines, _new_checkpoint(spark)).awaitTermination()
     return monitor.status()

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tableferry.jobs.tables import SCHEMAS, table_path
 from tableferry.settings import Settings
-from tableferry.sinks.target import Target
+from tableferry.sinks.target import Dataset, Target
 from tableferry.sources.control import ControlTable
 from tableferry.sources.warehouse import LAYOUT_PROPERTY, SourceLayout
 from tableferry.storage import Folder, scratch_folder
@@ -19,6 +19,11 @@ def new_target(spark: SparkSession, name: str) -> Target:
     return Target(spark, scratch_folder(spark, name).path)
 
 
+def new_dataset(spark: SparkSession, name: str, view_schema: str | None = None) -> Dataset:
+    """Return an empty dataset in the shared scratch space."""
+    return Dataset(spark, scratch_folder(spark, name).path, view_schema)
+
+
 def new_settings(spark: SparkSession, **settings) -> Settings:
     """Return settings whose stages, logs and targets lie in a new shared scratch folder."""
     root = scratch_folder(spark, "migration")

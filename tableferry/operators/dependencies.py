@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.operators.graphs import connected_groups, longest_chains, nearest_goals
 from tableferry.operators.skew import lookup_join
+from tableferry.storage import materialize, scratch_folder
 
 # The kinds of node. A hub takes the smallest id among the objects of its name.
 _OBJECT = 0
@@ -18,31 +19,17 @@ _OTHER_NAMESAKES = 2
 
 
 class Dependencies:
-    """The dependency graph of an exported catalog."""
+    """The dependency graph of an exported catalog.
+
+    Names and references are resolved once, when the graph is made, and kept in scratch space.
+    """
 
     def __init__(self, objects: DataFrame, schemas: DataFrame):
+        scratch = scratch_folder(objects.sparkSession, "dependencies")
         self._objects = objects
-        name = F.lower(F.concat("schema_name", F.lit("."), "table_name"))
-        wanted = F.array_distinct(F.transform("depends_on", lambda entry: F.lower(entry)))
-        self._named = (
-            objects.join(schemas, "schema_id", "left")
-            .select("table_id", name.alias("name"), wanted.alias("wanted"))
-            .withColumn("names_itself", F.array_contains("wanted", F.col("name")).eqNullSafe(True))
-        )
-        self._names = self._named.groupBy("name").agg(
-            F.count("*").alias("n_objects"),
-            F.min("table_id").alias("first_id"),
-            F.count_if("names_itself").alias("n_naming_itself"),
-        )
-        entries = self._named.select(
-            "table_id", F.col("name").alias("own_name"), F.explode("wanted").alias("name")
-        )
-        self._references = (
-            lookup_join(entries, self._names, ["name"])
-            .withColumn("is_own", F.col("name").eqNullSafe(F.col("own_name")))
-            .withColumn("n_others", F.col("n_objects") - F.col("is_own").cast("int"))
-            .where(F.col("n_others") > 0)
-        )
+        self._named = _with_full_names(objects, schemas)
+        self._names = materialize(_count_names(self._named), scratch / "names")
+        self._references = materialize(_resolve(self._named, self._names), scratch / "references")
 
     def waves(self) -> DataFrame:
         """Return each object's `n_depends` and `wave`, the length of its longest dependency chain.
@@ -118,6 +105,39 @@ class Dependencies:
         return from_readers.union(from_hubs).toDF("node", "to", "length")
 
 
+def _with_full_names(objects: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Return each object's own `name` and the names it has `wanted`, all in lower case."""
+    name = F.lower(F.concat("schema_name", F.lit("."), "table_name"))
+    wanted = F.array_distinct(F.transform("depends_on", lambda entry: F.lower(entry)))
+    return (
+        objects.join(schemas, "schema_id", "left")
+        .select("table_id", name.alias("name"), wanted.alias("wanted"))
+        .withColumn("names_itself", F.array_contains("wanted", F.col("name")).eqNullSafe(True))
+    )
+
+
+def _count_names(named: DataFrame) -> DataFrame:
+    return named.groupBy("name").agg(
+        F.count("*").alias("n_objects"),
+        F.min("table_id").alias("first_id"),
+        F.count_if("names_itself").alias("n_naming_itself"),
+    )
+
+
+def _resolve(named: DataFrame, names: DataFrame) -> DataFrame:
+    """Return one row per object and wanted name that `n_others` other objects bear."""
+    entries = named.select(
+        "table_id", F.col("name").alias("own_name"), F.explode("wanted").alias("name")
+    )
+    return (
+        lookup_join(entries, names, ["name"])
+        .withColumn("is_own", F.col("name").eqNullSafe(F.col("own_name")))
+        .withColumn("n_others", F.col("n_objects") - F.col("is_own").cast("int"))
+        .where(F.col("n_others") > 0)
+        .drop("name", "own_name")
+    )
+
+
 def _node(id_column: str, kind: Column | int = _OBJECT) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.lit(kind).alias("kind"))
 

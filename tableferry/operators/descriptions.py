@@ -32,6 +32,8 @@ def describe_layouts(descriptions: DataFrame) -> DataFrame:
             F.collect_list(F.when(name == "", line_no)).alias("blanks"),
             F.max(F.when(name == BUCKET_PROPERTY, F.struct(line_no, "data_type"))).alias("buckets"),
         )
+        # Only these two of a block's empty lines could end the section.
+        .withColumn("blanks", F.array(F.array_min("blanks"), blank_after_heading))
         .withColumn("heading", F.min("heading").over(table))
         .withColumn("section_end", F.min(blank_after_heading).over(table))
         .drop("blanks")

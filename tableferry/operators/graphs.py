@@ -1,8 +1,8 @@
 """Graph algorithms as repeated joins, for chains of any length and graphs with loops.
 
-Links double their reach with every step, so a chain of n links takes about log2(n) steps. No step
-adds links, none gathers a node's neighbours in one place, and each is written to the shared
-scratch space, so that a lost executor costs at most one step.
+Links double their reach with every step, so a chain of n links takes about log2(n) steps. A large
+graph never gains links, no step gathers all of a hub's neighbours in one place, and each is written
+to the shared scratch space, so that a lost executor costs at most one step.
 """
 
 from collections.abc import Callable
@@ -10,12 +10,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.operators.skew import lookup_join
+from tableferry.operators.skew import first_rows, lookup_join
 from tableferry.storage import RunFolder, materialize, scratch_folder
 
 # Lengths around a loop double without end; this keeps them from overflowing.
 _ENDLESS = 2**60
 
+# A step may multiply the open links up to this number, by at most this factor, to save later steps.
+# Links that do not fit stay as they are, so both bounds change only the speed.
+_LINK_BUDGET = 250_000
+_MOST_FAN_OUT = 64
+
 
 def follow_parents(nodes: DataFrame) -> DataFrame:
     """Follow each unique `node` up its `parent` links.
@@ -64,10 +69,10 @@ def longest_chains(links: DataFrame) -> DataFrame:
 
     `links` has `node`, `to` and `length`. The result is null for a node that can reach a loop.
     """
-    ends = links.select(F.col("to").alias("node")).distinct()
-    state = _shorten_paths(links, ends, longest=True)
+    ends = links.select(F.col("to").alias("node"))
+    state = _best_paths(links, ends, longest=True)
     return state.groupBy("node").agg(
-        F.when(F.count("to") == 0, F.max("path.length")).alias("length")
+        F.when(F.count("to") == 0, F.max("length")).alias("length")
     )
 
 
@@ -77,8 +82,8 @@ def nearest_goals(links: DataFrame, goals: DataFrame) -> DataFrame:
     `links` has `node`, `to` and `length`; `goals` has `node`. The smallest goal wins a tie, and a
     goal is its own nearest.
     """
-    state = _shorten_paths(links, goals, longest=False)
-    return state.where(F.col("to").isNull()).select("node", "path.length", "path.goal")
+    state = _best_paths(links, goals, longest=False)
+    return state.where(F.col("to").isNull()).select("node", "length", "goal")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -109,59 +114,56 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return _repeat(rewire, start).select(high.alias("node"), low.alias("group"))
 
 
-def _shorten_paths(links: DataFrame, goals: DataFrame, longest: bool) -> DataFrame:
+def _best_paths(links: DataFrame, goals: DataFrame, longest: bool) -> DataFrame:
     """Find each node's longest or shortest path to a goal.
 
-    The state has a row (`node`, `to`, `path`) per open link, and one with a null `to` for the best
-    complete path found so far. In a step, a link takes over the best path of the node it points
-    to. It then closes if that node has no open link, or skips the node if it has exactly one.
+    The state has two kinds of row. An open link has `node`, `to` and `length`. The best complete
+    path found so far has `node`, `length` and `goal`, and a null `to`. In a step, each link is
+    extended by the rows of the node it points to, and of parallel results the best is kept.
     """
+    to, path = F.col("to"), F.struct("length", "goal")
     best_of = F.max if longest else F.min
-    to, path, ahead = F.col("to"), F.col("path"), F.col("ahead")
-    nowhere = F.lit(None).cast(links.schema["to"].dataType)
-
-    def new_path(length: Column, goal: Column) -> Column:
-        return F.struct(length.cast("long").alias("length"), goal.alias("goal"))
-
-    def entry(to: Column, path: Column) -> Column:
-        return F.struct(to.alias("to"), path.alias("path"))
-
-    def extended(rest: Column) -> Column:
-        return new_path(F.least(path["length"] + rest["length"], F.lit(_ENDLESS)), rest["goal"])
-
-    summary = F.struct(
-        F.count(to).alias("n_links"),
-        F.max(F.when(to.isNotNull(), entry(to, path))).alias("link"),
-        best_of(F.when(to.isNull(), path)).alias("best"),
-    )
-    offer = F.when(ahead["best"].isNotNull(), entry(nowhere, extended(ahead["best"])))
-    link = F.when(ahead["n_links"] > 1, entry(to, path)).when(
-        ahead["n_links"] == 1, entry(ahead["link"]["to"], extended(ahead["link"]["path"]))
-    )
     if longest:
-        # Once no link closes, every open link leads to another, and so to a loop.
-        progress = F.bool_or("closed")
+        # Once no node loses its last link, every open link leads to another, and so to a loop.
+        progress = F.bool_and("closes")
     else:
-        known = best_of(F.when(F.col("closed").isNull(), path))
+        known = best_of(F.when(F.col("closes").isNull(), path))
         progress = to.isNull() & ~best_of(path).eqNullSafe(known)
 
     def step(state: DataFrame) -> DataFrame:
-        targets = state.groupBy("node").agg(summary.alias("ahead")).toDF("to", "ahead")
-        followed = (
-            lookup_join(state.where(to.isNotNull()), targets, ["to"], "left")
-            .select("node", F.inline(F.array(offer, link)), link.isNull().alias("closed"))
-            .where(path.isNotNull())
+        open_links = state.where(to.isNotNull())
+        fan_out = min(max(_LINK_BUDGET // max(open_links.count(), 1), 1), _MOST_FAN_OUT)
+        length = F.least(F.col("length") + F.col("rest.length"), F.lit(_ENDLESS))
+        extended = (
+            lookup_join(open_links, _ways_onward(state, fan_out), ["to"])
+            .withColumn("rest", F.explode("ways"))
+            .select("node", "rest.to", length.alias("length"), "rest.goal", "closes")
         )
         return (
-            followed.unionByName(state.where(to.isNull()), allowMissingColumns=True)
+            extended.unionByName(state.where(to.isNull()), allowMissingColumns=True)
             .groupBy("node", "to")
             .agg(best_of(path).alias("path"), progress.alias("progress"))
+            .select("node", "to", "path.*", "progress")
         )
 
-    start = links.select("node", to, new_path(F.col("length"), nowhere).alias("path")).union(
-        goals.select("node", nowhere, new_path(F.lit(0), F.col("node")))
-    )
-    return _repeat(step, start)
+    at_goal = {"length": F.lit(0).cast("long"), "goal": F.col("node")}
+    arrivals = goals.distinct().withColumns(at_goal)
+    return _repeat(step, links.unionByName(arrivals, allowMissingColumns=True))
+
+
+def _ways_onward(state: DataFrame, fan_out: int) -> DataFrame:
+    """Return the `ways` in which a link `to` a node goes on, and whether it `closes` there.
+
+    These are the node's best path and its open links. With more than `fan_out` links, the node
+    offers a link of length 0 to itself in their place, so a link to it waits.
+    """
+    to, way = F.col("to"), F.struct("to", "length", "goal")
+    wait = F.struct(F.col("node").alias("to"), F.lit(0).alias("length"), F.lit(None).alias("goal"))
+    path_and_wait = F.array_compact(F.array(F.max(F.when(to.isNull(), way)), wait))
+    ways = F.when(F.count(to) <= fan_out, F.collect_list(way)).otherwise(path_and_wait)
+    # The path comes first; one link too many is enough to show that the others do not fit.
+    leading = first_rows(state, ["node"], [to.asc_nulls_first()], fan_out + 2, "rank")
+    return leading.groupBy("node").agg(ways, F.count(to) == 0).toDF("to", "ways", "closes")
 
 
 def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame) -> DataFrame:

@@ -13,18 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tableferry.errors import MigrationFailed, SettingsError, WrongRowCount, describe_error
 from tableferry.functions.columns import quoted
 from tableferry.operators.inventory import RELATIONAL, WAREHOUSE
-from tableferry.operators.keys import convert_key
+from tableferry.operators.keys import KeyCensus, convert_key, split_bad_keys
 from tableferry.operators.offsets import CUTOFF_COLUMN, Offset, within_offset
 from tableferry.operators.progress import progress_line
 from tableferry.parallel import side_by_side
-from tableferry.plans.publishing import publish_by_key
-from tableferry.settings import Settings
+from tableferry.plans.publishing import publish_by_key, publish_with_quarantine
+from tableferry.settings import Settings, TableOptions
 from tableferry.sinks.cloud import CloudDataset, CloudTable
 from tableferry.sinks.run_log import FAILED, SUCCESS, Outcome, RunLog
 from tableferry.sinks.stage import Stage
 from tableferry.sinks.target import Dataset, Target
 from tableferry.sources.control import Offsets
-from tableferry.sources.relational import RelationalSchema
+from tableferry.sources.relational import Extract, RelationalSchema
 from tableferry.sources.warehouse import WarehouseSchema
 from tableferry.storage import Folder, new_run_id, path_segment, runs_below
 
@@ -161,10 +161,13 @@ class WarehouseMigration(Migration):
         return offsets
 
     def expected_rows(self, table: str, offset: Offset | None) -> DataFrame:
-        layout = self.source.layout(table)
-        key = layout.date_key(self.settings.options_for(table).key)
+        options, layout = self.settings.options_for(table), self.source.layout(table)
+        key = layout.date_key(options.key)
         rows = self.source.read(table, layout)
         rows = rows.where(self._is_kept(rows, offset))
+        if key and options.on_bad_key == "quarantine":
+            good, _ = split_bad_keys(rows, key)
+            return good
         return convert_key(rows, key) if key else rows
 
     def _open_source(self, schema: str) -> WarehouseSchema:
@@ -180,10 +183,19 @@ class WarehouseMigration(Migration):
         with self.stage(table) as stage:
             if options.staged:
                 rows = stage.write(rows)
-            census = publish_by_key(rows, self.target(table), key, layout.bucket_columns, kept)
+            census = self._publish(table, rows, key, layout.bucket_columns, kept)
         offset_value = offset.text if offset else None
         return Copied(n_columns=len(rows.columns), offset_value=offset_value, **asdict(census))
 
+    def _publish(
+        self, table: str, rows: DataFrame, key: str | None, cluster: Sequence[str], kept: Column
+    ) -> KeyCensus:
+        target, action = self.target(table), self.settings.options_for(table).on_bad_key
+        if key and action == "quarantine":
+            quarantine = self.target(f"{table}_quarantine")
+            return publish_with_quarantine(rows, target, quarantine, key, cluster, kept)
+        return publish_by_key(rows, target, key, cluster, kept, refuse_bad_keys=action == "error")
+
     def _is_kept(self, rows: DataFrame, offset: Offset | None) -> Column:
         control = self.settings.control
         return within_offset(rows, offset, control.cutoff_column if control else CUTOFF_COLUMN)
@@ -193,8 +205,7 @@ class RelationalMigration(Migration):
     """Copies each table whole and unchanged: no partitions, no clustering and no cutoff."""
 
     def expected_rows(self, table: str, offset: Offset | None) -> DataFrame:
-        options = self.settings.options_for(table)
-        return self.source.extract(table, options.ranges, options.split_column).rows
+        return self._extract(table, self.settings.options_for(table)).rows
 
     def _open_source(self, schema: str) -> RelationalSchema:
         if self.settings.database is None:
@@ -204,7 +215,7 @@ class RelationalMigration(Migration):
     def _copy(self, table: str, offset: Offset | None) -> Copied:
         options, target = self.settings.options_for(table), self.target(table)
         with self.source.frozen(table) if options.live else nullcontext(table) as steady:
-            extract = self.source.extract(steady, options.ranges, options.split_column)
+            extract = self._extract(steady, options)
             try:
                 target.overwrite(extract.rows, expected_rows=extract.n_rows)
             except WrongRowCount as error:
@@ -213,6 +224,11 @@ class RelationalMigration(Migration):
         n_rows = target.read().count() if extract.n_rows is None else extract.n_rows
         return Copied(n_rows, len(extract.rows.columns))
 
+    def _extract(self, table: str, options: TableOptions) -> Extract:
+        return self.source.extract(
+            table, options.ranges, options.split_column, options.least_range_rows
+        )
+
 
 MIGRATIONS = {WAREHOUSE: WarehouseMigration, RELATIONAL: RelationalMigration}
 

@@ -1,9 +1,10 @@
 """Publish rows in time partitions."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from tableferry.errors import TableRefused
 from tableferry.functions.columns import column, stored_name
 from tableferry.functions.instants import period_start
 from tableferry.operators.keys import KeyCensus, convert_key, split_bad_keys, take_census
@@ -20,38 +21,42 @@ def publish_by_key(
     key: str | None,
     cluster: Sequence[str] = (),
     kept: Column | None = None,
-    required: Collection[str] = (),
+    refuse_bad_keys: bool = False,
 ) -> KeyCensus:
     """Overwrite a target with the `kept` rows, partitioned by the date of their key, if any.
 
     The rows are read twice: the key and cutoff columns for a census, then everything for the
     write, which is checked against that census. Stage rows that are costly or unstable to read.
     """
-    key = key and stored_name(rows, key)
     census = take_census(rows, key, kept)
-    layout = Layout(key, census.granularity, tuple(stored_name(rows, name) for name in cluster))
+    if refuse_bad_keys and census.n_bad_keys:
+        raise TableRefused(f"{census.n_bad_keys} values of the partition key {key} are no date")
     if kept is not None:
         rows = rows.where(kept)
     if key:
         rows = convert_key(rows, key)
-    target.overwrite(rows, layout, required=required, expected_rows=census.n_rows)
+    target.overwrite(rows, _layout(rows, key, cluster, census), expected_rows=census.n_rows)
     return census
 
 
 def publish_with_quarantine(
-    rows: DataFrame, target: Target, quarantine: Target, key: str, cluster: Sequence[str] = ()
+    rows: DataFrame,
+    target: Target | CloudTable,
+    quarantine: Target | CloudTable,
+    key: str,
+    cluster: Sequence[str] = (),
+    kept: Column | None = None,
 ) -> KeyCensus:
     """Publish like `publish_by_key`, but set aside the rows whose key is set and is no date.
 
-    Both writes are checked against one census, so together they hold every row once. The
+    Both writes are checked against one census, so together they hold every kept row once. The
     quarantine goes first: a stop in between loses no row.
     """
-    key = stored_name(rows, key)
-    census = take_census(rows, key, must_be_dates=False)
-    good, bad = split_bad_keys(rows, key)
+    census = take_census(rows, key, kept, must_be_dates=False)
+    good, bad = split_bad_keys(rows if kept is None else rows.where(kept), key)
     quarantine.overwrite(bad, expected_rows=census.n_bad_keys)
-    layout = Layout(key, census.granularity, tuple(cluster))
-    target.overwrite(good, layout, expected_rows=census.n_rows - census.n_bad_keys)
+    n_good = census.n_rows - census.n_bad_keys
+    target.overwrite(good, _layout(rows, key, cluster, census), expected_rows=n_good)
     return census
 
 
@@ -65,3 +70,10 @@ def publish_by_period(
     start = period_start(column(timestamp), granularity)
     layout = Layout(PARTITION_START, granularity, tuple(cluster))
     target.overwrite(rows.select("*", start.alias(PARTITION_START)), layout)
+
+
+def _layout(rows: DataFrame, key: str | None, cluster: Sequence[str], census: KeyCensus) -> Layout:
+    """Return the target's layout, with each field spelled as in the rows."""
+    partition_field = stored_name(rows, key) if key else None
+    cluster_fields = tuple(stored_name(rows, name) for name in cluster)
+    return Layout(partition_field, census.granularity, cluster_fields)

@@ -9,7 +9,8 @@ from tableferry.functions.columns import columns
 from tableferry.operators.keys import convert_key
 from tableferry.operators.snapshots import ChangeLog, table_rows
 from tableferry.sinks.layout import UNPARTITIONED, Layout
-from tableferry.storage import materialize, scratch_folder
+from tableferry.sinks.stage import Stage
+from tableferry.storage import scratch_folder, scratch_root
 
 _DRAW_BITS = 53
 
@@ -26,45 +27,59 @@ def estimate_size(
 ) -> SizeEstimate:
     """Write about `sample_rows` rows as a stage and as a target, and extrapolate their bytes.
 
-    Scaling one sample up would also multiply its footers and dictionaries. So half of the sample
-    is written too, and only the bytes that the other half adds are scaled. A table that fits the
-    sample is simply measured.
+    A table that fits the sample is simply measured.
     """
     n_stored = rows.count()
     share = min(1.0, sample_rows / max(n_stored, 1))
-    trials = scratch_folder(rows.sparkSession, "sizing")
-    try:
-        sample = materialize(_draw(rows, share, change_log), trials / "sample")
+    with Stage(scratch_root(rows.sparkSession), "sample") as stage:
+        sample = stage.write(_draw(rows, share, change_log))
         n_sampled = sample.count()
-
-        def extrapolated(name: str, form: Layout) -> int:
-            def measured(part: float) -> int:
-                chosen = sample.where(F.col("_draw") < part * share).drop("_draw")
-                if form.partition_field:
-                    chosen = convert_key(chosen, form.partition_field)
-                folder = trials / f"{name}-{part}"
-                form.write(chosen, folder.path)
-                return folder.size()
-
-            whole = measured(1.0)
-            return whole if share == 1 else round(whole + (whole - measured(0.5)) * (2 / share - 2))
-
-        est_rows = round(n_sampled / share) if change_log else n_stored
-        sizes = extrapolated("stage", UNPARTITIONED), extrapolated("target", layout)
-        return SizeEstimate(est_rows, n_sampled, *sizes)
-    finally:
-        trials.remove()
+        return SizeEstimate(
+            est_rows=round(n_sampled / share) if change_log else n_stored,
+            sample_rows=n_sampled,
+            stage_bytes=_extrapolate(sample, share, UNPARTITIONED),
+            target_bytes=_extrapolate(sample, share, layout),
+        )
 
 
 def _draw(rows: DataFrame, share: float, change_log: ChangeLog | None) -> DataFrame:
-    """Return the current rows whose `_draw`, a number between 0 and 1, lies below the share."""
+    """Return this share of the current rows, with `_in_half` true for a random half of them."""
     if change_log is None:
         draw = F.rand(seed=0)
     else:
         # Drawn by key, so that a row comes with all of its versions or none.
         draw = F.pmod(F.xxhash64(*columns(change_log.keys)), 2**_DRAW_BITS) / 2**_DRAW_BITS
-    sample = rows.withColumn("_draw", draw).where(F.col("_draw") < share)
+    sample = (
+        rows.withColumn("_draw", draw)
+        .where(F.col("_draw") < share)
+        .withColumn("_in_half", F.col("_draw") < share / 2)
+        .drop("_draw")
+    )
     if change_log:
-        sample = table_rows(sample, change_log)
-    # Without this, every task of the scan would write a file of a few rows.
+        return table_rows(sample, change_log)
+    # Without a shuffle, every task of the scan would write a file of a few rows.
     return sample.hint("rebalance") if share < 1 else sample
+
+
+def _extrapolate(sample: DataFrame, share: float, layout: Layout) -> int:
+    """Return the bytes that the whole table would take in a layout.
+
+    Scaling the sample up would also multiply its footers and dictionaries. So half of it is
+    written too, and only the bytes that the other half adds are scaled.
+    """
+    whole = _written_bytes(sample, layout)
+    if share == 1:
+        return whole
+    per_half = max(whole - _written_bytes(sample.where("_in_half"), layout), 0)
+    halves_not_drawn = 2 / share - 2
+    return round(whole + per_half * halves_not_drawn)
+
+
+def _written_bytes(sample: DataFrame, layout: Layout) -> int:
+    rows, key = sample.drop("_in_half"), layout.partition_field
+    trial = scratch_folder(sample.sparkSession, "trial")
+    try:
+        layout.write(convert_key(rows, key) if key else rows, trial.path)
+        return trial.size()
+    finally:
+        trial.remove()

@@ -7,6 +7,7 @@ import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
+from typing import Literal, get_args
 
 from tableferry.errors import SettingsError
 from tableferry.functions.columns import find_name
@@ -16,27 +17,35 @@ from tableferry.sources.relational import Database
 
 PASSWORD_VARIABLE = "TABLEFERRY_DATABASE_PASSWORD"
 
+BadKeyAction = Literal["null", "error", "quarantine"]
+
 
 @dataclass(frozen=True)
 class TableOptions:
     """How to treat one table.
 
     Warehouse tables: `key` names the date among several partition columns. `staged` may be turned
-    off for a table that does not change while it is read, which saves one copy.
+    off for a table that does not change while it is read, which saves one copy. `on_bad_key` says
+    what a key that is no date leads to: a null date, an error, or a row in `<table>_quarantine`.
 
-    Relational tables: `ranges` parallel queries divide the rows by `split_column`. With `live`
-    they read a frozen copy, so that a table that takes writes still arrives as of one moment.
+    Relational tables: up to `ranges` parallel queries of at least `least_range_rows` rows divide
+    the table by `split_column`. With `live` they read a frozen copy, so that a table that takes
+    writes still arrives as of one moment.
     """
 
     key: str | None = None
     staged: bool = True
+    on_bad_key: BadKeyAction = "null"
     ranges: int = 8
+    least_range_rows: int = 50_000
     split_column: str | None = None
     live: bool = False
 
     def __post_init__(self):
-        if self.ranges < 1:
-            raise SettingsError("ranges must be at least 1")
+        if self.on_bad_key not in get_args(BadKeyAction):
+            raise SettingsError(f"on_bad_key must be one of {get_args(BadKeyAction)}")
+        if min(self.ranges, self.least_range_rows) < 1:
+            raise SettingsError("ranges and least_range_rows must be at least 1")
 
 
 @dataclass(frozen=True)

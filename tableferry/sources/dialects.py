@@ -8,11 +8,13 @@ class Dialect:
     """`catalog_query` yields schema name and table name of every base table.
 
     `freeze_statements` copy `{table}` to `{copy}` as of one moment, within one transaction.
+    Naming the `jdbc_class` lets Spark find it in a jar that was added at submission.
     """
 
     quotes: str
     catalog_query: str
     freeze_statements: tuple[str, ...]
+    jdbc_class: str | None = None
 
     def quote(self, name: str) -> str:
         opening, closing = self.quotes
@@ -36,6 +38,7 @@ SQL_SERVER = Dialect(
         "SET TRANSACTION ISOLATION LEVEL SNAPSHOT",
         "SELECT * INTO {copy} FROM {table}",
     ),
+    jdbc_class="com.microsoft.sqlserver.jdbc.SQLServerDriver",
 )
 
 DERBY = Dialect(

@@ -16,6 +16,8 @@ Ask = Callable[[str], list[tuple]]
 _BITS_PER_PASS = 10
 # A cell is fine enough once this many fit into one range.
 _CELLS_PER_RANGE = 4
+# A prime, so that ids which rise in even steps still leave every remainder.
+_REMAINDERS = 251
 
 
 class Cell(NamedTuple):
@@ -35,12 +37,13 @@ class RangePlan:
 
 
 def plan_ranges(
-    ask: Ask, table: str, split: str, ranges: int, spread: str | None = None
-) -> RangePlan:
+    ask: Ask, table: str, split: str, ranges: int, spread: str | None = None, least_rows: int = 1
+) -> RangePlan | None:
     """Plan about `ranges` ranges of the integer column `split`; all names come quoted.
 
     A range that is still too heavy, because one value or null fills it, is divided further by the
-    remainder of a second integer column, `spread`.
+    remainder of a second integer column, `spread`. A table too small for two ranges of
+    `least_rows` gets no plan, as one query reads it faster.
     """
     is_set = f"CASE WHEN {split} IS NULL THEN 0 ELSE 1 END"
     [(low, high, n_values, n_rows)] = ask(
@@ -48,7 +51,9 @@ def plan_ranges(
         f" {_count('1')} AS n_rows FROM {table}"
     )
     n_values, n_rows = int(n_values or 0), int(n_rows or 0)
-    share = max(n_rows / ranges, 1)
+    if n_rows < 2 * least_rows:
+        return None
+    share = max(n_rows / ranges, least_rows)
     cells = [Cell(low, high, n_values)] if n_values else []
     cells = _refine(ask, table, split, cells, share / _CELLS_PER_RANGE)
     parts = [*_merge(cells, split, share), (f"{split} IS NULL", n_rows - n_values)]
@@ -96,5 +101,7 @@ def _merge(cells: list[Cell], split: str, share: float) -> list[tuple[str, int]]
 def _divide(condition: str, pieces: int, spread: str | None) -> list[str]:
     if spread is None or pieces < 2:
         return [condition]
-    remainder = f"COALESCE(ABS({spread} - {spread} / {pieces} * {pieces}), 0)"
-    return [f"{condition} AND {remainder} = {piece}" for piece in range(pieces)]
+    # Written with integer division, as databases spell the modulo operator differently.
+    remainder = f"COALESCE(ABS({spread} - {spread} / {_REMAINDERS} * {_REMAINDERS}), 0)"
+    piece = f"{remainder} * {pieces} / {_REMAINDERS}"
+    return [f"{condition} AND {piece} = {number}" for number in range(pieces)]

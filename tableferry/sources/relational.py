@@ -32,7 +32,13 @@ class Database:
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def properties(self) -> dict[str, str]:
-        given = {"fetchsize": 10_000, "user": self.user, "password": self.password} | self.options
+        given = {
+            "driver": dialect_for(self.url).jdbc_class,
+            "fetchsize": 10_000,
+            "user": self.user,
+            "password": self.password,
+            **self.options,
+        }
         return {name: str(value) for name, value in given.items() if value is not None}
 
     def execute(self, spark: SparkSession, *statements: str) -> None:
@@ -79,12 +85,14 @@ class RelationalSchema:
         )
         return sorted({row.table for row in listed.collect()})
 
-    def extract(self, table: str, ranges: int = 1, split_column: str | None = None) -> Extract:
+    def extract(
+        self, table: str, ranges: int = 1, split_column: str | None = None, least_rows: int = 1
+    ) -> Extract:
         """Read a table by about `ranges` parallel queries, losing and doubling no row.
 
-        The ranges are those of `split_column`, by default the first integer column; a table without
-        one is read by a single query. Each query is a transaction of its own, so a table that
-        takes writes meanwhile must be read through `frozen`.
+        The ranges are those of `split_column`, by default the first integer column. A table without
+        one, or too small for two ranges of `least_rows`, is read by a single query. Each query is a
+        transaction of its own, so a table that takes writes must be read through `frozen`.
         """
         name = self.full_name(table)
         whole = self._scan(name)
@@ -96,7 +104,9 @@ class RelationalSchema:
             return Extract(whole)
         quote = self._dialect.quote
         spread = next((quote(other) for other in integers if other != split), None)
-        plan = plan_ranges(self._ask, name, quote(split), ranges, spread)
+        plan = plan_ranges(self._ask, name, quote(split), ranges, spread, least_rows)
+        if plan is None:
+            return Extract(whole)
         return Extract(self._scan(name, plan.conditions), plan.n_rows)
 
     @contextmanager

@@ -1,25 +1,14 @@
 """Hand each micro-batch of a stream to a target exactly once."""
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.session import apply_defaults
 from tableferry.sinks.versions import Receipt
 
-_STORE = "spark.sql.streaming.stateStore"
-# State off the heap, uploading only what a batch changed, and with no lookup just to count rows.
-_ROCKSDB_STATE = {
-    f"{_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-# Keeps one starting query from taking those settings away from another.
-_STARTING = threading.Lock()
+# A stream compacts a partition once more batches than this have left their small files in it.
+MOST_LOADS = 100
 
 
 def follow(
@@ -27,13 +16,12 @@ def follow(
     store: Callable[[DataFrame, Receipt], object],
     checkpoint: str,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that calls `store` with each batch and its receipt.
 
     With an `interval` such as "5 minutes" it runs until it is stopped; without, it takes what has
     arrived and ends. After a stop, Spark repeats the last batch under the same receipt, by which
-    the target knows it. State is kept in RocksDB, off the heap, unless the session names a store.
+    the target knows it.
     """
 
     def store_with_receipt(batch: DataFrame, number: int) -> None:
@@ -41,17 +29,10 @@ def follow(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         store(batch, Receipt(query_id or checkpoint, number))
 
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return (
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
         .foreachBatch(store_with_receipt)
+        .start()
     )
-    # A query copies the session's settings when it starts, so these need not outlast that.
-    with _STARTING:
-        applied = apply_defaults(stream.sparkSession, _ROCKSDB_STATE)
-        try:
-            return writer.start()
-        finally:
-            for name in applied:
-                stream.sparkSession.conf.unset(name)

@@ -1,20 +1,16 @@
 """Keep date-partitioned targets current from streams of changes or of landed rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tableferry.functions.columns import column
-from tableferry.functions.instants import utc_date
 from tableferry.operators.frames import empty_frame
 from tableferry.operators.keys import convert_key, take_census
-from tableferry.operators.snapshots import ChangeLog
 from tableferry.plans.replica import Replica
 from tableferry.plans.upkeep import compact
 from tableferry.sinks.layout import Layout
 from tableferry.sinks.target import Target
 from tableferry.sinks.versions import Receipt
-from tableferry.streaming.batches import follow
+from tableferry.streaming.batches import MOST_LOADS, follow
 
 
 def replicate(
@@ -36,7 +32,7 @@ def append_landed(
     layout: Layout,
     checkpoint: str,
     interval: str | None = None,
-    most_loads: int = 100,
+    most_loads: int = MOST_LOADS,
 ) -> StreamingQuery:
     """Append a stream of rows with raw keys to a target, each exactly once.
 
@@ -54,36 +50,3 @@ def append_landed(
         compact(target, most_loads)
 
     return follow(rows, append, checkpoint, interval)
-
-
-def keep_change_totals(
-    changes: DataFrame,
-    log: ChangeLog,
-    amount: str,
-    target: Target,
-    checkpoint: str,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Keep the number, total amount and highest write of the changes per commit day and operation.
-
-    A copy may come arbitrarily late, so the identity of every change stays in the state, spread
-    over all tasks, until the replication ends. The totals are only days times operations, and are
-    written whole with each batch.
-    """
-    totals = (
-        changes.select(*map(column, [*log.identity, log.operation, log.committed_at, amount]))
-        .dropDuplicates(log.identity)
-        .groupBy(utc_date(column(log.committed_at)).alias("commit_day"), column(log.operation))
-        .agg(
-            F.count("*").alias("n_changes"),
-            F.sum(column(amount)).alias(f"total_{amount}"),
-            F.max(column(log.write)).alias(f"max_{log.write}"),
-        )
-    )
-    if not target.exists():
-        target.overwrite(empty_frame(changes.sparkSession, totals.schema))
-
-    def store(batch: DataFrame, receipt: Receipt) -> None:
-        target.overwrite(batch, receipt=receipt)
-
-    return follow(totals, store, checkpoint, interval, output_mode="complete")

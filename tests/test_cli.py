@@ -127,6 +127,7 @@ def test_the_example_settings_load_and_keep_the_password_to_themselves(monkeypat
         "[defaults]\nranges = 0",
         "[tables.a]\nkeys = 'b'",
         "[cloud]\nproject = 'p'\ntemporary_bucket = 'b'",
+        "[defaults]\non_bad_key = 'ignore'",
         "[control]",
         "not toml",
     ],

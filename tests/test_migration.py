@@ -106,6 +106,21 @@ def test_a_table_arrives_with_its_key_as_a_date_however_often_it_is_run(start, s
     assert not migration.stages.names()
 
 
+def test_a_bad_key_can_fail_the_table(start):
+    migration = start(defaults=TableOptions(on_bad_key="error"))
+    with pytest.raises(TableRefused, match="1 values"):
+        migration.migrate_table("sales")
+    assert migration.dataset.tables() == []
+
+
+def test_a_bad_key_can_be_set_aside(start):
+    migration = start(defaults=TableOptions(on_bad_key="quarantine"))
+    migration.migrate_table("sales")
+    assert bag(migration.target("sales").read()) == bag([*DATED_SALES[:2], DATED_SALES[3]])
+    assert records(migration.target("sales_quarantine").read()) == [(*SALES[2], "bad_format")]
+    assert differing_tables(migration, ["sales"]) == []
+
+
 def test_a_change_log_arrives_as_its_current_rows(start):
     migration = start()
     migration.migrate_table("changes")

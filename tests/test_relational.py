@@ -7,6 +7,7 @@ from contextlib import closing
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from itertools import count
 from random import Random
 
 import pytest
@@ -31,7 +32,6 @@ CLIENTS = [
 
 RANDOM = Random(0)
 SPLIT_VALUES = {
-    "empty": [],
     "only nulls": [None] * 2_000,
     "one value": [7] * 2_000,
     "even": list(range(-1_000, 1_000)),
@@ -59,7 +59,8 @@ def database(spark):
 def start(spark, database, tmp_path):
     def migration(database=database, **options):
         roots = str(tmp_path / "work"), str(tmp_path / "targets")
-        settings = Settings(*roots, database=database, defaults=TableOptions(**options))
+        defaults = TableOptions(least_range_rows=1, **options)
+        settings = Settings(*roots, database=database, defaults=defaults)
         return RelationalMigration(spark, settings, "crm", "out")
 
     return migration
@@ -81,7 +82,7 @@ def writes_meanwhile(spark, database, monkeypatch):
 def test_ranges_hold_every_row_once_and_are_about_even(values):
     with closing(sqlite3.connect(":memory:")) as connection:
         connection.execute("CREATE TABLE t (id INTEGER, v INTEGER)")
-        connection.executemany("INSERT INTO t VALUES (?, ?)", enumerate(values, start=-500))
+        connection.executemany("INSERT INTO t VALUES (?, ?)", zip(count(-6_000, 120), values))
 
         def ask(query):
             return connection.execute(query).fetchall()
@@ -111,10 +112,16 @@ def test_a_schema_s_tables_arrive_unchanged(start, ranges):
 def test_each_range_is_a_task(spark, database):
     source = RelationalSchema(spark, database, "crm")
     assert source.extract("clients", 4, "ID").rows.rdd.getNumPartitions() >= 4
+    assert source.extract("clients", 4, least_rows=100).rows.rdd.getNumPartitions() == 1
     with pytest.raises(TableRefused):
         source.extract("clients", 4, "name")
 
 
+@pytest.mark.parametrize("n_rows", [None, 1, 199], ids=["empty", "one row", "just too few"])
+def test_a_small_table_gets_no_ranges(n_rows):
+    assert plan_ranges(lambda query: [(1, 1, n_rows, n_rows)], "t", "v", 8, least_rows=100) is None
+
+
 def test_a_listed_table_that_cannot_be_read_fails_alone(start, database):
     listing = "SELECT * FROM (VALUES ('crm', 'clients'), ('crm', 'missing')) listed (s, t)"
     migration = start(replace(database, catalog_query=listing))

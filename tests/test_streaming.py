@@ -15,7 +15,8 @@ from tableferry.sinks.target import Dataset, Target
 from tableferry.sinks.versions import VersionLog
 from tableferry.sources.files import read_arriving
 from tableferry.streaming.monitor import RunMonitor
-from tableferry.streaming.replication import append_landed, keep_change_totals, replicate
+from tableferry.streaming.replication import append_landed, replicate
+from tableferry.streaming.totals import ChangeTotals
 from tests.helpers import assert_matches_sql
 from tests.hostile_tables import hostile_rows, write_tables
 
@@ -88,11 +89,11 @@ def test_appends_and_their_log(arriving, target, run_with_a_crash, whole_tables)
     assert sum(int(facts["n_bad_keys"]) for facts in batches) == n_undated - keys.null_count
 
 
-def test_change_totals(spark, arriving, target, run_with_a_crash, whole_tables):
-    changes, settings = arriving("usage_changes"), spark.conf.getAll
-    run_with_a_crash(lambda path: keep_change_totals(changes, USAGE_LOG, "charge", target, path))
-    assert_matches_sql(target.read(), streams.DAILY_CHANGE_TOTALS_SQL, whole_tables)
-    assert spark.conf.getAll == settings
+def test_change_totals(spark, arriving, run_with_a_crash, whole_tables, tmp_path):
+    changes = arriving("usage_changes")
+    follower = ChangeTotals(Dataset(spark, str(tmp_path / "totals")), USAGE_LOG, "charge")
+    run_with_a_crash(lambda checkpoint: follower.start(changes, checkpoint))
+    assert_matches_sql(follower.totals(), streams.DAILY_CHANGE_TOTALS_SQL, whole_tables)
 
 
 def test_run_monitor(spark, arriving, run_with_a_crash, whole_tables, tmp_path):
