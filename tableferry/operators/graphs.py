@@ -7,7 +7,7 @@ to the shared scratch space, so that a lost executor costs at most one step.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.operators.skew import first_rows, lookup_join
@@ -31,6 +31,7 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
     """
 
     def jump(state: DataFrame) -> DataFrame:
+        """Extend each unfinished chain by all that is known above its `next` node."""
         climbing = F.col("status").isNull()
         ancestors = state.select(
             F.col("node").alias("next"), F.struct("status", "top", "depth", "next").alias("above")
@@ -71,9 +72,7 @@ def longest_chains(links: DataFrame) -> DataFrame:
     """
     ends = links.select(F.col("to").alias("node"))
     state = _best_paths(links, ends, longest=True)
-    return state.groupBy("node").agg(
-        F.when(F.count("to") == 0, F.max("length")).alias("length")
-    )
+    return state.groupBy("node").agg(F.when(F.count("to") == 0, F.max("length")).alias("length"))
 
 
 def nearest_goals(links: DataFrame, goals: DataFrame) -> DataFrame:
@@ -99,9 +98,11 @@ def connected_groups(links: DataFrame) -> DataFrame:
         return edges.groupBy(high.alias(name)).agg(F.min(low).alias("least"))
 
     def rewire(edges: DataFrame) -> DataFrame:
+        # Large star: the lower end of each link moves on to its own least neighbour.
         lowered = lookup_join(edges, least_neighbours(edges, "low"), ["low"], "left").select(
             high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("progress")
         )
+        # Small star: a node and all of its lower neighbours attach to the least of those.
         return (
             lookup_join(lowered, least_neighbours(lowered, "high"), ["high"])
             .groupBy(F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))

@@ -44,12 +44,12 @@ def profile_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def take_census(
-    rows: DataFrame, key: str | None, kept: Column | None = None, must_be_dates: bool = True
+    rows: DataFrame, key: str | None, kept: Column | None = None, needs_valid_key: bool = True
 ) -> KeyCensus:
     """Count the `kept` rows and their bad keys, and choose the table's granularity.
 
     The granularity is the finest format among all valid keys, kept or not, so that it still fits
-    when the rest of the table follows. With `must_be_dates`, a table whose keys are set but never
+    when the rest of the table follows. With `needs_valid_key`, a table whose keys are set but never
     valid is refused.
     """
     kept = F.lit(True) if kept is None else kept
@@ -67,7 +67,7 @@ def take_census(
         )
         .first()
     )
-    if must_be_dates and n_values and digits is None:
+    if needs_valid_key and n_values and digits is None:
         raise TableRefused(f"no value of the partition key {key} is a date")
     granularity = next(
         (name for name, length in KEY_DIGITS.items() if length == digits), FALLBACK_GRANULARITY

@@ -190,11 +190,19 @@ class WarehouseMigration(Migration):
     def _publish(
         self, table: str, rows: DataFrame, key: str | None, cluster: Sequence[str], kept: Column
     ) -> KeyCensus:
-        target, action = self.target(table), self.settings.options_for(table).on_bad_key
-        if key and action == "quarantine":
+        target, options = self.target(table), self.settings.options_for(table)
+        if key and options.on_bad_key == "quarantine":
             quarantine = self.target(f"{table}_quarantine")
             return publish_with_quarantine(rows, target, quarantine, key, cluster, kept)
-        return publish_by_key(rows, target, key, cluster, kept, refuse_bad_keys=action == "error")
+        return publish_by_key(
+            rows,
+            target,
+            key,
+            cluster,
+            kept,
+            needs_valid_key=options.needs_valid_key,
+            refuse_bad_keys=options.on_bad_key == "error",
+        )
 
     def _is_kept(self, rows: DataFrame, offset: Offset | None) -> Column:
         control = self.settings.control

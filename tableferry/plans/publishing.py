@@ -21,6 +21,8 @@ def publish_by_key(
     key: str | None,
     cluster: Sequence[str] = (),
     kept: Column | None = None,
+    *,
+    needs_valid_key: bool = True,
     refuse_bad_keys: bool = False,
 ) -> KeyCensus:
     """Overwrite a target with the `kept` rows, partitioned by the date of their key, if any.
@@ -28,7 +30,7 @@ def publish_by_key(
     The rows are read twice: the key and cutoff columns for a census, then everything for the
     write, which is checked against that census. Stage rows that are costly or unstable to read.
     """
-    census = take_census(rows, key, kept)
+    census = take_census(rows, key, kept, needs_valid_key)
     if refuse_bad_keys and census.n_bad_keys:
         raise TableRefused(f"{census.n_bad_keys} values of the partition key {key} are no date")
     if kept is not None:
@@ -52,7 +54,7 @@ def publish_with_quarantine(
     Both writes are checked against one census, so together they hold every kept row once. The
     quarantine goes first: a stop in between loses no row.
     """
-    census = take_census(rows, key, kept, must_be_dates=False)
+    census = take_census(rows, key, kept, needs_valid_key=False)
     good, bad = split_bad_keys(rows if kept is None else rows.where(kept), key)
     quarantine.overwrite(bad, expected_rows=census.n_bad_keys)
     n_good = census.n_rows - census.n_bad_keys

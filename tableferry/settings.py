@@ -27,6 +27,7 @@ class TableOptions:
     Warehouse tables: `key` names the date among several partition columns. `staged` may be turned
     off for a table that does not change while it is read, which saves one copy. `on_bad_key` says
     what a key that is no date leads to: a null date, an error, or a row in `<table>_quarantine`.
+    Turning off `needs_valid_key` admits a table whose keys are set, but so far never to a date.
 
     Relational tables: up to `ranges` parallel queries of at least `least_range_rows` rows divide
     the table by `split_column`. With `live` they read a frozen copy, so that a table that takes
@@ -36,6 +37,7 @@ class TableOptions:
     key: str | None = None
     staged: bool = True
     on_bad_key: BadKeyAction = "null"
+    needs_valid_key: bool = True
     ranges: int = 8
     least_range_rows: int = 50_000
     split_column: str | None = None

@@ -1,4 +1,6 @@
-"""Describe a partitioned, clustered target by what its files really hold."""
+"""Describe a target by what its files really hold."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +11,18 @@ from tableferry.sinks.target import Target
 from tableferry.sinks.versions import Version
 
 
+def target_totals(target: Target, amounts: Sequence[str] = ()) -> DataFrame:
+    """Return one row on what a reader sees now: rows, dated partitions, undated rows and totals."""
+    version = target.current()
+    key = version.layout.partition_field
+    return target.read(version).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct(column(key) if key else F.lit(None)).alias("n_partitions"),
+        F.count_if(column(key).isNull() if key else F.lit(False)).alias("n_null_keys"),
+        *(F.sum(column(name)).alias(f"total_{name}") for name in amounts),
+    )
+
+
 def partition_manifest(target: Target, amount: str) -> DataFrame:
     """Return one row per partition: rows, range of the leading cluster field, total and files.
 

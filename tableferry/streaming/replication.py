@@ -44,7 +44,7 @@ def append_landed(
         target.overwrite(convert_key(empty_frame(rows.sparkSession, rows.schema), key), layout)
 
     def append(batch: DataFrame, receipt: Receipt) -> None:
-        census = take_census(batch, key, must_be_dates=False)
+        census = take_census(batch, key, needs_valid_key=False)
         facts = {"batch": receipt.batch, "n_rows": census.n_rows, "n_bad_keys": census.n_bad_keys}
         target.append(convert_key(batch, key), receipt=receipt, facts=facts)
         compact(target, most_loads)

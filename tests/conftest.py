@@ -6,10 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.hostile_tables import hostile_rows, write_tables
+from tests.hostile_tables import BROKEN_OFFSETS, hostile_rows, with_undated_keys, write_tables
 
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+MADE_UP_TABLES = {
+    "hostile": hostile_rows(0),
+    "broken_offsets": hostile_rows(1, BROKEN_OFFSETS),
+    "undated": with_undated_keys(hostile_rows(2)),
+    "empty": {},
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -43,11 +50,9 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["given", "hostile", "broken_offsets", "empty"])
+@pytest.fixture(scope="session", params=["given", *MADE_UP_TABLES])
 def tables(request, spark, data_root, tmp_path_factory) -> Path:
-    """A folder with all of the operator's tables, in each of four conditions."""
+    """A folder with all of the operator's tables, in each of several conditions."""
     if request.param == "given":
         return data_root / "sf0.01"
-    seed = {"hostile": 0, "broken_offsets": 1}.get(request.param)
-    rows = {} if seed is None else hostile_rows(seed)
-    return write_tables(tmp_path_factory.mktemp(request.param), rows)
+    return write_tables(tmp_path_factory.mktemp(request.param), MADE_UP_TABLES[request.param])

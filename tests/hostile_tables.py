@@ -14,15 +14,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tableferry.jobs.tables import SCHEMAS
+from tableferry.operators.offsets import CONTROL_COLUMNS
 from tests.helpers import utc
 
+Rows = list[dict]
+
 KEYS = [
     *["20240229", "20240301", "20231001", "20231231", "202310", "202312", "202401", "2023", "2024"],
     *["00010101", "0001", "15821010", "99991231", "20230229", "202413", "0000", "00000101"],
     *[None, "", " 2024", "2024 ", "2024\n", "+2024", "2024-03-01", "٢٠٢٤", "a/b=c", "%41", "null"],
     "__HIVE_DEFAULT_PARTITION__",
 ]
-TEXTS = [None, "", " ", "a", "A", "a ", " a", "NULL", "N", "1:a", "é", "é", "x\ty\n'\"", "😀"]
+YEARS = [None, 0, 24, -2019, 1000, 2019, 2024, 20190, 202403, 20240229, 20230229]
+TEXTS = [
+    *[None, "", " ", "a", "A", "a ", " a", "NULL", "N", "1:a", "x\ty\n'\"", "😀"],
+    *["\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"],
+]
+DAYS = [None, date(1753, 1, 1), date(2024, 2, 29), date(9999, 12, 31)]
 INSTANTS = [
     utc(1, 1, 1),
     utc(1969, 12, 31, 23, 59, 59, 999_999),
@@ -34,6 +42,7 @@ INSTANTS = [
     utc(2024, 4, 6, 14, 15),
     utc(9999, 12, 31, 23, 59, 59, 500_000),
 ]
+OPTIONAL_INSTANTS = [None, *INSTANTS]
 WIDE_DECIMALS = [
     None,
     *map(Decimal, ["0", "1e-18", "-1e-18", "1e-9", "-0.5", "12345.678901234567890123"]),
@@ -42,115 +51,241 @@ WIDE_DECIMALS = [
 AMOUNTS = [None, *map(Decimal, ["0", "-0.50", "0.01", "99999999999999.99"])]
 ACCOUNT_IDS = [None, -(2**63), -1, 0, 1, 2, 3, 4, 5, 2**53 + 1, 2**63 - 1]
 LOADS = [None, -1, 9, 10, 11, 100]
-TABLE_NAMES = [
-    *["a", "A", "b", "c", "d", "e", "a_b", "a b", "a ", "", "t1", "full_a", "Ünï", "a.b"],
-    *["accounts", "payments", "a_bigQuery_temp", "_bigquery_temp", "axbigquery_temp"],
-]
+
+AWKWARD_NAMES = ["a", "A", "b", "c", "d", "e", "a_b", "a b", "a ", "", "t1", "full_a", "Ünï", "a.b"]
+STAGE_LIKE_NAMES = ["a_bigQuery_temp", "_bigquery_temp", "axbigquery_temp"]
+TABLE_NAMES = [*AWKWARD_NAMES, *STAGE_LIKE_NAMES, "accounts", "payments"]
 SOURCE_SCHEMAS = [(1, "dwh", "HIVE"), (2, "DWH", "HIVE"), (3, "crm", "SQL"), (4, "other", "FTP")]
-OFFSET_DATES = [None, "", "2024-03-01", "2024-03-01 00:00:01", "2024-02-30", "0000-01-01"]
-OFFSET_DATES += ["2024-03-01 24:00:00", "2024-3-1", "2024-03-01\n", "2024-03-01T00:00:00"]
-DESCRIPTION_NAMES = ["a", " b ", "dt", "", "  ", "\t", "# col_name", "Sort Columns"]
-DESCRIPTION_NAMES += ["# Partition Information ", "Bucket Columns", "bucket columns"]
-DESCRIPTION_TYPES = [None, "", "INT ", "decimal(38,9)", "DECIMAL(20, 10)", "decimal(30,0)", "9x"]
-DESCRIPTION_TYPES += ["decimal", "array<decimal(38,18)>", "[`a`, `b c` ,,`a`]", "[]", "[ `x` ]"]
 
+USABLE_OFFSETS = [
+    ("m_full_usage_changes", "Date", 5, "2024-03-01"),
+    ("M_FULL_INVOICES", None, 10, "2024-03-01"),
+    ("m_full_accounts", "date", None, "2024-03-01 00:00:00"),
+    ("m_full_tickets", "date", 5, None),
+    ("m_full_permits", "id", 1, None),
+    ("m_full_permits", "id", 1, None),
+]
+BROKEN_OFFSETS = [
+    ("m_full_usage_changes", "id", 5, "2024-03-01"),
+    ("m_full_invoices", "date", 10, "2024-03-01"),
+    ("m_full_invoices_prior", "id", 9, None),
+    ("m_full_accounts", "date", None, "01/03/2024"),
+    ("m_full_tickets", "date", None, "9999-12-31 23:59:59"),
+    ("m_full_permits", "id", 1, None),
+]
+UNDATED_KEYS = {
+    "day_key": "x",
+    "month_key": "202413",
+    "period_key": "",
+    "issue_year": 24,
+    "archive_key": "0000",
+}
 
-def hostile_rows(seed: int) -> dict[str, list[tuple]]:
-    """Return rows for every table. Even seeds give usable offsets, odd ones broken offsets."""
-    random = Random(seed)
-    pick = random.choice
 
-    def some(count: int, *pools) -> list[tuple]:
-        return [tuple(map(pick, pools)) for _ in range(count)]
+class Dice(Random):
+    def rows(self, count: int, unique: tuple[str, ...] = (), **pools) -> Rows:
+        """Draw each column from its pool, keeping one row per value of the `unique` columns."""
+        rows = [{name: self.choice(pool) for name, pool in pools.items()} for _ in range(count)]
+        if not unique:
+            return rows
+        return list({tuple(row[name] for name in unique): row for row in rows}.values())
 
-    def with_copies(rows: list[tuple]) -> list[tuple]:
-        rows = rows + random.choices(rows, k=len(rows) // 4)
-        random.shuffle(rows)
+    def with_copies(self, rows: Rows) -> Rows:
+        rows = rows + self.choices(rows, k=len(rows) // 4)
+        self.shuffle(rows)
         return rows
 
-    def once_per(width: int, rows: list[tuple]) -> list[tuple]:
-        return list({row[:width]: row for row in rows}.values())
-
-    instants = [None, *INSTANTS]
-    identities = (range(-5, 60), range(8), range(3), ["I", "U", "U", "D", "d", ""], INSTANTS[1:-1])
-    values = (ACCOUNT_IDS, TEXTS[:3], TEXTS[:2], instants, LOADS, AMOUNTS, TEXTS, instants, KEYS)
-    days = [None, date(1753, 1, 1), date(2024, 2, 29), date(9999, 12, 31)]
-    invoice = (range(150), ACCOUNT_IDS, *[TEXTS] * 3, AMOUNTS, WIDE_DECIMALS, days, LOADS, KEYS)
-    invoices = some(150, *invoice)
-    earlier = [row for row in invoices + some(30, *invoice) if row[8] != LOADS[-1]]
-    sites = [None, (None, None, None), ("x", 1.5, -2.0), ("X", 1.5, -2.0)]
-    bands = [None, [], [None], [(None, None)], [(1, 2), (3, 4)], [(3, 4), (1, 2)]]
-    years = [None, 0, 24, -2019, 1000, 2019, 2024, 20190, 202403, 20240229, 20230229]
-    account = ([None, *range(34)], TEXTS, TEXTS, AMOUNTS, [None, True, False], days)
-    references = [None, "gone.a", *(f"{s}.{n}" for s in ("dwh", "CRM") for n in TABLE_NAMES)]
-    dependencies = [None, [], []]
-    dependencies += [random.choices(references, k=pick([1, 1, 3])) for _ in range(4)]
-    kinds, sizes = ["TABLE", "TABLE", "VIEW", "TEMPORARY", "table"], [None, -1, 0, 1, 500, 10**12]
-    listed = ([None, 1, 1, 2, 3, 3, 4, 9], TABLE_NAMES, kinds, INSTANTS, sizes, dependencies)
-    prefixes = ["m_full_", "M_FULL_x_", "m_inc_", "m_fully_", "_full_", "full_", "m_full"]
-    mappings = [None, *(prefix + name for prefix in prefixes for name in TABLE_NAMES[:14])]
-    line_numbers = range(1_500, 18_000, 1_500)
-    described = some(300, range(40), line_numbers, DESCRIPTION_NAMES, DESCRIPTION_TYPES)
-    messages = ["", " : ", " : no a in a1 : 22\nat 3", " : : x", " : ٣ t1"]
-    words = ["running", "running", "success", "success", "Failed", "failed"]
-    lines = ["running", "Failed :a", *(f"{w} : {n}" for w in words for n in TABLE_NAMES[:11])]
-    times = [utc(2024, 3, 1) + timedelta(seconds=n * 1.25) for n in range(40)]
-    logged = once_per(2, some(500, range(6), range(120), [1, 1, 3], times, lines, messages))
+
+def hostile_rows(seed: int, offsets: list[tuple] = USABLE_OFFSETS) -> dict[str, Rows]:
+    """Return rows for every table, with these control rows for the data tables."""
+    dice = Dice(seed)
+    invoices = _invoices(dice, 150)
     return {
-        "usage_changes": with_copies(once_per(3, some(300, *identities, *values))),
-        "invoices": with_copies(invoices),
-        "invoices_prior": with_copies(
-            [(*row[:2], row[2] or "", *row[5:7], *row[8:], row[3]) for row in earlier]
-        ),
-        "tickets": with_copies(
-            some(120, range(90), ACCOUNT_IDS, TEXTS, TEXTS, instants, instants, KEYS)
-        ),
-        "permits": with_copies(
-            some(60, range(30), years, ACCOUNT_IDS, sites, bands, WIDE_DECIMALS, KEYS[4 : 9 + seed])
-        ),
-        "accounts": [
-            (number, *map(pick, account), pick([b"", b"\0", b"\xff "]), pick(instants))
-            for number in [-(2**63), *range(2, 30), 2**63 - 1]
-        ],
-        "payments": with_copies(
-            some(100, range(70), LOADS, ACCOUNT_IDS, instants, AMOUNTS, TEXTS, TEXTS)
-        ),
-        "ctl_offsets": [
-            (*row, None, None)
-            for row in _data_offsets(seed)
-            + some(60, mappings, [None, "date", "DATE", "date ", "id"], LOADS, OFFSET_DATES)
-        ],
-        "sys_schemas": SOURCE_SCHEMAS,
-        "sys_tables": [(number, *map(pick, listed)) for number in range(-5, 85)],
-        "table_descriptions": [(*line, None) for line in once_per(2, described)],
-        "run_lines": with_copies([(*row[:4], row[4] + row[5]) for row in logged]),
+        "usage_changes": dice.with_copies(_usage_changes(dice)),
+        "invoices": dice.with_copies(invoices),
+        "invoices_prior": dice.with_copies(_extracted_earlier(invoices + _invoices(dice, 30))),
+        "tickets": dice.with_copies(_tickets(dice)),
+        "permits": dice.with_copies(_permits(dice)),
+        "accounts": _accounts(dice),
+        "payments": dice.with_copies(_payments(dice)),
+        "ctl_offsets": _named(CONTROL_COLUMNS, offsets) + _other_mappings(dice),
+        "sys_schemas": _named(("schema_id", "schema_name", "source_kind"), SOURCE_SCHEMAS),
+        "sys_tables": _catalog_objects(dice),
+        "table_descriptions": _description_lines(dice),
+        "run_lines": dice.with_copies(_run_lines(dice)),
     }
 
 
-def _data_offsets(seed: int) -> list[tuple]:
-    if seed % 2 == 0:
-        return [
-            ("m_full_usage_changes", "Date", 5, "2024-03-01"),
-            ("M_FULL_INVOICES", None, 10, "2024-03-01"),
-            ("m_full_accounts", "date", None, "2024-03-01 00:00:00"),
-            ("m_full_tickets", "date", 5, None),
-            ("m_full_permits", "id", 1, None),
-            ("m_full_permits", "id", 1, None),
-        ]
-    return [
-        ("m_full_usage_changes", "id", 5, "2024-03-01"),
-        ("m_full_invoices", "date", 10, "2024-03-01"),
-        ("m_full_invoices_prior", "id", 9, None),
-        ("m_full_accounts", "date", None, "01/03/2024"),
-        ("m_full_tickets", "date", None, "9999-12-31 23:59:59"),
-        ("m_full_permits", "id", 1, None),
-    ]
-
-
-def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> Path:
-    """Write every table as one Parquet file; a table without rows is written empty."""
+def with_undated_keys(tables: dict[str, Rows]) -> dict[str, Rows]:
+    """Return the tables with every partition key set to something that is no date."""
+    return {name: [row | UNDATED_KEYS for row in rows] for name, rows in tables.items()}
+
+
+def write_tables(folder: Path, tables: dict[str, Rows]) -> Path:
+    """Write each table's own columns as one Parquet file; a table not given is written empty."""
     for name, declared in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(declared))
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        rows = pa.Table.from_pylist(tables.get(name, []), schema)
+        pq.write_table(rows, folder / f"{name}.parquet")
     return folder
+
+
+def _named(names: tuple[str, ...], rows: list[tuple]) -> Rows:
+    return [dict(zip(names, row, strict=True)) for row in rows]
+
+
+def _usage_changes(dice: Dice) -> Rows:
+    return dice.rows(
+        300,
+        unique=("usage_id", "write_id", "stmt_id"),
+        usage_id=range(-5, 60),
+        write_id=range(8),
+        stmt_id=range(3),
+        op=["I", "U", "U", "D", "d", ""],
+        committed_at=INSTANTS[1:-1],
+        account_id=ACCOUNT_IDS,
+        service_code=[None, "", " "],
+        cell_code=[None, ""],
+        used_at=OPTIONAL_INSTANTS,
+        quantity=LOADS,
+        charge=AMOUNTS,
+        remark=TEXTS,
+        ctl_last_source_update=OPTIONAL_INSTANTS,
+        day_key=KEYS,
+    )
+
+
+def _invoices(dice: Dice, count: int) -> Rows:
+    return dice.rows(
+        count,
+        invoice_id=range(150),
+        account_id=ACCOUNT_IDS,
+        invoice_status=TEXTS,
+        currency_code=TEXTS,
+        tax_code=TEXTS,
+        amount=AMOUNTS,
+        base_amount=WIDE_DECIMALS,
+        due_on=DAYS,
+        ctl_last_source_update=LOADS,
+        month_key=KEYS,
+    )
+
+
+def _extracted_earlier(invoices: Rows) -> Rows:
+    """Leave out the last load, and fill the status, which was required then."""
+    earlier = [row for row in invoices if row["ctl_last_source_update"] != LOADS[-1]]
+    return [row | {"invoice_status": row["invoice_status"] or ""} for row in earlier]
+
+
+def _tickets(dice: Dice) -> Rows:
+    return dice.rows(
+        120,
+        ticket_id=range(90),
+        account_id=ACCOUNT_IDS,
+        channel_code=TEXTS,
+        body_text=TEXTS,
+        opened_at=OPTIONAL_INSTANTS,
+        ctl_last_source_update=OPTIONAL_INSTANTS,
+        period_key=KEYS,
+    )
+
+
+def _permits(dice: Dice) -> Rows:
+    return dice.rows(
+        60,
+        permit_id=range(30),
+        issue_year=YEARS,
+        account_id=ACCOUNT_IDS,
+        site=[None, (None, None, None), ("x", 1.5, -2.0), ("X", 1.5, -2.0)],
+        bands=[None, [], [None], [(None, None)], [(1, 2), (3, 4)], [(3, 4), (1, 2)]],
+        fee=WIDE_DECIMALS,
+        archive_key=[None, "2023", "202401", *dice.sample(KEYS, 3)],
+    )
+
+
+def _accounts(dice: Dice) -> Rows:
+    ids = [-(2**63), *range(2, 30), 2**63 - 1]
+    rows = dice.rows(
+        len(ids),
+        parent_account_id=[None, *range(34)],
+        display_name=TEXTS,
+        segment_code=TEXTS,
+        credit_limit=AMOUNTS,
+        is_active=[None, True, False],
+        opened_on=DAYS,
+        row_stamp=[b"", b"\0", b"\xff "],
+        ctl_last_source_update=OPTIONAL_INSTANTS,
+    )
+    return [row | {"account_id": number} for number, row in zip(ids, rows, strict=True)]
+
+
+def _payments(dice: Dice) -> Rows:
+    return dice.rows(
+        100,
+        payment_id=range(70),
+        invoice_id=LOADS,
+        account_id=ACCOUNT_IDS,
+        paid_at=OPTIONAL_INSTANTS,
+        amount=AMOUNTS,
+        memo=TEXTS,
+        pay_method=TEXTS,
+    )
+
+
+def _other_mappings(dice: Dice) -> Rows:
+    prefixes = ["m_full_", "M_FULL_x_", "m_inc_", "m_fully_", "_full_", "full_", "m_full"]
+    readable = ["2024-03-01", "2024-03-01 00:00:01"]
+    impossible = ["2024-02-30", "0000-01-01", "2024-03-01 24:00:00"]
+    misshapen = ["", "2024-3-1", "2024-03-01\n", "2024-03-01T00:00:00"]
+    return dice.rows(
+        60,
+        mapping_name=[None, *(prefix + name for prefix in prefixes for name in AWKWARD_NAMES)],
+        ctl_ref_offset_type=[None, "date", "DATE", "date ", "id"],
+        ctl_ref_offset_id=LOADS,
+        ctl_ref_offset_date=[None, *readable, *impossible, *misshapen],
+    )
+
+
+def _catalog_objects(dice: Dice) -> Rows:
+    references = [f"{schema}.{name}" for schema in ("dwh", "CRM") for name in TABLE_NAMES]
+    lists = [dice.choices([None, "gone.a", *references], k=size) for size in (1, 1, 1, 3)]
+    rows = dice.rows(
+        90,
+        schema_id=[None, 1, 1, 2, 3, 3, 4, 9],
+        table_name=TABLE_NAMES,
+        table_type=["TABLE", "TABLE", "VIEW", "TEMPORARY", "table"],
+        created_at=INSTANTS,
+        stat_bytes=[None, -1, 0, 1, 500, 10**12],
+        depends_on=[None, [], [], *lists],
+    )
+    return [row | {"table_id": number} for number, row in enumerate(rows, start=-5)]
+
+
+def _description_lines(dice: Dice) -> Rows:
+    labels = ["# Partition Information ", "# col_name", "Bucket Columns", "Sort Columns"]
+    decimals = ["decimal", "decimal(38,9)", "DECIMAL(20, 10)", "decimal(30,0)"]
+    name_lists = ["[`a`, `b c` ,,`a`]", "[]", "[ `x` ]"]
+    return dice.rows(
+        300,
+        unique=("table_id", "line_no"),
+        table_id=range(40),
+        # Far apart, so that a description spans several blocks of lines.
+        line_no=range(1_500, 18_000, 1_500),
+        col_name=["a", " b ", "dt", "", "  ", "\t", "bucket columns", *labels],
+        data_type=[None, "", "INT ", "9x", "array<decimal(38,18)>", *decimals, *name_lists],
+    )
+
+
+def _run_lines(dice: Dice) -> Rows:
+    words = ["running", "running", "success", "success", "Failed", "failed"]
+    events = [f"{word} : {name}" for word in words for name in AWKWARD_NAMES]
+    messages = ["", " : ", " : no a in a1 : 22\nat 3", " : : x", " : ٣ t1"]
+    return dice.rows(
+        500,
+        unique=("run_id", "line_no"),
+        run_id=range(6),
+        line_no=range(120),
+        schema_id=[1, 1, 3],
+        logged_at=[utc(2024, 3, 1) + timedelta(seconds=n * 1.25) for n in range(40)],
+        line_text=[start + end for start in ["running", "Failed :a", *events] for end in messages],
+    )

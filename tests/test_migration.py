@@ -113,6 +113,11 @@ def test_a_bad_key_can_fail_the_table(start):
     assert migration.dataset.tables() == []
 
 
+def test_a_table_without_a_valid_key_can_be_admitted(start):
+    outcome = start(defaults=TableOptions(needs_valid_key=False)).migrate_table("by_method")
+    assert (outcome.n_rows, outcome.n_bad_keys, outcome.granularity) == (4, 4, "MONTH")
+
+
 def test_a_bad_key_can_be_set_aside(start):
     migration = start(defaults=TableOptions(on_bad_key="quarantine"))
     migration.migrate_table("sales")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tableferry.errors import ConcurrentWrite, LoadRefused, NoSuchVersion
 from tableferry.plans.publishing import publish_by_period, publish_with_quarantine
 from tableferry.sinks.layout import Layout
-from tableferry.sinks.manifest import partition_manifest
+from tableferry.sinks.manifest import partition_manifest, target_totals
 from tableferry.sinks.target import Dataset, Target
 from tableferry.sinks.versions import Receipt
 from tests.helpers import EVERYTHING_IS_LARGE, bag, final_plan, records, settings_of, utc
@@ -39,6 +39,12 @@ def test_an_unpublished_target_cannot_be_read(spark, tmp_path):
         Target(spark, str(tmp_path)).read()
 
 
+def test_totals_count_dated_partitions_and_undated_rows(spark, target):
+    assert records(target_totals(target, ["n"])) == [(4, 2, 1, 7)]
+    target.overwrite(frame(spark, ROWS))
+    assert records(target_totals(target)) == [(4, 0, 0)]
+
+
 def test_an_empty_target_keeps_its_schema_and_layout(spark, target):
     target.overwrite(frame(spark, []), BY_DAY, expected_rows=0)
     assert target.read().dtypes == [("n", "int"), ("day", "date")]
