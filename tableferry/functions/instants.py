@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The periods that a time partition can stand for, finest first.
 GRANULARITIES = ("HOUR", "DAY", "MONTH", "YEAR")
 
 _SECONDS_PER_HOUR = 3_600

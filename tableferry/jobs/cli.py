@@ -4,6 +4,7 @@ import argparse
 import inspect
 import textwrap
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,15 @@ from tableferry.jobs import (
 )
 from tableferry.session import start_session
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
+
+_PARSERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+}
 
 # In the order in which a migration needs them.
 _TOPICS = (
@@ -50,22 +59,39 @@ def all_jobs() -> dict[str, Job]:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    jobs = all_jobs()
+    options = vars(_parser().parse_args(argv))
+    name, output = options.pop("job"), options.pop("output")
+    result = all_jobs()[name](spark or start_session(name), **options)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tableferry-job",
         description=__doc__,
         epilog=_overview(),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
-    parser.add_argument("data_dir", help="the folder that holds each table as <name>.parquet")
-    parser.add_argument("--output", help="a new folder for the result; else its start is shown")
-    arguments = parser.parse_args(argv)
-    result = jobs[arguments.job](spark or start_session(arguments.job), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    commands = parser.add_subparsers(
+        dest="job", required=True, metavar="job", help="one of those below; each has a --help"
+    )
+    for name, job in all_jobs().items():
+        _add_arguments(commands.add_parser(name, description=inspect.getdoc(job)), job)
+    return parser
+
+
+def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    """Add the common arguments, and an option for each of the job's own plain parameters."""
+    command.add_argument("data_dir", help="the folder that holds each table as <name>.parquet")
+    command.add_argument("--output", help="a new folder for the result; else its start is shown")
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parse := _PARSERS.get(type(parameter.default)):
+            command.add_argument(
+                f"--{name}", type=parse, default=parameter.default, help="default: %(default)s"
+            )
 
 
 def _jobs_of(topic: ModuleType) -> dict[str, Job]:

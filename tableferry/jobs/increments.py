@@ -79,7 +79,7 @@ def merge_changes_into_target(
 ) -> DataFrame:
     """Publish the usage as it stood before `start`, then merge each later month of changes."""
     changes = read_table(spark, data_dir, "usage_changes")
-    is_early = F.col(USAGE_LOG.committed_at) < start
+    is_early = USAGE_LOG.committed_by(start - datetime.resolution)
     replica = Replica(new_target(spark, "usage"), USAGE_LOG, USAGE_BY_DAY)
     first_copy = replica.merge(changes.where(is_early))
     replica.merge_by_month(changes.where(~is_early))

@@ -18,13 +18,16 @@ from tableferry.functions.instants import parse_instant, utc_midnight
 from tableferry.operators.frames import stack
 from tableferry.operators.skew import lookup_join
 
+# The columns of the control table that state an offset.
 CONTROL_COLUMNS = (
     "mapping_name",
     "ctl_ref_offset_type",
     "ctl_ref_offset_id",
     "ctl_ref_offset_date",
 )
+# The column of a source table that tells when, or in which load, a row last changed.
 CUTOFF_COLUMN = "ctl_last_source_update"
+# The job type of loads that copy whole tables.
 FULL_LOAD = "full"
 
 _EPOCH = datetime(1970, 1, 1)

@@ -71,9 +71,15 @@ class Layout:
 
     def rows_in(self, rows: DataFrame, partitions: Set[Partition]) -> DataFrame:
         """Keep the rows of these partitions. A scan of a target skips all other folders."""
+        return rows.where(self._lies_in(rows, partitions))
+
+    def rows_outside(self, rows: DataFrame, partitions: Set[Partition]) -> DataFrame:
+        return rows.where(~self._lies_in(rows, partitions))
+
+    def _lies_in(self, rows: DataFrame, partitions: Set[Partition]) -> Column:
         text = self._partition_text(rows)
-        chosen = text.isin(sorted(partitions - {None}))
-        return rows.where(chosen | text.isNull() if None in partitions else chosen)
+        is_named = text.isin(sorted(partitions - {None}))
+        return F.when(text.isNull(), None in partitions).otherwise(is_named)
 
     def _partition_text(self, rows: DataFrame) -> Column:
         if not self.partition_field:

@@ -50,7 +50,7 @@ class ChangeTotals:
         updated = self._ledger.append(unseen, receipt=receipt, base=base)
 
         fresh = self._summarize(self._ledger.read_stored(updated, days))
-        other_days = self._totals.read().join(fresh, _DAY, "anti")
+        other_days = _BY_DAY.rows_outside(self._totals.read(), days)
         self._totals.overwrite(fresh.unionByName(other_days), receipt=receipt)
         compact(self._ledger, MOST_LOADS)
 

@@ -138,10 +138,10 @@ def test_faulty_settings_are_refused(settings_file, addition):
         Settings.from_file(settings_file)
 
 
-def test_a_job_is_run_by_name(spark, data_root, tmp_path):
-    output = str(tmp_path / "result")
-    job_cli.main(["granularity_options", str(data_root / "sf0.001"), "--output", output], spark)
-    assert spark.read.parquet(output).count() == 4
+def test_a_job_is_run_by_name_with_its_own_options(spark, data_root, tmp_path):
+    tables, output = str(data_root / "sf0.001"), str(tmp_path / "result")
+    job_cli.main(["approx_split_bounds", tables, "--ranges", "4", "--output", output], spark)
+    assert spark.read.parquet(output).count() == 3
 
 
 def test_every_job_is_explained_in_the_help_and_listed_in_the_readme(capsys):

@@ -125,6 +125,18 @@ def test_many_loads_are_one_scan_that_prunes_partitions(spark, target):
     assert plan.count("FileScan") == 1 and "PartitionFilters: [isnotnull(day" in plan
 
 
+@pytest.mark.parametrize("chosen", [set(), {None}, {str(MARCH)}, {str(APRIL), None}])
+def test_chosen_partitions_and_the_others_divide_the_rows(target, chosen):
+    inside = [row for row in ROWS if (row[1] and str(row[1])) in chosen]
+    assert bag(BY_DAY.rows_in(target.read(), chosen)) == bag(inside)
+    assert bag(BY_DAY.rows_outside(target.read(), chosen)) == bag(ROWS) - bag(inside)
+
+
+def test_choosing_partitions_opens_no_other_folder(target):
+    plan = final_plan(BY_DAY.rows_in(target.read(), {str(APRIL), None}))
+    assert "PartitionFilters: []" not in plan and "DataFilters: []" in plan
+
+
 def test_rollback_restores_rows_schema_and_layout(spark, target):
     first = target.current()
     for number in range(2, 7):
