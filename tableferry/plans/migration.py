@@ -171,18 +171,21 @@ class WarehouseMigration(Migration):
         return convert_key(rows, key) if key else rows
 
     def _open_source(self, schema: str) -> WarehouseSchema:
-        return WarehouseSchema(self.spark, schema)
+        return WarehouseSchema(self.spark, schema, self.settings.hive_server)
 
     def _copy(self, table: str, offset: Offset | None) -> Copied:
         options = self.settings.options_for(table)
         # Whatever metadata alone can refuse is refused before anything is written.
         layout = self.source.layout(table)
         key = layout.date_key(options.key)
-        rows = self.source.read(table, layout)
-        kept = self._is_kept(rows, offset)
+        kept = self._is_kept(self.source.shape(table), offset)
         with self.stage(table) as stage:
-            if options.staged:
-                rows = stage.write(rows)
+            if self.source.needs_export(layout):
+                rows = self.source.export(table, stage.cleared())
+            elif options.staged:
+                rows = stage.write(self.source.read(table, layout))
+            else:
+                rows = self.source.read(table, layout)
             census = self._publish(table, rows, key, layout.bucket_columns, kept)
         offset_value = offset.text if offset else None
         return Copied(n_columns=len(rows.columns), offset_value=offset_value, **asdict(census))

@@ -13,7 +13,7 @@ from tableferry.errors import SettingsError
 from tableferry.functions.columns import find_name
 from tableferry.sinks.cloud import CloudProject
 from tableferry.sources.control import ControlTable
-from tableferry.sources.relational import Database
+from tableferry.sources.database import Database
 
 PASSWORD_VARIABLE = "TABLEFERRY_DATABASE_PASSWORD"
 
@@ -57,6 +57,8 @@ class Settings:
     `work_root` holds stages and run logs, and must be shared by all executors. Targets go to the
     `cloud` warehouse if one is given, else below `target_root`. With `catalog_views`, each Parquet
     target is also the view `<dataset>.<table>` in Spark's catalog.
+
+    `database` is the relational source. `hive_server` stages ACID tables and views.
     """
 
     work_root: str
@@ -65,6 +67,7 @@ class Settings:
     cloud: CloudProject | None = None
     control: ControlTable | None = None
     database: Database | None = None
+    hive_server: Database | None = None
     tables_at_once: int = 4
     defaults: TableOptions = TableOptions()
     tables: Mapping[str, TableOptions] = field(default_factory=dict)
@@ -109,5 +112,6 @@ _SECTIONS = {
     "cloud": CloudProject,
     "control": ControlTable,
     "database": Database,
+    "hive_server": Database,
     "defaults": TableOptions,
 }

@@ -23,10 +23,14 @@ class Stage:
         label = f"{path_segment(table)[:_LONGEST_LABEL]}-{sha256(table.encode()).hexdigest()[:12]}"
         self.folder = RunFolder(root, label, run_id)
 
+    def cleared(self) -> Folder:
+        """Return the stage's folder for a writer, rid of whatever this run had left in it."""
+        self.folder.remove()
+        return self.folder
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the stage's content with these rows, and return them read back."""
-        self.folder.remove()
-        return materialize(rows, self.folder)
+        return materialize(rows, self.cleared())
 
     def __enter__(self) -> Stage:
         return self

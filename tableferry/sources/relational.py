@@ -2,8 +2,8 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,53 +11,13 @@ from pyspark.sql.types import IntegralType
 
 from tableferry.errors import TableRefused
 from tableferry.functions.columns import find_name
+from tableferry.sources.database import Database
 from tableferry.sources.dialects import dialect_for
 from tableferry.sources.ranges import plan_ranges
 
 _FROZEN_PREFIX = "tableferry_frozen_"
 
 
-@dataclass(frozen=True)
-class Database:
-    """Address and credentials of a relational source.
-
-    `catalog_query` replaces the dialect's list of tables; it yields schema name and table name.
-    `options` are passed on to Spark's JDBC source as they are.
-    """
-
-    url: str = field(repr=False)
-    user: str | None = None
-    password: str | None = field(default=None, repr=False)
-    catalog_query: str | None = None
-    options: dict[str, str] = field(default_factory=dict, repr=False)
-
-    def properties(self) -> dict[str, str]:
-        given = {
-            "driver": dialect_for(self.url).jdbc_class,
-            "fetchsize": 10_000,
-            "user": self.user,
-            "password": self.password,
-            **self.options,
-        }
-        return {name: str(value) for name, value in given.items() if value is not None}
-
-    def execute(self, spark: SparkSession, *statements: str) -> None:
-        """Run statements that return no rows, as one transaction."""
-        properties = spark._jvm.java.util.Properties()
-        properties.putAll(self.properties())
-        connect = spark._jvm.java.sql.DriverManager.getConnection
-        with closing(connect(self.url, properties)) as connection:
-            connection.setAutoCommit(False)
-            try:
-                with closing(connection.createStatement()) as runner:
-                    for statement in statements:
-                        runner.execute(statement)
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
-
-
 @dataclass(frozen=True)
 class Extract:
     """A table's rows, and how many the source counted if they are read by several queries."""

@@ -1,6 +1,7 @@
 """A schema of the warehouse, as Spark's catalog shows it."""
 
 import json
+import uuid
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from tableferry.errors import TableRefused
 from tableferry.functions.columns import find_name, quoted
 from tableferry.operators.inventory import STAGE_SUFFIX
 from tableferry.operators.snapshots import ChangeLog, table_rows
+from tableferry.sources.database import Database
+from tableferry.storage import Folder
 
 # The table property in which a view, a flat export or a change log declares its layout.
 LAYOUT_PROPERTY = "tableferry.layout"
@@ -16,11 +19,16 @@ LAYOUT_PROPERTY = "tableferry.layout"
 
 @dataclass(frozen=True)
 class SourceLayout:
-    """How a source table is organised. It has a `change_log` if it holds all row versions."""
+    """How a source table is organised. It has a `change_log` if it holds all row versions.
+
+    An ACID table hides its row versions in files that only Hive can put together.
+    """
 
     partition_columns: tuple[str, ...] = ()
     bucket_columns: tuple[str, ...] = ()
     change_log: ChangeLog | None = None
+    is_acid: bool = False
+    is_view: bool = False
 
     def date_key(self, chosen: str | None = None) -> str | None:
         """Return the partition column that becomes the date. Among several, one must be chosen."""
@@ -38,11 +46,12 @@ class SourceLayout:
 
 
 class WarehouseSchema:
-    """The tables and views of one catalog schema."""
+    """The tables and views of one catalog schema. ACID tables need Hive's own `server`."""
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, server: Database | None = None):
         self.spark = spark
         self.name = name
+        self._server = server
 
     def tables(self) -> list[str]:
         """Return the tables and views, without temporary views and leaked stages."""
@@ -54,29 +63,56 @@ class WarehouseSchema:
         )
 
     def layout(self, table: str) -> SourceLayout:
-        """Return a table's layout from the catalog. What its files do not have, it may declare.
-
-        A Hive ACID table is refused: Spark would read its files without regard to updates, deletes
-        and aborted writes. It is migrated from an export, either of its rows or of its changes.
-        """
+        """Return a table's layout from the catalog. What its files do not have, it may declare."""
         description = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name(table)} AS JSON")
         metadata = json.loads(description.first()[0])
         properties = metadata.get("table_properties", {})
-        if properties.get("transactional", "").lower() == "true":
-            raise TableRefused(f"Spark cannot read the Hive ACID table {table}; migrate an export")
         declared = json.loads(properties.get(LAYOUT_PROPERTY, "{}"))
         stated = declared | metadata
         log = declared.get("change_log")
         return SourceLayout(
-            tuple(stated.get("partition_columns", ())),
-            tuple(stated.get("bucket_columns", ())),
-            ChangeLog(**log | {"keys": tuple(log["keys"])}) if log else None,
+            partition_columns=tuple(stated.get("partition_columns", ())),
+            bucket_columns=tuple(stated.get("bucket_columns", ())),
+            change_log=ChangeLog(**log | {"keys": tuple(log["keys"])}) if log else None,
+            is_acid=properties.get("transactional", "").lower() == "true",
+            is_view=metadata.get("type") == "VIEW",
         )
 
+    def shape(self, table: str) -> DataFrame:
+        """Return the table's columns without any rows."""
+        return self.spark.table(self.full_name(table)).limit(0)
+
     def read(self, table: str, layout: SourceLayout) -> DataFrame:
         """Return the table's current rows."""
+        if layout.is_acid:
+            raise TableRefused(f"Spark would misread the ACID table {table}")
         rows = self.spark.table(self.full_name(table))
         return table_rows(rows, layout.change_log) if layout.change_log else rows
 
+    def needs_export(self, layout: SourceLayout) -> bool:
+        """Return whether Hive must read the table. Given a server, it reads the views too.
+
+        A view may select from an ACID table. One that declares a change log is meant for Spark.
+        """
+        is_hive_view = layout.is_view and layout.change_log is None and self._server is not None
+        return layout.is_acid or is_hive_view
+
+    def export(self, table: str, folder: Folder) -> DataFrame:
+        """Have Hive write a table's current rows to a new folder as Parquet, and return them.
+
+        Hive alone knows which files of an ACID table belong to open or aborted writes.
+        """
+        if self._server is None:
+            raise TableRefused(f"the ACID table {table} needs the hive_server settings")
+        # External, so that dropping it leaves the files; named as a stage, so that no run lists it.
+        holder = self.full_name(f"export_{uuid.uuid4().hex}{STAGE_SUFFIX}")
+        self._server.execute(
+            self.spark,
+            f"CREATE EXTERNAL TABLE {holder} STORED AS PARQUET LOCATION {folder.uri()!r}"
+            f" AS SELECT * FROM {self.full_name(table)}",
+        )
+        self._server.execute(self.spark, f"DROP TABLE {holder}")
+        return self.spark.read.schema(self.shape(table).schema).parquet(folder.path)
+
     def full_name(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"

@@ -115,6 +115,7 @@ def test_the_example_settings_load_and_keep_the_password_to_themselves(monkeypat
     settings = Settings.from_file(PROJECT / "tableferry.example.toml")
     assert settings.database.properties()["password"] == "not-a-real-password"
     assert "not-a-real-password" not in repr(settings)
+    assert settings.hive_server.url.startswith("jdbc:hive2:") and settings.control.job_type
     assert settings.options_for("other") == TableOptions(ranges=16)
     assert settings.options_for("INVOICES_PRIOR") == TableOptions(key="month_key", ranges=16)
 

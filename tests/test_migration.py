@@ -16,6 +16,7 @@ from tableferry.sinks.layout import Layout
 from tableferry.sinks.stage import Stage
 from tableferry.sinks.versions import VersionLog
 from tableferry.sources.control import ControlTable
+from tableferry.sources.database import Database
 from tableferry.sources.warehouse import LAYOUT_PROPERTY, SourceLayout, WarehouseSchema
 from tableferry.storage import RunFolder
 from tests.helpers import bag, records
@@ -84,14 +85,36 @@ def test_layouts_come_from_the_catalog_in_their_order(spark, schema):
     source = WarehouseSchema(spark, schema)
     assert source.layout("sales") == SourceLayout(("Month",), ("shop name", "id"))
     assert source.layout("two_keys") == SourceLayout(("id", "Month"))
-    assert source.layout("plain") == source.layout("recent") == SourceLayout()
+    assert source.layout("plain") == SourceLayout()
+    assert source.layout("recent") == SourceLayout(is_view=True)
 
 
-def test_an_acid_table_is_refused_rather_than_misread(spark):
+def test_hive_reads_the_views_if_it_can_be_reached(spark, schema):
+    for server, exported in [(None, []), (Database("jdbc:hive2://example.com"), ["recent"])]:
+        source = WarehouseSchema(spark, schema, server)
+        assert [t for t in GOOD_TABLES if source.needs_export(source.layout(t))] == exported
+
+
+def test_an_acid_table_is_staged_by_hive_or_not_at_all(spark, schema, settings):
+    class SparkAsHive:
+        def execute(self, session, statement):
+            session.sql(statement.replace("STORED AS", "USING"))
+
     with temporary_schema(spark, "acid") as name:
-        spark.sql(f"CREATE TABLE {name}.t (n int) USING orc TBLPROPERTIES (transactional = 'TRUE')")
-        with pytest.raises(TableRefused, match="ACID"):
-            WarehouseSchema(spark, name).layout("t")
+        spark.sql(
+            f"CREATE TABLE {name}.sales USING orc PARTITIONED BY (Month)"
+            f" TBLPROPERTIES (transactional = 'TRUE') AS SELECT * FROM {schema}.plain"
+        )
+        with pytest.raises(TableRefused, match="hive_server"):
+            WarehouseMigration(spark, settings, name, "out").migrate_table("sales")
+        with_hive = replace(settings, hive_server=SparkAsHive())
+        migration = WarehouseMigration(spark, with_hive, name, "out")
+        migration.migrate_table("sales")
+        with pytest.raises(TableRefused, match="misread"):
+            migration.expected_rows("sales", None)
+        assert spark.sql(f"SHOW TABLES IN {name}").where("NOT isTemporary").count() == 1
+    assert bag(migration.target("sales").read()) == bag(DATED_SALES)
+    assert not migration.stages.names()
 
 
 @pytest.mark.parametrize("staged", [True, False])

@@ -17,9 +17,10 @@ from tableferry.plans.migration import RelationalMigration
 from tableferry.plans.verification import differing_tables
 from tableferry.settings import Settings, TableOptions
 from tableferry.sinks.layout import Layout
+from tableferry.sources.database import Database
 from tableferry.sources.dialects import dialect_for
 from tableferry.sources.ranges import plan_ranges
-from tableferry.sources.relational import Database, RelationalSchema
+from tableferry.sources.relational import RelationalSchema
 from tests.helpers import bag, utc
 
 COLUMNS = "id long, name string, fee decimal(19,4), day date, seen timestamp, stamp binary"
@@ -52,7 +53,7 @@ def database(spark):
         'CREATE TABLE "CRM"."elsewhere" ("id" INT)',
     )
     spark.createDataFrame(CLIENTS, COLUMNS).coalesce(1).write.jdbc(url, '"crm"."clients"')
-    return Database(url)
+    return Database(url, options={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
 
 
 @pytest.fixture
