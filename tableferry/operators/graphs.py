@@ -18,7 +18,7 @@ _ENDLESS = 2**60
 
 # A step may multiply the open links up to this number, by at most this factor, to save later steps.
 # Links that do not fit stay as they are, so both bounds change only the speed.
-_LINK_BUDGET = 250_000
+_LINK_BUDGET = 100_000
 _MOST_FAN_OUT = 64
 
 
