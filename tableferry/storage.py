@@ -6,9 +6,12 @@ that writes it, so no path given by a caller, a setting or the data is ever dele
 
 from __future__ import annotations
 
+import itertools
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
 from urllib.parse import quote, unquote
@@ -19,6 +22,8 @@ from tableferry.errors import SettingsError
 
 _RUN_MARK = ".run-"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def new_run_id() -> str:
     """Return a unique id that sorts by starting time."""
@@ -73,12 +78,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a small file appear whole, or raise `FileExistsError` if the name is taken."""
         final = self._location.suffix(f"/{name}")
         draft = self._location.suffix(f"/_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
@@ -139,3 +147,18 @@ def materialize(rows: DataFrame, folder: Folder) -> DataFrame:
     """
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+    """Yield a function that materializes intermediate rows, and remove them on the way out."""
+    folder, numbers = scratch_folder(spark, purpose), itertools.count()
+    try:
+        yield lambda rows: materialize(rows, folder / f"step-{next(numbers)}")
+    finally:
+        folder.remove()
+
+
+def stored_result(rows: DataFrame, purpose: str) -> DataFrame:
+    """Materialize rows that are handed to the caller, and so stay in the scratch space."""
+    return materialize(rows, scratch_folder(rows.sparkSession, purpose))
