@@ -32,3 +32,11 @@ def stored_name(rows: DataFrame, wanted: str) -> str:
     if name is None:
         raise ValueError(f"no column {wanted!r} among {rows.columns}")
     return name
+
+
+def unused_name(names: Iterable[str], wanted: str) -> str:
+    """Return a name for a helper column that differs, also in case, from all of `names`."""
+    taken = {name.lower() for name in names}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
