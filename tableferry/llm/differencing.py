@@ -6,6 +6,8 @@ import math
 import numpy as np
 
 _NOBODY = -1
+_MOSTLY = 0.8
+_FIRST_RESERVE = 0.005
 
 
 def balance(sizes: np.ndarray, parts: int) -> np.ndarray:
@@ -41,16 +43,18 @@ def balance(sizes: np.ndarray, parts: int) -> np.ndarray:
 def fit_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """Return each item's window, starting with the fewest windows that could hold them all.
 
-    Whenever a window exceeds the capacity, the count rises, by at least the windows that the
-    excess would fill and by more with each attempt, and the items are balanced anew.
+    Windows within the capacity are final. The items of the others are balanced anew over more
+    windows: as many more as their excess fills, and a growing reserve while most still overflow.
     """
     if not 0 < sizes.min() <= sizes.max() <= capacity:
         raise ValueError(f"every size must lie between 1 and {capacity}")
-    windows, least_rise = math.ceil(sizes.sum() / capacity), 1.0
-    while True:
-        window = balance(sizes, windows)
-        excess = np.maximum(np.bincount(window, sizes) - capacity, 0).sum()
-        if not excess:
-            return window
-        windows += max(math.ceil(excess / capacity), int(least_rise))
-        least_rise *= 1.5
+    window, waiting, opened, reserve = np.zeros(len(sizes), int), np.arange(len(sizes)), 0, 0.0
+    while len(waiting):
+        count = math.ceil(sizes[waiting].sum() * (1 + reserve) / capacity)
+        part = balance(sizes[waiting], count)
+        overflows = np.bincount(part, sizes[waiting]) > capacity
+        window[waiting], opened = opened + part, opened + count
+        waiting = waiting[overflows[part]]
+        if overflows.mean() > _MOSTLY:
+            reserve = max(2 * reserve, _FIRST_RESERVE)
+    return np.unique(window, return_inverse=True)[1]
