@@ -35,6 +35,7 @@ _ASSUMED_ACCURACY, _ASSUMED_VOTES = 0.8, 20
 _LOWEST_ACCURACY, _HIGHEST_ACCURACY = 0.55, 0.98
 _LOWEST_SHARE, _HIGHEST_SHARE = 0.2, 0.5
 _RIDGE = 0.01
+_EVEN_ODDS = 1e-6
 
 
 @dataclass(frozen=True)
@@ -106,22 +107,25 @@ class PiiModel:
         """Add, or replace, the column `into`: each whole text's (kind, start, end, certain).
 
         Spans are ordered by start and then as in `KINDS`; `spans.redacted` masks them. A candidate
-        with even odds is left out. Null and empty texts have no spans. Repeated rows get equal
-        spans, other columns stay, and an empty table stays empty.
+        with even odds, or within an accepted one, is left out. Null and empty texts have no spans.
+        Repeated rows get equal spans, other columns stay, and an empty table stays empty.
         """
         result = "array<struct<kind: string, start: int, end: int, certain: boolean>>"
         return docs.withColumn(into, per_row(self.spans, result, text_or_empty(text)))
 
     def spans(self, text: str) -> list[tuple[str, int, int, bool]]:
         certain = certain_spans(text)
-        found = [(*span, True) for span in certain]
-        for span in candidate_spans(text, certain):
-            mention = Mention.of(text, span)
-            features, values = _features(mention.kind, votes(mention), _traits(mention))
-            if self.weights[features] @ values + self.weights[-1] > 1e-6:
+        found, reached = [(*span, True) for span in certain], 0
+        for span in sorted(candidate_spans(text, certain), key=lambda x: (x.start, -x.end)):
+            if span.end > reached and self.is_personal(Mention.of(text, span)):
                 found.append((*span, False))
+                reached = span.end
         return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
+    def is_personal(self, mention: Mention) -> bool:
+        features, values = _features(mention.kind, votes(mention), _traits(mention))
+        return self.weights[features] @ values + self.weights[-1] > _EVEN_ODDS
+
 
 def _describe_mentions(text: str) -> list[tuple[str, list[int], list[int], int]]:
     certain = certain_spans(text)

@@ -29,7 +29,8 @@ _SMALLEST_P = 1e-100
 def battery(token: Column) -> Column:
     """Return (encoding, length, p): a small p speaks against the token being random.
 
-    Fisher's method combines three tests. The token has at least two characters, all of base64
+    It is the smallest p of three tests with Šidák's correction, which unlike a product stays valid
+    when one repetition alarms two of them. The token has at least two characters, all of base64
     or its URL-safe form.
     """
 
@@ -37,10 +38,11 @@ def battery(token: Column) -> Column:
         alphabet, length = encoding["alphabet"], F.length(plain)
         size = F.length(alphabet)
         symbols = F.transform(F.split(plain, ""), lambda symbol: F.position(symbol, alphabet) - 1)
-        product = let(symbols, lambda x: uniformity_p(x, size) * serial_p(x, size)) * runs_p(
-            plain, encoding["alike"], encoding["alike_thrice"]
+        smallest = F.least(
+            let(symbols, lambda x: F.least(uniformity_p(x, size), serial_p(x, size))),
+            runs_p(plain, encoding["alike"], encoding["alike_thrice"]),
         )
-        p = let(-F.ln(product), lambda x: F.exp(-x) * (1 + x + x * x / 2))
+        p = -F.expm1(3 * F.log1p(-smallest))
         return F.struct(encoding["name"].alias("encoding"), length.alias("length"), p.alias("p"))
 
     return let(
