@@ -4,10 +4,10 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import column, columns
-from tableferry.operators.skew import first_rows, lookup_join
+from tableferry.functions.columns import column, columns, unused_name
+from tableferry.operators.skew import first_row, lookup_join
 from tableferry.operators.snapshots import ChangeLog
-from tableferry.storage import materialize, scratch_folder
+from tableferry.storage import stored_result
 
 # A sample finds the long histories. It steers only the division of work, never the result, and
 # is sized so that a history of one span is drawn about this often.
@@ -27,11 +27,12 @@ def version_history(changes: DataFrame, log: ChangeLog, span_rows: int = 20_000)
     """
     keys, write = list(log.keys), column(log.write)
     values = [name for name in changes.columns if name not in keys + log.bookkeeping]
-    in_span = Window.partitionBy(*columns(keys), "_span").orderBy(*_visible_first(log))
+    span, previous = (unused_name(changes.columns, name) for name in ("_span", "_previous"))
+    in_span = Window.partitionBy(*columns(keys), span).orderBy(*_visible_first(log))
     return (
-        _in_spans(changes, log, span_rows)
-        .withColumn("_previous_write", F.lag(write).over(in_span))
-        .where(~write.eqNullSafe(F.col("_previous_write")))
+        _in_spans(changes, log, span, span_rows)
+        .withColumn(previous, F.lag(write).over(in_span))
+        .where(~write.eqNullSafe(F.col(previous)))
         .withColumn("valid_to", F.lead(column(log.committed_at)).over(in_span))
         .where(~log.is_delete())
         .select(
@@ -49,8 +50,8 @@ def _visible_first(log: ChangeLog) -> list[Column]:
     return [column(log.write), column(log.statement).desc()]
 
 
-def _in_spans(changes: DataFrame, log: ChangeLog, span_rows: int) -> DataFrame:
-    """Add `_span`, so that each key and span can be turned into intervals on its own."""
+def _in_spans(changes: DataFrame, log: ChangeLog, span: str, span_rows: int) -> DataFrame:
+    """Add the column `span`, so that each key and span can be turned into intervals on its own."""
     keys = list(log.keys)
     long_keys = (
         changes.select(columns(keys))
@@ -62,33 +63,34 @@ def _in_spans(changes: DataFrame, log: ChangeLog, span_rows: int) -> DataFrame:
     (n_draws,) = long_keys.agg(F.sum("_draws")).first()
     n_spans = min((n_draws or 0) // _DRAWS_PER_SPAN, _MOST_SPANS)
     if n_spans < 2:
-        return changes.withColumn("_span", F.lit(0))
+        return changes.withColumn(span, F.lit(0))
     # Written down, so that both joins and every retried task see the same sample.
-    long_keys = materialize(long_keys, scratch_folder(changes.sparkSession, "long_histories"))
-    short = lookup_join(changes, long_keys, keys, "anti").withColumn("_span", F.lit(0))
-    return short.unionByName(_cut(lookup_join(changes, long_keys, keys, "semi"), log, n_spans))
+    long_keys = stored_result(long_keys, "long_histories")
+    short = lookup_join(changes, long_keys, keys, "anti").withColumn(span, F.lit(0))
+    long = lookup_join(changes, long_keys, keys, "semi")
+    return short.unionByName(_cut(long, log, span, n_spans))
 
 
-def _cut(changes: DataFrame, log: ChangeLog, n_spans: int) -> DataFrame:
+def _cut(changes: DataFrame, log: ChangeLog, span: str, n_spans: int) -> DataFrame:
     """Return the visible changes, cut into spans at quantiles of their writes.
 
     A span is closed by a delete that commits with the first change of the key's next span. Like
     any delete, it ends the version before it and gives no row itself.
     """
-    keys = list(log.keys)
-    placed = changes.withColumn("_place", column(log.write).cast("double"))
+    keys, place = list(log.keys), unused_name(changes.columns, "_place")
+    placed = changes.withColumn(place, column(log.write).cast("double"))
     quantiles = QuantileDiscretizer(
-        numBuckets=n_spans, relativeError=0.25 / n_spans, inputCol="_place", outputCol="_span"
+        numBuckets=n_spans, relativeError=0.25 / n_spans, inputCol=place, outputCol=span
     )
-    spans = quantiles.fit(placed).transform(placed).drop("_place")
+    spans = quantiles.fit(placed).transform(placed).drop(place)
 
     def first_per(name: str) -> DataFrame:
-        return first_rows(spans, [*keys, name], _visible_first(log), 1, "_rank").drop("_rank")
+        return first_row(spans, [*keys, name], _visible_first(log))
 
-    span_before = F.lag("_span").over(Window.partitionBy(columns(keys)).orderBy("_span"))
-    closers = first_per("_span").select(
+    span_before = F.lag(span).over(Window.partitionBy(columns(keys)).orderBy(span))
+    closers = first_per(span).select(
         *columns([*log.identity, log.committed_at]),
         F.lit(log.delete_code).alias(log.operation),
-        span_before.alias("_span"),
+        span_before.alias(span),
     )
     return first_per(log.write).unionByName(closers, allowMissingColumns=True)

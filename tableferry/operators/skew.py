@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import columns
-from tableferry.storage import materialize, scratch_folder
+from tableferry.functions.columns import columns, unused_name
+from tableferry.storage import stored_result
 
 # Spark prunes each task's rows before a window's shuffle only up to this many per group.
-_MOST_ROWS_PER_GROUP = 1_000
+_PRUNING_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def lookup_join(
@@ -27,8 +27,9 @@ def lookup_join(
     ]:
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     key_hash = F.xxhash64(*columns(keys))
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        entries.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
+    leader = unused_name([*rows.columns, *entries.columns], "_key_hash")
+    joined = rows.withColumn(leader, key_hash).join(
+        entries.withColumn(leader, key_hash), [leader, *keys], how
     )
     own = rows.columns
     return joined.select(columns(own + [name for name in joined.columns[1:] if name not in own]))
@@ -39,14 +40,27 @@ def first_rows(
 ) -> DataFrame:
     """Keep each group's first `count` rows, numbered from 1 in a new column `position`.
 
-    Spark applies the limit in every task before the shuffle as well, so a group sends at most
-    `count` rows per task however large it is. Unlike `max_by` over a struct, this lets unused
-    columns be pruned from the scan.
+    The limit is applied to every task's rows first, so a group brings together at most `count`
+    rows per task however large it is. Unlike `max_by` over a struct, this lets unused columns be
+    pruned from the scan.
     """
-    if not 1 <= count <= _MOST_ROWS_PER_GROUP:
-        raise ValueError(f"count must lie between 1 and {_MOST_ROWS_PER_GROUP}")
-    ranked = Window.partitionBy(columns(group)).orderBy(*order)
-    return rows.withColumn(position, F.row_number().over(ranked)).where(F.col(position) <= count)
+    if count < 1:
+        raise ValueError("count must be at least 1")
+
+    def leading(candidates: DataFrame, *within: str) -> DataFrame:
+        ranked = Window.partitionBy(columns([*group, *within])).orderBy(*order)
+        numbered = candidates.withColumn(position, F.row_number().over(ranked))
+        return numbered.where(F.col(position) <= count)
+
+    if count > int(rows.sparkSession.conf.get(_PRUNING_LIMIT)):
+        rows = leading(rows.withColumn(position, F.spark_partition_id()), position)
+    return leading(rows)
+
+
+def first_row(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Keep the first row of each group."""
+    position = unused_name(rows.columns, "_position")
+    return first_rows(rows, group, order, 1, position).drop(position)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], position: str) -> DataFrame:
@@ -59,7 +73,7 @@ def with_position(rows: DataFrame, order: Sequence[Column], position: str) -> Da
         "*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_id")
     )
     # Range bounds come from a random sample, so both uses below must see one evaluation.
-    in_ranges = materialize(in_ranges, scratch_folder(rows.sparkSession, "positions"))
+    in_ranges = stored_result(in_ranges, "positions")
     rows_before = F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")
     shifts = (
         in_ranges.groupBy("_range")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column, columns
-from tableferry.operators.skew import first_rows
+from tableferry.operators.skew import first_row
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class ChangeLog:
 def newest_changes(changes: DataFrame, log: ChangeLog) -> DataFrame:
     """Return each row's newest change, once, deletes included."""
     newest_first = [column(log.write).desc(), column(log.statement).desc()]
-    return first_rows(changes, log.keys, newest_first, 1, "_age").drop("_age")
+    return first_row(changes, log.keys, newest_first)
 
 
 def current_rows(changes: DataFrame, log: ChangeLog, as_of: datetime | None = None) -> DataFrame:

@@ -39,9 +39,17 @@ def test_lookup_refuses_keys_that_would_hash_differently(spark):
         lookup_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
 
 
-def test_first_rows_refuses_a_count_that_spark_would_not_prune(hot_rows):
-    with pytest.raises(ValueError, match="count"):
-        first_rows(hot_rows, ["key"], [F.col("id")], 5_000, "n")
+@pytest.mark.parametrize("count", [1_000, 1_001])
+def test_first_rows_of_a_hot_key_for_any_count(hot_rows, count):
+    leading = first_rows(hot_rows, ["key"], [F.desc("id")], count, "n").where("key = 0")
+    assert sorted(records(leading.select("n", "id"))) == [
+        (n, 60_000 - 3 * n) for n in range(1, count + 1)
+    ]
+
+
+def test_lookup_leaves_a_column_named_like_its_helper_alone(spark):
+    rows = spark.range(1).withColumn("_key_hash", F.lit("own"))
+    assert records(lookup_join(rows, spark.range(1), ["id"])) == [(0, "own")]
 
 
 def test_positions_run_through_all_ranges(spark, hot_rows):
