@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from tableferry.functions.columns import column, columns
+from tableferry.functions.columns import column, columns, unused_name
 from tableferry.functions.instants import check_granularity, utc_text
 
 # A partition's value as text, such as "2024-03-05". None is the partition of the rows without a
@@ -39,21 +39,23 @@ class Layout:
         object.__setattr__(self, "cluster_fields", tuple(self.cluster_fields))
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute and sort rows so that each task writes few files of even size."""
-        cluster = columns(self.cluster_fields)
-        if self.partition_field:
+        """Distribute and sort rows so that each task writes few files of even size.
+
+        The files of an oversized partition get ranges of the cluster fields that meet only at
+        their ends, so a filter on those fields skips all files but a few.
+        """
+        partition = columns([self.partition_field] if self.partition_field else [])
+        if not self.cluster_fields:
             # Unlike `repartition`, a rebalance splits an oversized partition among many tasks.
-            partition = column(self.partition_field)
-            return rows.hint("rebalance", partition).sortWithinPartitions(partition, *cluster)
-        if cluster:
-            # The input split breaks ties, so one frequent value can span several ranges.
-            return (
-                rows.withColumn("_split", F.spark_partition_id())
-                .repartitionByRange(*cluster, "_split")
-                .drop("_split")
-                .sortWithinPartitions(*cluster)
-            )
-        return rows
+            return rows.hint("rebalance", *partition) if partition else rows
+        # The input split breaks ties, so one frequent value can span several ranges.
+        order, split = partition + columns(self.cluster_fields), unused_name(rows.columns, "_split")
+        return (
+            rows.withColumn(split, F.spark_partition_id())
+            .repartitionByRange(*order, split)
+            .drop(split)
+            .sortWithinPartitions(*order)
+        )
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write rows as Parquet in this layout, to a folder that does not exist yet."""
@@ -69,6 +71,10 @@ class Layout:
         values = rows.select(column(self.partition_field)).distinct()
         return {text for (text,) in values.select(self._partition_text(rows)).collect()}
 
+    def partition_sizes(self, rows: DataFrame) -> dict[Partition, int]:
+        """Return the number of rows in each partition that holds any."""
+        return dict(rows.groupBy(self._partition_text(rows)).count().collect())
+
     def rows_in(self, rows: DataFrame, partitions: Set[Partition]) -> DataFrame:
         """Keep the rows of these partitions. A scan of a target skips all other folders."""
         return rows.where(self._lies_in(rows, partitions))
