@@ -50,16 +50,13 @@ class CloudTable:
         return reader.option("parentProject", self.cloud.project).load(self.name)
 
     def load_options(self, layout: Layout) -> dict[str, str]:
-        """Return the connector options that give the table this layout natively.
-
-        Cluster fields beyond the warehouse's limit are left out; they would only break ties.
-        """
+        """Return the connector options that give the table this layout natively."""
         options = {
             "parentProject": self.cloud.project,
             "temporaryGcsBucket": self.cloud.temporary_bucket,
             "partitionField": layout.partition_field,
             "partitionType": layout.partition_field and layout.granularity,
-            "clusteredFields": ",".join(layout.cluster_fields[:MOST_CLUSTER_FIELDS]),
+            "clusteredFields": ",".join(layout.cluster_fields),
         }
         return LOAD_OPTIONS | {name: value for name, value in options.items() if value}
 
@@ -81,6 +78,9 @@ class CloudTable:
         if expected_rows is not None and (n_rows := self.read().count()) != expected_rows:
             raise WrongRowCount(f"{self.name} now holds {n_rows} rows instead of {expected_rows}")
 
+    def discard_unpublished(self) -> None:
+        """Do nothing, as a load job that was stopped leaves nothing in the warehouse."""
+
     def rehearse(
         self, rows: DataFrame, layout: Layout, folder: Folder, required: Collection[str] = ()
     ) -> DataFrame:
@@ -107,7 +107,12 @@ class CloudDataset:
 
 def _refuse_unfit(rows: DataFrame, layout: Layout, required: Collection[str]) -> None:
     """Raise now for what the warehouse would refuse only after the whole upload."""
-    for name in layout.cluster_fields[:MOST_CLUSTER_FIELDS]:
+    if len(layout.cluster_fields) > MOST_CLUSTER_FIELDS:
+        raise LoadRefused(
+            f"the warehouse clusters by at most {MOST_CLUSTER_FIELDS} fields; choose among"
+            f" {', '.join(layout.cluster_fields)} with the table option cluster"
+        )
+    for name in layout.cluster_fields:
         type_name = rows.schema[name].dataType.typeName()
         if type_name in UNCLUSTERABLE_TYPES:
             raise LoadRefused(f"the warehouse cannot cluster by the {type_name} field {name}")

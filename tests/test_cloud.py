@@ -92,10 +92,16 @@ def test_a_migration_asks_for_the_source_s_layout(spark, cloud, tmp_path):
 def test_only_the_layout_that_a_table_has_is_asked_for(table):
     plain = table.load_options(UNPARTITIONED)
     assert not {"partitionField", "partitionType", "clusteredFields"} & plain.keys()
-    clustered = table.load_options(Layout(cluster_fields=tuple("abcde")))
+    clustered = table.load_options(Layout(cluster_fields=tuple("abcd")))
     assert clustered == plain | {"clusteredFields": "a,b,c,d"}
 
 
+def test_a_fifth_cluster_field_is_refused_instead_of_left_out(spark, table):
+    rows = spark.sql("SELECT 1 AS a, 2 AS b, 3 AS c, 4 AS d, 5 AS e")
+    with pytest.raises(LoadRefused, match="at most 4"):
+        table.overwrite(rows, Layout(cluster_fields=tuple("abcde")))
+
+
 def test_an_unfit_load_is_refused_before_the_upload(spark, table, tmp_path):
     rows, bucket = spark.sql("SELECT 0.5D AS ratio, int(NULL) AS id"), tmp_path / "bucket"
     with pytest.raises(LoadRefused, match="cluster"):
