@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tableferry.errors import TableRefused
-from tableferry.functions.columns import column, columns, stored_name
+from tableferry.functions.columns import column, columns, stored_name, unused_name
 from tableferry.functions.instants import first_day, utc_date
 from tableferry.functions.keys import KEY_DIGITS, is_bad_key, key_date, key_format
 
@@ -27,7 +28,12 @@ def convert_key(rows: DataFrame, key: str) -> DataFrame:
     """Replace the key with its date and move it last. Rows without a date keep a null."""
     key = stored_name(rows, key)
     others = [name for name in rows.columns if name != key]
-    return rows.select(*columns(others), key_date(column(key)).alias(key))
+    return rows.select(*columns(others), _date_of(rows, key).alias(key))
+
+
+def has_valid_key(rows: DataFrame, key: str) -> bool:
+    """Return whether any key gives a date. The scan reads that column and ends at the first."""
+    return not rows.where(_date_of(rows, key).isNotNull()).isEmpty()
 
 
 def profile_key(rows: DataFrame, key: str) -> DataFrame:
@@ -55,6 +61,8 @@ def take_census(
     kept = F.lit(True) if kept is None else kept
     if key is None:
         return KeyCensus(rows.where(kept).count())
+    if _holds_dates(rows, key):
+        return KeyCensus(rows.where(kept).count(), granularity="DAY")
     raw = F.col("raw")
     n_rows, n_bad_keys, n_values, digits = (
         rows.groupBy(column(key).cast("string").alias("raw"))
@@ -76,10 +84,14 @@ def take_census(
 
 
 def split_bad_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Return the rows with a valid or null key, converted, and the others, raw, with a `reason`."""
-    bad = is_bad_key(column(key))
+    """Return the rows with a valid or null key, converted, and the others, raw, with a `reason`.
+
+    That column comes last, and gets underscores appended if the table has a `reason` of its own.
+    """
+    bad = column(key).isNotNull() & _date_of(rows, key).isNull()
     reason = F.when(key_format(column(key)) == "INVALID", "bad_format").otherwise("no_such_date")
-    return convert_key(rows.where(~bad), key), rows.where(bad).select("*", reason.alias("reason"))
+    set_aside = rows.where(bad).withColumn(unused_name(rows.columns, "reason"), reason)
+    return convert_key(rows.where(~bad), key), set_aside
 
 
 def find_misfiled(rows: DataFrame, key: str, timestamp: str) -> DataFrame:
@@ -102,3 +114,12 @@ def find_misfiled(rows: DataFrame, key: str, timestamp: str) -> DataFrame:
     return rows.where(column(timestamp).isNotNull() & ~well_filed).withColumns(
         {"problem": problem, "proper_date": proper_date}
     )
+
+
+def _holds_dates(rows: DataFrame, key: str) -> bool:
+    return isinstance(rows.schema[stored_name(rows, key)].dataType, DateType)
+
+
+def _date_of(rows: DataFrame, key: str) -> Column:
+    """A key of type DATE is its own date. Text that merely looks like one, with dashes, is not."""
+    return column(key) if _holds_dates(rows, key) else key_date(column(key))

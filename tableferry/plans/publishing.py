@@ -1,6 +1,7 @@
 """Publish rows in time partitions."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 
@@ -48,18 +49,20 @@ def publish_with_quarantine(
     key: str,
     cluster: Sequence[str] = (),
     kept: Column | None = None,
+    *,
+    needs_valid_key: bool = False,
 ) -> KeyCensus:
     """Publish like `publish_by_key`, but set aside the rows whose key is set and is no date.
 
     Both writes are checked against one census, so together they hold every kept row once. The
-    quarantine goes first: a stop in between loses no row.
+    quarantine goes first: a stop in between loses no row. The returned `n_rows` are the target's.
     """
-    census = take_census(rows, key, kept, needs_valid_key=False)
+    census = take_census(rows, key, kept, needs_valid_key)
     good, bad = split_bad_keys(rows if kept is None else rows.where(kept), key)
     quarantine.overwrite(bad, expected_rows=census.n_bad_keys)
     n_good = census.n_rows - census.n_bad_keys
     target.overwrite(good, _layout(rows, key, cluster, census), expected_rows=n_good)
-    return census
+    return replace(census, n_rows=n_good)
 
 
 def publish_by_period(

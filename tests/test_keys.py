@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.errors import TableRefused
-from tableferry.operators.keys import KeyCensus, convert_key, take_census
+from tableferry.operators.keys import KeyCensus, convert_key, split_bad_keys, take_census
 from tests.helpers import records
 
 
@@ -44,3 +44,10 @@ def test_conversion_takes_awkward_names_and_a_key_in_another_case(spark):
     converted = convert_key(rows, "LOAD.DAY")
     assert converted.columns == ["a b", "c`d", "Load.Day"]
     assert records(converted) == [(1, 2, date(2024, 1, 1))]
+
+
+def test_a_table_s_own_reason_column_stays_beside_the_quarantine_s(spark):
+    rows = spark.createDataFrame([("own", "2024-03-01")], "reason string, day string")
+    _, set_aside = split_bad_keys(rows, "day")
+    assert set_aside.columns == ["reason", "day", "reason_"]
+    assert set_aside.first() == ("own", "2024-03-01", "bad_format")
