@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame
 
-from tableferry.storage import Folder, RunFolder, materialize, path_segment
+from tableferry.storage import Folder, RunFolder, materialize, table_label, was_interrupted
 
-_LONGEST_LABEL = 80
+# All stagings that name no run count as this one, and so replace one another.
+STANDING_RUN = "standing"
 
 
 class Stage:
     """One run's stage of one table, below `root` and so outside the source schema's listing.
 
     Used as a context manager, it is dropped on the way out, also after a failure. A run that is
-    started again under its id finds the same folder, and replaces what it left there.
+    continued finds the same folder, and replaces what it left there.
     """
 
-    def __init__(self, root: Folder, table: str, run_id: str | None = None):
-        # The digest keeps apart the names that are too long for a folder and begin alike.
-        label = f"{path_segment(table)[:_LONGEST_LABEL]}-{sha256(table.encode()).hexdigest()[:12]}"
-        self.folder = RunFolder(root, label, run_id)
+    def __init__(self, root: Folder, table: str, run_id: str = STANDING_RUN):
+        self.folder = RunFolder(root, table_label(table), run_id)
 
     def cleared(self) -> Folder:
         """Return the stage's folder for a writer, rid of whatever this run had left in it."""
@@ -35,5 +32,6 @@ class Stage:
     def __enter__(self) -> Stage:
         return self
 
-    def __exit__(self, *error) -> None:
-        self.folder.remove()
+    def __exit__(self, kind, error, traceback) -> None:
+        if not was_interrupted(error):
+            self.folder.remove()

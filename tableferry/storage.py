@@ -14,13 +14,16 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
+from hashlib import sha256
 from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import SettingsError
 
 _RUN_MARK = ".run-"
+_LONGEST_LABEL = 80
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -37,6 +40,19 @@ def path_segment(name: str) -> str:
     return re.sub(r"\A_", "%5F", quote(name, safe="").replace(".", "%2E"))
 
 
+def table_label(table: str) -> str:
+    """Return a short path segment for a table. Its digest keeps apart names that begin alike."""
+    return f"{path_segment(table)[:_LONGEST_LABEL]}-{sha256(table.encode()).hexdigest()[:12]}"
+
+
+def was_interrupted(error: BaseException | None) -> bool:
+    """Tell an interrupt or exit from a failure.
+
+    Tasks may still be writing then, so a run leaves its folders to the start that continues it.
+    """
+    return error is not None and not isinstance(error, Exception)
+
+
 class Folder:
     """A folder that may or may not exist yet."""
 
@@ -70,8 +86,19 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def modification_times(self) -> dict[str, float]:
+        """Return when each direct child was last written, in seconds since the epoch."""
+        with _absence_in_python():
+            entries = self._files.listStatus(self._location)
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+    def touch(self, name: str) -> None:
+        """Write an empty file anew."""
+        self._files.create(self._location.suffix(f"/{name}"), True).close()
+
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._location.suffix(f"/{name}"))
+        with _absence_in_python():
+            stream = self._files.open(self._location.suffix(f"/{name}"))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -102,6 +129,16 @@ class Folder:
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+@contextmanager
+def _absence_in_python() -> Iterator[None]:
+    try:
+        yield
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() == "java.io.FileNotFoundException":
+            raise FileNotFoundError(error.java_exception.getMessage()) from None
+        raise
+
+
 class RunFolder(Folder):
     """A folder that one run writes for itself below `parent`, and may remove again."""
 
@@ -112,10 +149,15 @@ class RunFolder(Folder):
     def remove(self) -> None:
         self._files.delete(self._location, True)
 
+    def remove_child(self, name: str) -> None:
+        if name in self.names():
+            self._files.delete((self / name)._location, True)
+
 
-def runs_below(parent: Folder) -> set[str]:
-    """Return the ids of the runs that have a `RunFolder` there."""
-    return {unquote(name.rpartition(_RUN_MARK)[2]) for name in parent.names() if _RUN_MARK in name}
+def runs_below(parent: Folder, prefix: str | None = None) -> set[str]:
+    """Return the ids of the runs that have a `RunFolder` there, of one prefix or of any."""
+    parts = (name.partition(_RUN_MARK) for name in parent.names())
+    return {unquote(run_id) for start, mark, run_id in parts if mark and prefix in (None, start)}
 
 
 def scratch_root(spark: SparkSession) -> Folder:
@@ -139,22 +181,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> RunFolder:
     return RunFolder(scratch_root(spark), path_segment(purpose))
 
 
-def materialize(rows: DataFrame, folder: Folder) -> DataFrame:
+def materialize(rows: DataFrame, folder: Folder, compression: str | None = None) -> DataFrame:
     """Write rows to a new folder and return them read back.
 
     The result survives the loss of any executor, has no lineage, and carries its true size, so
     Spark decides on broadcasts from a measurement instead of a guess.
     """
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Keep]:
+def scratch_tables(
+    spark: SparkSession, purpose: str, compression: str | None = None
+) -> Iterator[Keep]:
     """Yield a function that materializes intermediate rows, and remove them on the way out."""
     folder, numbers = scratch_folder(spark, purpose), itertools.count()
     try:
-        yield lambda rows: materialize(rows, folder / f"step-{next(numbers)}")
+        yield lambda rows: materialize(rows, folder / f"step-{next(numbers)}", compression)
     finally:
         folder.remove()
 

@@ -9,7 +9,7 @@ from tableferry.errors import SettingsError
 from tableferry.parallel import side_by_side
 from tableferry.sinks.stage import Stage
 from tableferry.sources.files import read_partitioned
-from tableferry.storage import Folder, RunFolder, scratch_root
+from tableferry.storage import Folder, RunFolder, scratch_root, scratch_tables
 from tests.helpers import bag
 
 
@@ -59,6 +59,18 @@ def test_a_stage_holds_orc_rows_still_and_keeps_their_keys_as_text(spark, tmp_pa
     assert not stage.folder.exists()
 
 
+def test_two_separate_stagings_of_a_table_leave_one_folder(spark, tmp_path):
+    root = Folder(spark, str(tmp_path))
+    Stage(root, "mail").write(spark.range(5))
+    assert Stage(root, "mail").write(spark.range(2)).count() == 2 and len(root.names()) == 1
+
+
+def test_scratch_tables_are_removed_also_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), scratch_tables(spark, "passing") as keep:
+        keep(spark.range(3)).count() / 0
+    assert not [name for name in scratch_root(spark).names() if name.startswith("passing")]
+
+
 def test_actions_side_by_side_keep_their_order_and_get_a_pool(spark):
     def action(number):
         return number, spark.sparkContext.getLocalProperty("spark.scheduler.pool")
