@@ -77,12 +77,16 @@ MERGED_USAGE_SQL = f"""
 def merge_changes_into_target(
     spark: SparkSession, data_dir: str, start: datetime = REPLICA_START
 ) -> DataFrame:
-    """Publish the usage as it stood before `start`, then merge each later month of changes."""
+    """Publish the usage as it stood before `start`, then merge each later month of changes.
+
+    Each month is stored as a delta of its own size. All are folded into the days at the end.
+    """
     changes = read_table(spark, data_dir, "usage_changes")
     is_early = USAGE_LOG.committed_by(start - datetime.resolution)
     replica = Replica(new_target(spark, "usage"), USAGE_LOG, USAGE_BY_DAY)
     first_copy = replica.merge(changes.where(is_early))
     replica.merge_by_month(changes.where(~is_early))
+    replica.compact()
     return replica.actions_since(first_copy)
 
 

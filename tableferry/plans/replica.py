@@ -1,30 +1,31 @@
 """A target that follows a transactional table by merging batches of its changes."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import column, columns
+from tableferry.errors import LoadRefused
+from tableferry.functions.columns import column, columns, find_name, quoted, unused_name
 from tableferry.functions.instants import period_start, utc_date, utc_midnight
 from tableferry.operators.keys import convert_key
 from tableferry.operators.snapshots import ChangeLog, newest_changes
+from tableferry.sinks.deltas import RowVersions
 from tableferry.sinks.layout import Layout
-from tableferry.sinks.stage import Stage
 from tableferry.sinks.target import Target
-from tableferry.sinks.versions import TOMBSTONE, Receipt, Version
-from tableferry.storage import scratch_root
+from tableferry.sinks.versions import Receipt, Version
 
 
 class Replica:
-    """Keeps each row's newest change in a date-partitioned target.
+    """Keeps each row's newest change in a target.
 
     Rows carry their version, and a delete stays as a tombstone that readers do not see. So changes
     may come twice, late and in any order: an older one never replaces a newer one or revives a
-    deleted row.
+    deleted row. A batch is stored as a small delta, which readers resolve against the partitions
+    until `compact` folds it into them.
     """
 
     def __init__(self, target: Target, log: ChangeLog, layout: Layout):
-        if layout.partition_field is None:
-            raise ValueError("a replica must be partitioned, or each batch would rewrite all of it")
         self.target = target
         self.log = log
         self.layout = layout
@@ -32,84 +33,76 @@ class Replica:
     def merge(self, changes: DataFrame, receipt: Receipt | None = None) -> Version:
         """Apply a batch of changes with raw keys, all or nothing.
 
-        Only keys and versions are read from the whole target. Whole rows are read and written for
-        the partitions that a row enters, changes in or leaves. Stale changes write nothing.
+        The batch is read once and written once. No stored row is read or rewritten.
         """
         base = self.target.current()
         if base.has_taken(receipt):
             return base
-        partition = self.layout.partition_field
-        incoming = (
-            convert_key(newest_changes(changes, self.log), partition)
-            .withColumn(TOMBSTONE, self.log.is_delete())
-            .drop(self.log.operation, self.log.committed_at)
-        )
-        if not base.number:
-            return self.target.overwrite(incoming, self.layout, receipt=receipt)
-        if not base.folders:
+        versions = self._row_versions(base, changes)
+        incoming = newest_changes(changes, self.log)
+        if self.layout.partition_field:
+            incoming = convert_key(incoming, self.layout.partition_field)
+        incoming = incoming.withColumn(versions.tombstone, self.log.is_delete())
+        incoming = incoming.drop(self.log.operation, self.log.committed_at)
+        if not base.is_published:
+            return self.target.overwrite(
+                incoming, self.layout, receipt=receipt, row_versions=versions
+            )
+        if not base.loads:
             return self.target.append(incoming, receipt=receipt, base=base)
-
-        # Staged rows have a measured size. If they are few, Spark broadcasts them, and the target
-        # passes through the join without a shuffle.
-        with Stage(scratch_root(self.target.spark), "winners") as stage:
-            stored = self.target.read_stored(base)
-            winners = stage.write(self._newer_than_stored(incoming, stored))
-            both_places = F.explode(F.array(column(partition), "_old_partition")).alias(partition)
-            touched = self.layout.partitions_of(winners.select(both_places))
-            if not touched:
-                return base
-            stay = self.layout.rows_in(stored, touched).join(winners, list(self.log.keys), "anti")
-            rows = stay.unionByName(winners.drop("_old_partition"), allowMissingColumns=True)
-            return self.target.replace_partitions(rows, touched, receipt, base)
+        return self.target.add_delta(incoming, receipt, base)
 
     def merge_by_month(self, changes: DataFrame) -> None:
-        """Apply a closed backlog in one batch per UTC month of its commits.
+        """Apply a backlog in one batch per UTC month of its commits.
 
-        After a stop, the months that were finished are skipped. So a month must be complete when
-        it is first applied; changes that come later go through `merge`.
+        A month is skipped if exactly the same changes of it have been applied before. So a stopped
+        backlog goes on with its first unfinished month, and a month that has grown is applied anew.
         """
-        committed_at = column(self.log.committed_at)
-        start = F.col("start")
+        committed_at, start = column(self.log.committed_at), F.col("start")
         end = utc_midnight(F.add_months(utc_date(start), 1))
+        checksum = F.sum(F.xxhash64(*columns(self.log.identity)).cast("decimal(28, 0)"))
         months = (
-            changes.select(period_start(committed_at, "MONTH").alias("start"))
-            .distinct()
-            .select(F.unix_seconds(start), F.unix_seconds(end))
+            changes.groupBy(period_start(committed_at, "MONTH").alias("start"))
+            .agg(F.concat_ws(":", F.count("*"), checksum).alias("content"))
+            .select(F.unix_seconds(start), F.unix_seconds(end), "content")
         )
-        for first, beyond in sorted(months.collect()):
+        for first, beyond, content in sorted(months.collect()):
             batch = changes.where(
                 (committed_at >= F.timestamp_seconds(F.lit(first)))
                 & (committed_at < F.timestamp_seconds(F.lit(beyond)))
             )
-            self.merge(batch, Receipt("monthly_backlog", first))
+            self.merge(batch, Receipt(f"month {first} with {content}", 0))
+
+    def compact(self, most_deltas: int = 0) -> Version:
+        """Fold the deltas into the partitions, if there are more than `most_deltas` of them.
+
+        Only the partitions that a changed row enters, stays in or leaves are rewritten.
+        """
+        base = self.target.current()
+        if len(base.deltas) <= most_deltas:
+            return base
+        deltas = self.target.read_deltas(base).alias("new")
+        same_key = [F.expr(f"old.{key} <=> new.{key}") for key in map(quoted, self.log.keys)]
+        rivals = self.target.read_stored(base).alias("old").join(deltas, same_key, "semi")
+        touched = base.layout.partitions_of(deltas.unionByName(rivals))
+        rows = newest_changes(self.target.read_stored(base, touched).unionByName(deltas), self.log)
+        return self.target.replace_partitions(rows, touched, base=replace(base, deltas=()))
 
     def actions_since(self, earlier: Version) -> DataFrame:
         """Return the live rows with `row_action`: inserted, updated or kept since a version."""
-        keys, version, before = list(self.log.keys), self.log.version(), F.col("_old_version")
-        held = self.target.read(earlier).select(*columns(keys), version.alias("_old_version"))
-        action = F.when(before.isNull(), "inserted").when(before == version, "kept")
-        return (
-            self.target.read()
-            .join(held, keys, "left")
-            .withColumn("row_action", action.otherwise("updated"))
-            .drop("_old_version")
-        )
-
-    def _newer_than_stored(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
-        """Return the incoming rows that win, each with the `_old_partition` it must leave.
+        keys, version, live = list(self.log.keys), self.log.version(), self.target.read()
+        before = unused_name(live.columns, "_before")
+        held = self.target.read(earlier).select(*columns(keys), version.alias(before))
+        action = F.when(F.col(before).isNull(), "inserted").when(F.col(before) == version, "kept")
+        joined = live.join(held, keys, "left")
+        return joined.withColumn("row_action", action.otherwise("updated")).drop(before)
 
-        Both sides hold a key at most once, so neither join can be skewed.
-        """
-        keys, version, before = list(self.log.keys), self.log.version(), F.col("_old_version")
-        partition = column(self.layout.partition_field)
-        # The semi join lets a small batch be broadcast, so that the target is not shuffled.
-        rivals = stored.join(incoming, keys, "semi").select(
-            *columns(keys), version.alias("_old_version"), partition.alias("_old_partition")
-        )
-        left_behind = F.when(before.isNull(), partition).otherwise(F.col("_old_partition"))
-        return (
-            incoming.join(rivals, keys, "left")
-            .where(before.isNull() | (version > before))
-            .withColumn("_old_partition", left_behind)
-            .drop("_old_version")
-        )
+    def _row_versions(self, base: Version, changes: DataFrame) -> RowVersions:
+        if not base.is_published:
+            order = (self.log.write, self.log.statement)
+            return RowVersions(self.log.keys, order, unused_name(changes.columns, "_deleted"))
+        if base.row_versions is None:
+            raise LoadRefused(f"{self.target.folder.path} was not published as a replica")
+        if taken := find_name(changes.columns, base.row_versions.tombstone):
+            raise LoadRefused(f"the new field {taken} has the name of the replica's tombstones")
+        return base.row_versions

@@ -11,15 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
+from tableferry.errors import WrongRowCount
 from tableferry.functions.columns import column, columns, stored_name
+from tableferry.functions.instants import utc_date
 from tableferry.operators.keys import convert_key
 from tableferry.operators.offsets import CUTOFF_COLUMN
 from tableferry.operators.reconcile import compare_partitions
 from tableferry.operators.skew import lookup_join
 from tableferry.sinks.layout import Partition, partition_in
+from tableferry.sinks.release import Release
 from tableferry.sinks.target import Target
 from tableferry.sinks.versions import Receipt, Version
-from tableferry.storage import materialize, scratch_folder
+from tableferry.storage import stored_result
 
 # An overwrite forgets all receipts, so each bulk copy gets its own catch-up.
 _CATCH_UP = Receipt("catch_up", 1)
@@ -60,7 +63,7 @@ def upsert_newer(
     is_newer = _after_newest(stored, cutoff)
     incoming = source.select(columns(stored.columns)).where(is_newer)
     newest = incoming.groupBy(column(key)).agg(F.max(column(cutoff)).alias(cutoff))
-    newest = materialize(newest, scratch_folder(target.spark, "changed_ids"))
+    newest = stored_result(newest, "changed_ids")
     replacements = lookup_join(incoming, newest, [key, cutoff], "semi")
     outdated = lookup_join(stored, newest, [key], "semi")
 
@@ -97,7 +100,7 @@ def refresh_partitions(target: Target, source: DataFrame) -> DataFrame:
         F.col("target_rows").alias("rows_before"),
         F.col("source_rows").alias("rows_after"),
     )
-    plan = materialize(plan, scratch_folder(target.spark, "refresh_plan"))
+    plan = stored_result(plan, "refresh_plan")
     if stale := base.layout.partitions_of(plan.where(F.col("refresh_action") != "kept")):
         target.replace_partitions(base.layout.rows_in(source, stale), stale, base=base)
     return plan
@@ -119,6 +122,29 @@ def backfill(target: Target, source: DataFrame, first: date, last: date) -> Vers
     return target.replace_partitions(rows, _DateRange(first, last), base=base)
 
 
+def readmit(target: Target, quarantine: Target, timestamp: str) -> Version:
+    """Move into the target each quarantined row that has a `timestamp`, under its UTC date.
+
+    The other rows stay, with their raw keys. Both tables change in one release, and only if they
+    hold as many rows together as before, so a stop at any point loses and doubles nothing.
+    """
+    base, held = target.current(), quarantine.current()
+    set_aside, instant = quarantine.read(held), column(timestamp)
+    *_, reason = set_aside.columns
+    repaired = set_aside.where(instant.isNotNull()).drop(reason)
+    if repaired.isEmpty():
+        return base
+    repaired = repaired.withColumn(_partition_field(base), utc_date(instant))
+    with Release(target.folder) as release:
+        grown = release.hold(target).append(repaired, base=base)
+        unrepaired = set_aside.where(instant.isNull())
+        shrunk = release.hold(quarantine).replace_partitions(unrepaired, {None}, base=held)
+        n_after = target.read_added(grown).count() + quarantine.read(shrunk).count()
+        if n_after != (n_before := set_aside.count()):
+            raise WrongRowCount(f"{n_before} quarantined rows would become {n_after}")
+    return target.version(grown.number)
+
+
 def compact(target: Target, most_loads: int = 1) -> Version:
     """Rewrite as one load each partition that appends have scattered over more than `most_loads`.
 

@@ -7,22 +7,23 @@ Parquet write to a folder of its own, and becomes visible when a small version f
     <table>/versions/00000002.json
 """
 
+from __future__ import annotations
+
 from collections.abc import Collection, Container, Mapping
+from copy import copy
 from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tableferry.errors import ConcurrentWrite, LoadRefused, NoSuchVersion, WrongRowCount
-from tableferry.functions.columns import column, columns, quoted
+from tableferry.functions.columns import columns, find_name, quoted, unused_name
+from tableferry.sinks.deltas import RowVersions
 from tableferry.sinks.evolution import conform, declare, evolve, refuse_nulls, required_names
 from tableferry.sinks.layout import UNPARTITIONED, Layout, Partition, partition_in
-from tableferry.sinks.versions import TOMBSTONE, Receipt, Version, VersionLog
+from tableferry.sinks.versions import Receipt, Version, VersionLog
 from tableferry.sinks.views import point_view
-from tableferry.storage import Folder, RunFolder, path_segment
-
-_LOAD = "_load"
+from tableferry.storage import Folder, RunFolder, new_run_id, path_segment
 
 
 class Target:
@@ -38,13 +39,14 @@ class Target:
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._run_id = run_id
+        self._run_id = run_id or new_run_id()
+        self._marker: Folder | None = None
         self._view = view
         self._data = self.folder / "data"
         self._versions = VersionLog(self.folder / "versions")
 
     def exists(self) -> bool:
-        return 1 in self._versions
+        return self.current().is_published
 
     def current(self) -> Version:
         """Return the version that readers see now."""
@@ -56,16 +58,29 @@ class Target:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """Return the rows of a version, by default the current one."""
-        rows = self.read_stored(version)
-        return rows.where(~column(TOMBSTONE)).drop(TOMBSTONE) if TOMBSTONE in rows.columns else rows
+        version = self._published(version)
+        settled = self.read_stored(version)
+        if version.row_versions is None:
+            return settled
+        deltas = self.read_deltas(version) if version.deltas else None
+        return version.row_versions.resolve(settled, deltas)
 
     def read_stored(
         self, version: Version | None = None, partitions: Container[Partition] | None = None
     ) -> DataFrame:
-        """Return the rows as stored, tombstones included, listing only the chosen partitions."""
+        """Return the rows in all or the chosen partitions, with tombstones and without deltas."""
         version = self._published(version)
         folders = version.folders if partitions is None else version.folders_in(partitions)
-        return self._scan(folders, version.schema)
+        return self._scan(folders, version)
+
+    def read_deltas(self, version: Version) -> DataFrame:
+        """Return the row versions that have not been folded into the partitions yet."""
+        return self._scan(version.deltas, version)
+
+    def read_added(self, version: Version) -> DataFrame:
+        """Return the rows in the partition folders that the version before this one lacked."""
+        earlier = set(self.version(version.number - 1).folders if version.number > 1 else ())
+        return self._scan([name for name in version.folders if name not in earlier], version)
 
     def history(self) -> DataFrame:
         """Return one row per version: its `number`, `operation` and the `facts` its writer gave."""
@@ -79,14 +94,22 @@ class Target:
         required: Collection[str] = (),
         expected_rows: int | None = None,
         receipt: Receipt | None = None,
+        row_versions: RowVersions | None = None,
     ) -> Version:
         """Replace the rows, schema and layout, and forget all receipts but the one given.
 
         Nothing becomes visible if the files do not hold `expected_rows` rows, or if a `required`
         field holds a null.
         """
-        number = self._versions.latest_number()
-        blank = Version(number, schema=declare(rows.schema, required), layout=layout)
+        base = self.current()
+        blank = Version(
+            base.number,
+            schema=declare(rows.schema, required),
+            layout=layout,
+            load_field=unused_name(rows.columns, Version.load_field),
+            row_versions=row_versions,
+            release=base.release,
+        )
         return self._load(rows, blank.successor("overwrite", receipt), expected_rows)
 
     def append(
@@ -109,6 +132,11 @@ class Target:
         schema = evolve(base.schema, declare(rows.schema, required))
         return self._load(rows, base.successor("append", receipt, schema=schema, facts=facts or {}))
 
+    def add_delta(self, rows: DataFrame, receipt: Receipt | None, base: Version) -> Version:
+        """Store row versions beside the partitions, in a few files of their own."""
+        schema = evolve(base.schema, declare(rows.schema, required_names(base.schema)))
+        return self._load(rows, base.successor("delta", receipt, schema=schema), is_delta=True)
+
     def replace_partitions(
         self,
         rows: DataFrame,
@@ -126,11 +154,16 @@ class Target:
         return self._load(rows, draft, allowed=partitions)
 
     def rollback(self, number: int | None = None) -> Version:
-        """Show an earlier version again, by default the previous one. No data is read or moved."""
-        latest = self._versions.latest_number()
-        earlier = self.version(latest - 1 if number is None else number)
-        facts = {"restored": earlier.number}
-        return self._publish(earlier.successor("rollback", number=latest + 1, facts=facts))
+        """Show an earlier version again. No data is read or moved.
+
+        By default this takes back the write that is shown now, so each call goes one further.
+        """
+        shown = latest = self.current()
+        while shown.operation in ("rollback", "withheld") and number is None:
+            shown = self.version(shown.facts["restored"])
+        earlier = self._published(self.version(shown.number - 1 if number is None else number))
+        restored = replace(earlier, number=latest.number, release=latest.release)
+        return self._publish(restored.successor("rollback", facts={"restored": earlier.number}))
 
     def unused_loads(self, keep_versions: int = 2) -> list[str]:
         """Return the load folders that none of the latest versions reads, for a retention job.
@@ -140,12 +173,31 @@ class Target:
         if keep_versions < 1:
             raise ValueError("at least the current version must be kept")
         numbers = range(1, self._versions.latest_number() + 1)[-keep_versions:]
-        used = {folder.partition("/")[0] for n in numbers for folder in self.version(n).folders}
+        used = {load for number in numbers for load in self.version(number).loads}
         return [(self._data / name).path for name in self._data.names() if name not in used]
 
-    def load_folder(self, number: int) -> RunFolder:
-        """Return the folder to which this writer sends the rows of a version."""
-        return RunFolder(self._data, f"{_LOAD}={number}", self._run_id)
+    def discard_unpublished(self) -> None:
+        """Remove the loads that this writer's run began, but that readers never got to see."""
+        self._versions.abandon_release(self.current())
+        for name in self._data.names():
+            prefix = name.partition(".")[0]
+            load, number = RunFolder(self._data, prefix, self._run_id), prefix.partition("=")[2]
+            if load.name == name and not self._has_shown(int(number), name):
+                load.remove()
+
+    def waiting_for(self, marker: Folder) -> Target:
+        """Return a writer like this one whose versions count only once a release has said so."""
+        writer = copy(self)
+        writer._marker = marker
+        return writer
+
+    def point_view(self) -> None:
+        """Make the catalog view, if there is one, show the current version."""
+        if self._view and (version := self.current()).is_published:
+            point_view(self._view, self._data, version)
+
+    def _has_shown(self, number: int, load: str) -> bool:
+        return number in self._versions and load in self.version(number).loads
 
     def _load(
         self,
@@ -153,28 +205,34 @@ class Target:
         draft: Version,
         expected_rows: int | None = None,
         allowed: Container[Partition] | None = None,
+        is_delta: bool = False,
     ) -> Version:
         """Write rows, check the files, and publish the draft with them added."""
         if draft.number in self._versions:
             raise ConcurrentWrite(f"{self.folder.path} has moved on to version {draft.number}")
-        load = self.load_folder(draft.number)
+        if taken := find_name(draft.schema.names, draft.load_field):
+            raise LoadRefused(f"a field named {taken} can come only with an overwrite")
+        layout = UNPARTITIONED if is_delta else draft.layout
+        load = RunFolder(self._data, f"{draft.load_field}={draft.number}", self._run_id)
         load.remove()
         try:
-            draft.layout.write(conform(rows, draft.schema), load.path)
+            layout.write(conform(rows, draft.schema), load.path)
             written = [load.name]
-            if draft.layout.partition_field:
+            if layout.partition_field:
                 written = [f"{load.name}/{name}" for name in load.names() if "=" in name]
-            self._check(written, draft.schema, expected_rows, allowed)
-        except BaseException:
+            self._check(written, draft, expected_rows, allowed)
+        except Exception:
             load.remove()
             raise
         # Past this point the files may be visible, so they stay whatever happens.
+        if is_delta:
+            return self._publish(replace(draft, deltas=(*draft.deltas, *written)))
         return self._publish(replace(draft, folders=(*draft.folders, *written)))
 
     def _check(
         self,
         folders: list[str],
-        schema: StructType,
+        draft: Version,
         expected_rows: int | None,
         allowed: Container[Partition] | None,
     ) -> None:
@@ -182,29 +240,33 @@ class Target:
         if allowed is not None:
             if strays := [name for name in map(partition_in, folders) if name not in allowed]:
                 raise LoadRefused(f"the load has rows outside the replaced partitions: {strays}")
-        required = required_names(schema)
+        required = required_names(draft.schema)
         if expected_rows is None and not required:
             return
-        written = self._scan(folders, schema)
+        written = self._scan(folders, draft)
         if expected_rows is not None and (n_rows := written.count()) != expected_rows:
             raise WrongRowCount(f"{n_rows} rows were written where {expected_rows} were expected")
         refuse_nulls(written, required)
 
-    def _publish(self, version: Version) -> Version:
+    def _publish(self, draft: Version) -> Version:
+        # A draft that was built on a withheld version would undo its part of that release.
+        self._versions.abandon_release(draft)
+        version = replace(draft, release=self._marker and self._versions.way_to(self._marker))
         self._versions.add(version)
-        if self._view:
-            point_view(self._view, self._data, version)
+        if not self._marker:
+            self.point_view()
         return version
 
     def _published(self, version: Version | None) -> Version:
         version = version or self.current()
-        if not version.number:
+        if not version.is_published:
             raise NoSuchVersion(f"nothing has been published at {self.folder.path}")
         return version
 
-    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Collection[str], version: Version) -> DataFrame:
         """Read any number of loads as one scan that still prunes partitions."""
-        reader = self.spark.read.schema(schema.toNullable().add(_LOAD, "string"))
+        schema = version.schema
+        reader = self.spark.read.schema(schema.toNullable().add(version.load_field, "string"))
         if folders:
             reader = reader.options(basePath=self._data.path, timeZone="UTC")
         paths = (f"{self._data.path}/{folder}" for folder in folders)
@@ -228,3 +290,10 @@ class Dataset:
     def tables(self) -> list[str]:
         """Return the names of the tables that have been published."""
         return [name for name in map(unquote, self.folder.names()) if self.table(name).exists()]
+
+    def snapshot(self, names: Collection[str]) -> dict[str, Version]:
+        """Return versions of these tables that were all current at one moment."""
+        seen = None
+        while seen != (again := {name: self.table(name).current() for name in names}):
+            seen = again
+        return seen

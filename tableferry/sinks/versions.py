@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 from bisect import bisect_left
 from collections.abc import Container, Mapping
 from dataclasses import asdict, dataclass, field, replace
@@ -11,11 +12,14 @@ from typing import NamedTuple
 from pyspark.sql.types import StructType
 
 from tableferry.errors import ConcurrentWrite, NoSuchVersion
+from tableferry.sinks.deltas import RowVersions
 from tableferry.sinks.layout import UNPARTITIONED, Layout, Partition, partition_in
 from tableferry.storage import Folder
 
-# A stored row with this column true only remembers a delete. Readers never see it.
-TOMBSTONE = "_deleted"
+# What the marker of a release can say.
+RELEASED = "released"
+ABANDONED = "abandoned"
+_OUTCOME = "outcome"
 
 
 class Receipt(NamedTuple):
@@ -30,6 +34,8 @@ class Version:
     """One complete state of a target. Number 0 is the empty state before the first load.
 
     `receipts` holds each writer's last batch, and `facts` whatever this version's writer logged.
+    Folders begin with `<load_field>=`, which Spark reads as a column, so no field has that name.
+    Only a replica has `row_versions` and `deltas`. `release` names a marker that is waited for.
     """
 
     number: int = 0
@@ -39,6 +45,19 @@ class Version:
     folders: tuple[str, ...] = ()
     receipts: Mapping[str, int] = field(default_factory=dict)
     facts: Mapping[str, object] = field(default_factory=dict)
+    load_field: str = "_load"
+    row_versions: RowVersions | None = None
+    deltas: tuple[str, ...] = ()
+    release: str | None = None
+
+    @property
+    def is_published(self) -> bool:
+        return bool(self.schema.fields)
+
+    @property
+    def loads(self) -> set[str]:
+        """The names of the load folders that this version reads."""
+        return {folder.partition("/")[0] for folder in (*self.folders, *self.deltas)}
 
     def has_taken(self, receipt: Receipt | None) -> bool:
         last = self.receipts.get(receipt.writer) if receipt else None
@@ -59,8 +78,7 @@ class Version:
         return replace(self, operation=operation, **next_state)
 
     def to_json(self) -> str:
-        parts = {"schema": self.schema.jsonValue(), "layout": asdict(self.layout)}
-        return json.dumps(vars(self) | parts)
+        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()}, default=asdict)
 
     @classmethod
     def from_json(cls, text: str) -> Version:
@@ -69,6 +87,8 @@ class Version:
             "schema": StructType.fromJson(stored["schema"]),
             "layout": Layout(**stored["layout"]),
             "folders": tuple(stored["folders"]),
+            "row_versions": stored.get("row_versions") and RowVersions(**stored["row_versions"]),
+            "deltas": tuple(stored.get("deltas", ())),
         }
         return cls(**(stored | parts))
 
@@ -91,9 +111,14 @@ class VersionLog:
         return beyond // 2 + bisect_left(candidates, True, key=lambda number: number not in self)
 
     def read(self, number: int) -> Version:
+        """Return a version. One that has not been released repeats the state before it."""
         if number not in self:
             raise NoSuchVersion(f"{self.folder.path} has no version {number}")
-        return Version.from_json(self.folder.read_text(_file_name(number)))
+        version = Version.from_json(self.folder.read_text(_file_name(number)))
+        if version.release is None or _outcome(self.folder / version.release) == RELEASED:
+            return replace(version, release=None)
+        before = self.read(number - 1) if number > 1 else Version()
+        return before.successor("withheld", release=version.release, facts={"restored": number - 1})
 
     def add(self, version: Version) -> None:
         try:
@@ -101,6 +126,28 @@ class VersionLog:
         except FileExistsError as taken:
             raise ConcurrentWrite(f"another writer has published {taken}") from None
 
+    def abandon_release(self, withheld: Version) -> None:
+        """Make sure that a release which this version was seen waiting for never takes place."""
+        if withheld.release:
+            decide(self.folder / withheld.release, ABANDONED)
+
+    def way_to(self, marker: Folder) -> str:
+        """Return a marker's path from here, which stays true when the dataset is moved."""
+        return posixpath.relpath(marker.uri(), self.folder.uri())
+
+
+def decide(marker: Folder, outcome: str) -> None:
+    """Record a release's outcome, or raise if another writer has recorded the opposite."""
+    try:
+        marker.create_text(_OUTCOME, outcome)
+    except FileExistsError:
+        if (recorded := _outcome(marker)) != outcome:
+            raise ConcurrentWrite(f"another writer has {recorded} {marker.path}") from None
+
+
+def _outcome(marker: Folder) -> str | None:
+    return marker.read_text(_OUTCOME) if (marker / _OUTCOME).exists() else None
+
 
 def _file_name(number: int) -> str:
     return f"{number:08d}.json"

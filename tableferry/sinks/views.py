@@ -1,11 +1,12 @@
 """Catalog views through which plain Spark SQL reads a target by name, without this package."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql.types import StructField, StructType
 
 from tableferry.functions.columns import quoted
-from tableferry.sinks.versions import TOMBSTONE, Version
+from tableferry.sinks.versions import Version
 from tableferry.storage import Folder
 
 
@@ -14,23 +15,29 @@ def point_view(view: str, data: Folder, version: Version) -> None:
 
     `view` is an SQL name, quoted where necessary. Filters on the view still prune partitions.
     """
-    spark = data.spark
-    files = _files_of(data, version) if version.folders else "(SELECT 1 WHERE false)"
-    stored = spark.sql(f"SELECT * FROM {files}").columns
-    values = [_value_of(field, stored) for field in version.schema if field.name != TOMBSTONE]
-    live = f" WHERE NOT {TOMBSTONE}" if TOMBSTONE in stored else ""
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(values)} FROM {files}{live}")
+    settled = _rows_in(data, version.folders, version.schema)
+    query = f"SELECT * FROM {settled}"
+    if version.row_versions:
+        deltas = _rows_in(data, version.deltas, version.schema) if version.deltas else None
+        query = version.row_versions.live_rows(version.schema.names, settled, deltas)
+    data.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
 
-def _files_of(data: Folder, version: Version) -> str:
-    """Return an SQL relation over exactly the version's folders."""
+def _rows_in(data: Folder, folders: Sequence[str], schema: StructType) -> str:
+    files = _files_of(data, folders) if folders else "(SELECT 1 WHERE false)"
+    stored = data.spark.sql(f"SELECT * FROM {files}").columns
+    return f"(SELECT {', '.join(_value_of(field, stored) for field in schema)} FROM {files})"
+
+
+def _files_of(data: Folder, folders: Sequence[str]) -> str:
+    """Return an SQL relation over exactly these folders."""
     root = data.uri()
-    folders = ",".join(re.sub(r"[,}]", r"\\\g<0>", folder) for folder in version.folders)
+    choices = ",".join(re.sub(r"[,}]", r"\\\g<0>", folder) for folder in folders)
     # Only separate loads can differ in their fields, and merging them reads every footer.
-    loads = {folder.partition("/")[0] for folder in version.folders}
+    loads = {folder.partition("/")[0] for folder in folders}
     options = {"basePath": root, "timeZone": "UTC", "mergeSchema": str(len(loads) > 1)}
     listed = ", ".join(f"{name!r} = {value!r}" for name, value in options.items())
-    return f"parquet.{quoted(root + '/{' + folders + '}')} WITH ({listed})"
+    return f"parquet.{quoted(root + '/{' + choices + '}')} WITH ({listed})"
 
 
 def _value_of(field: StructField, stored: list[str]) -> str:

@@ -14,16 +14,25 @@ from tableferry.streaming.batches import MOST_LOADS, follow
 
 
 def replicate(
-    changes: DataFrame, replica: Replica, checkpoint: str, interval: str | None = None
+    changes: DataFrame,
+    replica: Replica,
+    checkpoint: str,
+    interval: str | None = None,
+    most_deltas: int = MOST_LOADS,
 ) -> StreamingQuery:
-    """Merge a stream of changes into a replica.
+    """Merge a stream of changes into a replica, which is compacted beyond `most_deltas` batches.
 
     There is no watermark and no stream state: the replica's own versions and tombstones decide,
     so no change is dropped however late it comes.
     """
     if not replica.target.exists():
         replica.merge(empty_frame(changes.sparkSession, changes.schema))
-    return follow(changes, replica.merge, checkpoint, interval)
+
+    def merge(batch: DataFrame, receipt: Receipt) -> None:
+        replica.merge(batch, receipt)
+        replica.compact(most_deltas)
+
+    return follow(changes, merge, checkpoint, interval)
 
 
 def append_landed(

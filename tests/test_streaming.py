@@ -73,8 +73,11 @@ def run_with_a_crash(request, monkeypatch, tmp_path):
 
 def test_replication(arriving, target, run_with_a_crash, whole_tables):
     changes, replica = arriving("usage_changes"), Replica(target, USAGE_LOG, USAGE_BY_DAY)
-    run_with_a_crash(lambda checkpoint: replicate(changes, replica, checkpoint))
+    run_with_a_crash(lambda checkpoint: replicate(changes, replica, checkpoint, most_deltas=1))
     assert_matches_sql(target.read(), streams.REPLICATED_USAGE_SQL, whole_tables)
+    with_deltas = target.version(target.current().number - 1)
+    assert len(with_deltas.deltas) == 2 and not target.current().deltas
+    assert_matches_sql(target.read(with_deltas), streams.REPLICATED_USAGE_SQL, whole_tables)
 
 
 def test_appends_and_their_log(arriving, target, run_with_a_crash, whole_tables):

@@ -1,6 +1,7 @@
 """Versioned targets: readers see one whole version, whatever happens to a writer."""
 
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from tableferry.errors import ConcurrentWrite, LoadRefused, NoSuchVersion
 from tableferry.plans.publishing import publish_by_period, publish_with_quarantine
 from tableferry.sinks.layout import Layout
 from tableferry.sinks.manifest import partition_manifest, target_totals
+from tableferry.sinks.release import Release
 from tableferry.sinks.target import Dataset, Target
 from tableferry.sinks.versions import Receipt
 from tests.helpers import EVERYTHING_IS_LARGE, bag, final_plan, records, settings_of, utc
@@ -149,6 +151,36 @@ def test_rollback_restores_rows_schema_and_layout(spark, target):
     assert len(target.unused_loads(keep_versions=2)) == 4
 
 
+def test_each_rollback_goes_one_load_further_back(spark, target):
+    target.overwrite(spark.range(2))
+    target.overwrite(spark.range(3))
+    assert [target.read(target.rollback()).count() for _ in range(2)] == [2, len(ROWS)]
+    with pytest.raises(NoSuchVersion):
+        target.rollback()
+
+
+def test_a_release_shows_its_versions_together_and_survives_a_move(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path / "set"))
+    dataset.table("a").overwrite(spark.range(1))
+    with Release(dataset.folder) as release:
+        for name in "ab":
+            release.hold(dataset.table(name)).overwrite(spark.range(2))
+        assert dataset.tables() == ["a"] and dataset.table("a").read().count() == 1
+    moved = Dataset(spark, str((tmp_path / "set").rename(tmp_path / "moved")))
+    counts = [moved.table(name).read(seen).count() for name, seen in moved.snapshot("ab").items()]
+    assert counts == [2, 2]
+
+
+def test_a_writer_that_overtakes_a_release_cancels_all_of_it(spark, target, tmp_path):
+    other = Target(spark, str(tmp_path / "other"))
+    with pytest.raises(ConcurrentWrite), Release(other.folder) as release:
+        for held in (target, other):
+            release.hold(held).overwrite(spark.range(2))
+        target.append(frame(spark, [(4, MARCH)]))
+    assert bag(target.read()) == bag([*ROWS, (4, MARCH)]) and not other.exists()
+    assert bag(target.read(target.rollback())) == bag(ROWS)
+
+
 def test_the_first_version_cannot_be_taken_back(target):
     with pytest.raises(NoSuchVersion):
         target.rollback()
@@ -174,6 +206,9 @@ def test_an_oversized_partition_is_written_by_many_tasks_and_stays_sorted(spark,
     assert manifest[MARCH].n_rows == 22_000 and manifest[MARCH].n_files >= 6
     assert sum(row.n_files for row in manifest.values()) == len(target.read().inputFiles())
     assert not any(row.n_unsorted for row in manifest.values())
+    files = target.read().where(F.col("day") == MARCH).groupBy("_metadata.file_path")
+    spans = sorted(records(files.agg(F.min("n"), F.max("n")).drop("file_path").dropna()))
+    assert all(one[1] <= following[0] for one, following in pairwise(spans))
 
 
 def test_the_manifest_notices_unsorted_files(spark, target, monkeypatch):
@@ -182,10 +217,11 @@ def test_the_manifest_notices_unsorted_files(spark, target, monkeypatch):
     assert partition_manifest(target, "n").first().n_unsorted == 2
 
 
-def test_one_frequent_cluster_value_spans_several_files(spark, target):
+@pytest.mark.parametrize("layout", [Layout(cluster_fields=("n",)), BY_DAY])
+def test_one_frequent_cluster_value_spans_several_files(spark, target, layout):
     rows = spark.range(60_000, numPartitions=12).withColumn("n", (F.col("id") < 0).cast("int"))
     with settings_of(spark, EVERYTHING_IS_LARGE):
-        target.overwrite(rows, Layout(cluster_fields=("n",)))
+        target.overwrite(rows.withColumn("day", F.lit(MARCH)), layout)
     assert len(target.read().inputFiles()) >= 6
 
 

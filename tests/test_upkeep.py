@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tableferry.operators.reconcile import compare_partitions
 from tableferry.operators.snapshots import ChangeLog
 from tableferry.plans import upkeep
+from tableferry.plans.publishing import publish_with_quarantine
 from tableferry.plans.replica import Replica
 from tableferry.sinks.layout import Layout
 from tableferry.sinks.target import Target
-from tableferry.sinks.versions import Receipt
-from tests.helpers import bag, records, utc
+from tableferry.sinks.versions import Receipt, VersionLog
+from tests.helpers import bag, final_plan, records, utc
 
 JAN, FEB, MAR, APR = (date(2024, month, 1) for month in range(1, 5))
 BY_MONTH = Layout("month", "MONTH", ("id",))
@@ -131,17 +132,63 @@ def test_compaction_joins_scattered_partitions_and_keeps_receipts(spark, target)
 def test_a_merged_row_leaves_its_old_partition(spark, replica):
     replica.merge(changes(spark, (1, 1, "I", "202401"), (2, 1, "I", "202402"), (3, 1, "I", None)))
     untouched = files_of(replica.target, JAN)
-    replica.merge(changes(spark, (2, 2, "U", "bad"), (3, 2, "U", "202403")))
-    assert dict(records(replica.target.read().select("id", "month"))) == {1: JAN, 2: None, 3: MAR}
+    merged = replica.merge(changes(spark, (2, 2, "U", "bad"), (3, 2, "U", "202403")))
+    for version in (merged, replica.compact()):
+        months = dict(records(replica.target.read(version).select("id", "month")))
+        assert months == {1: JAN, 2: None, 3: MAR}
     assert files_of(replica.target, JAN) == untouched and not files_of(replica.target, FEB)
 
 
 def test_stale_changes_neither_replace_nor_revive_a_row(spark, replica):
     newest = [(1, 3, "U", "202401"), (2, 3, "D", "202402")]
-    version = replica.merge(changes(spark, *newest))
+    replica.merge(changes(spark, *newest))
     stale = changes(spark, newest[0], (1, 2, "D", "202401"), (2, 2, "U", "202403"))
-    assert replica.merge(stale) == version
-    assert records(replica.target.read()) == [(1, 3, 0, JAN)]
+    for version in (replica.merge(stale), replica.compact(), replica.merge(stale)):
+        assert records(replica.target.read(version)) == [(1, 3, 0, JAN)]
+
+
+def test_a_small_batch_over_all_partitions_writes_only_itself(spark, replica):
+    rows = [(n, 1, "I", f"2024{n % 12 + 1:02}") for n in range(2_400)]
+    base = replica.merge(changes(spark, *rows))
+    merged = replica.merge(changes(spark, *((n, 2, "U", key) for n, _, _, key in rows[:24])))
+    assert merged.folders == base.folders and replica.target.read_deltas(merged).count() == 24
+    assert bag(replica.target.read().select("write_id")) == {(1,): 2_376, (2,): 24}
+    assert "SortMergeJoin" not in final_plan(replica.target.read())
+
+
+def test_a_replica_keeps_the_source_s_own_deleted_column(spark, replica):
+    own = {"_deleted": F.lit(True), "_position": F.lit("own")}
+    replica.merge(changes(spark, (1, 1, "I", "2024"), (2, 1, "I", "2024")).withColumns(own))
+    replica.merge(changes(spark, (2, 2, "D", "2024")).withColumns(own))
+    assert records(replica.target.read().select("id", *own)) == [(1, True, "own")]
+
+
+def test_a_month_that_has_grown_is_applied_again(spark, replica):
+    backlog = changes(spark, *((n, 3, "I", "2024") for n in range(4)))
+    replica.merge_by_month(backlog.where("id < 2"))
+    replica.merge_by_month(backlog)
+    assert replica.target.read().count() == 4
+
+
+def test_a_stopped_readmission_loses_and_doubles_nothing(spark, target, tmp_path, monkeypatch):
+    late_in_january = utc(2024, 1, 31, 23)
+    rows = [(1, None, "2024"), *[(2, late_in_january, "x")] * 2, (3, None, "")]
+    quarantine, add = Target(spark, str(tmp_path / "quarantine")), VersionLog.add
+    source = spark.createDataFrame(rows, "id int, at timestamp, month string")
+    publish_with_quarantine(source, target, quarantine, "month")
+
+    def add_and_die(log, version):
+        add(log, version)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(VersionLog, "add", add_and_die)
+        upkeep.readmit(target, quarantine, "at")
+    assert (target.read().count(), quarantine.read().count()) == (1, 3)
+    for _ in range(2):
+        upkeep.readmit(target, quarantine, "at")
+        assert bag(target.read().drop("at")) == {(1, JAN): 1, (2, date(2024, 1, 31)): 2}
+        assert records(quarantine.read()) == [(3, None, "", "bad_format")]
 
 
 def test_a_backlog_goes_on_with_its_first_unfinished_month(spark, replica):

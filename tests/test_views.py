@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableferry.jobs.workspace import temporary_schema
+from tableferry.sinks.deltas import RowVersions
 from tableferry.sinks.layout import Layout
 from tableferry.sinks.target import Target
-from tableferry.sinks.versions import TOMBSTONE
 from tests.helpers import bag, final_plan, utc
 
 DAY = "the, day}"
@@ -39,13 +39,16 @@ def assert_shows(view, target):
 
 def test_the_view_follows_every_kind_of_change(spark, view, target):
     rows = frame(spark, MARCH, date(1, 1, 1), None)
+    first = rows.withColumns({"n": F.lit(1), "gone": F.col(DAY).isNull()})
+    second = rows.withColumns({"n": F.lit(2), "gone": F.col(DAY) == MARCH})
     steps = [
         lambda: target.overwrite(rows, BY_DAY),
         lambda: target.append(frame(spark, MARCH).withColumn("note", F.lit("x"))),
         lambda: target.replace_partitions(frame(spark), {str(MARCH)}),
         lambda: target.rollback(),
         lambda: target.overwrite(rows),
-        lambda: target.overwrite(rows.withColumn(TOMBSTONE, F.col(DAY).isNull()), BY_DAY),
+        lambda: target.overwrite(first, BY_DAY, row_versions=RowVersions(("a.b",), ("n",), "gone")),
+        lambda: target.add_delta(second, None, target.current()),
         lambda: target.overwrite(frame(spark, None), BY_DAY),
         lambda: target.overwrite(frame(spark), BY_DAY),
         lambda: target.overwrite(frame(spark, utc(2024, 4, 6, 14), day_type="timestamp"), BY_DAY),
@@ -55,6 +58,19 @@ def test_the_view_follows_every_kind_of_change(spark, view, target):
         assert_shows(view, target)
 
 
+@pytest.mark.parametrize("partition", [None, DAY])
+@pytest.mark.parametrize("cluster", [(), ("reason",)])
+def test_columns_named_like_the_library_s_own_arrive_unchanged(
+    spark, view, target, partition, cluster
+):
+    names = ["_split", "_load", "_LOAD_", "_age", "_key_hash", "reason"]
+    rows = frame(spark, MARCH, MARCH, None).withColumns({name: F.lit(name) for name in names})
+    rows = rows.withColumn("_deleted", F.col(DAY) == MARCH)
+    target.overwrite(rows, Layout(partition, cluster_fields=cluster))
+    assert target.read().dtypes == rows.dtypes and bag(target.read()) == bag(rows)
+    assert_shows(view, target)
+
+
 def test_a_filter_on_the_view_prunes_partitions(spark, view, target):
     target.overwrite(frame(spark, MARCH, None), BY_DAY)
     plan = final_plan(spark.table(view).where(F.col(DAY) == MARCH))
