@@ -1,6 +1,6 @@
 """Keep daily control totals of a change stream that may deliver a change many times."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,8 @@ from tableferry.sinks.versions import Receipt
 from tableferry.streaming.batches import MOST_LOADS, follow
 
 _DAY = "commit_day"
-_BY_DAY = Layout(_DAY, "DAY")
+# The totals hold, under this writer's name, the last version of the ledger that they include.
+_LEDGER = "ledger"
 
 
 class ChangeTotals:
@@ -23,7 +24,8 @@ class ChangeTotals:
 
     A copy may come arbitrarily late, so no watermark could ever clear Spark's own stream state, and
     that state would send all copies of a change to one task. Here copies collapse before the
-    shuffle. They share their commit day, so a batch reads only the ledger's days that it mentions.
+    shuffle. They share their commit day and write, so a batch looks for them only among the
+    ledger's files of those, and only the changes not seen before are added to the totals.
     """
 
     def __init__(self, dataset: Dataset, log: ChangeLog, amount: str):
@@ -37,27 +39,42 @@ class ChangeTotals:
     ) -> StreamingQuery:
         if not self._totals.exists():
             no_entries = self._entries(empty_frame(changes.sparkSession, changes.schema))
-            self._ledger.overwrite(no_entries, _BY_DAY)
-            self._totals.overwrite(self._summarize(no_entries))
+            empty = self._ledger.overwrite(no_entries, Layout(_DAY, "DAY", (self._log.write,)))
+            receipt = Receipt(_LEDGER, empty.number)
+            self._totals.overwrite(self._summarize(no_entries), receipt=receipt)
         return follow(changes, self.apply, checkpoint, interval)
 
     def apply(self, changes: DataFrame, receipt: Receipt | None = None) -> None:
         """Take in one batch of changes."""
         incoming, base = self._entries(changes), self._ledger.current()
-        days = _BY_DAY.partitions_of(incoming)
-        seen = self._ledger.read_stored(base, days)
+        write = column(self._log.write)
+        by_day = incoming.groupBy(F.col(_DAY).cast("string"))
+        days = by_day.agg(F.min(write), F.max(write)).collect()
+        seen = self._ledger.read_stored(base, {day for day, _, _ in days})
+        seen = seen.where(_any_of([write.between(first, last) for _, first, last in days]))
         unseen = incoming.distinct().join(seen, self._log.identity, "anti")
-        updated = self._ledger.append(unseen, receipt=receipt, base=base)
-
-        fresh = self._summarize(self._ledger.read_stored(updated, days))
-        other_days = _BY_DAY.rows_outside(self._totals.read(), days)
-        self._totals.overwrite(fresh.unionByName(other_days), receipt=receipt)
+        self._count_up_to(self._ledger.append(unseen, receipt=receipt, base=base).number)
         compact(self._ledger, MOST_LOADS)
 
     def totals(self) -> DataFrame:
         """Return the changes' number, total and highest write per commit day and operation."""
         return self._totals.read()
 
+    def _count_up_to(self, latest: int) -> None:
+        """Add every append to the ledger that the totals lack, which a stop may have left."""
+        write = f"max_{self._log.write}"
+        merges = {"n_changes": F.sum, f"total_{self._amount}": F.sum, write: F.max}
+        for number in range(self._totals.current().receipts[_LEDGER] + 1, latest + 1):
+            version, stored = self._ledger.version(number), self._totals.read()
+            if version.operation == "append":
+                both = stored.unionByName(self._summarize(self._ledger.read_added(version)))
+                measures = (
+                    merge(column(name)).cast(stored.schema[name].dataType).alias(name)
+                    for name, merge in merges.items()
+                )
+                totals = both.groupBy(_DAY, column(self._log.operation)).agg(*measures)
+                self._totals.overwrite(totals, receipt=Receipt(_LEDGER, number))
+
     def _entries(self, changes: DataFrame) -> DataFrame:
         log = self._log
         day = utc_date(column(log.committed_at)).alias(_DAY)
@@ -69,3 +86,10 @@ class ChangeTotals:
             F.sum(column(self._amount)).alias(f"total_{self._amount}"),
             F.max(column(self._log.write)).alias(f"max_{self._log.write}"),
         )
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """Join conditions by OR in a balanced tree, which stays shallow for years of days."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
