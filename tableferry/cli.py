@@ -43,11 +43,11 @@ def run(
         migration = MIGRATIONS[arguments.source_kind](
             spark, settings, arguments.schema, arguments.dataset, arguments.run_id
         )
-        table = None if arguments.mode == "schema" else arguments.table
+        tables = None if arguments.mode == "schema" else [arguments.table, *arguments.together_with]
         if arguments.verify:
-            _verify(migration, table)
+            _verify(migration, tables)
         else:
-            _migrate(migration, table)
+            _migrate(migration, tables)
     except Exception as error:
         logger.error(describe_error(error), exc_info=not isinstance(error, TableferryError))
         return EXIT_USAGE if isinstance(error, SettingsError) else EXIT_FAILED
@@ -60,18 +60,20 @@ def main() -> None:
     raise SystemExit(run())
 
 
-def _migrate(migration: Migration, table: str | None) -> None:
+def _migrate(migration: Migration, tables: list[str] | None) -> None:
     logger.info("run id %s", migration.run_id)
-    for other in migration.unfinished_runs():
-        logger.warning("run %s holds a stage; if it was killed, continue it with --run-id", other)
-    if table is None:
+    if tables is None:
         migration.migrate_schema()
+    elif len(tables) == 1:
+        migration.migrate_table(*tables)
     else:
-        migration.migrate_table(table)
+        migration.migrate_group(tables)
+    for other in migration.unfinished_runs():
+        logger.warning("run %s holds a stage; if it was killed, migrate its table again", other)
 
 
-def _verify(migration: Migration, table: str | None) -> None:
-    tables = migration.source.tables() if table is None else [table]
+def _verify(migration: Migration, tables: list[str] | None) -> None:
+    tables = migration.source.tables() if tables is None else migration.listed_names(tables)
     if differing := differing_tables(migration, tables):
         raise TargetsDiffer(", ".join(differing))
 
@@ -93,7 +95,14 @@ def _parser() -> argparse.ArgumentParser:
         default=os.environ.get(SETTINGS_VARIABLE, "tableferry.toml"),
         help=f"the settings file (default: ${SETTINGS_VARIABLE}, else tableferry.toml)",
     )
-    parser.add_argument("--run-id", help="names the run; give it again to continue after a stop")
+    parser.add_argument(
+        "--together-with",
+        nargs="+",
+        default=[],
+        metavar="TABLE",
+        help="further tables that readers must see change at the same moment as this one",
+    )
+    parser.add_argument("--run-id", help="names the run; give it again to skip its finished tables")
     parser.add_argument(
         "--verify", action="store_true", help="compare targets with sources instead of migrating"
     )

@@ -36,7 +36,7 @@ class NoSuchVersion(TableferryError):
 
 
 class MigrationFailed(TableferryError):
-    """A schema run ended with failed tables. Their messages are in the run log."""
+    """A run over several tables ended with failed ones. Their messages are in the run log."""
 
     def __init__(self, run_id: str, tables: Iterable[str]):
         self.run_id = run_id
@@ -49,7 +49,8 @@ class TargetsDiffer(TableferryError):
 
 
 def describe_error(error: BaseException) -> str:
-    """Return an error's type and message as one line, without the stack trace of a Java cause."""
+    """Return an error's whole message, led by its type unless this package raised it on purpose."""
+    if isinstance(error, TableferryError):
+        return str(error)
     cause = getattr(error, "java_exception", None)
-    text = f"{type(error).__name__}: {error}" if cause is None else cause.toString()
-    return text.strip().splitlines()[0]
+    return f"{type(error).__name__}: {error}" if cause is None else cause.toString()

@@ -3,29 +3,38 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from contextlib import nullcontext
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager, nullcontext, suppress
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tableferry.errors import MigrationFailed, SettingsError, WrongRowCount, describe_error
-from tableferry.functions.columns import quoted
+from tableferry.functions.columns import find_name, quoted
 from tableferry.operators.inventory import RELATIONAL, WAREHOUSE
-from tableferry.operators.keys import KeyCensus, convert_key, split_bad_keys
+from tableferry.operators.keys import (
+    KeyCensus,
+    convert_key,
+    has_valid_key,
+    split_bad_keys,
+    take_census,
+)
 from tableferry.operators.offsets import CUTOFF_COLUMN, Offset, within_offset
 from tableferry.operators.progress import progress_line
 from tableferry.parallel import side_by_side
 from tableferry.plans.publishing import publish_by_key, publish_with_quarantine
 from tableferry.settings import Settings, TableOptions
+from tableferry.sinks.claims import Claim
 from tableferry.sinks.cloud import CloudDataset, CloudTable
-from tableferry.sinks.run_log import FAILED, SUCCESS, Outcome, RunLog
+from tableferry.sinks.release import Release
+from tableferry.sinks.run_log import FAILED, SUCCESS, WITHHELD, Outcome, RunLog
 from tableferry.sinks.stage import Stage
 from tableferry.sinks.target import Dataset, Target
 from tableferry.sources.control import Offsets
 from tableferry.sources.relational import Extract, RelationalSchema
-from tableferry.sources.warehouse import WarehouseSchema
+from tableferry.sources.warehouse import SourceLayout, WarehouseSchema
 from tableferry.storage import Folder, new_run_id, path_segment, runs_below
 
 logger = logging.getLogger(__name__)
@@ -42,6 +51,16 @@ class Copied:
     offset_value: str | None = None
 
 
+@dataclass(frozen=True)
+class Workplace:
+    """Where one attempt at a table writes."""
+
+    table: str
+    stage: Stage
+    target: Target | CloudTable
+    quarantine: Target | CloudTable
+
+
 @dataclass(frozen=True)
 class SchemaReport:
     """The tables that a start of a run migrated, and those that an earlier start had finished."""
@@ -50,11 +69,39 @@ class SchemaReport:
     skipped: list[str]
 
 
+class _Attempt:
+    """Times the work on one table, and keeps its outcome."""
+
+    def __init__(self, run_id: str, table: str, warning: str | None):
+        self._clock = time.monotonic()
+        started_at = datetime.now(UTC).isoformat()
+        self.outcome = Outcome(run_id, table, FAILED, started_at, 0.0, warning_text=warning)
+
+    @contextmanager
+    def watching(self) -> Iterator[None]:
+        """Note the time that a block takes and the error, if any, that it raises."""
+        logger.info(progress_line("running", self.outcome.table_name))
+        try:
+            yield
+        except Exception as error:
+            self.outcome = replace(self.outcome, status=FAILED, error_text=describe_error(error))
+            raise
+        finally:
+            self.outcome = replace(self.outcome, seconds=time.monotonic() - self._clock)
+
+    def succeed(self, copied: Copied) -> None:
+        self.outcome = replace(self.outcome, status=SUCCESS, **asdict(copied))
+
+    def withheld(self) -> Outcome:
+        """Return the outcome given that the table's group was not released."""
+        return replace(self.outcome, status=FAILED if self.outcome.status == FAILED else WITHHELD)
+
+
 class Migration(ABC):
     """One run from a source schema into a target dataset.
 
-    Starting again with the same `run_id` continues the run: finished tables are skipped, and the
-    others write over whatever stage or partial output the run had left for them.
+    Where a killed run was working on a table, that work is continued: its stage and partial output
+    are written over. Giving a stopped run's `run_id` also skips the tables that it had finished.
     """
 
     def __init__(
@@ -70,14 +117,46 @@ class Migration(ABC):
         self.run_id = run_id or new_run_id()
         self.source = self._open_source(schema)
         self.dataset = open_dataset(spark, settings, dataset)
+        self.quarantines = open_quarantines(spark, settings, dataset)
         work = Folder(spark, settings.work_root) / path_segment(dataset) / path_segment(schema)
         self.stages = work / "stages"
+        self.claims = work / "claims"
         self.log = RunLog(spark, (work / "run_log").path)
 
     def migrate_table(self, table: str) -> Outcome:
         """Migrate one table. A failure is logged and then raised as it is."""
+        [table] = self.listed_names([table])
         return self._attempt(table, self.find_offsets([table]))
 
+    def migrate_group(self, tables: Sequence[str]) -> list[Outcome]:
+        """Migrate tables as one release: readers see all of them old, or all of them new.
+
+        Raises `MigrationFailed`, when all outcomes are logged, if any table failed.
+        """
+        if self.settings.cloud:
+            raise SettingsError("the cloud warehouse cannot switch several tables together")
+        tables = self.listed_names(tables)
+        offsets, attempts = self.find_offsets(tables), {}
+
+        def copy(place: Workplace) -> None:
+            attempts[place.table] = attempt = _Attempt(self.run_id, place.table, offsets.warning)
+            with suppress(Exception), attempt.watching():
+                attempt.succeed(self._copy(place, offsets.by_table.get(place.table)))
+
+        try:
+            with ExitStack() as held:
+                places = [held.enter_context(self.workplace(table)) for table in tables]
+                release = held.enter_context(Release(self.dataset.folder))
+                places = [_held_by(release, place) for place in places]
+                side_by_side(self.spark, copy, places, self.settings.tables_at_once)
+                if failed := [name for name in tables if attempts[name].outcome.status == FAILED]:
+                    raise MigrationFailed(self.run_id, failed)
+        except Exception:
+            for attempt in attempts.values():
+                self._record(attempt.withheld())
+            raise
+        return [self._record(attempts[table].outcome) for table in tables]
+
     def migrate_schema(self) -> SchemaReport:
         """Migrate every unfinished table, several at once, going on after failures.
 
@@ -106,6 +185,27 @@ class Migration(ABC):
     def target(self, table: str) -> Target | CloudTable:
         return self.dataset.table(table, self.run_id)
 
+    def quarantine(self, table: str) -> Target | CloudTable:
+        """Return the table that holds the rows set aside for their bad keys."""
+        return self.quarantines.table(table, self.run_id)
+
+    def listed_names(self, tables: Sequence[str]) -> list[str]:
+        """Spell names as the source lists them, so that a table never gets two targets."""
+        listed = self.source.tables()
+        return list(dict.fromkeys(find_name(listed, table) or table for table in tables))
+
+    @contextmanager
+    def workplace(self, table: str) -> Iterator[Workplace]:
+        """Claim a table, taking up a killed run's work on it, and drop its stage on the way out."""
+        with Claim(self.claims, table, self.run_id) as claim:
+            outputs = [home.table(table, claim.run_id) for home in (self.dataset, self.quarantines)]
+            if claim.continues:
+                logger.info("continuing the work of the stopped run %s on %s", claim.run_id, table)
+                for output in outputs:
+                    output.discard_unpublished()
+            with Stage(self.stages, table, claim.run_id) as stage:
+                yield Workplace(table, stage, *outputs)
+
     def unfinished_runs(self) -> list[str]:
         """Return the other runs that hold a stage: they are still at work, or were killed."""
         return sorted(runs_below(self.stages) - {self.run_id})
@@ -119,40 +219,36 @@ class Migration(ABC):
         """Return what the table's target would hold if it were migrated now."""
 
     def _attempt(self, table: str, offsets: Offsets) -> Outcome:
-        started_at, clock = datetime.now(UTC).isoformat(), time.monotonic()
-
-        def record(status: str, **details) -> Outcome:
-            seconds = time.monotonic() - clock
-            details["warning_text"] = offsets.warning
-            outcome = Outcome(self.run_id, table, status, started_at, seconds, **details)
-            level = logging.INFO if status == SUCCESS else logging.ERROR
-            logger.log(level, progress_line(status, table, outcome.error_text))
-            self.log.append(outcome)
-            return outcome
-
-        logger.info(progress_line("running", table))
+        attempt = _Attempt(self.run_id, table, offsets.warning)
         try:
-            copied = self._copy(table, offsets.by_table.get(table))
-        except Exception as error:
-            record(FAILED, error_text=describe_error(error))
+            with attempt.watching(), self.workplace(table) as place:
+                attempt.succeed(self._copy(place, offsets.by_table.get(table)))
+        except Exception:
+            self._record(attempt.outcome)
             raise
-        return record(SUCCESS, **asdict(copied))
+        return self._record(attempt.outcome)
+
+    def _record(self, outcome: Outcome) -> Outcome:
+        if outcome.status == SUCCESS:
+            logger.info(progress_line(SUCCESS, outcome.table_name))
+        else:
+            message = outcome.error_text or "withheld, as its group was not released"
+            logger.error(progress_line(FAILED, outcome.table_name, message))
+        self.log.append(outcome)
+        return outcome
 
     @abstractmethod
     def _open_source(self, schema: str) -> WarehouseSchema | RelationalSchema:
         """Return the named schema of this kind of source."""
 
     @abstractmethod
-    def _copy(self, table: str, offset: Offset | None) -> Copied:
+    def _copy(self, place: Workplace, offset: Offset | None) -> Copied:
         """Overwrite the table's target, or raise and leave it as it is."""
 
 
 class WarehouseMigration(Migration):
     """Stages each table, cuts it off at its offset, and publishes it by date and bucket columns."""
 
-    def stage(self, table: str) -> Stage:
-        return Stage(self.stages, table, self.run_id)
-
     def find_offsets(self, tables: Sequence[str]) -> Offsets:
         control = self.settings.control
         offsets = control.offsets(self.spark, tables) if control else Offsets()
@@ -173,39 +269,45 @@ class WarehouseMigration(Migration):
     def _open_source(self, schema: str) -> WarehouseSchema:
         return WarehouseSchema(self.spark, schema, self.settings.hive_server)
 
-    def _copy(self, table: str, offset: Offset | None) -> Copied:
-        options = self.settings.options_for(table)
-        # Whatever metadata alone can refuse is refused before anything is written.
+    def _copy(self, place: Workplace, offset: Offset | None) -> Copied:
+        table, options = place.table, self.settings.options_for(place.table)
+        # Whatever metadata or the key column can refuse is refused before anything is written.
         layout = self.source.layout(table)
         key = layout.date_key(options.key)
         kept = self._is_kept(self.source.shape(table), offset)
-        with self.stage(table) as stage:
-            if self.source.needs_export(layout):
-                rows = self.source.export(table, stage.cleared())
-            elif options.staged:
-                rows = stage.write(self.source.read(table, layout))
-            else:
-                rows = self.source.read(table, layout)
-            census = self._publish(table, rows, key, layout.bucket_columns, kept)
+        if self.source.needs_export(layout):
+            rows = self.source.export(table, place.stage.cleared())
+        else:
+            rows = self.source.read(table, layout)
+            if options.staged:
+                if key and options.needs_valid_key:
+                    self._refuse_if_undated(table, layout, key)
+                rows = place.stage.write(rows)
+        cluster = layout.bucket_columns if options.cluster is None else options.cluster
+        census = self._publish(place, rows, key, cluster, kept)
         offset_value = offset.text if offset else None
         return Copied(n_columns=len(rows.columns), offset_value=offset_value, **asdict(census))
 
+    def _refuse_if_undated(self, table: str, layout: SourceLayout, key: str) -> None:
+        """Look for a date among all row versions first, which needs no shuffle."""
+        if not has_valid_key(self.source.read(table, replace(layout, change_log=None)), key):
+            take_census(self.source.read(table, layout), key)
+
     def _publish(
-        self, table: str, rows: DataFrame, key: str | None, cluster: Sequence[str], kept: Column
+        self,
+        place: Workplace,
+        rows: DataFrame,
+        key: str | None,
+        cluster: Sequence[str],
+        kept: Column,
     ) -> KeyCensus:
-        target, options = self.target(table), self.settings.options_for(table)
+        options = self.settings.options_for(place.table)
         if key and options.on_bad_key == "quarantine":
-            quarantine = self.target(f"{table}_quarantine")
-            return publish_with_quarantine(rows, target, quarantine, key, cluster, kept)
-        return publish_by_key(
-            rows,
-            target,
-            key,
-            cluster,
-            kept,
-            needs_valid_key=options.needs_valid_key,
-            refuse_bad_keys=options.on_bad_key == "error",
-        )
+            publish = partial(publish_with_quarantine, rows, place.target, place.quarantine)
+        else:
+            refuse = options.on_bad_key == "error"
+            publish = partial(publish_by_key, rows, place.target, refuse_bad_keys=refuse)
+        return publish(key, cluster, kept, needs_valid_key=options.needs_valid_key)
 
     def _is_kept(self, rows: DataFrame, offset: Offset | None) -> Column:
         control = self.settings.control
@@ -223,22 +325,19 @@ class RelationalMigration(Migration):
             raise SettingsError("a relational source needs the database settings")
         return RelationalSchema(self.spark, self.settings.database, schema)
 
-    def _copy(self, table: str, offset: Offset | None) -> Copied:
-        options, target = self.settings.options_for(table), self.target(table)
+    def _copy(self, place: Workplace, offset: Offset | None) -> Copied:
+        table, options = place.table, self.settings.options_for(place.table)
         with self.source.frozen(table) if options.live else nullcontext(table) as steady:
             extract = self._extract(steady, options)
             try:
-                target.overwrite(extract.rows, expected_rows=extract.n_rows)
+                place.target.overwrite(extract.rows, expected_rows=extract.n_rows)
             except WrongRowCount as error:
-                advice = "a table that takes writes needs the option live = true or ranges = 1"
+                advice = "a table that takes writes needs the option live = true"
                 raise WrongRowCount(f"{error}; {advice}") from None
-        n_rows = target.read().count() if extract.n_rows is None else extract.n_rows
-        return Copied(n_rows, len(extract.rows.columns))
+        return Copied(extract.n_rows, len(extract.rows.columns))
 
     def _extract(self, table: str, options: TableOptions) -> Extract:
-        return self.source.extract(
-            table, options.ranges, options.split_column, options.least_range_rows
-        )
+        return self.source.extract(table, options.ranges, options.split_column)
 
 
 MIGRATIONS = {WAREHOUSE: WarehouseMigration, RELATIONAL: RelationalMigration}
@@ -252,3 +351,19 @@ def open_dataset(spark: SparkSession, settings: Settings, name: str) -> Dataset
         raise SettingsError(f"catalog_views needs a catalog schema named {name}")
     path = (Folder(spark, settings.target_root) / path_segment(name)).path
     return Dataset(spark, path, name if settings.catalog_views else None)
+
+
+def open_quarantines(spark: SparkSession, settings: Settings, name: str) -> Dataset | CloudDataset:
+    """Return the place of a dataset's quarantines, where no table's target can lie.
+
+    That is its subfolder `_quarantine`, or in the cloud warehouse the dataset `<name>_quarantine`.
+    """
+    if settings.cloud:
+        return CloudDataset(spark, settings.cloud, f"{name}_quarantine")
+    folder = Folder(spark, settings.target_root) / path_segment(name) / "_quarantine"
+    return Dataset(spark, folder.path)
+
+
+def _held_by(release: Release, place: Workplace) -> Workplace:
+    target, quarantine = release.hold(place.target), release.hold(place.quarantine)
+    return replace(place, target=target, quarantine=quarantine)

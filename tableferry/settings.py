@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 from typing import Literal, get_args
@@ -26,28 +26,31 @@ class TableOptions:
 
     Warehouse tables: `key` names the date among several partition columns. `staged` may be turned
     off for a table that does not change while it is read, which saves one copy. `on_bad_key` says
-    what a key that is no date leads to: a null date, an error, or a row in `<table>_quarantine`.
+    what a key that is no date leads to: a null date, an error, or a row in the table's quarantine.
     Turning off `needs_valid_key` admits a table whose keys are set, but so far never to a date.
+    `cluster` names the target's cluster columns, in place of the source's bucket columns.
 
-    Relational tables: up to `ranges` parallel queries of at least `least_range_rows` rows divide
-    the table by `split_column`. With `live` they read a frozen copy, so that a table that takes
-    writes still arrives as of one moment.
+    Relational tables: about `ranges` parallel queries divide the table by `split_column`, whatever
+    its size. With `live` they read a frozen copy, so that a table that takes writes still arrives
+    as of one moment.
     """
 
     key: str | None = None
     staged: bool = True
     on_bad_key: BadKeyAction = "null"
     needs_valid_key: bool = True
+    cluster: Sequence[str] | None = None
     ranges: int = 8
-    least_range_rows: int = 50_000
     split_column: str | None = None
     live: bool = False
 
     def __post_init__(self):
         if self.on_bad_key not in get_args(BadKeyAction):
             raise SettingsError(f"on_bad_key must be one of {get_args(BadKeyAction)}")
-        if min(self.ranges, self.least_range_rows) < 1:
-            raise SettingsError("ranges and least_range_rows must be at least 1")
+        if self.ranges < 1:
+            raise SettingsError("ranges must be at least 1")
+        if isinstance(self.cluster, str):
+            raise SettingsError("cluster must be a list of column names")
 
 
 @dataclass(frozen=True)

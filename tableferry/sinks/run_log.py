@@ -7,11 +7,13 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.operators.skew import first_rows
+from tableferry.operators.skew import first_row
 from tableferry.storage import Folder, path_segment
 
 SUCCESS = "success"
 FAILED = "failed"
+# Written without fault, but not shown because its group failed.
+WITHHELD = "withheld"
 
 _SCHEMA = """
     run_id string, table_name string, status string, started_at timestamp, seconds double,
@@ -60,8 +62,7 @@ class RunLog:
 
     def latest(self, run_id: str) -> DataFrame:
         """Return each table's last outcome in a run, which may have been started many times."""
-        newest = [F.desc("started_at")]
-        return first_rows(self.read(run_id), ["table_name"], newest, 1, "age").drop("age")
+        return first_row(self.read(run_id), ["table_name"], [F.desc("started_at")])
 
     def finished_tables(self, run_id: str) -> set[str]:
         """Return the tables that the run has already published."""

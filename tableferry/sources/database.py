@@ -47,6 +47,11 @@ class Database:
         java = spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(self.properties())
+        if jdbc_class := self.properties().get("driver"):
+            # Java's own registry does not see the jars that were added at submission.
+            loaded = java.lang.Thread.currentThread().getContextClassLoader().loadClass(jdbc_class)
+            if connection := loaded.newInstance().connect(self.url, properties):
+                return connection
         return java.sql.DriverManager.getConnection(self.url, properties)
 
 

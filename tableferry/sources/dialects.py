@@ -9,12 +9,16 @@ class Dialect:
 
     `freeze_statements` copy `{table}` to `{copy}` as of one moment, within one transaction.
     Naming the `jdbc_class` lets Spark find it in a jar that was added at submission.
+    `day_number` turns the date `{0}` into 372 * year + 31 * month + day, and `row_hash`, where a
+    database has one, gives an integer for a whole row.
     """
 
     quotes: str
     catalog_query: str
     freeze_statements: tuple[str, ...]
     jdbc_class: str | None = None
+    day_number: str = "372 * YEAR({0}) + 31 * MONTH({0}) + DAY({0})"
+    row_hash: str | None = None
 
     def quote(self, name: str) -> str:
         opening, closing = self.quotes
@@ -28,6 +32,9 @@ STANDARD = Dialect(
         " WHERE TABLE_TYPE = 'BASE TABLE'"
     ),
     freeze_statements=("CREATE TABLE {copy} AS SELECT * FROM {table}",),
+    day_number=(
+        "372 * EXTRACT(YEAR FROM {0}) + 31 * EXTRACT(MONTH FROM {0}) + EXTRACT(DAY FROM {0})"
+    ),
 )
 
 # Snapshot isolation does not block writers; the database must have ALLOW_SNAPSHOT_ISOLATION on.
@@ -39,6 +46,7 @@ SQL_SERVER = Dialect(
         "SELECT * INTO {copy} FROM {table}",
     ),
     jdbc_class="com.microsoft.sqlserver.jdbc.SQLServerDriver",
+    row_hash="BINARY_CHECKSUM(*)",
 )
 
 DERBY = Dialect(

@@ -5,12 +5,11 @@ range as soon as ids have a wide gap. Here the database counts rows in a coarse
 counts again more finely only where a cell is too heavy. Only those counts leave the database.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# Runs a query in the database and returns its rows.
-Ask = Callable[[str], list[tuple]]
+from tableferry.sources.axes import Ask, Axis
 
 # Each pass divides a heavy cell into at most about 2^10 cells, so 64 bits take at most 7 passes.
 _BITS_PER_PASS = 10
@@ -18,6 +17,8 @@ _BITS_PER_PASS = 10
 _CELLS_PER_RANGE = 4
 # A prime, so that ids which rise in even steps still leave every remainder.
 _REMAINDERS = 251
+# Near the golden section of that prime, so that neighbouring values land far apart.
+_SCATTER = 155
 
 
 class Cell(NamedTuple):
@@ -37,30 +38,36 @@ class RangePlan:
 
 
 def plan_ranges(
-    ask: Ask, table: str, split: str, ranges: int, spread: str | None = None, least_rows: int = 1
-) -> RangePlan | None:
-    """Plan about `ranges` ranges of the integer column `split`; all names come quoted.
+    ask: Ask, table: str, split: Axis | None, ranges: int, spread: Iterable[str] = ()
+) -> RangePlan:
+    """Count a quoted table, and plan about `ranges` ranges of `split`, however many rows it has.
 
-    A range that is still too heavy, because one value or null fills it, is divided further by the
-    remainder of a second integer column, `spread`. A table too small for two ranges of
-    `least_rows` gets no plan, as one query reads it faster.
+    A range that is still too heavy, because one value or null fills it or there is no `split`, is
+    divided further by the remainders of the integer expressions `spread`.
     """
-    is_set = f"CASE WHEN {split} IS NULL THEN 0 ELSE 1 END"
+    if split is None or ranges < 2:
+        [(n_rows,)] = ask(f"SELECT {_count('1')} AS n_rows FROM {table}")
+        parts = [("1 = 1", int(n_rows or 0))]
+    else:
+        parts = _by_value(ask, table, split, ranges)
+    n_rows = sum(size for _, size in parts)
+    pieces = {part: round(size * ranges / max(n_rows, ranges)) for part, size in parts}
+    spread = list(spread) if max(pieces.values()) > 1 else []
+    conditions = [each for part, count in pieces.items() for each in _divide(part, count, spread)]
+    return RangePlan(conditions, n_rows)
+
+
+def _by_value(ask: Ask, table: str, split: Axis, ranges: int) -> list[tuple[str, int]]:
+    is_set = f"CASE WHEN {split.column} IS NULL THEN 0 ELSE 1 END"
     [(low, high, n_values, n_rows)] = ask(
-        f"SELECT MIN({split}) AS low, MAX({split}) AS high, {_count(is_set)} AS n_values,"
-        f" {_count('1')} AS n_rows FROM {table}"
+        f"SELECT MIN({split.number}) AS low, MAX({split.number}) AS high,"
+        f" {_count(is_set)} AS n_values, {_count('1')} AS n_rows FROM {table}"
     )
     n_values, n_rows = int(n_values or 0), int(n_rows or 0)
-    if n_rows < 2 * least_rows:
-        return None
-    share = max(n_rows / ranges, least_rows)
-    cells = [Cell(low, high, n_values)] if n_values else []
-    cells = _refine(ask, table, split, cells, share / _CELLS_PER_RANGE)
-    parts = [*_merge(cells, split, share), (f"{split} IS NULL", n_rows - n_values)]
-    conditions = [
-        piece for part, size in parts for piece in _divide(part, round(size / share), spread)
-    ]
-    return RangePlan(conditions, n_rows)
+    share = max(n_rows / ranges, 1)
+    cells = [Cell(int(low), int(high), n_values)] if n_values else []
+    cells = _refine(ask, table, split.number, cells, share / _CELLS_PER_RANGE)
+    return [*_merge(cells, split, share), (f"{split.column} IS NULL", n_rows - n_values)]
 
 
 def _count(one_or_zero: str) -> str:
@@ -85,23 +92,29 @@ def _refine(ask: Ask, table: str, split: str, cells: list[Cell], most_rows: floa
     return sorted(cells)
 
 
-def _merge(cells: list[Cell], split: str, share: float) -> list[tuple[str, int]]:
+def _merge(cells: list[Cell], split: Axis, share: float) -> list[tuple[str, int]]:
     """Join neighbouring cells into ranges. The outer ones are open, so no value can be missed."""
     starts, sizes = [], [0]
     for cell in cells:
         if sizes[-1] and sizes[-1] + cell.n_rows / 2 > share:
-            starts.append(cell.low)
+            starts.append(split.literal(cell.low))
             sizes.append(0)
         sizes[-1] += cell.n_rows
-    lower = [f"{split} IS NOT NULL", *(f"{split} >= {start}" for start in starts)]
-    upper = [*(f" AND {split} < {start}" for start in starts), ""]
+    if starts and sizes[-1] < share / _CELLS_PER_RANGE:
+        starts, sizes = starts[:-1], [*sizes[:-2], sum(sizes[-2:])]
+    lower = [f"{split.column} IS NOT NULL", *(f"{split.column} >= {start}" for start in starts)]
+    upper = [*(f" AND {split.column} < {start}" for start in starts), ""]
     return [(low + high, size) for low, high, size in zip(lower, upper, sizes, strict=True)]
 
 
-def _divide(condition: str, pieces: int, spread: str | None) -> list[str]:
-    if spread is None or pieces < 2:
+def _divide(condition: str, pieces: int, spread: list[str]) -> list[str]:
+    if not spread or pieces < 2:
         return [condition]
-    # Written with integer division, as databases spell the modulo operator differently.
-    remainder = f"COALESCE(ABS({spread} - {spread} / {_REMAINDERS} * {_REMAINDERS}), 0)"
-    piece = f"{remainder} * {pieces} / {_REMAINDERS}"
+    scattered = f"(({' + '.join(map(_remainder, spread))}) * {_SCATTER})"
+    piece = f"{_remainder(scattered)} * {pieces} / {_REMAINDERS}"
     return [f"{condition} AND {piece} = {number}" for number in range(pieces)]
+
+
+def _remainder(number: str) -> str:
+    """Written with integer division, as databases spell the modulo operator differently."""
+    return f"COALESCE(ABS({number} - {number} / {_REMAINDERS} * {_REMAINDERS}), 0)"

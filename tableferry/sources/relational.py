@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from tableferry.errors import TableRefused
 from tableferry.functions.columns import find_name
+from tableferry.sources.axes import SPLIT_TYPES, Axis, axis_of
 from tableferry.sources.database import Database
 from tableferry.sources.dialects import dialect_for
 from tableferry.sources.ranges import plan_ranges
@@ -20,10 +20,10 @@ _FROZEN_PREFIX = "tableferry_frozen_"
 
 @dataclass(frozen=True)
 class Extract:
-    """A table's rows, and how many the source counted if they are read by several queries."""
+    """A table's rows, and how many the source counted just before they were read."""
 
     rows: DataFrame
-    n_rows: int | None = None
+    n_rows: int
 
 
 class RelationalSchema:
@@ -45,28 +45,27 @@ class RelationalSchema:
         )
         return sorted({row.table for row in listed.collect()})
 
-    def extract(
-        self, table: str, ranges: int = 1, split_column: str | None = None, least_rows: int = 1
-    ) -> Extract:
-        """Read a table by about `ranges` parallel queries, losing and doubling no row.
+    def extract(self, table: str, ranges: int = 1, split_column: str | None = None) -> Extract:
+        """Count a table, and read it by about `ranges` parallel queries that hold each row once.
 
-        The ranges are those of `split_column`, by default the first integer column. A table without
-        one, or too small for two ranges of `least_rows`, is read by a single query. Each query is a
-        transaction of its own, so a table that takes writes must be read through `frozen`.
+        The ranges are those of `split_column`, by default the first integer column, else the first
+        decimal, date or timestamp. Each query is a transaction of its own, so a table that takes
+        writes must be read through `frozen`.
         """
         name = self.full_name(table)
-        whole = self._scan(name)
-        integers = [f.name for f in whole.schema if isinstance(f.dataType, IntegralType)]
-        split = find_name(integers, split_column) if split_column else next(iter(integers), None)
+        fields = self._scan(name).schema
+        usable = [f.name for kind in SPLIT_TYPES for f in fields if isinstance(f.dataType, kind)]
+        split = find_name(usable, split_column) if split_column else next(iter(usable), None)
         if split_column and not split:
-            raise TableRefused(f"{table} has no integer column {split_column} to split by")
-        if ranges < 2 or not split:
-            return Extract(whole)
-        quote = self._dialect.quote
-        spread = next((quote(other) for other in integers if other != split), None)
-        plan = plan_ranges(self._ask, name, quote(split), ranges, spread, least_rows)
-        if plan is None:
-            return Extract(whole)
+            raise TableRefused(f"{table} has no number or date column {split_column} to split by")
+
+        def axis(column: str) -> Axis:
+            quoted = self._dialect.quote(column)
+            return axis_of(quoted, fields[column].dataType, name, self._dialect, self._ask)
+
+        row_hash = self._dialect.row_hash
+        spread = [row_hash] if row_hash else (axis(x).number for x in usable if x != split)
+        plan = plan_ranges(self._ask, name, split and axis(split), ranges, spread)
         return Extract(self._scan(name, plan.conditions), plan.n_rows)
 
     @contextmanager
@@ -77,7 +76,7 @@ class RelationalSchema:
         """
         copy = _FROZEN_PREFIX + uuid.uuid4().hex
         names = {"table": self.full_name(table), "copy": self.full_name(copy)}
-        # Fails early for a missing table, and has Spark load the classes of the connection.
+        # Fails early for a missing table, and has Spark register an unnamed JDBC class.
         self._scan(names["table"])
         statements = (statement.format(**names) for statement in self._dialect.freeze_statements)
         self.database.execute(self.spark, *statements)

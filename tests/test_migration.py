@@ -1,6 +1,7 @@
 """Warehouse migrations from real partitioned and bucketed catalog tables."""
 
 import logging
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 
@@ -18,7 +19,6 @@ from tableferry.sinks.versions import VersionLog
 from tableferry.sources.control import ControlTable
 from tableferry.sources.database import Database
 from tableferry.sources.warehouse import LAYOUT_PROPERTY, SourceLayout, WarehouseSchema
-from tableferry.storage import RunFolder
 from tests.helpers import bag, records
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -67,6 +67,21 @@ def start(spark, schema, settings):
     return migration
 
 
+@contextmanager
+def failing_to_publish(monkeypatch, error, table=""):
+    """Raise an error once a table's files are written, in place of making them visible."""
+    add = VersionLog.add
+
+    def add_or_fail(log, version):
+        if log.folder.path.endswith(f"{table}/versions"):
+            raise error
+        add(log, version)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionLog, "add", add_or_fail)
+        yield
+
+
 def control_with(spark, folder, kind, number, day):
     columns = """
         mapping_name string, ctl_ref_offset_type string, ctl_ref_offset_id long,
@@ -141,14 +156,58 @@ def test_a_table_without_a_valid_key_can_be_admitted(start):
     assert (outcome.n_rows, outcome.n_bad_keys, outcome.granularity) == (4, 4, "MONTH")
 
 
-def test_a_bad_key_can_be_set_aside(start):
+def test_a_bad_key_can_be_set_aside(spark, start):
     migration = start(defaults=TableOptions(on_bad_key="quarantine"))
-    migration.migrate_table("sales")
+    assert migration.migrate_table("sales").n_rows == 3
+    for name in ("sales_quarantine", "_quarantine"):
+        migration.target(name).overwrite(spark.range(1))
     assert bag(migration.target("sales").read()) == bag([*DATED_SALES[:2], DATED_SALES[3]])
-    assert records(migration.target("sales_quarantine").read()) == [(*SALES[2], "bad_format")]
+    assert records(migration.quarantine("sales").read()) == [(*SALES[2], "bad_format")]
     assert differing_tables(migration, ["sales"]) == []
 
 
+@pytest.mark.parametrize("on_bad_key", ["null", "quarantine"])
+def test_a_table_without_a_valid_key_is_refused_before_any_copy(start, monkeypatch, on_bad_key):
+    monkeypatch.delattr(Stage, "write")
+    for staged in (True, False):
+        migration = start(defaults=TableOptions(on_bad_key=on_bad_key, staged=staged))
+        with pytest.raises(TableRefused, match="no value"):
+            migration.migrate_table("by_method")
+    assert migration.dataset.tables() == migration.quarantines.tables() == []
+
+
+def test_a_key_of_type_date_arrives_as_it_is(spark, settings):
+    rows = spark.createDataFrame([(1, JANUARY), (2, None)], "id int, dt date")
+    with temporary_schema(spark, "dated") as name:
+        rows.write.partitionBy("dt").saveAsTable(f"{name}.visits")
+        migration = WarehouseMigration(spark, settings, name, "out")
+        assert migration.migrate_table("visits").granularity == "DAY"
+    assert bag(migration.target("visits").read()) == bag(rows)
+
+
+def test_a_table_has_one_target_however_it_is_spelled(start):
+    migration = start()
+    assert [
+        migration.migrate_table(name).table_name for name in ("plain", "PLAIN")
+    ] == ["plain"] * 2
+    assert migration.dataset.tables() == ["plain"]
+
+
+def test_the_caller_may_choose_the_cluster_columns(start):
+    migration = start(defaults=TableOptions(cluster=["ID"]))
+    migration.migrate_table("sales")
+    assert migration.target("sales").current().layout.cluster_fields == ("id",)
+
+
+def test_the_log_holds_a_failure_s_whole_message(start, monkeypatch):
+    migration = start()
+    with failing_to_publish(
+        monkeypatch, OSError("first line\nsecond line")
+    ), pytest.raises(OSError):
+        migration.migrate_table("plain")
+    assert migration.log.read().first().error_text == "OSError: first line\nsecond line"
+
+
 def test_a_change_log_arrives_as_its_current_rows(start):
     migration = start()
     migration.migrate_table("changes")
@@ -204,15 +263,9 @@ def test_a_schema_run_goes_on_after_failures_and_fails_at_the_end(spark, start,
 
 
 def test_a_killed_run_is_continued_without_redoing_or_leaving_anything(start, monkeypatch):
-    def die(*arguments):
-        raise KeyboardInterrupt
-
     killed = start()
     killed.migrate_table("plain")
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        # A killed process cleans nothing up.
-        patch.setattr(RunFolder, "remove", lambda folder: None)
-        patch.setattr(VersionLog, "add", die)
+    with failing_to_publish(monkeypatch, KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
         killed.migrate_table("sales")
     assert killed.stages.names() and not killed.target("sales").exists()
 
@@ -233,11 +286,44 @@ def test_the_log_keeps_a_failure_that_a_later_start_has_mended(start):
     assert records(first.log.latest(first.run_id).select("status")) == [("success",)]
 
 
-def test_the_stage_of_another_run_is_reported_and_left_alone(spark, start):
-    staged = start("night.run-1").stage("plain").write(spark.range(1))
-    migration = start()
-    migration.migrate_table("plain")
-    assert migration.unfinished_runs() == ["night.run-1"] and staged.count() == 1
+def test_a_plain_rerun_replaces_what_a_killed_run_left(spark, start, monkeypatch):
+    with failing_to_publish(monkeypatch, KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+        start().migrate_table("sales")
+    again = start()
+    again.dataset.table("sales").overwrite(spark.range(1))
+    assert again.stages.names() and again.target("sales").unused_loads()
+    again.migrate_table("sales")
+    assert bag(again.target("sales").read()) == bag(DATED_SALES)
+    assert again.stages.names() == again.claims.names() == again.target(
+        "sales"
+    ).unused_loads() == []
+
+
+def test_the_stage_of_a_live_run_is_reported_and_left_alone(spark, start):
+    with start("night.run-1").workplace("plain") as place:
+        staged = place.stage.write(spark.range(1))
+        migration = start()
+        migration.migrate_table("plain")
+        assert migration.unfinished_runs() == ["night.run-1"] and staged.count() == 1
+
+
+def test_a_group_is_shown_whole_or_not_at_all(spark, start, monkeypatch):
+    killed, failed, completed = start(), start(), start()
+    plain, sales = killed.dataset.table("plain"), killed.dataset.table("sales")
+    plain.overwrite(spark.range(1))
+    with failing_to_publish(monkeypatch, SystemExit, "sales"), pytest.raises(SystemExit):
+        killed.migrate_group(["plain", "sales"])
+    assert plain.read().count() == 1 and not sales.exists() and killed.stages.names()
+
+    with pytest.raises(MigrationFailed, match="by_method"):
+        failed.migrate_group(["plain", "sales", "by_method"])
+    assert plain.read().count() == 1 and not sales.exists()
+    assert failed.stages.names() == plain.unused_loads() == sales.unused_loads() == []
+    statuses = dict(records(failed.log.read().select("table_name", "status")))
+    assert statuses == {"plain": "withheld", "sales": "withheld", "by_method": "failed"}
+
+    assert [outcome.n_rows for outcome in completed.migrate_group(["plain", "SALES"])] == [4, 4]
+    assert bag(plain.read()) == bag(SALES) and bag(sales.read()) == bag(DATED_SALES)
 
 
 def test_targets_can_be_read_under_their_dataset_s_name(spark, start):

@@ -3,20 +3,24 @@
 import sqlite3
 import uuid
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import count
 from random import Random
+from threading import Event
 
 import pytest
+from pyspark.sql import functions as F
 
 from tableferry.errors import MigrationFailed, TableRefused, WrongRowCount
 from tableferry.plans.migration import RelationalMigration
 from tableferry.plans.verification import differing_tables
 from tableferry.settings import Settings, TableOptions
 from tableferry.sinks.layout import Layout
+from tableferry.sources.axes import Axis
 from tableferry.sources.database import Database
 from tableferry.sources.dialects import dialect_for
 from tableferry.sources.ranges import plan_ranges
@@ -60,7 +64,7 @@ def database(spark):
 def start(spark, database, tmp_path):
     def migration(database=database, **options):
         roots = str(tmp_path / "work"), str(tmp_path / "targets")
-        defaults = TableOptions(least_range_rows=1, **options)
+        defaults = TableOptions(**options)
         settings = Settings(*roots, database=database, defaults=defaults)
         return RelationalMigration(spark, settings, "crm", "out")
 
@@ -88,7 +92,7 @@ def test_ranges_hold_every_row_once_and_are_about_even(values):
         def ask(query):
             return connection.execute(query).fetchall()
 
-        plan = plan_ranges(ask, "t", "v", 8, spread="id")
+        plan = plan_ranges(ask, "t", Axis("v", "v"), 8, spread=["id"])
         ranges = [ask(f"SELECT id FROM t WHERE {condition}") for condition in plan.conditions]
         assert Counter(row for rows in ranges for row in rows) == Counter(ask("SELECT id FROM t"))
     assert plan.n_rows == len(values) and len(ranges) <= 12
@@ -113,14 +117,38 @@ def test_a_schema_s_tables_arrive_unchanged(start, ranges):
 def test_each_range_is_a_task(spark, database):
     source = RelationalSchema(spark, database, "crm")
     assert source.extract("clients", 4, "ID").rows.rdd.getNumPartitions() >= 4
-    assert source.extract("clients", 4, least_rows=100).rows.rdd.getNumPartitions() == 1
+    assert source.extract("clients", 1).rows.rdd.getNumPartitions() == 1
     with pytest.raises(TableRefused):
         source.extract("clients", 4, "name")
 
 
-@pytest.mark.parametrize("n_rows", [None, 1, 199], ids=["empty", "one row", "just too few"])
-def test_a_small_table_gets_no_ranges(n_rows):
-    assert plan_ranges(lambda query: [(1, 1, n_rows, n_rows)], "t", "v", 8, least_rows=100) is None
+@pytest.mark.parametrize("n_rows", [10, 200_000])
+@pytest.mark.parametrize("ranges, n_queries", [(1, 1), (5, 6)])
+def test_the_settings_alone_choose_how_a_table_is_read(n_rows, ranges, n_queries):
+    with closing(sqlite3.connect(":memory:")) as connection:
+        connection.execute("CREATE TABLE t (v INTEGER)")
+        connection.executemany("INSERT INTO t VALUES (?)", zip(range(n_rows)))
+        plan = plan_ranges(lambda x: connection.execute(x).fetchall(), "t", Axis("v", "v"), ranges)
+    assert (len(plan.conditions), plan.n_rows) == (n_queries, n_rows)
+
+
+@pytest.mark.parametrize(
+    "columns, row",
+    [
+        ("day date", lambda n: (date(1999, 12, 1) + timedelta(n // 2),)),
+        ("seen timestamp", lambda n: (utc(2024, 1, 1) + timedelta(hours=7 * n),)),
+        ("fee decimal(19,4)", lambda n: (Decimal(n - 400) / 10_000,)),
+        ("code decimal(30,0)", lambda n: (Decimal(n) * 10**26,)),
+        ("hot int, fee decimal(9,2)", lambda n: (7 if n % 5 else None, Decimal(n) / 100)),
+    ],
+    ids=["date", "timestamp", "fine decimal", "huge decimal", "hot value"],
+)
+def test_other_columns_than_integers_give_even_ranges(spark, database, columns, row):
+    rows = [row(n) for n in range(800)]
+    spark.createDataFrame(rows, columns).coalesce(1).write.jdbc(database.url, '"crm"."keyless"')
+    extracted = RelationalSchema(spark, database, "crm").extract("keyless", 8).rows
+    assert bag(extracted) == bag(rows)
+    assert max(bag(extracted.select(F.spark_partition_id())).values()) <= 160
 
 
 def test_a_listed_table_that_cannot_be_read_fails_alone(start, database):
@@ -131,8 +159,9 @@ def test_a_listed_table_that_cannot_be_read_fails_alone(start, database):
     assert migration.dataset.tables() == ["clients"]
 
 
-def test_a_table_that_loses_rows_while_it_is_read_is_not_published(start, writes_meanwhile):
-    migration = start()
+@pytest.mark.parametrize("ranges", [1, 8])
+def test_a_table_that_loses_rows_while_it_is_read_is_not_published(start, writes_meanwhile, ranges):
+    migration = start(ranges=ranges)
     with pytest.raises(WrongRowCount, match="live"):
         migration.migrate_table("clients")
     assert migration.dataset.tables() == []
@@ -146,6 +175,38 @@ def test_a_live_table_arrives_as_of_one_moment(spark, start, database, writes_me
     assert spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'").count() == 3
 
 
+def test_a_snapshot_under_writes_keeps_what_every_transaction_keeps(spark, start, database):
+    funds = spark.range(2_000).selectExpr("id AS lane", "id AS owner", "100L AS balance")
+    funds.coalesce(1).write.jdbc(database.url, '"crm"."funds"')
+    update = 'UPDATE "crm"."funds" SET "balance" = "balance" + {}, "lane" = 1999 - "lane" WHERE {}'
+    writing, done = Event(), Event()
+
+    def transfer():
+        while not done.wait(0.01):
+            moves = update.format(1, '"owner" < 50'), update.format(-1, '"owner" >= 1950')
+            database.execute(spark, *moves)
+            writing.set()
+
+    migration = start(live=True)
+    with ThreadPoolExecutor(1) as pool:
+        writer = pool.submit(transfer)
+        try:
+            assert writing.wait(60)
+            migration.migrate_table("funds")
+        finally:
+            done.set()
+        writer.result()
+    copied = migration.target("funds").read().collect()
+    assert sorted(row.owner for row in copied) == list(range(2_000))
+    assert sum(row.balance for row in copied) == 200_000 and max(x.balance for x in copied) > 100
+
+
+def test_a_named_jdbc_class_is_loaded_before_connecting(spark, database):
+    misnamed = replace(database, options={"driver": "com.example.Absent"})
+    with pytest.raises(Exception, match="ClassNotFoundException"):
+        misnamed.execute(spark, "VALUES 1")
+
+
 def test_statements_take_effect_together_or_not_at_all(spark, database):
     with pytest.raises(Exception, match="Syntax error"):
         database.execute(spark, 'DELETE FROM "crm"."clients"', "NO STATEMENT")
