@@ -17,6 +17,9 @@ _OBJECT = 0
 _ALL_NAMESAKES = 1
 _OTHER_NAMESAKES = 2
 
+# The length of the way into a hub, and of the way out of it.
+_HALF_LINK = 1
+
 
 class Dependencies:
     """The dependency graph of an exported catalog.
@@ -93,14 +96,15 @@ class Dependencies:
             .when(F.col("is_own") & sole_self_reader, _OTHER_NAMESAKES)
             .otherwise(_ALL_NAMESAKES)
         )
-        from_readers = self._references.select(_node("table_id"), _node("first_id", kind), F.lit(1))
+        length = F.when(kind == _OBJECT, 2 * _HALF_LINK).otherwise(_HALF_LINK)
+        from_readers = self._references.select(_node("table_id"), _node("first_id", kind), length)
         hubs = F.when(
             sole_self_reader & ~F.col("names_itself"), F.lit([_ALL_NAMESAKES, _OTHER_NAMESAKES])
         ).otherwise(F.lit([_ALL_NAMESAKES]))
         from_hubs = (
             self._namesakes()
             .withColumn("hub", F.explode(hubs))
-            .select(_node("first_id", F.col("hub")), _node("table_id"), F.lit(0))
+            .select(_node("first_id", F.col("hub")), _node("table_id"), F.lit(_HALF_LINK))
         )
         return from_readers.union(from_hubs).toDF("node", "to", "length")
 
@@ -144,4 +148,5 @@ def _node(id_column: str, kind: Column | int = _OBJECT) -> Column:
 
 def _objects_only(nodes: DataFrame) -> DataFrame:
     objects = nodes.where(F.col("node.kind") == _OBJECT)
-    return objects.withColumn("table_id", F.col("node.id")).drop("node")
+    in_links = F.col("length") / (2 * _HALF_LINK)
+    return objects.withColumns({"table_id": F.col("node.id"), "length": in_links}).drop("node")

@@ -1,26 +1,22 @@
 """Graph algorithms as repeated joins, for chains of any length and graphs with loops.
 
-Links double their reach with every step, so a chain of n links takes about log2(n) steps. A large
-graph never gains links, no step gathers all of a hub's neighbours in one place, and each is written
-to the shared scratch space, so that a lost executor costs at most one step.
+Links double their reach along a chain, so one of n links takes about log2(n) steps. No graph ever
+gains links, no step gathers all of a hub's neighbours in one place, and each is written to the
+shared scratch space, so that a lost executor costs at most one step. The write itself reports
+whether to go on.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tableferry.operators.skew import first_rows, lookup_join
+from tableferry.operators.skew import lookup_join
 from tableferry.storage import RunFolder, materialize, scratch_folder
 
 # Lengths around a loop double without end; this keeps them from overflowing.
 _ENDLESS = 2**60
 
-# A step may multiply the open links up to this number, by at most this factor, to save later steps.
-# Links that do not fit stay as they are, so both bounds change only the speed.
-_LINK_BUDGET = 100_000
-_MOST_FAN_OUT = 64
-
 
 def follow_parents(nodes: DataFrame) -> DataFrame:
     """Follow each unique `node` up its `parent` links.
@@ -68,21 +64,22 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
 def longest_chains(links: DataFrame) -> DataFrame:
     """Return the `length` of the longest path from each linked `node`.
 
-    `links` has `node`, `to` and `length`. The result is null for a node that can reach a loop.
+    `links` has `node`, `to` and a positive `length`. A node that can reach a loop is left out.
     """
-    ends = links.select(F.col("to").alias("node"))
-    state = _best_paths(links, ends, longest=True)
-    return state.groupBy("node").agg(F.when(F.count("to") == 0, F.max("length")).alias("length"))
+    ends = links.select(F.col("to").alias("node"), F.lit(0).alias("length"), F.lit(0).alias("goal"))
+    return _best_paths(links, ends, longest=True).drop("goal")
 
 
 def nearest_goals(links: DataFrame, goals: DataFrame) -> DataFrame:
     """Return each `node` that can reach a goal, with the nearest `goal` and the path's `length`.
 
-    `links` has `node`, `to` and `length`; `goals` has `node`. The smallest goal wins a tie, and a
-    goal is its own nearest.
+    `links` has `node`, `to` and a positive `length`; `goals` has `node`. The smallest goal wins a
+    tie, and a goal is its own nearest.
     """
-    state = _best_paths(links, goals, longest=False)
-    return state.where(F.col("to").isNull()).select("node", "length", "goal")
+    arrivals = goals.select("node", F.lit(0).alias("length"), F.col("node").alias("goal"))
+    pathless = links.select(F.col("to").alias("node"))
+    ends = arrivals.unionByName(pathless, allowMissingColumns=True)
+    return _best_paths(links, ends, longest=False).where(F.col("length").isNotNull())
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -115,67 +112,101 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return _repeat(rewire, start).select(high.alias("node"), low.alias("group"))
 
 
-def _best_paths(links: DataFrame, goals: DataFrame, longest: bool) -> DataFrame:
-    """Find each node's longest or shortest path to a goal.
+def _best_paths(links: DataFrame, ends: DataFrame, longest: bool) -> DataFrame:
+    """Return each node's longest or shortest path, as (node, length, goal), given those of `ends`.
 
-    The state has two kinds of row. An open link has `node`, `to` and `length`. The best complete
-    path found so far has `node`, `length` and `goal`, and a null `to`. In a step, each link is
-    extended by the rows of the node it points to, and of parallel results the best is kept.
+    The state holds only unfinished nodes: their open links, and their best path so far, which has
+    a null `to`. Each step sets aside the nodes that have finished, and removes the state before it.
     """
-    to, path = F.col("to"), F.struct("length", "goal")
-    best_of = F.max if longest else F.min
-    if longest:
-        # Once no node loses its last link, every open link leads to another, and so to a loop.
-        progress = F.bool_and("closes")
-    else:
-        known = best_of(F.when(F.col("closes").isNull(), path))
-        progress = to.isNull() & ~best_of(path).eqNullSafe(known)
-
-    def step(state: DataFrame) -> DataFrame:
-        open_links = state.where(to.isNotNull())
-        fan_out = min(max(_LINK_BUDGET // max(open_links.count(), 1), 1), _MOST_FAN_OUT)
-        length = F.least(F.col("length") + F.col("rest.length"), F.lit(_ENDLESS))
-        extended = (
-            lookup_join(open_links, _ways_onward(state, fan_out), ["to"])
-            .withColumn("rest", F.explode("ways"))
-            .select("node", "rest.to", length.alias("length"), "rest.goal", "closes")
-        )
-        return (
-            extended.unionByName(state.where(to.isNull()), allowMissingColumns=True)
-            .groupBy("node", "to")
-            .agg(best_of(path).alias("path"), progress.alias("progress"))
-            .select("node", "to", "path.*", "progress")
+    spark, steps, finished = links.sparkSession, scratch_folder(links.sparkSession, "graph"), []
+    previous, horizon = RunFolder(steps, "step"), 0
+    state = links.unionByName(ends, allowMissingColumns=True)
+    state = materialize(state.withColumn("length", F.col("length").cast("long")), previous)
+    is_open_path = ~F.col("finished") & F.col("to").isNull()
+    while horizon is not None:
+        folder = RunFolder(steps, "step")
+        n_finished, n_open, shortest = _write_step(
+            _advance(state, None if longest else horizon),
+            folder,
+            F.count_if("finished"),
+            F.count_if(~F.col("finished")),
+            F.min(F.when(is_open_path, F.col("length"))),
+            split_by=["finished"],
         )
-
-    at_goal = {"length": F.lit(0).cast("long"), "goal": F.col("node")}
-    arrivals = goals.distinct().withColumns(at_goal)
-    return _repeat(step, links.unionByName(arrivals, allowMissingColumns=True))
-
-
-def _ways_onward(state: DataFrame, fan_out: int) -> DataFrame:
-    """Return the `ways` in which a link `to` a node goes on, and whether it `closes` there.
-
-    These are the node's best path and its open links. With more than `fan_out` links, the node
-    offers a link of length 0 to itself in their place, so a link to it waits.
+        if finished:
+            previous.remove_child("finished=false")
+        else:
+            previous.remove()
+        if n_finished:
+            finished.append((folder / "finished=true").path)
+        previous = folder
+        # If no node has finished, every open link leads to another, and so to a loop.
+        if not (n_finished and n_open):
+            break
+        state = spark.read.schema(state.schema).parquet((folder / "finished=false").path)
+        horizon = 0 if longest else shortest
+    previous.remove_child("finished=false")
+    return spark.read.schema(state.schema).parquet(*finished).drop("to")
+
+
+def _advance(state: DataFrame, horizon: int | None) -> DataFrame:
+    """Move the links that point at the frontier: the nodes with one open link or none.
+
+    Such a link takes over the node's path and its one link, if any, and all others stay. Longest
+    paths are sought unless a `horizon` is given, the least length of a path still to be passed on.
+    A shortest path is final, whatever links are open, once none of them could match it.
     """
-    to, way = F.col("to"), F.struct("to", "length", "goal")
-    wait = F.struct(F.col("node").alias("to"), F.lit(0).alias("length"), F.lit(None).alias("goal"))
-    path_and_wait = F.array_compact(F.array(F.max(F.when(to.isNull(), way)), wait))
-    ways = F.when(F.count(to) <= fan_out, F.collect_list(way)).otherwise(path_and_wait)
-    # The path comes first; one link too many is enough to show that the others do not fit.
-    leading = first_rows(state, ["node"], [to.asc_nulls_first()], fan_out + 2, "rank")
-    return leading.groupBy("node").agg(ways, F.count(to) == 0).toDF("to", "ways", "closes")
+    to, best_of = F.col("to"), F.max if horizon is None else F.min
+    row = F.struct("to", "length", "goal")
+    nodes = state.groupBy("node").agg(
+        best_of(F.when(to.isNull() & F.col("length").isNotNull(), row)).alias("path"),
+        F.min_by(row, F.when(to.isNotNull(), F.col("length"))).alias("link"),
+        F.count(to).alias("n_links"),
+    )
+    finished = F.col("n_links") == 0
+    if horizon is not None:
+        finished |= (F.col("path.length") < F.col("link.length") + horizon).eqNullSafe(True)
+    nodes = nodes.withColumn("finished", finished)
+    links = state.where(to.isNotNull())
+    if horizon is not None:
+        links = lookup_join(links, nodes.where("finished"), ["node"], "anti")
+    # In this order, so that no link is left pointing at a node that leaves the state.
+    links = _pass_through(links, nodes.where("NOT finished AND n_links = 1"), "path", "link")
+    links = _pass_through(links, nodes.where("finished"), "path")
+    best = links.groupBy("node", "to").agg(best_of(row).alias("way"))
+    moved = best.select("node", "way.*", F.lit(False).alias("finished"))
+    return moved.unionByName(nodes.select("node", "path.*", "finished"))
+
+
+def _pass_through(links: DataFrame, nodes: DataFrame, *ways: str) -> DataFrame:
+    """Replace each link to one of the nodes by that node's `ways` on, lengthened by the link."""
+    onward = nodes.select(F.col("node").alias("to"), F.array_compact(F.array(*ways)).alias("ways"))
+    extended = F.transform(
+        "ways",
+        lambda way: way.withField("length", F.least(way.length + F.col("length"), F.lit(_ENDLESS))),
+    )
+    unchanged = F.array(F.struct("to", "length", "goal"))
+    joined = lookup_join(links, onward, ["to"], "left")
+    return joined.select("node", F.inline(F.coalesce(extended, unchanged)))
 
 
 def _repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame) -> DataFrame:
     """Apply `step` until no row of its result has a true `progress`."""
-    steps = scratch_folder(state.sparkSession, "graph")
+    spark, steps = state.sparkSession, scratch_folder(state.sparkSession, "graph")
     folder = RunFolder(steps, "step")
     state = materialize(state, folder)
     while True:
-        previous, folder = folder, RunFolder(steps, "step")
-        result = materialize(step(state), folder)
+        previous, folder, result = folder, RunFolder(steps, "step"), step(state)
+        (n_changes,) = _write_step(result, folder, F.count_if("progress"))
         previous.remove()
-        state = result.drop("progress")
-        if result.where("progress").isEmpty():
+        state = spark.read.schema(result.schema).parquet(folder.path).drop("progress")
+        if not n_changes:
             return state
+
+
+def _write_step(rows: DataFrame, folder: RunFolder, *measures: Column, split_by=()) -> list:
+    """Write rows, and return aggregates that were taken on the way."""
+    seen = Observation()
+    named = (measure.alias(f"measure_{at}") for at, measure in enumerate(measures))
+    rows.observe(seen, *named).write.partitionBy(list(split_by)).parquet(folder.path)
+    return [seen.get[f"measure_{at}"] for at in range(len(measures))]
