@@ -94,12 +94,12 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
     return estimate_hot_values(read_table(spark, data_dir, "usage_changes"), "account_id", share)
 
 
-def estimate_target_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_target_size(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
     """Estimate from samples the bytes each table takes in stage and target, to plan storage."""
 
     def estimate(table: str) -> tuple:
         rows, log = read_table(spark, data_dir, table), WAREHOUSE_LAYOUTS[table].change_log
-        return table, *estimate_size(rows, TARGET_LAYOUTS[table], log)
+        return table, *estimate_size(rows, TARGET_LAYOUTS[table], log, share)
 
     return literal_frame(
         spark,

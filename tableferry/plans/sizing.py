@@ -1,16 +1,16 @@
 """Estimate a table's bytes in the stage and the target by writing a sample of it."""
 
+from hashlib import sha256
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import columns
+from tableferry.functions.columns import columns, unused_name
 from tableferry.operators.keys import convert_key
 from tableferry.operators.snapshots import ChangeLog, table_rows
-from tableferry.sinks.layout import UNPARTITIONED, Layout
-from tableferry.sinks.stage import Stage
-from tableferry.storage import scratch_folder, scratch_root
+from tableferry.sinks.layout import UNPARTITIONED, Layout, Partition
+from tableferry.storage import scratch_folder, scratch_tables
 
 _DRAW_BITS = 53
 
@@ -23,63 +23,76 @@ class SizeEstimate(NamedTuple):
 
 
 def estimate_size(
-    rows: DataFrame, layout: Layout, change_log: ChangeLog | None = None, sample_rows: int = 100_000
+    rows: DataFrame,
+    layout: Layout,
+    change_log: ChangeLog | None = None,
+    share: float = 0.01,
+    least_rows: int = 2_000,
 ) -> SizeEstimate:
-    """Write about `sample_rows` rows as a stage and as a target, and extrapolate their bytes.
+    """Write a `share` of the rows, or `least_rows` if that is more, and extrapolate their bytes.
 
-    A table that fits the sample is simply measured.
+    The sample consists of whole partitions, as far as they fit into it: a few rows from each of
+    many would show only the overhead of a file, and nothing of how a full one compresses.
     """
-    n_stored = rows.count()
-    share = min(1.0, sample_rows / max(n_stored, 1))
-    with Stage(scratch_root(rows.sparkSession), "sample") as stage:
-        sample = stage.write(_draw(rows, share, change_log))
-        n_sampled = sample.count()
-        return SizeEstimate(
-            est_rows=round(n_sampled / share) if change_log else n_stored,
-            sample_rows=n_sampled,
-            stage_bytes=_extrapolate(sample, share, UNPARTITIONED),
-            target_bytes=_extrapolate(sample, share, layout),
-        )
-
-
-def _draw(rows: DataFrame, share: float, change_log: ChangeLog | None) -> DataFrame:
-    """Return this share of the current rows, with `_in_half` true for a random half of them."""
-    if change_log is None:
-        draw = F.rand(seed=0)
-    else:
-        # Drawn by key, so that a row comes with all of its versions or none.
-        draw = F.pmod(F.xxhash64(*columns(change_log.keys)), 2**_DRAW_BITS) / 2**_DRAW_BITS
-    sample = (
-        rows.withColumn("_draw", draw)
-        .where(F.col("_draw") < share)
-        .withColumn("_in_half", F.col("_draw") < share / 2)
-        .drop("_draw")
-    )
+    if not 0 < share <= 1:
+        raise ValueError("the share must lie above 0 and not above 1")
+    if layout.partition_field:
+        rows = convert_key(rows, layout.partition_field)
+    sizes = layout.partition_sizes(rows)
+    n_rows = sum(sizes.values())
+    share = min(max(share, least_rows / max(n_rows, 1)), 1.0)
+    chosen = _draw_partitions(sizes, share * n_rows)
+    within = min(max(share * n_rows, 1) / max(sum(chosen.values()), 1), 1.0)
+    lot = unused_name(rows.columns, "_lot")
+    drawn = layout.rows_in(rows, chosen.keys()).withColumn(lot, _lot(change_log) / within)
+    drawn = drawn.where(F.col(lot) < 1)
     if change_log:
-        return table_rows(sample, change_log)
-    # Without a shuffle, every task of the scan would write a file of a few rows.
-    return sample.hint("rebalance") if share < 1 else sample
-
-
-def _extrapolate(sample: DataFrame, share: float, layout: Layout) -> int:
-    """Return the bytes that the whole table would take in a layout.
-
-    Scaling the sample up would also multiply its footers and dictionaries. So half of it is
-    written too, and only the bytes that the other half adds are scaled.
-    """
-    whole = _written_bytes(sample, layout)
-    if share == 1:
-        return whole
-    per_half = max(whole - _written_bytes(sample.where("_in_half"), layout), 0)
-    halves_not_drawn = 2 / share - 2
-    return round(whole + per_half * halves_not_drawn)
+        drawn = table_rows(drawn, change_log)
+        n_rows = round(table_rows(rows.where(_lot(change_log) < share), change_log).count() / share)
+    with scratch_tables(rows.sparkSession, "sample") as keep:
+        # Without a shuffle, every task of the scan would write a file of a few rows.
+        sample = keep(drawn.hint("rebalance"))
+        whole, half = sample.drop(lot), sample.where(F.col(lot) < 0.5).drop(lot)
+        n_whole, n_half = sample.agg(F.count("*"), F.count_if(F.col(lot) < 0.5)).first()
+
+        def extrapolate(written_as: Layout, times_the_files: float) -> int:
+            """What the second half adds grows with the rows, and the rest with the files."""
+            measured = _written_bytes(whole, written_as)
+            if n_whole == n_rows:
+                return measured
+            added = measured - _written_bytes(half, written_as)
+            per_row = min(max(added, 0) / max(n_whole - n_half, 1), measured / max(n_whole, 1))
+            return round(per_row * n_rows + (measured - per_row * n_whole) * times_the_files)
+
+        target_bytes = extrapolate(layout, len(sizes) / max(len(chosen), 1))
+        return SizeEstimate(n_rows, n_whole, extrapolate(UNPARTITIONED, 1), target_bytes)
+
+
+def _draw_partitions(sizes: dict[Partition, int], wanted: float) -> dict[Partition, int]:
+    """Draw partitions, each with a chance in proportion to its rows, until they hold enough."""
+
+    def priority(partition: Partition) -> float:
+        return int.from_bytes(sha256(str(partition).encode()).digest()[:8]) / sizes[partition]
+
+    chosen = {}
+    for partition in sorted(sizes, key=priority):
+        chosen[partition] = sizes[partition]
+        if (wanted := wanted - sizes[partition]) <= 0:
+            break
+    return chosen
+
+
+def _lot(change_log: ChangeLog | None) -> Column:
+    """Return a number from 0 to 1, the same for all changes of one row."""
+    if change_log is None:
+        return F.rand(seed=0)
+    return F.pmod(F.xxhash64(*columns(change_log.keys)), 2**_DRAW_BITS) / 2**_DRAW_BITS
 
 
-def _written_bytes(sample: DataFrame, layout: Layout) -> int:
-    rows, key = sample.drop("_in_half"), layout.partition_field
-    trial = scratch_folder(sample.sparkSession, "trial")
+def _written_bytes(rows: DataFrame, layout: Layout) -> int:
+    trial = scratch_folder(rows.sparkSession, "trial")
     try:
-        layout.write(convert_key(rows, key) if key else rows, trial.path)
+        layout.write(rows, trial.path)
         return trial.size()
     finally:
         trial.remove()

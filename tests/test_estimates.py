@@ -78,12 +78,22 @@ def test_batches_do_not_depend_on_row_order(spark, data_root):
     assert bag(balance_batches(objects, 8)) == bag(balance_batches(shuffled, 8))
 
 
-@pytest.mark.parametrize("table", profiling.TARGET_LAYOUTS)
-def test_a_fifth_of_the_rows_predicts_the_size_of_all(spark, data_root, table):
+def measured_and_estimated(spark, data_root, table, share):
     rows = read_table(spark, str(data_root / "sf0.1"), table)
     layout, log = profiling.TARGET_LAYOUTS[table], WAREHOUSE_LAYOUTS[table].change_log
-    n = rows.count()
-    true, estimate = side_by_side(spark, partial(estimate_size, rows, layout, log), [n, n // 5])
+    return side_by_side(spark, partial(estimate_size, rows, layout, log, least_rows=1), [1, share])
+
+
+@pytest.mark.parametrize("table", ["usage_changes", "invoices"])
+def test_a_hundredth_of_the_rows_predicts_the_size_of_many_partitions(spark, data_root, table):
+    true, estimate = measured_and_estimated(spark, data_root, table, 0.01)
+    assert estimate.sample_rows == pytest.approx(true.sample_rows / 100, rel=0.2)
+    assert estimate.target_bytes == pytest.approx(true.target_bytes, rel=0.25)
+
+
+@pytest.mark.parametrize("table", profiling.TARGET_LAYOUTS)
+def test_a_fifth_of_the_rows_predicts_the_size_of_all(spark, data_root, table):
+    true, estimate = measured_and_estimated(spark, data_root, table, 0.2)
     assert estimate.sample_rows == pytest.approx(true.sample_rows / 5, rel=0.1)
     assert estimate.est_rows == pytest.approx(true.est_rows, rel=0.02)
     assert estimate.stage_bytes == pytest.approx(true.stage_bytes, rel=0.25)
