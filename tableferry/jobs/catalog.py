@@ -12,6 +12,7 @@ from tableferry.operators.inventory import (
     listed_tables,
     plan_warehouse,
 )
+from tableferry.operators.schemas import cloud_obstacles, cloud_schemas, column_drift
 
 LISTED_TABLES_SQL = f"""
     SELECT table_id, schema_name, source_kind, table_name, table_type FROM {sql.LISTED_TABLES}
@@ -76,6 +77,56 @@ def column_type_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_column_types(read_table(spark, data_dir, "table_descriptions"))
 
 
+CHANGED_COLUMNS_SQL = f"""
+    WITH old AS {sql.first_types("table_descriptions")},
+        new AS {sql.first_types("table_descriptions_cutover")}
+    SELECT table_id, column_name,
+        CASE WHEN old.line_no IS NULL THEN 'added' WHEN new.line_no IS NULL THEN 'dropped'
+            WHEN old.type IS DISTINCT FROM new.type THEN 'retyped' END AS column_change,
+        old.type AS old_type, new.type AS new_type,
+        CASE WHEN table_id NOT IN (SELECT table_id FROM table_descriptions) THEN 'cutover'
+            WHEN table_id NOT IN (SELECT table_id FROM table_descriptions_cutover) THEN 'planning'
+            ELSE 'both' END AS described_in
+    FROM old FULL JOIN new USING (table_id, column_name) WHERE column_change IS NOT NULL
+"""
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns that the source added, dropped or retyped between planning and cutover."""
+    exports = ("table_descriptions", "table_descriptions_cutover")
+    return column_drift(*read_tables(spark, data_dir, *exports))
+
+
+LOAD_OBSTACLES_SQL = f"""
+    WITH table_descriptions AS (FROM table_descriptions_cutover),
+        layouts AS ({DESCRIBED_LAYOUTS_SQL}),
+        fields AS {sql.described_columns("table_descriptions_cutover")}
+    SELECT table_id, 'too_many_buckets' AS obstacle, NULL::VARCHAR AS column_name
+    FROM layouts WHERE len(bucket_columns) > 4
+    UNION
+    SELECT buckets.table_id, 'unclusterable_bucket', bucket
+    FROM (SELECT table_id, unnest(bucket_columns) AS bucket FROM layouts) buckets
+    LEFT JOIN fields ON fields.table_id = buckets.table_id AND lower(name) = lower(bucket)
+    WHERE type IS NULL OR regexp_matches(type, '^(float|double|binary|array|map|struct|uniontype)')
+    UNION (
+        SELECT table_id, 'illegal_name', name FROM fields
+        QUALIFY count(*) OVER (PARTITION BY table_id, lower(name)) > 1
+            OR NOT regexp_full_match(lower(name), '[a-z0-9_]{{1,300}}')
+            OR regexp_matches(lower(name), '^([0-9]|_table_|_file_|_partition)')
+    )
+"""
+
+
+def cloud_load_obstacles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the bucket columns and names for which the cloud warehouse would refuse a table."""
+    return cloud_obstacles(read_table(spark, data_dir, "table_descriptions_cutover"))
+
+
+def translate_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every described column its legal name, its type and its place in the cloud warehouse."""
+    return cloud_schemas(read_table(spark, data_dir, "table_descriptions_cutover"))
+
+
 WAREHOUSE_PLAN_SQL = f"""
     SELECT table_id, schema_name, table_name,
         coalesce(layout.partition_columns, []) AS partition_columns,

@@ -12,16 +12,16 @@ from tableferry.jobs.tables import (
     read_tables,
 )
 from tableferry.jobs.workspace import new_dataset, new_target, temporary_schema
+from tableferry.operators.frames import stack
 from tableferry.operators.keys import convert_key
 from tableferry.operators.reconcile import decimal_totals
 from tableferry.plans.publishing import publish_by_period, publish_with_quarantine
-from tableferry.plans.upkeep import append_new_ids
+from tableferry.plans.upkeep import append_new_ids, readmit
 from tableferry.sinks.evolution import report_evolution
 from tableferry.sinks.manifest import partition_manifest
-from tableferry.sinks.stage import Stage
 from tableferry.sinks.target import Target
 from tableferry.sinks.versions import Version
-from tableferry.storage import scratch_root
+from tableferry.storage import scratch_tables
 
 REQUIRED_BEFORE = ["invoice_id", "invoice_status"]
 REQUIRED_NOW = ["invoice_id"]
@@ -40,12 +40,43 @@ def quarantine_bad_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     They keep their raw key, which the null partition would lose, so they can be repaired later.
     """
     target, quarantine = new_target(spark, "usage"), new_target(spark, "usage_quarantine")
-    with Stage(scratch_root(spark), "usage") as stage:
-        rows = stage.write(current_usage(spark, data_dir))
+    with scratch_tables(spark, "usage") as stage:
+        rows = stage(current_usage(spark, data_dir))
         publish_with_quarantine(rows, target, quarantine, "day_key", ["account_id"])
     return quarantine.read()
 
 
+READMITTED_TICKETS_SQL = f"""
+    SELECT * EXCLUDE (period_key, day, is_bad),
+        if(is_bad, {sql.utc("opened_at")}::DATE, day) AS period_key,
+        CASE WHEN NOT is_bad THEN 'published' WHEN opened_at IS NULL THEN 'quarantined'
+            ELSE 'readmitted' END AS row_state
+    FROM (
+        SELECT *, {sql.key_date("period_key")} AS day,
+            period_key IS NOT NULL AND day IS NULL AS is_bad
+        FROM tickets
+    )
+"""
+
+
+def readmit_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tickets, then date those with bad keys by their opening and move them in too.
+
+    Returns target and quarantine together, with the `row_state` in which each row has ended.
+    """
+    tickets, dataset = read_table(spark, data_dir, "tickets"), new_dataset(spark, "tickets")
+    target, quarantine = dataset.table("tickets"), dataset.table("set_aside")
+    publish_with_quarantine(tickets, target, quarantine, "period_key")
+    first, completed = target.current(), readmit(target, quarantine, "opened_at")
+    published = target.read(first)
+    states = {
+        "published": published,
+        "readmitted": published.limit(0) if completed == first else target.read_added(completed),
+        "quarantined": convert_key(quarantine.read().drop("reason"), "period_key"),
+    }
+    return stack(states, "row_state").select(*published.columns, "row_state")
+
+
 USAGE_PER_DAY_SQL = f"""
     SELECT day_key, count(*) AS n_rows, min(account_id) AS min_account_id,
         max(account_id) AS max_account_id, sum(charge)::DECIMAL(28,4) AS total_charge,

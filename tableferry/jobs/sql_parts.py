@@ -96,6 +96,23 @@ def is_kept(table: str, kind: str) -> str:
     return f"({offset_of(table)} IS NULL OR ctl_last_source_update <= {limit})"
 
 
+def described_columns(export: str) -> str:
+    return f"""(
+        SELECT table_id, line_no, trim(col_name, ' ') AS name, lower(trim(data_type, ' ')) AS type
+        FROM {export}
+        QUALIFY bool_and(name[1] NOT IN ('', '#')) OVER (PARTITION BY table_id ORDER BY line_no)
+    )"""
+
+
+def first_types(export: str) -> str:
+    """The type, without spaces, of each table's first column of a name in any case."""
+    return f"""(
+        SELECT table_id, line_no, lower(name) AS column_name, replace(type, ' ', '') AS type
+        FROM {described_columns(export)}
+        QUALIFY row_number() OVER (PARTITION BY table_id, column_name ORDER BY line_no) = 1
+    )"""
+
+
 def union_all(statements) -> str:
     return "\nUNION ALL\n".join(f"({statement})" for statement in statements)
 

@@ -44,6 +44,8 @@ SCHEMAS = {
         created_at timestamp, stat_bytes long, depends_on array<string>""",
     "table_descriptions": """
         table_id long, line_no int, col_name string, data_type string, col_comment string""",
+    "table_descriptions_cutover": """
+        table_id long, line_no int, col_name string, data_type string, col_comment string""",
     "run_lines": "run_id long, line_no int, schema_id long, logged_at timestamp, line_text string",
 }
 

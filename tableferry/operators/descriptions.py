@@ -8,14 +8,15 @@ properties. Lines are handled in blocks, so a very long description is shared am
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableferry.operators.reconcile import ORDINARY_SCALE, ORDINARY_WHOLE_DIGITS
+from tableferry.functions.cloud_columns import bare_type, is_wide_decimal
+from tableferry.operators.skew import lookup_join
 
 # The labels of a formatted description that carry the layout.
 PARTITION_HEADING = "# Partition Information"
 BUCKET_PROPERTY = "Bucket Columns"
 
 _LOG_LINES_PER_BLOCK = 12
-_BLOCK = ["table_id", "block"]
+BLOCK = ["table_id", "block"]
 
 
 def describe_layouts(descriptions: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def describe_layouts(descriptions: DataFrame) -> DataFrame:
 
     blank_after_heading = F.array_min(F.filter("blanks", lambda blank: blank > F.col("heading")))
     blocks = (
-        lines.groupBy(_BLOCK)
+        lines.groupBy(BLOCK)
         .agg(
             F.min(F.when(name == PARTITION_HEADING, line_no)).alias("heading"),
             F.collect_list(F.when(name == "", line_no)).alias("blanks"),
@@ -42,7 +43,7 @@ def describe_layouts(descriptions: DataFrame) -> DataFrame:
     in_section = (line_no > F.col("heading")) & _precedes(line_no, F.col("section_end"))
     section = F.sort_array(F.collect_list(F.when(in_section, F.struct(line_no, name))))
     return (
-        blocks.join(candidates, _BLOCK, "left")
+        blocks.join(candidates, BLOCK, "left")
         .groupBy("table_id")
         .agg(
             section["col_name"].alias("partition_columns"),
@@ -51,6 +52,15 @@ def describe_layouts(descriptions: DataFrame) -> DataFrame:
     )
 
 
+def described_columns(descriptions: DataFrame) -> DataFrame:
+    """Return the trimmed lines that describe columns: those before any heading or empty line."""
+    lines, name = _trimmed_lines(descriptions), F.col("col_name")
+    breaks = lines.where((name == "") | name.startswith("#"))
+    ends = breaks.groupBy("table_id").agg(F.min("line_no").alias("end"))
+    with_end = lookup_join(lines, ends, ["table_id"], "left")
+    return with_end.where(_precedes(F.col("line_no"), F.col("end"))).drop("end")
+
+
 def count_column_types(descriptions: DataFrame) -> DataFrame:
     """Return `n_columns` and `n_tables` per `type_family`.
 
@@ -63,8 +73,8 @@ def count_column_types(descriptions: DataFrame) -> DataFrame:
     # heading or empty line are dropped afterwards, when only the counts are left.
     return (
         _trimmed_lines(descriptions)
-        .withColumn("end", F.min(F.when(ends_columns, line_no)).over(Window.partitionBy(_BLOCK)))
-        .groupBy(*_BLOCK, end, F.when(_precedes(line_no, end), _type_family()).alias("type_family"))
+        .withColumn("end", F.min(F.when(ends_columns, line_no)).over(Window.partitionBy(BLOCK)))
+        .groupBy(*BLOCK, end, F.when(_precedes(line_no, end), _type_family()).alias("type_family"))
         .agg(F.count("*").alias("n"), F.min(line_no).alias("line_no"))
         .withColumn("end", F.min(end).over(Window.partitionBy("table_id")))
         .where(_precedes(line_no, end))
@@ -94,12 +104,8 @@ def _listed_names(text: Column) -> Column:
 
 
 def _type_family() -> Column:
-    text = F.replace(F.lower("data_type"), F.lit(" "))
-    precision, scale = (
-        F.regexp_extract(text, r"\(([0-9]+),([0-9]+)\)", part).cast("double") for part in (1, 2)
-    )
-    is_wide = (scale > ORDINARY_SCALE) | (precision - scale > ORDINARY_WHOLE_DIGITS)
-    decimal_family = F.when(is_wide, "wide_decimal").otherwise("decimal")
+    text = bare_type(F.col("data_type"))
+    decimal_family = F.when(is_wide_decimal(text), "wide_decimal").otherwise("decimal")
     return (
         F.when(text.rlike(r"\Adecimal\([0-9]+,[0-9]+\)\z"), decimal_family)
         .when(text.rlike(r"\A[a-z]"), F.regexp_extract(text, r"\A[a-z]+", 0))

@@ -5,16 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions.cloud_columns import ORDINARY_SCALE
 from tableferry.functions.columns import column, columns
 from tableferry.functions.decimals import exact_sum, has_digits_beyond
 from tableferry.functions.fingerprints import digest_sum, row_digest, row_hashes
 from tableferry.operators.frames import row_per_column, stack
 from tableferry.operators.skew import first_rows
 
-# An ordinary warehouse decimal holds this many digits before and after the point.
-ORDINARY_WHOLE_DIGITS = 29
-ORDINARY_SCALE = 9
-
 
 def compare_totals(source: DataFrame, target: DataFrame, partition: str, amount: str) -> DataFrame:
     """Return each partition's row count and total on both sides, with a `verdict`.

@@ -113,6 +113,7 @@ def hostile_rows(seed: int, offsets: list[tuple] = USABLE_OFFSETS) -> dict[str,
         "sys_tables": _catalog_objects(dice),
         "table_descriptions": _description_lines(dice),
         "run_lines": dice.with_copies(_run_lines(dice)),
+        "table_descriptions_cutover": _description_lines(dice),
     }
 
 

@@ -27,6 +27,8 @@ STATEMENTS = {
     catalog.column_type_inventory: catalog.TYPE_FAMILIES_SQL,
     catalog.migration_plan: catalog.WAREHOUSE_PLAN_SQL,
     catalog.find_leaked_stages: catalog.LEAKED_STAGES_SQL,
+    catalog.schema_drift: catalog.CHANGED_COLUMNS_SQL,
+    catalog.cloud_load_obstacles: catalog.LOAD_OBSTACLES_SQL,
     cloud.load_cloud_warehouse: cloud.LOADED_MONTHS_SQL,
     dependencies.dependency_waves: dependencies.WAVES_SQL,
     dependencies.blocked_by_failures: dependencies.NEAREST_FAILURES_SQL,
@@ -63,6 +65,7 @@ STATEMENTS = {
     profiling.duplicate_key_report: profiling.REPEATED_IDS_SQL,
     publishing.quarantine_bad_keys: publishing.BAD_KEY_USAGE_SQL,
     publishing.publish_clustered_partitions: publishing.USAGE_PER_DAY_SQL,
+    publishing.readmit_quarantined_rows: publishing.READMITTED_TICKETS_SQL,
     publishing.publish_by_timestamp: publishing.PAYMENTS_BY_MONTH_SQL,
     publishing.overwrite_with_new_schema: publishing.INVOICES_BY_MONTH_SQL,
     publishing.rollback_target: publishing.RESTORED_INVOICES_SQL,
