@@ -142,7 +142,9 @@ def _compare_within_cells(
     )
 
 
-def _compare_tiles(batch: pa.RecordBatch, bounds: np.ndarray, min_cosine: float) -> Iterator[Columns]:
+def _compare_tiles(
+    batch: pa.RecordBatch, bounds: np.ndarray, min_cosine: float
+) -> Iterator[Columns]:
     serial, node, copies, block, low, high = arrays(
         batch, "serial", "node", "copies", "block", *TILE
     )

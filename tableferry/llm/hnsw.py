@@ -20,7 +20,7 @@ _EXPANDED_AT_ONCE = 4
 
 @dataclass(frozen=True)
 class Graph:
-    """`layers` runs from the top down; each has a row of neighbours per node, `EMPTY` at its end."""
+    """`layers` runs from the top down; each has a row of neighbours per node, `EMPTY` last."""
 
     points: np.ndarray
     layers: list[np.ndarray]

@@ -131,7 +131,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.cut_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), SEQUENCE_TOKENS)
+    digested = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return packing.pack(digested, SEQUENCE_TOKENS)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -120,7 +120,9 @@ class LanguageModel:
         return languages[winner], math.tanh(_SLOPE * narrowest)
 
 
-def _grouped(languages: list[str], families: Mapping[str, tuple[str, ...]]) -> list[tuple[str, ...]]:
+def _grouped(
+    languages: list[str], families: Mapping[str, tuple[str, ...]]
+) -> list[tuple[str, ...]]:
     family_of = {code: codes for codes in families.values() for code in codes}
     groups = defaultdict(list)
     for language in languages:

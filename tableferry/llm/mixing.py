@@ -89,7 +89,7 @@ class Mix:
 
     def report(self) -> DataFrame:
         """Return (id, source, size, source_size, target, copies) for every row of the input."""
-        joined = self._sized.join(self._plans("plan"), F.col("source").eqNullSafe(F.col("plan.source")))
+        joined = self._sized.join(self._plans("plan"), F.expr("source <=> plan.source"))
         copies = _copies(F.col("plan"), F.col("lot")).alias("copies")
         return joined.select("id", "source", "size", "plan.source_size", "plan.target", copies)
 
@@ -137,7 +137,7 @@ def _with_draws(sources: DataFrame, sized: DataFrame) -> DataFrame:
     key = F.array("source")  # unlike the source itself, this is equal for two nulls
     sources = sources.withColumns({"key": key, "whole_epochs": whole})
     lots = sized.withColumns({"key": key, "range": F.shiftright("lot", _LOT_BITS_PER_RANGE)})
-    remainders = sources.select("key", (F.col("target") - whole * F.col("source_size")).alias("due"))
+    remainders = sources.selectExpr("key", "target - whole_epochs * source_size AS due")
 
     def words_before(order: str) -> Column:
         return F.sum("words").over(Window.partitionBy("key").orderBy(order)) - F.col("words")

@@ -57,7 +57,7 @@ def cut_pieces(
             "start": start,
             "length": np.minimum(tokens[row] - start, piece_tokens),
             "doc_tokens": tokens[row],
-            "ids": [x[at : at + piece_bytes] for x in encoded for at in range(0, len(x), piece_bytes)],
+            "ids": [encoded[n][at : at + piece_bytes] for n, at in zip(row, start * ID.itemsize)],
         }
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -65,9 +65,9 @@ def cut_pieces(
             sizes = np.asarray(pc.binary_length(batch["text"]))
             yield from (cut(batch[some]) for some in portions(sizes, _BYTES_AT_ONCE))
 
-    texts = docs.select(column(id_column).cast("long").alias("id"), text_or_empty(text).alias("text"))
-    pieces = map_batches(texts, work, "id long, start long, length long, doc_tokens long, ids binary")
-    return pieces.withColumnRenamed("id", id_column)
+    texts = docs.select(column(id_column).cast("long"), text_or_empty(text)).toDF("id", "text")
+    schema = "id long, start long, length long, doc_tokens long, ids binary"
+    return map_batches(texts, work, schema).withColumnRenamed("id", id_column)
 
 
 def pack(pieces: DataFrame, capacity: int, *, shard_rows: int = 2048, seed: int = 0) -> DataFrame:

@@ -155,7 +155,8 @@ def _reliability(tally: dict[tuple[int, ...], int]) -> Reliability:
 
 def _fit_classifier(sample: pa.Table, reliabilities: dict[str, Reliability]) -> np.ndarray:
     """Minimise the cross-entropy with the soft labels, staying near the votes' own weights."""
-    voting = np.concatenate([*(reliabilities[x].log_odds for x in KINDS), [0] * (_TRAIT_WEIGHTS + 1)])
+    voting = np.zeros(_VOTE_WEIGHTS + _TRAIT_WEIGHTS + 1)
+    voting[:_VOTE_WEIGHTS] = np.concatenate([reliabilities[kind].log_odds for kind in KINDS])
     if not sample.num_rows:
         return voting
     rows = sample.to_pylist()

@@ -35,7 +35,9 @@ SURNAMES = _words("""
     weber white williams wilson
 """)
 # Words that end a street's name, and words that mark a name as that of a place or an institution.
-STREET_WORDS = _words("ave avenue blvd boulevard court drive lane place rd road square st street way")
+STREET_WORDS = _words(
+    "ave avenue blvd boulevard court drive lane place rd road square st street way"
+)
 INSTITUTION_WORDS = STREET_WORDS | _words("""
     airport bank church city college company corporation county foundation hospital hotel inc
     institute lake license ltd museum policy public republic river school states university
@@ -74,8 +76,8 @@ class Mention:
     @classmethod
     def of(cls, text: str, span: Span) -> "Mention":
         kind, start, end = span
-        before, after = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
-        return cls(kind, text[start:end], before, after)
+        before = text[max(start - _CONTEXT_CHARS, 0) : start]
+        return cls(kind, text[start:end], before, text[end : end + _CONTEXT_CHARS])
 
     @property
     def words(self) -> list[str]:

@@ -1,4 +1,4 @@
-"""Test, in built-in Spark expressions, whether a token could be drawn at random from an alphabet."""
+"""Test, in built-in Spark expressions, whether a token could have been drawn at random."""
 
 import math
 import re

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _OVERSAMPLING = 2
@@ -18,11 +18,14 @@ def sample_texts(
     order or partitioning, and copies of a text count once. Only about twice a quota is shuffled.
     """
 
-    def by_label(values: Mapping[str, int]):
+    def by_label(values: Mapping[str, int]) -> Column:
         cases = (F.when(F.col("label") == label, value) for label, value in values.items())
         return F.coalesce(*cases, F.lit(0))
 
-    cutoffs = {x: min(_LOTS, _LOTS * _OVERSAMPLING * quotas[x] // max(counts[x], 1)) for x in quotas}
+    cutoffs = {
+        label: min(_LOTS, _LOTS * _OVERSAMPLING * quota // max(counts[label], 1))
+        for label, quota in quotas.items()
+    }
     lot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_LOTS))
     drawn = rows.select("label", "text", lot.alias("lot")).where(F.col("lot") < by_label(cutoffs))
     place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))

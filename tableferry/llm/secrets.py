@@ -17,7 +17,9 @@ from tableferry.llm.columns import let, text_or_empty
 from tableferry.llm.randomness import battery
 from tableferry.llm.spans import in_order, matches
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _SHORTEST_ASSIGNED = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX = "(?<![0-9a-f])[0-9a-f]{24,}"
@@ -65,7 +67,8 @@ def _graded(token: Column) -> Column:
     def place(tested: Column) -> Column:
         band = F.floor(_BANDS_PER_DOUBLING * F.log2(tested["length"]))
         grade = F.least(F.floor(-_GRADES_PER_DECADE * F.log10(tested["p"])), F.lit(_HIGHEST_GRADE))
-        return F.struct(F.concat_ws("/", tested["encoding"], band).alias("stratum"), grade.alias("grade"))
+        stratum = F.concat_ws("/", tested["encoding"], band)
+        return F.struct(stratum.alias("stratum"), grade.alias("grade"))
 
     return let(battery(token), place)
 
@@ -91,10 +94,8 @@ def _spans(text: Column, grades: Mapping[str, int]) -> Column:
 
 
 def _of_kind(kind: str, found: Column) -> Column:
-    return F.transform(
-        found,
-        lambda x: F.struct(F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end")),
-    )
+    spans = F.transform(found, lambda match: F.struct(F.lit(kind), match["start"], match["end"]))
+    return spans.cast("array<struct<kind: string, start: int, end: int>>")
 
 
 def _without_known_tokens(spans: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.llm.columns import let, running_sums
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def matches(text: Column, pattern: str) -> Column:

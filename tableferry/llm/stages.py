@@ -12,7 +12,7 @@ from tableferry.llm import jobs
 from tableferry.llm.language import UNDETERMINED, LanguageModel
 from tableferry.llm.secrets import find_secrets
 from tableferry.llm.spans import redacted
-from tableferry.operators.skew import first_rows
+from tableferry.operators.skew import first_row
 
 LOWEST_LANGUAGE_SCORE = 0.5
 
@@ -37,9 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Among rows that share that id the first text stays. Rows without an id belong to no group and
     all stay. Null and empty texts form one group.
     """
-    groups, place = jobs.near_duplicate_groups(docs), unused_name(docs.columns, "place")
+    groups = jobs.near_duplicate_groups(docs)
     firsts = docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
-    once = first_rows(firsts, ["doc_id"], [F.col("text")], 1, place).drop(place)
+    once = first_row(firsts, ["doc_id"], [F.col("text")])
     return docs.where(F.col("doc_id").isNull()).unionByName(once)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from itertools import chain
@@ -34,6 +34,7 @@ _USUAL_WORDS = 100
 _LEAST_EVIDENCE = 3.0
 _SPARSITY = 0.015
 _COUNTED_AT_ONCE = 1 << 20
+_REMEMBERED_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -50,9 +51,14 @@ class Vocabulary:
         return [(term, math.sqrt(count * scale)) for term, count in counts.items()]
 
     @cached_property
-    def _known_terms(self):
+    def _known_terms(self) -> Callable[[str], tuple[int, ...]]:
         places = {term: place for place, term in enumerate(self.terms)}
-        return lru_cache(1 << 18)(lambda word: tuple(places[x] for x in _terms(word) if x in places))
+
+        @lru_cache(_REMEMBERED_WORDS)
+        def known_terms(word: str) -> tuple[int, ...]:
+            return tuple(places[term] for term in _terms(word) if term in places)
+
+        return known_terms
 
     def __reduce__(self):
         return Vocabulary, (self.terms,)
@@ -123,7 +129,8 @@ def risk_gradient(
     weights: np.ndarray, toxic: Examples, unlabelled: Examples, prior: float
 ) -> np.ndarray:
     """Return the gradient of the prior-corrected logistic risk, or the push back above zero."""
-    on_toxic, on_unlabelled, size = toxic.margins(weights), unlabelled.margins(weights), len(weights)
+    size = len(weights)
+    on_toxic, on_unlabelled = toxic.margins(weights), unlabelled.margins(weights)
     clean_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_toxic).mean()
     clean_gradient = unlabelled.gradient(sigmoid(on_unlabelled), size)
     clean_gradient -= prior * toxic.gradient(sigmoid(on_toxic), size)
@@ -145,13 +152,14 @@ def _minimise_risk(toxic: Examples, unlabelled: Examples, prior: float, size: in
 def _telling_terms(sample: DataFrame, toxic_share: float, most: int) -> Vocabulary:
     """Rank terms by the log-likelihood ratio of their texts' split between the two sides."""
     counts = map_batches(sample, _count_terms, "term string, texts long, toxic long")
-    totals = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    totals = counts.groupBy("term").sum("texts", "toxic").toDF("term", "texts", "toxic")
     texts, toxic = F.col("texts"), F.col("toxic")
     evidence = sum(
         F.zeroifnull(seen * F.ln(seen / (texts * share)))
         for seen, share in ((toxic, toxic_share), (texts - toxic, 1 - toxic_share))
     )
-    telling = totals.where((toxic > 1) & (toxic > texts * toxic_share) & (evidence >= _LEAST_EVIDENCE))
+    is_commoner = (toxic > 1) & (toxic > texts * toxic_share)
+    telling = totals.where(is_commoner & (evidence >= _LEAST_EVIDENCE))
     return Vocabulary(tuple(row.term for row in telling.orderBy(-evidence, "term").take(most)))
 
 
