@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
@@ -32,9 +33,10 @@ def bit_mask(bits: tuple[int, ...]) -> int:
     return sum(-(1 << bit) if bit == BITS - 1 else 1 << bit for bit in bits)
 
 
+@lru_cache(maxsize=64)
 def flips(bits: tuple[int, ...], threshold: int) -> np.ndarray:
-    """Return the masks that flip between one and `threshold` of these bits."""
-    chosen = (some for count in range(1, threshold + 1) for some in combinations(bits, count))
+    """Return the masks that flip at most `threshold` of these bits."""
+    chosen = (some for count in range(threshold + 1) for some in combinations(bits, count))
     return np.fromiter(map(bit_mask, chosen), np.int64)
 
 
@@ -122,7 +124,7 @@ class SearchPlan:
         return allocate(costs)
 
     def _candidates(self, matrix: np.ndarray, partition: tuple[int, ...]) -> np.ndarray:
-        """Estimate the fingerprints at each distance, taking a partition's slices as independent."""
+        """Estimate the fingerprints at each distance, taking the slices as independent."""
         counts = np.zeros((len(matrix), self.distance + 1))
         counts[:, 0] = self.fingerprints
         for bits in _slices(partition):

@@ -1,13 +1,14 @@
 """Group near-duplicate texts by SimHash fingerprints (Charikar, 2002), without losing a link.
 
 Equal fingerprints are folded first. Each distinct one is filed under its value in every bit
-partition, and probes the values within its own thresholds (see `pigeonhole`). Probes and filed
-fingerprints meet in tiles of bounded size, which verify the whole distance and report a spanning
-forest instead of pairs.
+partition, and probes the values within its own thresholds (see `pigeonhole`). The leading bits
+of a value choose its bucket, so only probes that flip those travel, and the others are looked up
+on the spot. Buckets are cut into tiles of bounded size, which verify the whole distance and report
+a spanning forest instead of pairs.
 """
 
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
@@ -32,10 +33,11 @@ from tableferry.llm.pigeonhole import BITS, SearchPlan, bit_mask, bit_matrix, fl
 from tableferry.llm.tiles import TILE, in_tiles
 from tableferry.storage import Keep, scratch_tables, stored_result
 
-_BUCKET = ("partition", "value")
+_BUCKET = ("partition", "bucket")
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 60_000
 _ROWS_AT_ONCE = 1 << 18
+_TILE_MIXER = 0x2545F4914F6CDD1D
 
 
 def fingerprint(text: str, shingle_words: int = 4) -> Column:
@@ -55,7 +57,7 @@ def duplicate_groups(
     shingle_words: int = 4,
     max_distance: int = 4,
     partitions: int = 3,
-    block_rows: int = 512,
+    block_rows: int = 1024,
 ) -> DataFrame:
     """Return each row's id, `fingerprint` and `component_id`, the smallest id that it can reach.
 
@@ -96,50 +98,73 @@ def _fingerprint(text: bytes, size: int) -> int:
     return np.packbits(2 * votes > count, bitorder="little").view("<i8").item()
 
 
-def _verified_links(distinct: DataFrame, plan: SearchPlan, block_rows: int, keep: Keep) -> DataFrame:
-    values = [F.col("fingerprint").bitwiseAND(bit_mask(bits)) for bits in plan.partitions]
-    occupied = keep(distinct.select(F.posexplode(F.array(*values)).alias(*_BUCKET)).distinct())
+def _verified_links(
+    distinct: DataFrame, plan: SearchPlan, block_rows: int, keep: Keep
+) -> DataFrame:
+    # Enough leading bits that an ordinary bucket, with its probes, fits into one block.
+    leading = (plan.fingerprints * BITS // len(plan.partitions) // block_rows).bit_length()
     visits = map_batches(
         distinct,
-        partial(_visits, plan=plan),
-        "partition int, value long, fingerprint long, node long, filed boolean, probing boolean",
+        partial(_visits, plan=plan, leading=leading),
+        "partition byte, bucket long, fingerprint long, node long, filed boolean, spare byte",
     )
-    members = keep(visits.join(occupied, list(_BUCKET), "left_semi"))
-    tiles = in_tiles(members, _BUCKET, "fingerprint", block_rows, keep)
-    return map_groups(tiles, [*_BUCKET, *TILE], partial(_verify, distance=plan.distance), LINKS)
+    tiles = in_tiles(visits, _BUCKET, "fingerprint", block_rows, keep)
+    return map_groups(tiles, [*_BUCKET, *TILE], partial(_verify, plan=plan, leading=leading), LINKS)
+
 
+def _visits(batches: Iterator[pa.RecordBatch], plan: SearchPlan, leading: int) -> Iterator[Columns]:
+    """Send each fingerprint to the bucket where it is filed, and to those that it probes.
 
-def _visits(batches: Iterator[pa.RecordBatch], plan: SearchPlan) -> Iterator[Columns]:
-    """Send each fingerprint to the bucket where it is filed, and to those that it probes."""
-    flips_within = cache(flips)
+    `spare` is what the flips of leading bits have left of its threshold.
+    """
     for batch in batches:
         fingerprints, nodes = arrays(batch, "fingerprint", "node")
         for partition, thresholds in enumerate(plan.thresholds(fingerprints).T):
-            bits = plan.partitions[partition]
-            for threshold in np.unique(thresholds).tolist():
-                rows = np.flatnonzero(thresholds == threshold)
-                changes = np.append(0, flips_within(bits, threshold))
-                for some in portions(np.full(len(rows), len(changes)), _ROWS_AT_ONCE):
-                    row, change = (x.ravel() for x in np.meshgrid(rows[some], changes))
-                    yield {
-                        "partition": np.full(len(row), partition, np.int32),
-                        "value": (fingerprints[row] ^ change) & bit_mask(bits),
-                        "fingerprint": fingerprints[row],
-                        "node": nodes[row],
-                        "filed": change == 0,
-                        "probing": np.full(len(row), threshold >= 0),
-                    }
-
-
-def _verify(batch: pa.RecordBatch, bounds: np.ndarray, distance: int) -> Iterator[Columns]:
-    """Compare each probe with the fingerprints filed in its tile."""
-    fingerprints, nodes, filed, probing = arrays(batch, "fingerprint", "node", "filed", "probing")
-    fingerprints, filed, probes = fingerprints.view(np.uint64), *map(np.flatnonzero, (filed, probing))
-    tile = np.searchsorted(bounds, probes, "right") - 1
-    first_filed = np.searchsorted(filed, bounds)
-    starts, counts = first_filed[tile], np.diff(first_filed)[tile]
-    for some in portions(counts, _ROWS_AT_ONCE):
-        one, other = np.repeat(probes[some], counts[some]), filed[ranges(starts[some], counts[some])]
-        near = np.bitwise_count(fingerprints[one] ^ fingerprints[other]) <= distance
-        node, parent = stars(nodes[one[near]], nodes[other[near]])
-        yield {"node": node, "parent": parent}
+            bits = plan.partitions[partition][:leading]
+            for row, flip in _with_flips(np.maximum(thresholds, 0), bits):
+                yield {
+                    "partition": np.full(len(row), partition, np.int8),
+                    "bucket": (fingerprints[row] ^ flip) & bit_mask(bits),
+                    "fingerprint": fingerprints[row],
+                    "node": nodes[row],
+                    "filed": flip == 0,
+                    "spare": thresholds[row] - np.bitwise_count(flip.view(np.uint64)),
+                }
+
+
+def _verify(
+    batch: pa.RecordBatch, bounds: np.ndarray, plan: SearchPlan, leading: int
+) -> Iterator[Columns]:
+    fingerprints, nodes = arrays(batch, "fingerprint", "node")
+    for one, other in _candidates(batch, bounds, [bits[leading:] for bits in plan.partitions]):
+        differing = np.bitwise_count((fingerprints[one] ^ fingerprints[other]).view(np.uint64))
+        if (near := (one != other) & (differing <= plan.distance)).any():
+            yield dict(zip(("node", "parent"), stars(nodes[one[near]], nodes[other[near]])))
+
+
+def _candidates(
+    batch: pa.RecordBatch, bounds: np.ndarray, trailing_bits: list[tuple[int, ...]]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield, in portions, each row with the rows filed in its tile under a value that it probes."""
+    fingerprints, partitions = arrays(batch, "fingerprint", "partition")
+    filed, spare = arrays(batch, "filed", "spare")
+    tile = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    for partition, bits in enumerate(trailing_bits):
+        keys = fingerprints & bit_mask(bits) ^ tile * _TILE_MIXER
+        index = np.flatnonzero(filed & (partitions == partition))
+        index = index[np.argsort(keys[index])]
+        for row, flip in _with_flips(np.where(partitions == partition, spare, -1), bits):
+            starts = np.searchsorted(keys[index], keys[row] ^ flip)
+            counts = np.searchsorted(keys[index], keys[row] ^ flip, "right") - starts
+            for some in portions(counts, _ROWS_AT_ONCE):
+                yield np.repeat(row[some], counts[some]), index[ranges(starts[some], counts[some])]
+
+
+def _with_flips(
+    thresholds: np.ndarray, bits: tuple[int, ...]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield, in portions, each row with every mask that flips at most its threshold of the bits."""
+    for threshold in np.unique(thresholds[thresholds >= 0]).tolist():
+        rows, masks = np.flatnonzero(thresholds == threshold), flips(bits, threshold)
+        for some in portions(np.full(len(rows), len(masks)), _ROWS_AT_ONCE):
+            yield np.repeat(rows[some], len(masks)), np.tile(masks, len(rows[some]))
