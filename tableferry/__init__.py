@@ -6,9 +6,10 @@ from tableferry.plans.migration import RelationalMigration, WarehouseMigration
 from tableferry.plans.replica import Replica
 from tableferry.settings import Settings, TableOptions
 from tableferry.sinks.layout import Layout
+from tableferry.sinks.release import Release
 from tableferry.sinks.target import Dataset, Target
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "ChangeLog",
@@ -16,6 +17,7 @@ __all__ = [
     "Layout",
     "MigrationFailed",
     "RelationalMigration",
+    "Release",
     "Replica",
     "Settings",
     "TableOptions",
