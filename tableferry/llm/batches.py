@@ -1,6 +1,7 @@
 """Run NumPy code on the executors, over Arrow batches of bounded size."""
 
-import io
+import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -11,33 +12,36 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from tableferry.storage import scratch_folder
-
 Columns = dict[str, Any]
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
+_shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, also when it is not installed there."""
+    """Let the executors import this package, also when it is not installed there.
+
+    The archive lies among the application's own added files, which Spark serves to every executor,
+    later ones too, for as long as the application runs. Scratch space may expire before that.
+    """
     context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.write(module, module.relative_to(_PACKAGE.parent))
-    folder, name = scratch_folder(spark, "code"), f"{_PACKAGE.name}-modules.zip"
-    folder.create_file(name, content.getvalue())
-    context.addPyFile((folder / name).uri())
-    _supplied.add(context)
+    with _shipping:
+        if context in _supplied or not _PACKAGE.is_dir():
+            return
+        path = Path(SparkFiles.getRootDirectory(), "archives", f"modules-{uuid.uuid4().hex}.zip")
+        path.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(path, "x", strict_timestamps=False) as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        context.addPyFile(str(path))
+        _supplied.add(context)
 
 
 def per_row(work: Callable[..., Any], result: str, *inputs: Column) -> Column:

@@ -25,7 +25,9 @@ def components(links: DataFrame, keep: Keep) -> DataFrame:
 
     `links` has the columns of `LINKS`, in either direction. Repeats and loops do no harm.
     """
-    links = _as_stars(links)
+    # Stars depend on how rows fall into batches. They are stored before any shuffle, so that a
+    # task that is run again cannot hand some readers other stars than the rest got.
+    links = keep(_as_stars(links))
     while True:
         links = keep(_as_stars(links.repartition("node").sortWithinPartitions("node")))
         if _unsettled(links).isEmpty():
