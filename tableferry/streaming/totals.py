@@ -39,9 +39,8 @@ class ChangeTotals:
     ) -> StreamingQuery:
         if not self._totals.exists():
             no_entries = self._entries(empty_frame(changes.sparkSession, changes.schema))
-            empty = self._ledger.overwrite(no_entries, Layout(_DAY, "DAY", (self._log.write,)))
-            receipt = Receipt(_LEDGER, empty.number)
-            self._totals.overwrite(self._summarize(no_entries), receipt=receipt)
+            self._ledger.overwrite(no_entries, Layout(_DAY, "DAY", (self._log.write,)))
+            self._totals.overwrite(self._summarize(no_entries))
         return follow(changes, self.apply, checkpoint, interval)
 
     def apply(self, changes: DataFrame, receipt: Receipt | None = None) -> None:
@@ -64,7 +63,7 @@ class ChangeTotals:
         """Add every append to the ledger that the totals lack, which a stop may have left."""
         write = f"max_{self._log.write}"
         merges = {"n_changes": F.sum, f"total_{self._amount}": F.sum, write: F.max}
-        for number in range(self._totals.current().receipts[_LEDGER] + 1, latest + 1):
+        for number in range(self._totals.current().receipts.get(_LEDGER, 0) + 1, latest + 1):
             version, stored = self._ledger.version(number), self._totals.read()
             if version.operation == "append":
                 both = stored.unionByName(self._summarize(self._ledger.read_added(version)))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tableferry.jobs import streams
-from tableferry.jobs.tables import INVOICES_BY_MONTH, SCHEMAS, USAGE_BY_DAY, USAGE_LOG
+from tableferry.jobs.tables import INVOICES_BY_MONTH, SCHEMAS, USAGE_BY_DAY, USAGE_LOG, read_table
 from tableferry.plans.replica import Replica
 from tableferry.sinks.layout import partition_in
 from tableferry.sinks.target import Dataset, Target
@@ -99,6 +99,19 @@ def test_change_totals(spark, arriving, run_with_a_crash, whole_tables, tmp_path
     assert_matches_sql(follower.totals(), streams.DAILY_CHANGE_TOTALS_SQL, whole_tables)
 
 
+def test_totals_make_up_for_a_stop_after_the_ledger(spark, whole_tables, tmp_path, monkeypatch):
+    follower = ChangeTotals(Dataset(spark, str(tmp_path / "totals")), USAGE_LOG, "charge")
+    (tmp_path / "landing").mkdir()
+    nothing = read_arriving(spark, str(tmp_path / "landing"), SCHEMAS["usage_changes"])
+    follower.start(nothing, str(tmp_path / "checkpoint")).awaitTermination()
+    changes = read_table(spark, str(whole_tables), "usage_changes")
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Target, "overwrite")
+        follower.apply(changes.where("write_id < 5"))
+    follower.apply(changes.where("write_id > 2"))
+    assert_matches_sql(follower.totals(), streams.DAILY_CHANGE_TOTALS_SQL, whole_tables)
+
+
 def test_run_monitor(spark, arriving, run_with_a_crash, whole_tables, tmp_path):
     lines, monitor = arriving("run_lines"), RunMonitor(Dataset(spark, str(tmp_path / "monitor")))
     run_with_a_crash(lambda checkpoint: monitor.start(lines, checkpoint))
