@@ -25,6 +25,7 @@ from tableferry.jobs import (
     streams,
 )
 from tableferry.session import start_session
+from tableferry.storage import scratch_tidied
 
 Job = Callable[..., DataFrame]
 
@@ -61,11 +62,12 @@ def all_jobs() -> dict[str, Job]:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
-    result = all_jobs()[name](spark or start_session(name), **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    with scratch_tidied():
+        result = all_jobs()[name](spark or start_session(name), **options)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -27,6 +27,8 @@ _LONGEST_LABEL = 80
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_tidied_blocks: list[list[RunFolder]] = []
+
 
 def new_run_id() -> str:
     """Return a unique id that sorts by starting time."""
@@ -175,7 +177,24 @@ def scratch_root(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> RunFolder:
     """Return a new folder in the shared scratch space."""
-    return RunFolder(scratch_root(spark), path_segment(purpose))
+    folder = RunFolder(scratch_root(spark), path_segment(purpose))
+    for made in _tidied_blocks:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_tidied() -> Iterator[None]:
+    """Remove, on the way out, every scratch folder that this process makes during the block.
+
+    Results that jobs return may be read from such folders, so write them out within the block.
+    """
+    _tidied_blocks.append([])
+    try:
+        yield
+    finally:
+        for folder in _tidied_blocks.pop():
+            folder.remove()
 
 
 def materialize(rows: DataFrame, folder: Folder, compression: str | None = None) -> DataFrame:
@@ -201,5 +220,5 @@ def scratch_tables(
 
 
 def stored_result(rows: DataFrame, purpose: str) -> DataFrame:
-    """Materialize rows that are handed to the caller, and so stay in the scratch space."""
+    """Materialize rows that are handed to the caller, and so stay until `scratch_tidied`."""
     return materialize(rows, scratch_folder(rows.sparkSession, purpose))

@@ -9,7 +9,14 @@ from tableferry.errors import SettingsError
 from tableferry.parallel import side_by_side
 from tableferry.sinks.stage import Stage
 from tableferry.sources.files import read_partitioned
-from tableferry.storage import Folder, RunFolder, scratch_root, scratch_tables
+from tableferry.storage import (
+    Folder,
+    RunFolder,
+    scratch_root,
+    scratch_tables,
+    scratch_tidied,
+    stored_result,
+)
 from tests.helpers import bag
 
 
@@ -71,6 +78,14 @@ def test_scratch_tables_are_removed_also_after_a_failure(spark):
     assert not [name for name in scratch_root(spark).names() if name.startswith("passing")]
 
 
+def test_tidying_removes_only_the_results_of_its_own_block(spark):
+    earlier = stored_result(spark.range(2), "tidied")
+    with scratch_tidied():
+        assert stored_result(spark.range(3), "tidied").count() == 3
+    assert sum(name.startswith("tidied") for name in scratch_root(spark).names()) == 1
+    assert earlier.count() == 2
+
+
 def test_actions_side_by_side_keep_their_order_and_get_a_pool(spark):
     def action(number):
         return number, spark.sparkContext.getLocalProperty("spark.scheduler.pool")
