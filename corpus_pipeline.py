@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.jobs.tables import table_path
 from tableferry.llm import stages
 from tableferry.session import start_session
-from tableferry.storage import scratch_tables, stored_result
+from tableferry.storage import scratch_tables, scratch_tidied, stored_result
 
 STAGES = [
     ("language_id", stages.keep_identified_languages),
@@ -39,7 +39,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args()
-    run(start_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    with scratch_tidied():
+        run(start_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
