@@ -9,6 +9,8 @@ from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tableferry.errors import MigrationFailed, SettingsError, WrongRowCount, describe_error
@@ -191,7 +193,12 @@ class Migration(ABC):
 
     def listed_names(self, tables: Sequence[str]) -> list[str]:
         """Spell names as the source lists them, so that a table never gets two targets."""
-        listed = self.source.tables()
+        try:
+            listed = self.source.tables()
+        except (PySparkException, Py4JJavaError) as error:
+            # Listing may need more rights than reading. If reading fails too, that is logged.
+            logger.warning("cannot list %s: %s", self.source.name, describe_error(error))
+            listed = []
         return list(dict.fromkeys(find_name(listed, table) or table for table in tables))
 
     @contextmanager

@@ -193,6 +193,13 @@ def test_a_table_has_one_target_however_it_is_spelled(start):
     assert migration.dataset.tables() == ["plain"]
 
 
+def test_a_table_of_a_missing_schema_is_logged_as_failed(spark, settings):
+    migration = WarehouseMigration(spark, settings, "no_such_schema", "out")
+    with pytest.raises(Exception, match="NOT_FOUND"):
+        migration.migrate_table("plain")
+    assert migration.log.read().first().status == "failed"
+
+
 def test_the_caller_may_choose_the_cluster_columns(start):
     migration = start(defaults=TableOptions(cluster=["ID"]))
     migration.migrate_table("sales")
