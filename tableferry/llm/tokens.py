@@ -1,6 +1,7 @@
 """Turn texts into token ids with a `tokenizers` file, as little-endian unsigned 32-bit bytes."""
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -9,17 +10,18 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 32
 _WORDS_AT_ONCE = 256
-_PROBE = "It's 12  o'clock,\tÉtienne ;\r\nsee (a)\x0b\x0cb. "
+_PROBE = "It's 12  o'clock,\tÉtienne ;\r\nsee (a)\x0b\x0cThe END, b. "
 
 
 class TextEncoder:
     """Encodes as the tokenizer does, without special tokens, truncation or padding.
 
     If the tokenizer drops white space and encodes each word on its own, every distinct word is
-    encoded only once, which is several times faster. Any other tokenizer gets whole texts.
+    encoded only once, which is several times faster. If it also ignores case and splits off
+    punctuation, "Word," and "word" share that work. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -28,8 +30,12 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        whole, *words = self._ids([_PROBE, *_PROBE.split()])
-        self._by_words = np.array_equal(whole, np.concatenate(words))
+        parts = _PROBE.split()
+        plain_parts = " ".join(_plain(pa.array(parts)).to_pylist()).split()
+        whole, by_parts, by_plain_parts = (
+            np.concatenate(self._ids(texts)).tolist() for texts in ([_PROBE], parts, plain_parts)
+        )
+        self._by_words, self._by_plain_words = whole == by_parts, whole == by_plain_parts
         if self._by_words:
             # No word holds a line break, so as a token of its own it can separate them.
             self._tokenizer.add_special_tokens(["\n"])
@@ -37,13 +43,15 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_words:
             return [self._ids([text.as_py()])[0].tobytes() for text in texts]
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids = pa.array(self._of_words(coded.dictionary.to_pylist()), pa.binary())
-        per_text = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
-        return pc.binary_join(per_text, b"").to_pylist()
+        return _word_by_word(texts, self._of_spellings).to_pylist()
 
-    def _of_words(self, words: list[str]) -> list[bytes]:
+    def _of_spellings(self, words: pa.Array) -> pa.Array:
+        if self._by_plain_words:
+            return _word_by_word(_plain(words), self._of_words)
+        return self._of_words(words)
+
+    def _of_words(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(encoded) if ids is None]
         separator = self._tokenizer.token_to_id("\n")
@@ -56,13 +64,31 @@ class TextEncoder:
                 encoded[at], start = packed[start:end], end + ID.itemsize
         room = missing[: _REMEMBERED_WORDS - len(self._known)]
         self._known |= {words[i]: encoded[i] for i in room if len(words[i]) <= _LONGEST_REMEMBERED}
-        return encoded
+        return pa.array(encoded, pa.binary())
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, ID) for encoding in encodings]
 
 
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Encode the distinct words of some texts, and join each text's results."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
+
+
+def _plain(words: pa.Array) -> pa.Array:
+    """In words of Latin-1 letters, lower A to Z and set a final full stop or comma apart.
+
+    Other letters may be normalised into combining marks, which would join the punctuation.
+    """
+    is_simple = pc.match_substring_regex(words, "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$")
+    spaced = pc.replace_substring(pc.replace_substring(words, ".", " ."), ",", " ,")
+    return pc.if_else(is_simple, pc.ascii_lower(spaced), words)
+
+
 @lru_cache(maxsize=1)
 def shared_encoder(tokenizer_json: str) -> TextEncoder:
     """Return the encoder that the tasks of one worker process use one after another."""
