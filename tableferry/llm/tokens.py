@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 32
+_REMEMBERED_BYTES = 40 << 20
+_MOST_CHUNKS = 100
 _WORDS_AT_ONCE = 256
 _PROBE = "It's 12  o'clock,\tÉtienne ;\r\nsee (a)\x0b\x0cThe END, b. "
 
@@ -29,7 +29,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
         parts = _PROBE.split()
         plain_parts = " ".join(_plain(pa.array(parts)).to_pylist()).split()
         whole, by_parts, by_plain_parts = (
@@ -43,28 +43,34 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_words:
             return [self._ids([text.as_py()])[0].tobytes() for text in texts]
-        return _word_by_word(texts, self._of_spellings).to_pylist()
+        return _word_by_word(texts.cast(pa.string()), self._of_spellings).to_pylist()
 
     def _of_spellings(self, words: pa.Array) -> pa.Array:
         if self._by_plain_words:
             return _word_by_word(_plain(words), self._of_words)
         return self._of_words(words)
 
-    def _of_words(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(encoded) if ids is None]
-        separator = self._tokenizer.token_to_id("\n")
-        for first in range(0, len(missing), _WORDS_AT_ONCE):
-            places = missing[first : first + _WORDS_AT_ONCE]
-            (ids,) = self._ids(["".join(f"{words[at]}\n" for at in places)])
-            packed, start = ids.tobytes(), 0
-            ends = (np.flatnonzero(ids == separator) * ID.itemsize).tolist()
-            for at, end in zip(places, ends, strict=True):
-                encoded[at], start = packed[start:end], end + ID.itemsize
-        room = missing[: _REMEMBERED_WORDS - len(self._known)]
-        self._known |= {words[i]: encoded[i] for i in room if len(words[i]) <= _LONGEST_REMEMBERED}
-        return pa.array(encoded, pa.binary())
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """Look up distinct words, and remember the new ones while there is room."""
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        missing = words.filter(pc.invert(pc.is_in(words, found["word"])))
+        fresh = pa.table({"word": missing, "ids": self._encode_each(missing)})
+        if len(fresh) and self._known.nbytes + fresh.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, fresh])
+            if self._known["word"].num_chunks > _MOST_CHUNKS:
+                self._known = self._known.combine_chunks()
+        both = pa.concat_tables([found, fresh])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        encoded = [np.empty(0, ID)]
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            encoded += self._ids(["\n".join([*words[at : at + _WORDS_AT_ONCE].to_pylist(), ""])])
+        ids = np.concatenate(encoded)
+        is_separator = ids == self._tokenizer.token_to_id("\n")
+        ends = (np.flatnonzero(is_separator) - np.arange(len(words))) * ID.itemsize
+        buffers = map(pa.py_buffer, (np.append(0, ends).astype(np.int32), ids[~is_separator]))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
