@@ -74,16 +74,16 @@ def test_two_separate_stagings_of_a_table_leave_one_folder(spark, tmp_path):
 
 def test_scratch_tables_are_removed_also_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), scratch_tables(spark, "passing") as keep:
-        keep(spark.range(3)).count() / 0
-    assert not [name for name in scratch_root(spark).names() if name.startswith("passing")]
+        file = keep(spark.range(3)).inputFiles()[0]
+        raise ZeroDivisionError
+    assert not Folder(spark, file).exists()
 
 
 def test_tidying_removes_only_the_results_of_its_own_block(spark):
-    earlier = stored_result(spark.range(2), "tidied")
+    earlier = stored_result(spark.range(2), "result").inputFiles()[0]
     with scratch_tidied():
-        assert stored_result(spark.range(3), "tidied").count() == 3
-    assert sum(name.startswith("tidied") for name in scratch_root(spark).names()) == 1
-    assert earlier.count() == 2
+        own = stored_result(spark.range(3), "result").inputFiles()[0]
+    assert [Folder(spark, file).exists() for file in (earlier, own)] == [True, False]
 
 
 def test_actions_side_by_side_keep_their_order_and_get_a_pool(spark):
