@@ -74,9 +74,10 @@ def remove_repeats(
         text_bytes(text).alias("body"),
     )
     spark = docs.sparkSession
-    with scratch_tables(spark, "repeat-search") as keep, _shuffle_files_dropped(spark):
+    with scratch_tables(spark, "repeat-search", "zstd") as keep, _shuffle_files_dropped(spark):
         suspects = keep(_in_shared_buckets(bodies, min_bytes, keep))
-        segments = keep(_earliest(_with_bytes(suspects, bodies, min_bytes)))
+        # Two steps, so that the shuffles of the documents and of the segments never coexist.
+        segments = keep(_earliest(keep(_with_bytes(suspects, bodies, min_bytes))))
         firsts = _first_windows(segments, min_bytes, bucket_rows, keep)
         spans = stored_result(_repeated_spans(suspects, firsts, min_bytes), "repeated-spans")
     marked = bodies.join(spans, list(_DOCUMENT), "left")
@@ -159,7 +160,7 @@ def _with_bytes(suspects: DataFrame, bodies: DataFrame, length: int) -> DataFram
     def segments(body: Column) -> Column:
         return F.transform(
             "runs",
-            lambda run: run.withField("bytes", body.substr(run.start + 1, run.windows + length - 1)),
+            lambda x: x.withField("bytes", body.substr(x.start + 1, x.windows + length - 1)),
         )
 
     joined = bodies.join(suspects, list(_DOCUMENT))
