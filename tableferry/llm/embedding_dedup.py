@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.columns import column
-from tableferry.llm.batches import Columns, arrays, map_groups, per_row
+from tableferry.llm.batches import Columns, arrays, map_groups, per_row, run_starts
 from tableferry.llm.components import components, stars
 from tableferry.llm.tiles import TILE, in_tiles
 from tableferry.llm.vectors import as_matrix, has_direction, unit_length
@@ -31,6 +31,7 @@ from tableferry.storage import Keep, scratch_tables, stored_result
 
 _BUCKET = ("scope", "dimensions", "table", "cell")
 _CELL_WIDTH_IN_RADII = 6
+_STRIP_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -78,17 +79,23 @@ def duplicate_groups(
     vector: str = "embedding",
     within: str | None = None,
     *,
-    hashing: StableHashing = StableHashing(),
-    block_rows: int = 512,
+    min_cosine: float = 0.98,
+    miss_rate: float = 1e-6,
+    block_rows: int = 4096,
 ) -> DataFrame:
     """Return each row's id, `n_links`, `component_id` (the smallest id reachable) and `kept`.
 
-    Rows link if their cosine, in double precision, reaches `hashing.min_cosine` and they agree in
-    the column `within`. These link with nothing: a null id or `within`, and a vector that is
+    Rows link if their cosine, in double precision, reaches `min_cosine` and they agree in the
+    column `within`. These link with nothing: a null id or `within`, and a vector that is
     null, empty, zero or holds a null or non-finite component. Nor do vectors of unequal length
     link. Each of repeated rows is returned and links with the others. Further columns are
     ignored, and an empty table gives an empty result.
+
+    At every size a link is missed with probability `miss_rate` at most. Cells get finer as the
+    table grows, so that they hold few unrelated vectors.
     """
+    projections = max(StableHashing.projections, math.ceil(math.log(rows.count() + 1, 3)))
+    hashing = StableHashing(min_cosine, projections, miss_rate)
     named = rows.select(
         column(id_column).cast("long").alias("id"),
         (column(within) if within else F.lit("")).cast("string").alias("scope"),
@@ -151,21 +158,45 @@ def _compare_tiles(
     vectors, cells = batch["vector"], batch["cells"]
     links, parent = np.zeros_like(copies), node.copy()
     for start, end in pairwise(bounds):
-        tile = slice(start, end)
-        new = ~np.eye(end - start, dtype=bool)
-        if low[start] != high[start]:
-            new &= block[tile, None] != block[tile]
-        for earlier in np.asarray(cells[tile].flatten()).reshape(end - start, -1).T:
-            new &= earlier[:, None] != earlier
+        tile, forest = slice(start, end), np.empty((2, 0), int)
+        sides = (np.flatnonzero(block[tile] == side[start]) for side in (low, high))
+        for left, right, linked in _new_links(vectors[tile], cells[tile], *sides, min_cosine):
+            links[tile][left] += linked @ copies[tile][right]
+            links[tile][right] += copies[tile][left] @ linked
+            forest = stars(*np.hstack([forest, *_thinned(left, right, linked)]))
+        parent[tile][forest[0]] = node[tile][forest[1]]
+    found = {"serial": serial, "links": links, "node": node, "parent": parent}
+    yield {name: values[links > 0] for name, values in found.items()}
+
+
+def _new_links(
+    vectors: pa.Array, cells: pa.Array, left: np.ndarray, right: np.ndarray, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield, strip by strip, which rows of two blocks link and share no earlier cell."""
+    earlier, unit = np.asarray(cells.flatten()).reshape(len(cells), -1).T, None
+    is_other = np.less if np.array_equal(left, right) else np.not_equal
+    for at in range(0, len(left), _STRIP_ROWS):
+        strip = left[at : at + _STRIP_ROWS]
+        new = is_other(strip[:, None], right)
+        for cell in earlier:
+            new &= cell[strip, None] != cell[right]
             if not new.any():
                 break
         else:
-            unit = unit_length(as_matrix(vectors[tile]))
-            new &= unit @ unit.T >= min_cosine
+            unit = unit_length(as_matrix(vectors)) if unit is None else unit
+            new &= unit[strip] @ unit[right].T >= min_cosine
             if new.any():
-                links[tile] = new @ copies[tile]
-                member, centre = stars(*np.nonzero(new))
-                parent[start + member] = node[start + centre]
-    linked = links > 0
-    found = {"serial": serial, "links": links, "node": node, "parent": parent}
-    yield {name: values[linked] for name, values in found.items()}
+                yield strip, right, new
+
+
+def _thinned(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> list[np.ndarray]:
+    """Return far fewer links that connect the same rows.
+
+    A left row keeps only the link to its first partner, which takes over all its other links.
+    """
+    rows = np.flatnonzero(linked.any(axis=1))
+    rows = rows[np.argsort(linked[rows].argmax(axis=1))]
+    first = right[linked[rows].argmax(axis=1)]
+    starts = np.flatnonzero(run_starts(first))
+    heir, partner = np.nonzero(np.logical_or.reduceat(linked[rows], starts))
+    return [np.stack([left[rows], first]), np.stack([first[starts][heir], right[partner]])]

@@ -36,11 +36,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of each label that are linked by a cosine of 0.98 or more."""
-    return embedding_dedup.duplicate_groups(
-        _read(spark, data_dir, "embeddings"),
-        within="label",
-        hashing=embedding_dedup.StableHashing(min_cosine=0.98),
-    )
+    embeddings = _read(spark, data_dir, "embeddings")
+    return embedding_dedup.duplicate_groups(embeddings, within="label", min_cosine=0.98)
 
 
 def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +99,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     is_toxic = F.col("toxic").cast("int") == 1
     toxic, judged = labels.agg(F.count_if(is_toxic), F.count("toxic")).first()
     unlabelled = docs.where(~_held_out())
-    confirmed = unlabelled.join(labels.where(is_toxic), "doc_id", "left_semi")
+    # Stored ids have a measured size; if they are few, Spark need not shuffle the documents.
+    toxic_ids = stored_result(labels.where(is_toxic).select("doc_id"), "toxic-ids")
+    confirmed = unlabelled.join(toxic_ids, "doc_id", "left_semi")
     model = ToxicityModel.fit(confirmed, unlabelled, prior=(toxic + 0.5) / (judged + 1))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return model.score(docs, into="score").select("doc_id", _held_out(), "score", predicted)

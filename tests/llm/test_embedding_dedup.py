@@ -11,10 +11,11 @@ from tests.llm.corpora import (
 )
 
 
-def test_groups_equal_brute_force_with_a_hot_cluster_and_a_chain(spark, scattered):
+@pytest.mark.parametrize(("hot_rows", "block_rows"), [(70, 16), (700, 4096)])
+def test_groups_equal_brute_force_with_a_cluster_and_a_chain(spark, hot_rows, block_rows):
     rng = np.random.default_rng(2)
     loose = rng.standard_normal((60, 16))
-    cluster = loose[0] + 0.12 * rng.standard_normal((70, 16))
+    cluster = loose[0] + 0.12 * rng.standard_normal((hot_rows, 16))
     turns = 0.17 * np.arange(25)[:, None]
     chain = np.cos(turns) * np.eye(16)[0] + np.sin(turns) * np.eye(16)[1]
     vectors = np.vstack([loose, cluster, chain, 3 * cluster[:5], cluster[[7] * 20], cluster[:10]])
@@ -43,7 +44,7 @@ def test_pairs_at_the_threshold_are_missed_as_rarely_as_promised():
     assert near >= 920 and far <= 5
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, scattered):
     odd = [(n, vector, 1) for n, vector in enumerate(UNUSABLE_VECTORS * 2, 10)]
     odd += [(30, [1.0, 1.0], None), (31, [1.0, 1.0], None), (32, [1.0, 1.0, 0.0], 1)]
     alike = [(1, [1.0, 1.0], 1), (1, [1.0, 1.0], 1), (2, [1e300, 1e300], 1), (3, [1e-300] * 2, 1)]
