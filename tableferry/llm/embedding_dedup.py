@@ -15,7 +15,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ from tableferry.storage import Keep, scratch_tables, stored_result
 _BUCKET = ("scope", "dimensions", "table", "cell")
 _CELL_WIDTH_IN_RADII = 6
 _STRIP_ROWS = 256
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -157,7 +157,7 @@ def _compare_tiles(
     )
     vectors, cells = batch["vector"], batch["cells"]
     links, parent = np.zeros_like(copies), node.copy()
-    for start, end in pairwise(bounds):
+    for start, end in _promising_tiles(batch, bounds, min_cosine):
         tile, forest = slice(start, end), np.empty((2, 0), int)
         sides = (np.flatnonzero(block[tile] == side[start]) for side in (low, high))
         for left, right, linked in _new_links(vectors[tile], cells[tile], *sides, min_cosine):
@@ -169,6 +169,18 @@ def _compare_tiles(
     yield {name: values[links > 0] for name, values in found.items()}
 
 
+def _promising_tiles(batch: pa.RecordBatch, bounds: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Most tiles hold two unrelated vectors. Dismiss those at once; return the others' bounds."""
+    starts, promising = bounds[:-1], np.diff(bounds) > 2
+    dimensions = np.where(np.diff(bounds) == 2, np.asarray(batch["dimensions"])[starts], 0)
+    for length in np.unique(dimensions[dimensions > 0]):
+        pairs = dimensions == length
+        one, other = (as_matrix(batch["vector"].take(starts[pairs] + at)) for at in (0, 1))
+        cosines = (unit_length(one) * unit_length(other)).sum(axis=1)
+        promising[pairs] = cosines >= min_cosine - _ROUNDING
+    return np.column_stack([starts, bounds[1:]])[promising]
+
+
 def _new_links(
     vectors: pa.Array, cells: pa.Array, left: np.ndarray, right: np.ndarray, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
