@@ -20,12 +20,22 @@ from pyspark.sql.types import DataType
 
 Columns = dict[str, Any]
 
+# A batch is held several times over, all outside the heap, by the JVM and by its Python worker.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session ready for Python tasks, with small batches unless it has chosen a size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, also when it is not installed there.
 
     The archive lies among the application's own added files, which Spark serves to every executor,
@@ -50,7 +60,7 @@ def per_row(work: Callable[..., Any], result: str, *inputs: Column) -> Column:
     Values are unpacked one row at a time, so a batch of long texts is never held twice. The
     column is marked so that Spark does not evaluate it again in a filter.
     """
-    ship_package(SparkSession.active())
+    prepare_session(SparkSession.active())
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
@@ -65,7 +75,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into any number of column sets of this schema."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     result_type = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 

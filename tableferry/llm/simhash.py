@@ -80,7 +80,8 @@ def duplicate_groups(
         marked = keep(marked)
         distinct = keep(marked.dropna().groupBy("fingerprint").agg(F.min("id").alias("node")))
         plan = SearchPlan.measure(distinct, max_distance, partitions)
-        parents = components(_verified_links(distinct, plan, block_rows, keep), keep)
+        # Two Python steps in one stage would double the worker processes for the whole session.
+        parents = components(keep(_verified_links(distinct, plan, block_rows, keep)), keep)
         groups = marked.join(keep(distinct.join(parents, "node", "left")), "fingerprint", "left")
         component = F.coalesce("parent", "node").alias("component_id")
         result = groups.select(F.col("id").alias(id_column), "fingerprint", component)
