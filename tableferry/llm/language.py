@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.columns import column
 from tableferry.llm.batches import Columns, map_groups, per_row
 from tableferry.llm.columns import text_or_empty
-from tableferry.llm.sampling import sample_texts
+from tableferry.llm.sampling import sample_per_label
 
 UNDETERMINED = "und"
 
@@ -86,7 +86,7 @@ class LanguageModel:
         weights = np.zeros((len(contests), _FEATURES), np.float32)
         if len(counts) > 1:
             quotas = dict.fromkeys(counts, sample_rows // len(counts))
-            fitted = _fit_machines(sample_texts(labelled, counts, quotas, seed), contests)
+            fitted = _fit_machines(sample_per_label(labelled, counts, quotas, seed), contests)
             for machine, packed in fitted.collect():
                 weights[machine] = np.frombuffer(packed, np.float32)
         sizes = [len(groups), *(math.comb(len(group), 2) for group in groups)]
@@ -163,19 +163,29 @@ def _fit_machines(
     return map_groups(examples, ["machine"], fit, "machine long, weights binary")
 
 
-def _fit_machine(rows: pa.RecordBatch) -> np.ndarray:
-    """Minimise the squared hinge loss by dual coordinate descent (Hsieh et al., 2008).
+def _examples(rows: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Return the slots and the features, negated for negative rows, of each example.
 
     Beside each whole text stands an excerpt of a few words, so that short texts are learned too.
+    All lie in two large buffers, which unlike many small ones go back to the system when freed.
     """
-    rng, examples = np.random.default_rng(0), []
+    rng, slots, signed, bounds = np.random.default_rng(0), bytearray(), bytearray(), [0]
     for text, positive in zip(rows["text"], rows["positive"].to_pylist()):
         words = text.as_py().split()
         start = rng.integers(len(words))
         excerpt = " ".join(words[start : start + 1 + rng.integers(_EXCERPT_WORDS)])
         for features in map(_features, (text.as_py(), excerpt)):
-            slots = np.flatnonzero(features).astype(np.uint16)
-            examples.append((slots, features[slots] if positive else -features[slots]))
+            present = np.flatnonzero(features).astype(np.uint16)
+            slots += present.tobytes()
+            signed += (features[present] if positive else -features[present]).tobytes()
+            bounds.append(bounds[-1] + len(present))
+    slots, signed = np.frombuffer(slots, np.uint16), np.frombuffer(signed, np.float32)
+    return [(slots[start:end], signed[start:end]) for start, end in pairwise(bounds)]
+
+
+def _fit_machine(rows: pa.RecordBatch) -> np.ndarray:
+    """Minimise the squared hinge loss by dual coordinate descent (Hsieh et al., 2008)."""
+    rng, examples = np.random.default_rng(0), _examples(rows)
     weights, duals, ridge = np.zeros(_FEATURES, np.float32), [0.0] * len(examples), 0.5 / _PENALTY
     for _ in range(_MOST_EPOCHS):
         largest = 0.0

@@ -9,13 +9,13 @@ _OVERSAMPLING = 2
 _LOTS = 1 << 62
 
 
-def sample_texts(
+def sample_per_label(
     rows: DataFrame, counts: Mapping[str, int], quotas: Mapping[str, int], seed: int
 ) -> DataFrame:
-    """Return (label, text, lot): for each label, at most its quota of distinct texts.
+    """Return for each `label` at most its quota of distinct rows, each with its `lot`.
 
-    `counts` holds the rows per label. A text's lot is its hash, so the draw does not depend on
-    order or partitioning, and copies of a text count once. Only about twice a quota is shuffled.
+    `counts` holds the rows per label. A lot is the hash of all other columns, so the draw does not
+    depend on order or partitioning, and copies count once. Only about twice a quota is shuffled.
     """
 
     def by_label(values: Mapping[str, int]) -> Column:
@@ -26,8 +26,8 @@ def sample_texts(
         label: min(_LOTS, _LOTS * _OVERSAMPLING * quota // max(counts[label], 1))
         for label, quota in quotas.items()
     }
-    lot = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(_LOTS))
-    drawn = rows.select("label", "text", lot.alias("lot")).where(F.col("lot") < by_label(cutoffs))
+    lot = F.pmod(F.xxhash64(F.lit(seed), *rows.drop("label").columns), F.lit(_LOTS))
+    drawn = rows.withColumn("lot", lot).where(F.col("lot") < by_label(cutoffs))
     place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
     ranked = drawn.distinct().withColumn("place", place)
     return ranked.where(F.col("place") <= by_label(quotas)).drop("place")

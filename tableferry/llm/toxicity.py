@@ -22,13 +22,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.batches import Columns, map_batches, per_row, portions
+from tableferry.llm.batches import Columns, map_batches, map_groups, per_row, portions
 from tableferry.llm.columns import text_or_empty
 from tableferry.llm.linear import Examples, descend, sigmoid
-from tableferry.llm.sampling import sample_texts
+from tableferry.llm.sampling import sample_per_label
 from tableferry.storage import scratch_tables
 
 _WORD = re.compile(r"\w+")
+_FEATURES = "array<struct<term: int, value: double>>"
 _STEM_LENGTHS = (4, 5, 6, 7)
 _USUAL_WORDS = 100
 _LEAST_EVIDENCE = 3.0
@@ -100,17 +101,12 @@ class ToxicityModel:
         counts = {label: rows.count() for label, rows in sides.items()}
         quotas = {"toxic": toxic_rows, "unlabelled": unlabelled_rows}
         with scratch_tables(toxic.sparkSession, "toxicity") as keep:
-            sample = keep(sample_texts(first.union(second), counts, quotas, seed))
+            sample = keep(sample_per_label(first.union(second), counts, quotas, seed))
             sizes = dict(sample.groupBy("label").count().collect())
             if len(sizes) < len(sides):
                 return cls(Vocabulary(()), np.array([_log_odds(prior)]))
             vocabulary = _telling_terms(sample, sizes["toxic"] / sum(sizes.values()), terms)
-            features = per_row(
-                vocabulary.features, "array<struct<term: int, value: double>>", F.col("text")
-            )
-            table = sample.select("label", "lot", features.alias("features")).toArrow()
-        examples = [_examples(table.sort_by("lot"), label) for label in sides]
-        return cls(vocabulary, _minimise_risk(*examples, prior, len(vocabulary.terms) + 1))
+            return cls(vocabulary, _fit_weights(sample, vocabulary, prior))
 
     def score(self, docs: DataFrame, text: str = "text", into: str = "toxicity") -> DataFrame:
         """Add, or replace, the column `into`: each whole text's chance of being toxic.
@@ -139,6 +135,19 @@ def risk_gradient(
     return prior * toxic.gradient(sigmoid(on_toxic) - 1, size) + clean_gradient
 
 
+def _fit_weights(sample: DataFrame, vocabulary: Vocabulary, prior: float) -> np.ndarray:
+    """Fit in the task that gathers the sample's features, so that only weights are collected."""
+
+    def fit(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+        sides = (_examples(batch.sort_by("lot"), label) for label in ("toxic", "unlabelled"))
+        yield {"weights": [_minimise_risk(*sides, prior, len(vocabulary.terms) + 1)]}
+
+    features = per_row(vocabulary.features, _FEATURES, F.col("text")).alias("features")
+    examples = sample.select(F.lit(0).alias("model"), "label", "lot", features)
+    [fitted] = map_groups(examples, ["model"], fit, "weights array<double>").collect()
+    return np.array(fitted.weights)
+
+
 def _minimise_risk(toxic: Examples, unlabelled: Examples, prior: float, size: int) -> np.ndarray:
     is_term = np.arange(size) < size - 1
     penalty = is_term * _SPARSITY * prior / math.sqrt(toxic.count)
@@ -180,8 +189,8 @@ def _terms(word: str) -> list[str]:
     return [word, *[word[:length] + "-" for length in _STEM_LENGTHS if len(word) > length]]
 
 
-def _examples(table: pa.Table, label: str) -> Examples:
-    lists = table.filter(pc.field("label") == label)["features"].combine_chunks()
+def _examples(batch: pa.RecordBatch, label: str) -> Examples:
+    lists = batch["features"].filter(pc.equal(batch["label"], label))
     term, value = map(np.asarray, lists.flatten().flatten())
     return Examples(len(lists), np.asarray(lists.value_parent_indices()), term, value)
 
