@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.llm.batches import per_row
@@ -24,6 +24,7 @@ from tableferry.llm.columns import text_or_empty
 from tableferry.llm.linear import Examples, descend, sigmoid
 from tableferry.llm.pii_labelers import LABELERS, Mention, votes
 from tableferry.llm.pii_patterns import KINDS, candidate_spans, certain_spans
+from tableferry.llm.sampling import sample_per_label
 from tableferry.storage import scratch_tables
 
 # Each kind has a weight per labeler and an intercept. Hashed traits follow those of all kinds.
@@ -93,13 +94,14 @@ class PiiModel:
         )
         with scratch_tables(docs.sparkSession, "pii") as keep:
             mentions = keep(docs.select(described.alias("all")).select(F.inline("all")).distinct())
-            tallies = defaultdict(dict)
-            for kind, pattern, count in mentions.groupBy("kind", "votes").count().collect():
-                tallies[kind][tuple(pattern)] = count
-            lot = F.xxhash64("kind", "votes", "traits", "value")
-            place = F.row_number().over(Window.partitionBy("kind", "votes").orderBy(lot))
-            drawn = mentions.withColumns({"lot": lot, "place": place})
-            sample = drawn.where(F.col("place") <= pattern_rows).toArrow().sort_by("lot")
+            mentions = mentions.withColumn("label", F.to_json(F.struct("kind", "votes")))
+            patterns = mentions.groupBy("label", "kind", "votes").count().collect()
+            counts = {row.label: row["count"] for row in patterns}
+            drawn = sample_per_label(mentions, counts, dict.fromkeys(counts, pattern_rows), seed=0)
+            sample = drawn.toArrow().sort_by("lot")
+        tallies = defaultdict(dict)
+        for _, kind, pattern, count in patterns:
+            tallies[kind][tuple(pattern)] = count
         reliabilities = {kind: _reliability(tallies[kind]) for kind in KINDS}
         return cls(reliabilities, _fit_classifier(sample, reliabilities))
 
