@@ -1,13 +1,10 @@
 """Run one ready-made job over a folder of the operator's tables."""
 
-import argparse
 import inspect
-import textwrap
-from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from collections.abc import Sequence
 from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tableferry.jobs import (
     catalog,
@@ -24,18 +21,7 @@ from tableferry.jobs import (
     snapshots,
     streams,
 )
-from tableferry.session import start_session
-from tableferry.storage import scratch_tidied
-
-Job = Callable[..., DataFrame]
-
-_PARSERS = {
-    str: str,
-    int: int,
-    float: float,
-    date: date.fromisoformat,
-    datetime: datetime.fromisoformat,
-}
+from tableferry.jobs.command import Job, JobCommand
 
 # In the order in which a migration needs them.
 _TOPICS = (
@@ -56,64 +42,22 @@ _TOPICS = (
 
 
 def all_jobs() -> dict[str, Job]:
-    return {name: job for topic in _TOPICS for name, job in _jobs_of(topic).items()}
+    return _command().jobs
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(_parser().parse_args(argv))
-    name, output = options.pop("job"), options.pop("output")
-    with scratch_tidied():
-        result = all_jobs()[name](spark or start_session(name), **options)
-        if output:
-            result.write.parquet(output)
-        else:
-            result.show()
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="tableferry-job",
-        description=__doc__,
-        epilog=_overview(),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    commands = parser.add_subparsers(
-        dest="job", required=True, metavar="job", help="one of those below; each has a --help"
-    )
-    for name, job in all_jobs().items():
-        _add_arguments(commands.add_parser(name, description=inspect.getdoc(job)), job)
-    return parser
+    _command().run(argv, spark)
 
 
-def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
-    """Add the common arguments, and an option for each of the job's own plain parameters."""
-    command.add_argument("data_dir", help="the folder that holds each table as <name>.parquet")
-    command.add_argument("--output", help="a new folder for the result; else its start is shown")
-    for name, parameter in inspect.signature(job).parameters.items():
-        if parse := _PARSERS.get(type(parameter.default)):
-            command.add_argument(
-                f"--{name}", type=parse, default=parameter.default, help="default: %(default)s"
-            )
+def _command() -> JobCommand:
+    topics = {topic.__doc__ or topic.__name__: _jobs_of(topic) for topic in _TOPICS}
+    return JobCommand("tableferry-job", __doc__, topics)
 
 
-def _jobs_of(topic: ModuleType) -> dict[str, Job]:
+def _jobs_of(topic: ModuleType) -> list[Job]:
     """Every public function that a topic's module defines is a job."""
-    return {
-        name: function
+    return [
+        function
         for name, function in inspect.getmembers(topic, inspect.isfunction)
         if function.__module__ == topic.__name__ and not name.startswith("_")
-    }
-
-
-def _overview() -> str:
-    lines = []
-    for topic in _TOPICS:
-        lines += ["", _summary(topic, indent="")]
-        for name, job in _jobs_of(topic).items():
-            lines += [f"  {name}", _summary(job, indent="      ")]
-    return "\n".join(lines)
-
-
-def _summary(documented: ModuleType | Job, indent: str) -> str:
-    first_line = (documented.__doc__ or "").partition("\n")[0]
-    return textwrap.fill(first_line, 100, initial_indent=indent, subsequent_indent=indent)
+    ]
