@@ -1,13 +1,14 @@
 """Approximate nearest neighbours by inner product, from one HNSW graph per shard.
 
-Rows are dealt to shards by a hash of their id, so shards are even whatever the vectors are. The
-index is an ordinary DataFrame with one row of flat arrays per shard: write it as Parquet and
-search it as often as needed. Queries travel in blocks to every shard, and the shards' answers
-are merged per query.
+Rows are dealt to shards by a hash of id and vector, so shards are even however common one id or
+one vector is. The index is an ordinary DataFrame with one row of flat arrays per shard: write it
+as Parquet and search it as often as needed. Queries travel in blocks to every shard, and the
+shards' answers are merged per query.
 
 Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite
 component, take no part. Vectors meet only vectors of their own length. A repeated row counts
-once. Other columns are ignored, and an empty side gives an empty result.
+once. Different vectors under one id are all indexed, and as queries they share one ranking. Other
+columns are ignored, and an empty side gives an empty result.
 """
 
 from collections.abc import Callable, Iterator
@@ -100,7 +101,7 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, rows_each: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(rows.count() // rows_each + 1))
+    return F.pmod(F.xxhash64("id", "vector"), F.lit(rows.count() // rows_each + 1))
 
 
 def _blocks(queries: DataFrame, id_column: str, vector: str, block_rows: int) -> DataFrame:
