@@ -7,12 +7,13 @@ input, whatever further ones it has, and an empty input gives an empty output.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableferry.functions.columns import unused_name
+from tableferry.functions.columns import columns, unused_name
 from tableferry.llm import jobs
 from tableferry.llm.language import UNDETERMINED, LanguageModel
 from tableferry.llm.secrets import find_secrets
 from tableferry.llm.spans import redacted
-from tableferry.operators.skew import first_row
+from tableferry.operators.skew import first_row, lookup_join
+from tableferry.storage import stored_result
 
 LOWEST_LANGUAGE_SCORE = 0.5
 
@@ -34,13 +35,19 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: st
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates, the one with the smallest `doc_id`.
 
-    Among rows that share that id the first text stays. Rows without an id belong to no group and
-    all stay. Null and empty texts form one group.
+    Among rows that share that id, the first by text, source, language and `n_chars` stays. Rows
+    without an id belong to no group and all stay. Null and empty texts form one group.
     """
-    groups = jobs.near_duplicate_groups(docs)
-    firsts = docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
-    once = first_row(firsts, ["doc_id"], [F.col("text")])
-    return docs.where(F.col("doc_id").isNull()).unionByName(once)
+    is_smallest = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_smallest")
+    ids = jobs.near_duplicate_groups(docs).groupBy("doc_id")
+    ids = ids.agg(F.count("*").alias("n_rows"), is_smallest)
+    # Stored ids have a measured size; if they are few, Spark need not shuffle the documents.
+    contested = stored_result(ids.where("n_rows > 1 OR NOT is_smallest"), "contested-ids")
+    own_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
+    repeated = stored_result(contested.where("is_smallest").select(own_id), "repeated-ids")
+    rivals = lookup_join(docs, repeated, ["doc_id"], "semi")
+    winners = first_row(rivals, ["doc_id"], columns(["text", "source", "lang", "n_chars"]))
+    return winners.unionByName(docs.join(contested, "doc_id", "anti"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

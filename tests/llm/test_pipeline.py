@@ -57,6 +57,14 @@ def test_all_documents_stay_if_no_language_can_be_learned(spark):
     assert stages.keep_identified_languages(spark, docs, "").collect() == docs.collect()
 
 
+def test_one_row_stays_of_an_id_that_most_rows_share(spark, scattered):
+    stay = [("a b", 1, "en", "x", 3), ("e f", 4, "en", "x", 3), *[("a b", None, "en", "x", 3)] * 2]
+    go = [("a b", 1, "en", "y", 3), ("c d", 1, "en", "x", 3)] * 300 + [("A B", 2, "en", "x", 3)] * 2
+    schema = "text string, doc_id int, lang string, source string, n_chars long"
+    kept = stages.drop_near_duplicates(spark, frame(spark, go + stay, schema), "")
+    assert Counter(map(tuple, kept.collect())) == Counter(stay)
+
+
 def test_the_whole_pipeline_packs_most_of_a_corpus(spark, corpus_dir, documents):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, corpus_dir).collect()}
     assert len({documents[doc_id].text for doc_id in packed}) == len(packed) > 0.7 * len(documents)
