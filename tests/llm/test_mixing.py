@@ -29,9 +29,8 @@ def assert_near_targets(report, texts):
         longest[row.source] = max(longest[row.source], row["size"])
     targets = filled(sizes, 1.5 * sizes.total())
     for row in report:
-        assert (row.source_size, row.target) == (
-            sizes[row.source], pytest.approx(targets[row.source])
-        )
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= longest[row.source] / 2 + 1e-6
 
 
@@ -55,9 +54,8 @@ def test_rows_follow_the_report_whatever_the_partitioning(spark, rows):
     docs = with_clashing_columns(frame(spark, rows[::-1], DOCUMENTS, 7))
     mixed = jobs.training_mix(docs).rows()
     assert mixed.columns == docs.columns and not runs_python(mixed)
-    assert Counter(
-        row.doc_id for row in mixed.collect()
-    ) == Counter({x.id: x.copies for x in report})
+    planned = Counter({row.id: row.copies for row in report})
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
 
 
 def test_a_share_beyond_the_cap_takes_what_the_cap_allows(spark):

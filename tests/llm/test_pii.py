@@ -82,9 +82,8 @@ def test_reliabilities_are_recovered_without_labels():
     ],
 )
 def test_the_classifier_judges_what_the_patterns_leave_open(model, text, expected):
-    assert [
-        (kind, text[a:b]) for kind, a, b, certain in model.spans(text) if not certain
-    ] == expected
+    judged = [(kind, text[a:b]) for kind, a, b, certain in model.spans(text) if not certain]
+    assert judged == expected
 
 
 def test_odd_texts(spark, model):

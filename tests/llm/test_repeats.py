@@ -31,9 +31,8 @@ def test_suffixes_are_sorted_and_first_occurrences_found(alphabet):
     for size in (1, 7, 8, 30, 500, 2_000):
         data = bytes(rng.choices(alphabet, k=size)) * 2
         text = np.frombuffer(data, np.uint8)
-        assert suffix_array(text, 2 * size).tolist() == sorted(
-            range(2 * size), key=lambda x: data[x:]
-        )
+        in_order = sorted(range(2 * size), key=lambda x: data[x:])
+        assert suffix_array(text, 2 * size).tolist() == in_order
         for length in {1, min(size, 8), min(size, 21)}:
             starts = range(len(data) - length + 1)
             expected = [data.find(data[at : at + length]) == at for at in starts]

@@ -63,9 +63,8 @@ def test_correlated_bits_are_grouped_and_their_partition_is_not_searched(spark):
 def test_repeated_rows_and_null_ids(spark, scattered):
     rows = [(5, "a b"), (5, "a b"), (2, "A B"), (None, "a b"), (None, "other")]
     found = duplicate_groups(frame(spark, rows, "doc_id long, text string")).drop("fingerprint")
-    assert sorted(map(tuple, found.collect()), key=str) == [
-        (2, 2), (5, 2), (5, 2), (None, 2), (None, None)
-    ]
+    expected = [(2, 2), (5, 2), (5, 2), (None, 2), (None, None)]
+    assert sorted(map(tuple, found.collect()), key=str) == expected
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -64,7 +64,6 @@ def test_the_job_is_accurate_on_held_out_documents(spark, data_root):
     labels = by_id(spark.read.parquet(str(data_root / "sf0.1/labels.parquet")))
     found = by_id(jobs.toxicity_scores(spark, str(data_root / "sf0.1")))
     pairs = [(found[x].predicted, row.toxic) for x, row in labels.items() if found[x].held_out]
-    hits = pairs.count((1, 1))
-    assert hits >= 0.9 * (
-        hits + pairs.count((1, 0))
-    ) and hits >= 0.85 * (hits + pairs.count((0, 1)))
+    hits, false_alarms, misses = map(pairs.count, [(1, 1), (1, 0), (0, 1)])
+    assert hits >= 0.9 * (hits + false_alarms)
+    assert hits >= 0.85 * (hits + misses)
