@@ -1,12 +1,13 @@
 """Turn a folder's `documents` into packed training sequences.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--manifest]
 
 Each stage works on all that the one before it kept. What it returns is written to the shared
 scratch space as Parquet, so a lost executor never costs more than a part of one stage.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from tableferry.llm import stages
 from tableferry.session import start_session
 from tableferry.storage import scratch_tables, scratch_tidied, stored_result
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 STAGES = [
     ("language_id", stages.keep_identified_languages),
     ("simhash_near_dedup", stages.drop_near_duplicates),
@@ -26,21 +29,38 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, and return where each piece of the corpus is packed."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    *earlier, (last_name, last_stage) = STAGES
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return (sequence_id, length, ids) for the sequences whose pieces `run` lists.
+
+    `ids` holds little-endian unsigned 32-bit numbers, without padding.
+    """
+    return _apply([*STAGES[:-1], ("sequences", stages.assemble_sequences)], spark, data_dir)
+
+
+def _apply(steps: Sequence[tuple[str, Stage]], spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    *earlier, (last_name, last_stage) = steps
     with scratch_tables(spark, "corpus") as keep:
         for _, stage in earlier:
-            docs = keep(stage(spark, docs, sf_dir))
-        return stored_result(last_stage(spark, docs, sf_dir), last_name)
+            docs = keep(stage(spark, docs, data_dir))
+        return stored_result(last_stage(spark, docs, data_dir), last_name)
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the result")
-    arguments = parser.parse_args()
+    parser.add_argument(
+        "--manifest", action="store_true", help="write where each piece lies instead of token ids"
+    )
+    arguments = parser.parse_args(argv)
+    job = run if arguments.manifest else training_sequences
     with scratch_tidied():
-        run(start_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+        result = job(spark or start_session("corpus-pipeline"), arguments.data_dir)
+        result.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

@@ -127,11 +127,20 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
     The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
     """
+    return packing.pack(_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def token_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Return (sequence_id, length, ids) for the sequences that `packing_manifest` describes."""
+    pieces = _pieces(docs, tokenizer_dir)
+    return packing.sequences(packing.pack(pieces, SEQUENCE_TOKENS, payload=["ids"]))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = packing.cut_pieces(docs, tokenizer_file, END_OF_DOCUMENT, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    digested = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return packing.pack(digested, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -4,7 +4,7 @@
 columns the caller keeps; `sequences` joins the ids of each sequence.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -70,20 +70,28 @@ def cut_pieces(
     return map_batches(texts, work, schema).withColumnRenamed("id", id_column)
 
 
-def pack(pieces: DataFrame, capacity: int, *, shard_rows: int = 2048, seed: int = 0) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    capacity: int,
+    *,
+    payload: Collection[str] = (),
+    shard_rows: int = 2048,
+    seed: int = 0,
+) -> DataFrame:
     """Add to each piece a `sequence_id` and its `offset` there, replacing columns of those names.
 
     Pieces need a `length` between 1 and `capacity`. They are dealt at random into shards of about
     `shard_rows`, which mixes the sources within a sequence, and each shard is balanced on its own.
     Sequence ids are unique but not consecutive. Each of repeated pieces is placed. The result
     depends only on the rows and the seed, except that a piece repeated more than 64 times is
-    spread over the shards in the order of the input. No pieces give no rows.
+    spread over the shards in the order of the input. Columns named in `payload` are carried along
+    without affecting any place. No pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     own, schema = pieces.columns, f"{pieces.schema.toDDL()}, sequence_id long, offset long"
     lot, serial, copies, shard = (unused_name(own, x) for x in ("lot", "serial", "copies", "shard"))
     drawn = {
-        lot: F.xxhash64(F.lit(seed), *map(column, own)),
+        lot: F.xxhash64(F.lit(seed), *(column(name) for name in own if name not in payload)),
         serial: F.monotonically_increasing_id(),
     }
     stored = stored_result(pieces.withColumns(drawn), "pieces")

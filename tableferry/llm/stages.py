@@ -1,7 +1,8 @@
 """The steps from raw documents to training sequences, each as (spark, docs, data_dir) to rows.
 
-A stage learns and decides from its own input alone. All but the last return the columns of their
-input, whatever further ones it has, and an empty input gives an empty output.
+A stage learns and decides from its own input alone, and reads whole texts however long they are.
+All but the packing stages return the columns of their input, whatever further ones it has and
+however those are named. An empty input gives an empty output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ LOWEST_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter or a clear language, and fill in `lang` where it is null.
 
-    If no document has a `lang` to learn from, none can be judged and all stay.
+    Null and empty texts go, and so does one on which two languages tie. Repeated rows stay or go
+    together. If no document has a `lang` to learn from, none can be judged and all stay.
     """
     model, name = LanguageModel.fit(docs), unused_name(docs.columns, "language")
     if not model.families:
@@ -51,7 +53,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask every secret and correct `n_chars` where one was found. All rows stay, nulls too."""
+    """Mask every secret, and correct `n_chars` where one was found.
+
+    All rows stay, repeated ones too. Secrets that overlap get one mask, and a null or empty text
+    is left as it is.
+    """
     name = unused_name(docs.columns, "secrets")
     masked = find_secrets(docs, into=name).withColumn("text", redacted(F.col("text"), F.col(name)))
     n_chars = F.when(F.size(name) > 0, F.length("text")).otherwise(F.col("n_chars"))
@@ -59,10 +65,23 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Return each document as often as the training mix takes it: never, once or twice."""
+    """Return each document as often as the training mix takes it: never, once or twice.
+
+    Null is a source of its own, a null or empty text counts no words, and repeated rows are taken
+    equally often.
+    """
     return jobs.training_mix(docs).rows()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Return where each piece of each row lies; a document taken twice is placed twice."""
+    """Return where each piece of each row lies.
+
+    A repeated row is placed each time, and one without an id like any other. A null or empty text
+    is the end mark alone, and a text longer than a sequence is cut into several pieces.
+    """
     return jobs.packing_manifest(docs)
+
+
+def assemble_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pack like `pack_sequences`, but return each sequence with its token ids."""
+    return jobs.token_sequences(docs)

@@ -1,6 +1,9 @@
 import random
+import zlib
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tableferry.llm import stages
 from tests.llm.corpora import DOCUMENTS, SYLLABLES, frame, prose, with_clashing_columns
@@ -65,6 +68,21 @@ def test_one_row_stays_of_an_id_that_most_rows_share(spark, scattered):
     assert Counter(map(tuple, kept.collect())) == Counter(stay)
 
 
-def test_the_whole_pipeline_packs_most_of_a_corpus(spark, corpus_dir, documents):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, corpus_dir).collect()}
+@pytest.fixture(scope="module")
+def manifest(spark, corpus_dir):
+    return corpus_pipeline.run(spark, corpus_dir).collect()
+
+
+def test_the_whole_pipeline_packs_most_of_a_corpus(manifest, documents):
+    packed = {row.doc_id for row in manifest}
     assert len({documents[doc_id].text for doc_id in packed}) == len(packed) > 0.7 * len(documents)
+
+
+def test_the_command_writes_the_ids_that_the_manifest_lists(spark, corpus_dir, manifest, tmp_path):
+    output = str(tmp_path / "sequences")
+    corpus_pipeline.main([corpus_dir, output], spark)
+    ids = dict(spark.read.parquet(output).select("sequence_id", "ids").collect())
+    for piece in manifest:
+        own = ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(own) == piece.ids_crc32
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in manifest)
