@@ -82,13 +82,12 @@ class ToxicityModel:
         *,
         toxic_rows: int = 3_000,
         unlabelled_rows: int = 9_000,
-        terms: int = 1024,
         seed: int = 0,
     ) -> ToxicityModel:
         """Learn from at most `toxic_rows` and `unlabelled_rows` distinct texts.
 
         `unlabelled` should resemble the corpus, toxic texts included, and `prior` is their share.
-        The model uses the `terms` terms that are most clearly commoner among the toxic examples.
+        The model uses every term that is clearly commoner among the toxic examples.
         Null texts are empty. If either side has no rows, every text scores the prior.
         """
         if not 0 < prior < 1:
@@ -105,7 +104,7 @@ class ToxicityModel:
             sizes = dict(sample.groupBy("label").count().collect())
             if len(sizes) < len(sides):
                 return cls(Vocabulary(()), np.array([_log_odds(prior)]))
-            vocabulary = _telling_terms(sample, sizes["toxic"] / sum(sizes.values()), terms)
+            vocabulary = _telling_terms(sample, sizes["toxic"] / sum(sizes.values()))
             return cls(vocabulary, _fit_weights(sample, vocabulary, prior))
 
     def score(self, docs: DataFrame, text: str = "text", into: str = "toxicity") -> DataFrame:
@@ -158,8 +157,8 @@ def _minimise_risk(toxic: Examples, unlabelled: Examples, prior: float, size: in
     )
 
 
-def _telling_terms(sample: DataFrame, toxic_share: float, most: int) -> Vocabulary:
-    """Rank terms by the log-likelihood ratio of their texts' split between the two sides."""
+def _telling_terms(sample: DataFrame, toxic_share: float) -> Vocabulary:
+    """Keep every term whose texts lean to the toxic side by a clear log-likelihood ratio."""
     counts = map_batches(sample, _count_terms, "term string, texts long, toxic long")
     totals = counts.groupBy("term").sum("texts", "toxic").toDF("term", "texts", "toxic")
     texts, toxic = F.col("texts"), F.col("toxic")
@@ -169,7 +168,7 @@ def _telling_terms(sample: DataFrame, toxic_share: float, most: int) -> Vocabula
     )
     is_commoner = (toxic > 1) & (toxic > texts * toxic_share)
     telling = totals.where(is_commoner & (evidence >= _LEAST_EVIDENCE))
-    return Vocabulary(tuple(row.term for row in telling.orderBy(-evidence, "term").take(most)))
+    return Vocabulary(tuple(sorted(row.term for row in telling.select("term").collect())))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

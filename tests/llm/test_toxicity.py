@@ -43,6 +43,18 @@ def test_odd_texts(spark, model):
     assert model.score(docs.limit(0)).collect() == []
 
 
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
+    rng = random.Random(22)
+    long_text = prose(rng, 1_500, "fr")
+    near_copies = [f"{long_text} {n}" for n in range(400)]
+    toxic = [made_up(rng, True) for _ in range(120)] + near_copies[:240]
+    unlabelled = [made_up(rng, n % 10 < 1) for n in range(2_000)] + near_copies
+    model = ToxicityModel.fit(texts_frame(spark, toxic), texts_frame(spark, unlabelled), prior=0.25)
+    assert sum(model.probability(made_up(rng, True)) >= 0.7 for _ in range(200)) >= 190
+    assert max(model.probability(made_up(rng, False)) for _ in range(200)) < 0.5
+    assert set(INSULTS) <= set(model.vocabulary.terms)
+
+
 def test_a_negative_risk_is_pushed_back_up():
     toxic = Examples(1, np.array([0]), np.array([0]), np.array([1.0]))
     unlabelled = Examples(9, np.array([0]), np.array([1]), np.array([1.0]))
