@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tableferry.jobs.tables import table_path
 from tableferry.llm import embedding_dedup, neighbours, packing, secrets, simhash, spans
+from tableferry.llm.columns import text_or_empty
 from tableferry.llm.language import LanguageModel
 from tableferry.llm.mixing import Mix, cycling_weights
 from tableferry.llm.pii import PiiModel
@@ -92,17 +93,17 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity, having learned from two thirds of them.
 
-    Labels give the toxic examples and the toxic share. No text is presented as clean.
+    Labels give the toxic examples and the toxic share; copies of a text count once in both. No
+    text is presented as clean.
     """
     docs = _read(spark, data_dir, "documents")
     labels = _read(spark, data_dir, "labels").where(~_held_out())
     is_toxic = F.col("toxic").cast("int") == 1
-    toxic, judged = labels.agg(F.count_if(is_toxic), F.count("toxic")).first()
     unlabelled = docs.where(~_held_out())
     # Stored ids have a measured size; if they are few, Spark need not shuffle the documents.
     toxic_ids = stored_result(labels.where(is_toxic).select("doc_id"), "toxic-ids")
     confirmed = unlabelled.join(toxic_ids, "doc_id", "left_semi")
-    model = ToxicityModel.fit(confirmed, unlabelled, prior=(toxic + 0.5) / (judged + 1))
+    model = ToxicityModel.fit(confirmed, unlabelled, _toxic_share(unlabelled, labels, is_toxic))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return model.score(docs, into="score").select("doc_id", _held_out(), "score", predicted)
 
@@ -152,6 +153,16 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
 
 
+def _toxic_share(docs: DataFrame, labels: DataFrame, is_toxic: Column) -> float:
+    """Estimate the share of distinct texts that are toxic, by the label of any of their copies."""
+    verdicts = labels.where(F.col("toxic").isNotNull()).select("doc_id", is_toxic.alias("toxic"))
+    digests = docs.select("doc_id", F.xxhash64(text_or_empty("text")).alias("digest"))
+    judged_rows = digests.join(verdicts.distinct(), "doc_id")
+    texts = judged_rows.groupBy("digest").agg(F.bool_or("toxic").alias("toxic"))
+    toxic, judged = texts.agg(F.count_if("toxic"), F.count("*")).first()
+    return (toxic + 0.5) / (judged + 1)
+
+
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")

@@ -86,7 +86,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from at most `toxic_rows` and `unlabelled_rows` distinct texts.
 
-        `unlabelled` should resemble the corpus, toxic texts included, and `prior` is their share.
+        `unlabelled` should resemble the corpus, toxic texts included, and `prior` is their share
+        among its distinct texts, not its rows, because copies count once in the sample.
         The model uses every term that is clearly commoner among the toxic examples.
         Null texts are empty. If either side has no rows, every text scores the prior.
         """

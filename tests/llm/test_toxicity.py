@@ -8,7 +8,7 @@ import pytest
 from tableferry.llm import jobs
 from tableferry.llm.linear import Examples
 from tableferry.llm.toxicity import ToxicityModel, risk_gradient
-from tests.llm.corpora import by_id, prose, texts_frame
+from tests.llm.corpora import by_id, frame, prose, texts_frame
 
 INSULTS = ["grobnik", "zlorf", "kvetchling", "muxxo"]
 
@@ -79,3 +79,17 @@ def test_the_job_is_accurate_on_held_out_documents(spark, data_root):
     hits, false_alarms, misses = map(pairs.count, [(1, 1), (1, 0), (0, 1)])
     assert hits >= 0.9 * (hits + false_alarms)
     assert hits >= 0.85 * (hits + misses)
+
+
+def test_a_clean_text_on_a_third_of_the_rows_lowers_no_score(spark, tmp_path):
+    rng = random.Random(23)
+    texts = [(made_up(rng, n % 5 == 0), int(n % 5 == 0)) for n in range(1_000)]
+    texts += [(made_up(rng, False), 0)] * 500
+    rows = frame(
+        spark, [(n, *text) for n, text in enumerate(texts)], "doc_id long, text string, toxic int"
+    )
+    rows.drop("toxic").write.parquet(str(tmp_path / "documents.parquet"))
+    rows.drop("text").where("doc_id % 7 < 3").write.parquet(str(tmp_path / "labels.parquet"))
+    found = jobs.toxicity_scores(spark, str(tmp_path)).where("held_out").collect()
+    assert np.mean([row.score for row in found if texts[row.doc_id][1]]) > 0.9
+    assert [row.predicted for row in found] == [texts[row.doc_id][1] for row in found]
