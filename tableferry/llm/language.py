@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.columns import column
 from tableferry.llm.batches import Columns, map_groups, per_row
 from tableferry.llm.columns import text_or_empty
-from tableferry.llm.sampling import sample_per_label
+from tableferry.llm.sampling import distinct_per_label, sample_per_label
 
 UNDETERMINED = "und"
 
@@ -77,7 +77,7 @@ class LanguageModel:
         labelled = docs.select(
             column(language).cast("string").alias("label"), text_or_empty(text).alias("text")
         ).where(F.col("label").isNotNull() & F.col("text").rlike(_LETTER.pattern))
-        counts = dict(labelled.groupBy("label").count().take(sample_rows + 1))
+        counts = dict(distinct_per_label(labelled).take(sample_rows + 1))
         if len(counts) > sample_rows:
             raise ValueError(f"{language} holds more languages than sample_rows can cover")
         groups = _grouped(sorted(counts), families)

@@ -9,13 +9,20 @@ _OVERSAMPLING = 2
 _LOTS = 1 << 62
 
 
+def distinct_per_label(rows: DataFrame) -> DataFrame:
+    """Return (label, count) of the distinct rows. Only their hashes are shuffled."""
+    digest = F.xxhash64(*rows.drop("label").columns)
+    return rows.groupBy("label").agg(F.count_distinct(digest).alias("count"))
+
+
 def sample_per_label(
     rows: DataFrame, counts: Mapping[str, int], quotas: Mapping[str, int], seed: int
 ) -> DataFrame:
     """Return for each `label` at most its quota of distinct rows, each with its `lot`.
 
-    `counts` holds the rows per label. A lot is the hash of all other columns, so the draw does not
-    depend on order or partitioning, and copies count once. Only about twice a quota is shuffled.
+    `counts` holds the distinct rows per label; with copies counted, a quota would not be filled.
+    A lot is the hash of all other columns, so the draw does not depend on order or partitioning,
+    and copies count once. Only about twice a quota is shuffled.
     """
 
     def by_label(values: Mapping[str, int]) -> Column:

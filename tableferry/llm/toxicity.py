@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tableferry.llm.batches import Columns, map_batches, map_groups, per_row, portions
 from tableferry.llm.columns import text_or_empty
 from tableferry.llm.linear import Examples, descend, sigmoid
-from tableferry.llm.sampling import sample_per_label
+from tableferry.llm.sampling import distinct_per_label, sample_per_label
 from tableferry.storage import scratch_tables
 
 _WORD = re.compile(r"\w+")
@@ -98,10 +98,11 @@ class ToxicityModel:
             rows.select(F.lit(label).alias("label"), text_or_empty(text).alias("text"))
             for label, rows in sides.items()
         )
-        counts = {label: rows.count() for label, rows in sides.items()}
+        labelled = first.union(second)
+        counts = dict.fromkeys(sides, 0) | dict(distinct_per_label(labelled).collect())
         quotas = {"toxic": toxic_rows, "unlabelled": unlabelled_rows}
         with scratch_tables(toxic.sparkSession, "toxicity") as keep:
-            sample = keep(sample_per_label(first.union(second), counts, quotas, seed))
+            sample = keep(sample_per_label(labelled, counts, quotas, seed))
             sizes = dict(sample.groupBy("label").count().collect())
             if len(sizes) < len(sides):
                 return cls(Vocabulary(()), np.array([_log_odds(prior)]))
