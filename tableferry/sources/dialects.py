@@ -10,7 +10,8 @@ class Dialect:
     `freeze_statements` copy `{table}` to `{copy}` as of one moment, within one transaction.
     Naming the `jdbc_class` lets Spark find it in a jar that was added at submission.
     `day_number` turns the date `{0}` into 372 * year + 31 * month + day, and `row_hash`, where a
-    database has one, gives an integer for a whole row.
+    database has one, gives an integer for a whole row. `leading_text` gives the first `{1}`
+    characters of the text `{0}` in a type that can be compared.
     """
 
     quotes: str
@@ -19,6 +20,7 @@ class Dialect:
     jdbc_class: str | None = None
     day_number: str = "372 * YEAR({0}) + 31 * MONTH({0}) + DAY({0})"
     row_hash: str | None = None
+    leading_text: str = "CAST({0} AS VARCHAR({1}))"
 
     def quote(self, name: str) -> str:
         opening, closing = self.quotes
@@ -60,6 +62,10 @@ DERBY = Dialect(
         "LOCK TABLE {table} IN SHARE MODE",
         "INSERT INTO {copy} SELECT * FROM {table}",
     ),
+    # SUBSTR fails beyond the end of a text, and a cast that shortens one warns for every row.
+    leading_text=(
+        "CAST(CASE WHEN LENGTH({0}) > {1} THEN SUBSTR({0}, 1, {1}) ELSE {0} END AS VARCHAR({1}))"
+    ),
 )
 
 _BY_URL_PREFIX = {"jdbc:sqlserver:": SQL_SERVER, "jdbc:derby:": DERBY}

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tableferry.errors import TableRefused
 from tableferry.functions.columns import find_name
@@ -14,6 +15,7 @@ from tableferry.sources.axes import SPLIT_TYPES, Axis, axis_of
 from tableferry.sources.database import Database
 from tableferry.sources.dialects import dialect_for
 from tableferry.sources.ranges import plan_ranges
+from tableferry.sources.text_ranges import TextSplitter
 
 _FROZEN_PREFIX = "tableferry_frozen_"
 
@@ -49,8 +51,8 @@ class RelationalSchema:
         """Count a table, and read it by about `ranges` parallel queries that hold each row once.
 
         The ranges are those of `split_column`, by default the first integer column, else the first
-        decimal, date or timestamp. Each query is a transaction of its own, so a table that takes
-        writes must be read through `frozen`.
+        decimal, date or timestamp, else the text columns. Each query is a transaction of its own,
+        so a table that takes writes must be read through `frozen`.
         """
         name = self.full_name(table)
         fields = self._scan(name).schema
@@ -66,7 +68,12 @@ class RelationalSchema:
         row_hash = self._dialect.row_hash
         spread = [row_hash] if row_hash else (axis(x).number for x in usable if x != split)
         plan = plan_ranges(self._ask, name, split and axis(split), ranges, spread)
-        return Extract(self._scan(name, plan.conditions), plan.n_rows)
+        conditions = plan.conditions
+        if ranges > 1 and not split and not row_hash:
+            texts = [f.name for f in fields if isinstance(f.dataType, StringType)]
+            splitter = TextSplitter(self._ask, name, self._dialect, max(plan.n_rows / ranges, 1))
+            conditions = splitter.conditions([*map(self._dialect.quote, texts)], plan.n_rows)
+        return Extract(self._scan(name, conditions), plan.n_rows)
 
     @contextmanager
     def frozen(self, table: str) -> Iterator[str]:

@@ -151,6 +151,24 @@ def test_other_columns_than_integers_give_even_ranges(spark, database, columns,
     assert max(bag(extracted.select(F.spark_partition_id())).values()) <= 160
 
 
+@pytest.mark.parametrize(
+    "row",
+    [
+        lambda n: (f"a long shared beginning {n}", None),
+        lambda n: (["", "it's", "a\\'", "é ", "{d", "漢", "A", "a"][n % 8] + str(n) * (n > 7), "x"),
+        lambda n: (["hot", "hot ", None][n % 3], str(n)),
+    ],
+    ids=["shared beginning", "odd characters", "hot value"],
+)
+def test_a_table_of_texts_alone_gives_even_ranges(spark, database, row):
+    rows = [row(n) for n in range(800)]
+    texts = spark.createDataFrame(rows, "code string, note string")
+    texts.coalesce(1).write.jdbc(database.url, '"crm"."texts"')
+    extract = RelationalSchema(spark, database, "crm").extract("texts", 8)
+    assert bag(extract.rows) == bag(rows) and extract.n_rows == 800
+    assert max(bag(extract.rows.select(F.spark_partition_id())).values()) <= 160
+
+
 def test_a_listed_table_that_cannot_be_read_fails_alone(start, database):
     listing = "SELECT * FROM (VALUES ('crm', 'clients'), ('crm', 'missing')) listed (s, t)"
     migration = start(replace(database, catalog_query=listing))
